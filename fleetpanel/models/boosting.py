@@ -1,0 +1,88 @@
+"""Gradient-boosted trees from MLlib, with the settings and inputs that the studies share."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fleetpanel.config import SEED
+from fleetpanel.sources.schemas import small_frame
+from fleetpanel.sources.scratch import shared_folder
+from fleetpanel.sources.versions import Versions, new_data_folder
+
+# MLlib's trees take no nulls. Inputs are counts and amounts, so this sorts below nearly all.
+_MISSING = -1.0
+
+
+@dataclass(frozen=True)
+class Boosting:
+    """How to grow the trees.
+
+    MLlib limits a tree by depth, so it has at most ``2 ** depth`` leaves, and penalizes it by the
+    ``min_gain`` that a split must bring. Boosting stops at ``max_trees``, or once a tree lowers
+    the validation error by less than the share ``tolerance``.
+    """
+
+    depth: int = 6
+    learning_rate: float = 0.05
+    min_leaf_rows: int = 20
+    feature_share: float = 1.0
+    row_share: float = 1.0
+    min_gain: float = 0.0
+    loss: str = "squared"
+    max_trees: int = 500
+    tolerance: float = 1e-3
+
+    def fit(self, examples: DataFrame, n_rows: int | None = None) -> GBTRegressionModel:
+        """Fit ``label`` from ``features``, stopping by the rows flagged ``is_validation``.
+
+        If the examples have a ``weight``, each stands for that many rows, ``n_rows`` in all.
+        """
+        # MLlib cuts its growing lineage with checkpoints, provided the session has a folder.
+        shared_folder(examples.sparkSession)
+        trees = GBTRegressor(
+            lossType=self.loss,
+            maxDepth=self.depth,
+            stepSize=self.learning_rate,
+            featureSubsetStrategy=repr(self.feature_share),
+            subsamplingRate=self.row_share,
+            minInfoGain=self.min_gain,
+            maxIter=self.max_trees,
+            validationIndicatorCol="is_validation",
+            validationTol=self.tolerance,
+            seed=SEED,
+        )
+        if n_rows is None:
+            trees.setMinInstancesPerNode(self.min_leaf_rows)
+        else:
+            share = min(self.min_leaf_rows / n_rows, 0.49)
+            trees.setWeightCol("weight").setMinWeightFractionPerNode(share)
+        return trees.fit(examples)
+
+
+def with_features(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
+    values = [F.coalesce(F.col(name).cast("double"), F.lit(_MISSING)) for name in inputs]
+    return rows.withColumn("features", array_to_vector(F.array(*values)))
+
+
+def importances(spark: SparkSession, model: GBTRegressionModel, inputs: Sequence[str]) -> DataFrame:
+    """Each input's share of the error reduction over all trees."""
+    shares = zip(inputs, model.featureImportances.toArray().tolist(), strict=True)
+    return small_frame(spark, shares, "input string, importance double")
+
+
+def save_trees(spark: SparkSession, model: GBTRegressionModel, path: str) -> None:
+    """Publish the trees in MLlib's own format, in place of those stored before."""
+    versions, folder = Versions(spark, path), new_data_folder()
+    previous = versions.newest()
+    model.save(f"{path}/{folder}")
+    versions.publish({"folder": folder}, previous)
+
+
+def load_trees(spark: SparkSession, path: str) -> GBTRegressionModel:
+    return GBTRegressionModel.load(f"{path}/{Versions(spark, path).required()['folder']}")
