@@ -1,8 +1,9 @@
-"""Gradient-boosted trees from MLlib, with the settings and inputs that the studies share."""
+"""Gradient-boosted trees from MLlib, fitted on weighted rows."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
@@ -11,13 +12,47 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpanel.config import SEED
+from fleetpanel.operators.partitioning import shuffle_width
 from fleetpanel.sources.schemas import small_frame
-from fleetpanel.sources.scratch import shared_folder
+from fleetpanel.sources.scratch import cached, materialize
 from fleetpanel.sources.versions import Versions, new_data_folder
 
+# What an example is for: growing the trees, deciding when to stop, or judging the result.
+GROW, STOP, JUDGE = "grow", "stop", "judge"
+
 # MLlib's trees take no nulls. Inputs are counts and amounts, so this sorts below nearly all.
 _MISSING = -1.0
 
+# Every level of every tree is a Spark job, so small tasks cost more than they save.
+_ROWS_PER_TASK = 60_000
+
+
+def with_features(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
+    values = [F.coalesce(F.col(name).cast("double"), F.lit(_MISSING)) for name in inputs]
+    return rows.withColumn("features", array_to_vector(F.array(*values)))
+
+
+@dataclass(frozen=True)
+class Examples:
+    """Rows of ``features``, ``label``, ``weight`` and ``use``, and the total weight per use."""
+
+    rows: DataFrame
+    weights: dict[str, int]
+
+    def used_for(self, *uses: str) -> DataFrame:
+        return self.rows.where(F.col("use").isin(*uses))
+
+
+@contextmanager
+def examples_of(rows: DataFrame, inputs: Sequence[str]) -> Iterator[Examples]:
+    """Hold rows that have a ``label``, a ``weight`` and a ``use`` ready for one or many fits."""
+    stored = materialize(rows.select(*inputs, "label", "weight", "use"))
+    sizes = stored.groupBy("use").agg(F.count("*"), F.sum("weight")).collect()
+    n_tasks = 1 + sum(n_rows for use, n_rows, _ in sizes if use == GROW) // _ROWS_PER_TASK
+    spread = stored.repartition(min(n_tasks, shuffle_width(rows)))
+    with cached(with_features(spread, inputs).drop(*inputs)) as ready:
+        yield Examples(ready, {use: weight for use, _, weight in sizes})
+
 
 @dataclass(frozen=True)
 class Boosting:
@@ -38,36 +73,32 @@ class Boosting:
     max_trees: int = 500
     tolerance: float = 1e-3
 
-    def fit(self, examples: DataFrame, n_rows: int | None = None) -> GBTRegressionModel:
-        """Fit ``label`` from ``features``, stopping by the rows flagged ``is_validation``.
-
-        If the examples have a ``weight``, each stands for that many rows, ``n_rows`` in all.
-        """
-        # MLlib cuts its growing lineage with checkpoints, provided the session has a folder.
-        shared_folder(examples.sparkSession)
+    def fit(self, examples: Examples) -> GBTRegressionModel | None:
+        """The fitted trees; None without rows to grow them on, and one without rows to stop by."""
+        if GROW not in examples.weights:
+            return None
         trees = GBTRegressor(
             lossType=self.loss,
             maxDepth=self.depth,
             stepSize=self.learning_rate,
-            featureSubsetStrategy=repr(self.feature_share),
+            featureSubsetStrategy=repr(float(self.feature_share)),
             subsamplingRate=self.row_share,
             minInfoGain=self.min_gain,
-            maxIter=self.max_trees,
-            validationIndicatorCol="is_validation",
-            validationTol=self.tolerance,
+            weightCol="weight",
+            minWeightFractionPerNode=min(self.min_leaf_rows / examples.weights[GROW], 0.49),
+            maxIter=1,
             seed=SEED,
         )
-        if n_rows is None:
-            trees.setMinInstancesPerNode(self.min_leaf_rows)
-        else:
-            share = min(self.min_leaf_rows / n_rows, 0.49)
-            trees.setWeightCol("weight").setMinWeightFractionPerNode(share)
-        return trees.fit(examples)
+        if STOP in examples.weights:
+            trees.setParams(
+                maxIter=self.max_trees, validationIndicatorCol="stops", validationTol=self.tolerance
+            )
+        return trees.fit(examples.used_for(GROW, STOP).withColumn("stops", F.col("use") == STOP))
 
 
-def with_features(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
-    values = [F.coalesce(F.col(name).cast("double"), F.lit(_MISSING)) for name in inputs]
-    return rows.withColumn("features", array_to_vector(F.array(*values)))
+def predict(model: GBTRegressionModel | None, rows: DataFrame) -> DataFrame:
+    """Add ``prediction`` to rows that have ``features``; it is 0 if nothing could be fitted."""
+    return model.transform(rows) if model else rows.withColumn("prediction", F.lit(0.0))
 
 
 def importances(spark: SparkSession, model: GBTRegressionModel, inputs: Sequence[str]) -> DataFrame:
@@ -78,10 +109,9 @@ def importances(spark: SparkSession, model: GBTRegressionModel, inputs: Sequence
 
 def save_trees(spark: SparkSession, model: GBTRegressionModel, path: str) -> None:
     """Publish the trees in MLlib's own format, in place of those stored before."""
-    versions, folder = Versions(spark, path), new_data_folder()
-    previous = versions.newest()
+    folder = new_data_folder()
     model.save(f"{path}/{folder}")
-    versions.publish({"folder": folder}, previous)
+    Versions(spark, path).publish({"folder": folder})
 
 
 def load_trees(spark: SparkSession, path: str) -> GBTRegressionModel:

@@ -7,6 +7,7 @@ and summaries of the 60 days that end there. Forecasts are for days on which the
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
@@ -23,6 +24,7 @@ from fleetpanel.config import (
     SERIES,
     TARGET,
 )
+from fleetpanel.functions.dates import DAYS_PER_YEAR
 from fleetpanel.functions.numeric import signed_log
 from fleetpanel.models.preprocessing import fit_codes, look_up_categories
 from fleetpanel.models.quantile import QuantileModel, fit_quantiles
@@ -38,6 +40,9 @@ HORIZON = "h"
 
 _SPANS = (7, 28, HISTORY_DAYS)
 
+# Categories enter as what their values earn. Weeks are too many for that and form a smooth curve.
+_ENCODED = [name for name in CATEGORIES if name != "week"]
+
 # Means over few rows are pulled towards a broader one, as if it had this many rows.
 _CATEGORY_PRIOR = 20
 _HISTORY_PRIOR = 3
@@ -92,7 +97,7 @@ class Preprocessing:
         joined = (
             known.join(_origin_states(days, keys), [*keys, "origin"], "left")
             .join(self.series_scales, SERIES, "left")
-            .transform(look_up_categories, self.category_codes, "effect")
+            .transform(look_up_categories, self.category_codes, "effect", _ENCODED)
         )
         # A series that was not trained on starts from what its type and its place earn.
         newcomer = (
@@ -141,9 +146,11 @@ def features() -> list[tuple[str, Column]]:
         n = F.col(f"n_{span}")
         return (n * _log_stock() - F.col(f"log_stock_{span}")) / (n + _HISTORY_PRIOR)
 
+    season = F.col("week") * (2 * math.pi * 7 / DAYS_PER_YEAR)
     usual_today = F.when(_is_offday(), F.col("offday_center")).otherwise(F.col("workday_center"))
     return [
-        *((name, F.col(f"effect_{name}")) for name in CATEGORIES),
+        *((name, F.col(f"effect_{name}")) for name in _ENCODED),
+        *(("week", wave(k * season)) for k in (1, 2, 3) for wave in (F.sin, F.cos)),
         *((name, signed_log(F.col(name))) for name in KNOWN_NUMBERS + OBSERVED_NUMBERS),
         *(("inventory_est", stock_change(span)) for span in _SPANS),
         ("inventory_est", _log_stock()),

@@ -24,9 +24,10 @@ from fleetpanel.operators.moments import as_matrix, as_vector, sum_over_batches
 PATIENCE = 2
 MIN_IMPROVEMENT = 1e-4
 
-# The ridge penalty on standardized weights, and the one that takes over for very few rows.
+# The ridge penalty on standardized weights. It grows as if each feature brought this many rows
+# that show no effect, which matters only for small training sets.
 _PENALTY = 1e-4
-_PRIOR_ROWS = 10.0
+_PRIOR_ROWS = 4
 
 
 @dataclass(frozen=True)
@@ -91,7 +92,8 @@ class _Problem:
         variance = mean_squares - self.means**2
         varies = variance > 1e-10 * mean_squares
         self.inverse_scales = varies / np.sqrt(np.where(varies, variance, 1.0))
-        self.penalty = np.r_[1e-12, np.full(n_features, _PENALTY + _PRIOR_ROWS / self.n_rows)]
+        strength = _PENALTY + _PRIOR_ROWS * n_features / self.n_rows
+        self.penalty = np.r_[1e-12, np.full(n_features, strength)]
 
     def _reader(self):
         means, inverse_scales = self.means, self.inverse_scales

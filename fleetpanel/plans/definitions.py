@@ -9,9 +9,9 @@ _USES = "-- uses:"
 _FILES = {path.stem: path for path in sorted(Path(__file__).parent.glob("*/*.sql"))}
 
 
-def defined_queries() -> dict[str, str]:
-    """The names of the queries that have a definition, each with the package that holds it."""
-    return {name: path.parent.name for name, path in _FILES.items() if not name.startswith("_")}
+def defined_queries() -> list[str]:
+    """The queries that have a definition. Names with a leading underscore are shared steps."""
+    return [name for name in _FILES if not name.startswith("_")]
 
 
 def self_contained(sql: str) -> str:

@@ -9,6 +9,9 @@ WITH numbers AS (
             coupon_flag_prev1, coupon_count_lag7, region_total_rev, region_vehicle_count,
             region_rev_per_vehicle, region_vehicle_mean_rev, rev_per_vehicle
         FROM build_feature_store
+        -- A row of nulls counts for nothing, but keeps every pair in when the store is empty.
+        UNION ALL BY NAME
+        SELECT NULL AS rh
     )
 ),
 cells AS MATERIALIZED (

@@ -11,19 +11,19 @@ from fleetpanel.plans.workspace import Workspace
 def parcel_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published price of each parcel and year. Unusable responses are set aside."""
     work = Workspace(spark, data_dir)
-    return land.parcel_prices(land_jobs.parsed_prices(work.fleet, work.path("land")))
+    return land.parcel_prices(land_jobs.parsed_prices(work.fleet, work.path("parcel_prices")))
 
 
 def site_parcels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parcels listed around each site. Unusable responses are set aside."""
     work = Workspace(spark, data_dir)
-    return land.site_parcels(land_jobs.parsed_parcel_lists(work.fleet, work.path("land")))
+    return land.site_parcels(land_jobs.parsed_parcel_lists(work.fleet, work.path("site_parcels")))
 
 
 def site_land_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean published land price around each site."""
     work = Workspace(spark, data_dir)
-    return land_jobs.site_land_price(work.fleet, work.path("land"))
+    return land_jobs.site_land_price(work.fleet, work.path("site_prices"))
 
 
 def spot_parcels(spark: SparkSession, data_dir: str) -> DataFrame:

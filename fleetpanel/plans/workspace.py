@@ -1,5 +1,6 @@
 """Where the ready-made queries keep the tables and models that they store."""
 
+import threading
 from collections.abc import Callable
 from functools import cached_property
 
@@ -14,6 +15,9 @@ from fleetpanel.sources.versions import Versions
 
 FEATURE_STORE, FORECASTER, CALENDAR_MODEL = "feature_store", "forecaster", "calendar_model"
 
+# Queries that run side by side wait for one build instead of each starting their own.
+_BUILDING = threading.RLock()
+
 
 class Workspace:
     """A folder under ``spark.checkpoint.dir`` for one application and one state of the inputs.
@@ -51,6 +55,7 @@ class Workspace:
 
     def _published(self, name: str, make: Callable[[Fleet, str], object]) -> str:
         path = self.path(name)
-        if not Versions(self.spark, path).newest():
-            make(self.fleet, path)
+        with _BUILDING:
+            if not Versions(self.spark, path).newest():
+                make(self.fleet, path)
         return path

@@ -59,7 +59,7 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
     finally:
         stream.close()
     if system.exists(location) or not system.rename(draft, location):
-        raise FileExistsError(f"{path} was written by another run")
+        raise FileExistsError(path) if system.exists(location) else OSError(f"Cannot write {path}")
 
 
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:

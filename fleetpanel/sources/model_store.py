@@ -8,20 +8,15 @@ from pyspark.sql.types import StructType
 from fleetpanel.sources.versions import Versions, new_data_folder
 
 
-def has_model(spark: SparkSession, path: str) -> bool:
-    return bool(Versions(spark, path).newest())
-
-
 def save_model(
     spark: SparkSession, path: str, parameters: dict, tables: Mapping[str, DataFrame] | None = None
 ) -> None:
     """Publish parameters and tables together, in place of the model stored before."""
-    versions = Versions(spark, path)
-    previous, folder, schemas = versions.newest(), new_data_folder(), {}
+    folder, schemas = new_data_folder(), {}
     for name, rows in (tables or {}).items():
         rows.write.parquet(f"{path}/{folder}/{name}")
         schemas[name] = rows.schema.jsonValue()
-    versions.publish({"parameters": parameters, "folder": folder, "tables": schemas}, previous)
+    Versions(spark, path).publish({"parameters": parameters, "folder": folder, "tables": schemas})
 
 
 def load_model(spark: SparkSession, path: str) -> tuple[dict, dict[str, DataFrame]]:

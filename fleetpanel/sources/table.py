@@ -46,12 +46,11 @@ class Table:
 
         ``check`` sees the written rows first and can stop the publication by raising.
         """
-        version = self._versions.newest()
         written = self._write(rows)
         stored = self._scan(rows.schema, written)
         if check:
             check(stored)
-        self._publish(version, rows.schema, written)
+        self._versions.publish(_describe(rows.schema, written, self._versions.newest()))
         return stored
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
@@ -61,7 +60,7 @@ class Table:
         parts = dict(version.get("parts", {}))
         for part, folders in self._write(rows).items():
             parts[part] = parts.get(part, []) + folders
-        self._publish(version, rows.schema, parts, batch_id)
+        self._versions.publish(_describe(rows.schema, parts, version, batch_id), after=version)
 
     def merge(
         self,
@@ -77,8 +76,8 @@ class Table:
         touched = self.parts_of(changes) if parts else set()
         stored = self._scan(changes.schema, {p: f for p, f in parts.items() if p in touched})
         kept = {p: f for p, f in parts.items() if p not in touched}
-        written = self._write(combine(stored, changes))
-        self._publish(version, changes.schema, kept | written, batch_id)
+        parts = kept | self._write(combine(stored, changes))
+        self._versions.publish(_describe(changes.schema, parts, version, batch_id), after=version)
 
     def upsert(self, changes: DataFrame, key: list[str], batch_id: int | None = None) -> None:
         """Insert ``changes``, replacing the stored rows that have the same key."""
@@ -117,12 +116,10 @@ class Table:
         names = files.names_in(self.spark, target)
         return {name.removeprefix(f"{_PART}="): [f"{folder}/{name}"] for name in names}
 
-    def _publish(
-        self, after: dict, schema: StructType, parts: Folders, batch_id: int | None = None
-    ) -> None:
-        last_batch = after.get("batch_id", -1) if batch_id is None else batch_id
-        description = {"schema": schema.jsonValue(), "parts": parts, "batch_id": last_batch}
-        self._versions.publish(description, after)
+
+def _describe(schema: StructType, parts: Folders, previous: dict, batch_id: int | None = None):
+    last_batch = previous.get("batch_id", -1) if batch_id is None else batch_id
+    return {"schema": schema.jsonValue(), "parts": parts, "batch_id": last_batch}
 
 
 def _is_applied(version: dict, batch_id: int | None) -> bool:

@@ -33,11 +33,16 @@ class Versions:
             raise FileNotFoundError(f"Nothing has been published at {self.path}")
         return version
 
-    def publish(self, description: dict, after: dict) -> None:
-        """Publish the successor of ``after``. Fails if another writer has done so meanwhile."""
-        number = after.get("number", 0) + 1
+    def publish(self, description: dict, after: dict | None = None) -> None:
+        """Publish a version. One that builds on ``after`` fails if that is no longer the newest."""
+        number = (self.newest() if after is None else after).get("number", 0) + 1
         text = json.dumps({**description, "number": number})
-        files.create_text(self.spark, f"{self.path}/versions/{number:010d}.json", text)
+        try:
+            files.create_text(self.spark, f"{self.path}/versions/{number:010d}.json", text)
+        except FileExistsError:
+            if after is not None:
+                raise
+            self.publish(description)
 
 
 def new_data_folder() -> str:
