@@ -1,4 +1,4 @@
-"""Run a job or a ready-made query from the command line. Spark's settings come from spark-submit."""
+"""Run a job or a ready-made query. Spark's settings come from spark-submit."""
 
 import argparse
 import datetime as dt

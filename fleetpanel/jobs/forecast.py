@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetpanel.config import BANDS, HISTORY_DAYS, HORIZON_DAYS, MIN_GAIN, PANEL_KEY, SERIES
@@ -38,7 +38,7 @@ def _horizon(origin: dt.date | None) -> Period:
     return Period.following(origin, HORIZON_DAYS)
 
 
-def _steps_ahead():
+def _steps_ahead() -> Column:
     return F.datediff("date", "origin").alias("h")
 
 
@@ -58,7 +58,7 @@ def fit_forecaster(
     fitted = Forecaster.fit(inputs, rows, training, max_iterations)
     fitted.save(model)
     best, last = fitted.regression.best[0], fitted.regression.last
-    log.info("Iteration %d of %d has loss %.5f", best.iteration, last.iteration, best.validation_loss)
+    log.info("Kept pass %d of %d, loss %.5f", best.iteration, last.iteration, best.validation_loss)
     return inputs
 
 
@@ -131,7 +131,8 @@ def cold_start_forecast(fleet: Fleet, store: str, model: str) -> DataFrame:
     stocked = rows.where(horizon.contains() & is_stocked).select(*SERIES).distinct()
     newcomers = stocked.join(stored.training.series, SERIES, "left_anti")
     days = _around(fleet, stored, rows.join(newcomers, SERIES, "semi"), horizon)
-    forecasts = stored.forecast(days, scenarios.horizon_targets(days.where(is_stocked), fleet.cutoff))
+    targets = scenarios.horizon_targets(days.where(is_stocked), fleet.cutoff)
+    forecasts = stored.forecast(days, targets)
     return (
         scenarios.with_similar_series(forecasts, stored.training.rows(rows).where(is_train()))
         .where(F.col("y_similar").isNotNull())

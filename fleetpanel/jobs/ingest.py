@@ -60,13 +60,9 @@ def import_weather_files(fleet: Fleet, template: str, out: str) -> DataFrame:
     return imported
 
 
-def judged_lines(fleet: Fleet) -> DataFrame:
-    return rentals.judge(fleet.input("rentals"), rentals.block_list(fleet.input("blocked_spots")))
-
-
 def clean_rentals(fleet: Fleet, out: str) -> DataFrame:
     """Publish the billable personal rentals, and quarantine the other lines with the reason."""
-    judged = judged_lines(fleet)
+    judged = rentals.judge(fleet.input("rentals"), rentals.block_list(fleet.input("blocked_spots")))
     return publish_all(out, clean=rentals.accepted(judged), quarantine=rentals.rejected(judged))[0]
 
 

@@ -9,7 +9,6 @@ from fleetpanel.concurrency import in_parallel
 from fleetpanel.config import PANEL_KEY
 from fleetpanel.fleet import Fleet
 from fleetpanel.functions.dates import month_number
-from fleetpanel.jobs.ingest import judged_lines
 from fleetpanel.jobs.reporting import publish
 from fleetpanel.operators import features, refresh, rentals
 from fleetpanel.sources.scratch import materialize
@@ -34,7 +33,7 @@ def build_feature_store(fleet: Fleet, out: str) -> DataFrame:
         )
         return Table(fleet.spark, out).replace(rows, check=features.check_unique_days)
 
-    unreadable = rentals.rejected(judged_lines(fleet)).where(F.col("reason") == "bad_amount")
+    unreadable = rentals.unreadable(fleet.input("rentals"), fleet.input("blocked_spots"))
     return in_parallel(fleet.spark, [build, partial(publish, unreadable, f"{out}/quarantine")])[0]
 
 

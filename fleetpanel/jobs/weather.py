@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetpanel.config import MEASURES, STATION_DAY
 from fleetpanel.fleet import Fleet
+from fleetpanel.functions.dates import month_number
 from fleetpanel.jobs.reporting import publish
 from fleetpanel.operators import weather
 from fleetpanel.period import Period
@@ -49,7 +50,7 @@ def collect_weather(
 
 
 def _archive(fleet: Fleet, path: str) -> Table:
-    return Table(fleet.spark, path, part=F.year("date"))
+    return Table(fleet.spark, path, part=month_number("date"))
 
 
 def store_weather_archive(fleet: Fleet, archive: str) -> DataFrame:
@@ -60,7 +61,7 @@ def store_weather_archive(fleet: Fleet, archive: str) -> DataFrame:
 
 
 def upsert_weather(fleet: Fleet, archive: str) -> DataFrame:
-    """Merge the collected observations into the archive, rewriting only the years they touch.
+    """Merge the collected observations into the archive, rewriting only the months they touch.
 
     A collected row replaces all five measures. ``merge_action`` records how a row was last
     written; it stays ``kept`` for one that no merge has touched.

@@ -162,7 +162,8 @@ class CalendarModel:
         (learned,) = effects
         fitted = fit_interaction(fleet, with_factors(context, learned.weekly)).first()
         interaction = [fitted[name] for name in cls._INTERACTION]
-        return cls(learned.weekly, learned.yearly, learned.yearly_mean, learned.holiday, interaction)
+        season = learned.weekly, learned.yearly, learned.yearly_mean, learned.holiday
+        return cls(*season, interaction)
 
     def save(self, spark: SparkSession, path: str) -> None:
         save_model(spark, path, asdict(self))
@@ -178,5 +179,5 @@ class CalendarModel:
     def score(self, context: DataFrame) -> DataFrame:
         """Add ``day_factor``: the standing base level times the learned ``annual_multiplier``."""
         annual = seasonality.annual_multiplier(self.yearly, self.yearly_mean)
-        with_season = base_factors(context).withColumn("annual_multiplier", annual)
-        return with_season.withColumn("day_factor", F.col("base_factor") * F.col("annual_multiplier"))
+        days = base_factors(context).withColumn("annual_multiplier", annual)
+        return days.withColumn("day_factor", F.col("base_factor") * F.col("annual_multiplier"))

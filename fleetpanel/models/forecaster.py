@@ -14,6 +14,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fleetpanel.concurrency import in_parallel
 from fleetpanel.config import (
     BANDS,
     CATEGORIES,
@@ -75,16 +76,20 @@ class Preprocessing:
     def fit(cls, train: DataFrame, training_dates: DataFrame) -> Preprocessing:
         """``training_dates`` are the store's rows of all series up to the last training day."""
         log_y = F.log(TARGET)
-        target = TargetRange(*train.agg(F.avg(log_y), F.min(log_y), F.max(log_y)).fillna(0).first())
+        extremes = train.agg(F.avg(log_y), F.min(log_y), F.max(log_y)).fillna(0)
         scales = train.groupBy(*SERIES).agg(
             F.avg(log_y).alias("log_center"),
             F.stddev_samp(log_y).alias("log_scale"),
             F.avg(F.when(_is_offday(), log_y)).alias("offday_center"),
             F.avg(F.when(~_is_offday(), log_y)).alias("workday_center"),
         )
-        trust = F.col("n_rows") / (F.col("n_rows") + _CATEGORY_PRIOR)
-        codes = fit_codes(train).withColumn("effect", trust * (F.col("mean_log_y") - target.mean))
-        return cls(target, *map(materialize, (codes, scales, region_type_means(training_dates))))
+        parts = [
+            lambda: TargetRange(*extremes.first()),
+            lambda: materialize(fit_codes(train)),
+            lambda: materialize(scales),
+            lambda: materialize(region_type_means(training_dates)),
+        ]
+        return cls(*in_parallel(train.sparkSession, parts))
 
     def tables(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in self._TABLES}
@@ -94,10 +99,13 @@ class Preprocessing:
     ) -> DataFrame:
         """Add the array ``features`` to target rows, whose own observed inputs are discarded."""
         known = targets.drop(*OBSERVED_NUMBERS)
+        trust = F.col("n_rows") / (F.col("n_rows") + _CATEGORY_PRIOR)
+        effect = trust * (F.col("mean_log_y") - self.target.mean)
+        effects = self.category_codes.withColumn("effect", effect)
         joined = (
             known.join(_origin_states(days, keys), [*keys, "origin"], "left")
             .join(self.series_scales, SERIES, "left")
-            .transform(look_up_categories, self.category_codes, "effect", _ENCODED)
+            .transform(look_up_categories, effects, "effect", _ENCODED)
         )
         # A series that was not trained on starts from what its type and its place earn.
         newcomer = (

@@ -31,7 +31,9 @@ _DAILY_LAGS, _WEEKLY_LAGS = 6, 4
 _BACKCASTS = 6
 
 
-def _by_day(nodes: DataFrame, period: Period, horizon: int, paths: Mapping[str, Column]):
+def _by_day(
+    nodes: DataFrame, period: Period, horizon: int, paths: Mapping[str, Column]
+) -> DataFrame:
     """One row per node and forecast day, from arrays that hold a value for each step ahead."""
     h = F.col("h")
     return (
@@ -68,7 +70,9 @@ def baselines(nodes: DataFrame, period: Period, horizon: int = HORIZON_DAYS) ->
     return _by_day(nodes, period, horizon, paths)
 
 
-def _roll_forward(centred: np.ndarray, lags: np.ndarray, weights: np.ndarray, horizon: int):
+def _roll_forward(
+    centred: np.ndarray, lags: np.ndarray, weights: np.ndarray, horizon: int
+) -> np.ndarray:
     path = np.hstack([centred[:, -lags.max() :], np.zeros((len(centred), horizon))])
     for at in range(lags.max(), path.shape[1]):
         path[:, at] = (path[:, at - lags] * weights).sum(1)

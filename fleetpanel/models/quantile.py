@@ -8,7 +8,7 @@ quantiles, together with the validation loss, and a handful of them reach the op
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from statistics import NormalDist
 
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from fleetpanel.functions.numeric import dot, doubles
 from fleetpanel.operators.moments import as_matrix, as_vector, sum_over_batches
 
-# Training stops after this many iterations in a row improve validation loss by less than this share.
+# Training stops once this many iterations in a row cut validation loss by less than this share.
 PATIENCE = 2
 MIN_IMPROVEMENT = 1e-4
 
@@ -95,7 +95,8 @@ class _Problem:
         strength = _PENALTY + _PRIOR_ROWS * n_features / self.n_rows
         self.penalty = np.r_[1e-12, np.full(n_features, strength)]
 
-    def _reader(self):
+    def _reader(self) -> Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]:
+        """A function for tasks that turns a batch into standardized regressors and labels."""
         means, inverse_scales = self.means, self.inverse_scales
 
         def read(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:

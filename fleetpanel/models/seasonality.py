@@ -22,7 +22,7 @@ YEARLY_HARMONICS = 10
 HOLIDAY_OFFSETS = range(-2, 3)
 
 # Yearly and holiday effects are pulled towards none as if by this many days without them, which
-# keeps them tame where a short history says nothing.
+# keeps them tame where a short history says nothing. The k-th harmonic is pulled k² times as hard.
 _PRIOR_DAYS = 2.0
 _MAX_ITERATIONS = 50
 
@@ -55,7 +55,8 @@ def _fit_group(key: tuple, days: pd.DataFrame) -> pd.DataFrame:
     waves = _yearly_waves(days["day"].to_numpy())
     near_holiday = (flags[:, None] >> np.arange(len(HOLIDAY_OFFSETS))) & 1
     design = np.hstack([np.eye(7)[dow], waves, near_holiday])
-    prior = np.r_[np.full(7, 1e-6), np.full(design.shape[1] - 7, _PRIOR_DAYS)]
+    roughness = np.tile(np.arange(1, YEARLY_HARMONICS + 1) ** 2, 2)
+    prior = _PRIOR_DAYS * np.r_[np.full(7, 1e-6), roughness, np.ones(len(HOLIDAY_OFFSETS))]
     weekday, yearly, holiday = np.split(
         _log_link_fit(design, y / y.mean(), prior), [7, 7 + waves.shape[1]]
     )

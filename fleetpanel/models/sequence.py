@@ -20,7 +20,7 @@ from fleetpanel.operators.sequences import pack, with_filled_target
 from fleetpanel.operators.training import earns
 from fleetpanel.period import Period
 from fleetpanel.sources.schemas import require_columns
-from fleetpanel.sources.scratch import materialize
+from fleetpanel.sources.scratch import checkpointed
 
 # The region's typical revenue is a mean over the whole period, and so would leak the future.
 SEQUENCE_INPUTS = [
@@ -68,7 +68,7 @@ def cross_validate(
     earners = store.join(store.where(earns()).select(*SERIES).distinct(), SERIES, "semi")
     filled = with_filled_target(spread_by(earners, SERIES))
     numbers = filled.withColumns({name: zero_filled(name) for name in inputs})
-    packed = materialize(pack(numbers, ["y_filled", *inputs]))
+    packed = checkpointed(pack(numbers, ["y_filled", *inputs]))
     width = HISTORY_DAYS + len(_SPANS) * len(inputs) + 7 + 2
     shape = (len(folds) + 1, width, width)
 

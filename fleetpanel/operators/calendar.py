@@ -1,6 +1,6 @@
 """Calendars. They have one row per day whatever the fleet's size, so they may be broadcast."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetpanel.period import Period
@@ -20,7 +20,7 @@ CALENDAR_COLUMNS = [
 def _with_blocks(days: DataFrame, *by: str) -> DataFrame:
     """Each distinct date with the first and last day of the unbroken block that holds it."""
 
-    def lacking_neighbour(offset: int):
+    def lacking_neighbour(offset: int) -> Column:
         return F.array_except("days", F.transform("days", lambda day: F.date_sub(day, offset)))
 
     listed = days.groupBy(*by).agg(F.sort_array(F.collect_set("date")).alias("days"))

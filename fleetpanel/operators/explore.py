@@ -207,7 +207,7 @@ def context_effects(days: DataFrame, spots: DataFrame, factors: Sequence[str]) -
     )
     tie = ["factor", "side", "level"]
     # Positions run on across factors and sides; a correlation ignores such a shift.
-    placed, _ = number_rows(sides, tie, "position")
+    placed, _ = number_rows(sides, [*tie, "spot_id"], "position")
     ranks = materialize(placed.groupBy(*tie).agg(F.avg("position").alias("rank")))
     per_spot = placed.join(ranks, tie).groupBy("factor", "spot_id").pivot("side", ["x", "y"])
     found = (

@@ -1,6 +1,6 @@
 """Features on top of the daily panel, and the feature store that holds them all."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetpanel.config import MEASURES, PANEL_KEY, SERIES, STATION_DAY, TARGET
@@ -41,7 +41,7 @@ class DuplicateKeyError(ValueError):
     """A table has more than one row for a day of a series."""
 
 
-def series_timeline():
+def series_timeline() -> WindowSpec:
     """The window over one series' days. It holds no more rows than the period has days."""
     return Window.partitionBy(*SERIES).orderBy("date")
 
@@ -157,7 +157,7 @@ def check_unique_days(days: DataFrame) -> None:
         raise DuplicateKeyError(f"Spot {culprit.spot_id}, {culprit.vehicle_type} has a date twice")
 
 
-def weekly(days: DataFrame, *further) -> DataFrame:
+def weekly(days: DataFrame, *further: Column) -> DataFrame:
     """Roll daily rows up to Monday-to-Sunday weeks, with any ``further`` aggregates."""
     revenue, stock = F.sum("total_rev"), F.avg("inventory_est")
     return days.groupBy(week_end("date").alias("week_end"), *SERIES).agg(

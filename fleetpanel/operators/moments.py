@@ -10,7 +10,7 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpanel.functions.numeric import clamp, snap_to_zero
@@ -94,11 +94,11 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     numbers = rows.select(*(F.col(name).cast("double") for name in columns))
     n, pair = F.col("n"), Window.partitionBy("pair")
 
-    def offset(side: str):
+    def offset(side: str) -> Column:
         mean = F.col(f"mean_{side}")
         return mean - F.try_divide(F.sum(n * mean).over(pair), F.sum(n).over(pair))
 
-    def pooled(within: str, left: str, right: str):
+    def pooled(within: str, left: str, right: str) -> Column:
         return F.sum(F.col(within) + n * F.col(f"offset_{left}") * F.col(f"offset_{right}"))
 
     both_vary = (F.min("low_a") < F.max("high_a")) & (F.min("low_b") < F.max("high_b"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpanel.config import PAD_DAYS, PANEL_KEY, SERIES, TARGET
@@ -27,7 +27,7 @@ def vehicle_days(rentals: DataFrame, period: Period) -> DataFrame:
     )
 
 
-def _takings() -> list:
+def _takings() -> list[Column]:
     return [
         F.coalesce(F.sum("total_rev"), F.lit(0.0)).alias("total_rev"),
         F.count("vehicle_id").alias("vehicle_count"),

@@ -59,12 +59,13 @@ def exact_quantiles(rows: DataFrame, value: str, quantiles: Sequence[float]) ->
     """Exact, linearly interpolated quantiles of a column; None for each if it has no values.
 
     Spark's ``percentile`` gathers all distinct values in one task. This sorts them across the
-    cluster instead and fetches only the two neighbours of each quantile.
+    cluster instead and fetches only the two neighbours of each quantile. The rows' other columns
+    break ties, so that a very common value is split over partitions like any other.
     """
-    numbered, n = number_rows(rows.select(value).dropna(), [value], "position")
+    numbered, n = number_rows(rows.dropna(subset=value), [value, *rows.columns], "position")
     if not n:
         return [None] * len(quantiles)
     places = [1 + q * (n - 1) for q in quantiles]
     wanted = {side(place) for place in places for side in (floor, ceil)}
-    found = {at: x for x, at in numbered.where(F.col("position").isin(wanted)).collect()}
+    found = dict(numbered.where(F.col("position").isin(wanted)).select("position", value).collect())
     return [found[floor(p)] + (p % 1) * (found[ceil(p)] - found[floor(p)]) for p in places]

@@ -66,6 +66,12 @@ def judge(lines: DataFrame, blocked: DataFrame) -> DataFrame:
     return flagged.select(*lines.columns, _outcome(F.col("is_blocked")).alias("outcome"))
 
 
+def _judge_open_spots(lines: DataFrame, blocked_spots: DataFrame) -> DataFrame:
+    """Like `judge`, but cheaper: the lines of blocked spots are left out."""
+    kept = lines.join(blocked_spots, "spot_id", "left_anti")
+    return kept.select(*lines.columns, _outcome(F.lit(False)).alias("outcome"))
+
+
 def accepted(judged: DataFrame) -> DataFrame:
     """The accepted lines as typed rentals, each amount spread evenly over its days."""
     start, end = F.col("rental_start").cast("date"), F.col("rental_end").cast("date")
@@ -88,10 +94,15 @@ def rejected(judged: DataFrame) -> DataFrame:
     return judged.where(F.col("outcome") != ACCEPTED).withColumnRenamed("outcome", "reason")
 
 
+def unreadable(lines: DataFrame, blocked_spots: DataFrame) -> DataFrame:
+    """The lines that are rejected for an amount that is no number."""
+    suspects = lines.where(money.is_unreadable("total_revenue"))
+    return rejected(_judge_open_spots(suspects, blocked_spots)).where("reason = 'bad_amount'")
+
+
 def clean(lines: DataFrame, blocked_spots: DataFrame) -> DataFrame:
     """The billable personal rentals, for callers that need no reasons for the rest."""
-    open_spots = lines.join(blocked_spots, "spot_id", "left_anti")
-    return accepted(open_spots.withColumn("outcome", _outcome(F.lit(False))))
+    return accepted(_judge_open_spots(lines, blocked_spots))
 
 
 def audit(lines: DataFrame, blocked_spots: DataFrame) -> DataFrame:

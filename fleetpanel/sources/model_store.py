@@ -1,10 +1,12 @@
 """Storing a fitted model: a few parameters, and the tables that grow with the fleet."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from fleetpanel.concurrency import in_parallel
 from fleetpanel.sources.versions import Versions, new_data_folder
 
 
@@ -12,10 +14,10 @@ def save_model(
     spark: SparkSession, path: str, parameters: dict, tables: Mapping[str, DataFrame] | None = None
 ) -> None:
     """Publish parameters and tables together, in place of the model stored before."""
-    folder, schemas = new_data_folder(), {}
-    for name, rows in (tables or {}).items():
-        rows.write.parquet(f"{path}/{folder}/{name}")
-        schemas[name] = rows.schema.jsonValue()
+    folder, tables = new_data_folder(), tables or {}
+    writes = [partial(t.write.parquet, f"{path}/{folder}/{name}") for name, t in tables.items()]
+    in_parallel(spark, writes)
+    schemas = {name: table.schema.jsonValue() for name, table in tables.items()}
     Versions(spark, path).publish({"parameters": parameters, "folder": folder, "tables": schemas})
 
 

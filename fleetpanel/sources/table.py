@@ -67,13 +67,20 @@ class Table:
         changes: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         batch_id: int | None = None,
+        from_part: int | None = None,
     ) -> None:
-        """Rewrite the parts that ``changes`` touch as ``combine(stored rows, changes)``."""
+        """Rewrite the parts that ``changes`` touch as ``combine(stored rows, changes)``.
+
+        These are the parts that the changes fall in, or else all from ``from_part`` upwards.
+        """
         version = self._versions.newest()
         if _is_applied(version, batch_id):
             return
         parts = version.get("parts", {})
-        touched = self.parts_of(changes) if parts else set()
+        if from_part is None:
+            touched = self.parts_of(changes) if parts else set()
+        else:
+            touched = {part for part in parts if int(part) >= from_part}
         stored = self._scan(changes.schema, {p: f for p, f in parts.items() if p in touched})
         kept = {p: f for p, f in parts.items() if p not in touched}
         parts = kept | self._write(combine(stored, changes))
@@ -117,7 +124,9 @@ class Table:
         return {name.removeprefix(f"{_PART}="): [f"{folder}/{name}"] for name in names}
 
 
-def _describe(schema: StructType, parts: Folders, previous: dict, batch_id: int | None = None):
+def _describe(
+    schema: StructType, parts: Folders, previous: dict, batch_id: int | None = None
+) -> dict:
     last_batch = previous.get("batch_id", -1) if batch_id is None else batch_id
     return {"schema": schema.jsonValue(), "parts": parts, "batch_id": last_batch}
 

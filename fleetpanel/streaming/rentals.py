@@ -8,15 +8,11 @@ from fleetpanel.config import PAD_DAYS, PANEL_KEY
 from fleetpanel.functions import money
 from fleetpanel.functions.dates import month_number
 from fleetpanel.operators import inventory, panel, rentals
-from fleetpanel.operators.partitioning import salt
 from fleetpanel.period import Period
 from fleetpanel.sources.scratch import cached
 from fleetpanel.sources.table import Table
 from fleetpanel.streaming import runner
 
-# Stays are stored in this many parts by plate. It must not change for an existing table.
-_PLATE_PARTS = 16
-
 
 def validate_lines(
     lines: DataFrame, blocked_spots: DataFrame, out: str, every: str | None = None
@@ -50,7 +46,8 @@ def _accumulate(table: Table, amounts: DataFrame, key: list[str], batch_id: int)
     """Add a batch's amounts to a table of running totals; return its series-days' stored rows."""
     sums = [F.sum(name).alias(name) for name in amounts.columns if name not in key]
     table.merge(amounts, lambda old, new: new.unionByName(old).groupBy(*key).agg(*sums), batch_id)
-    return table.read(table.parts_of(amounts)).join(amounts, PANEL_KEY, "semi")
+    changed_days = amounts.select(*PANEL_KEY).distinct()
+    return table.read(table.parts_of(amounts)).join(changed_days, PANEL_KEY, "semi")
 
 
 def maintain_summary(
@@ -80,8 +77,12 @@ def maintain_stays(
     every: str | None = None,
     pad_days: int = PAD_DAYS,
 ) -> StreamingQuery:
-    """Keep the vehicles' stays current in ``out/stays``. A late rental may join several."""
-    table = Table(lines.sparkSession, f"{out}/stays", salt("vehicle_id", _PLATE_PARTS))
+    """Keep the vehicles' stays current in ``out/stays``. A late rental may join several.
+
+    Stays are stored by the month in which they end, so those that ended before the earliest new
+    one begins are neither read nor rewritten.
+    """
+    table = Table(lines.sparkSession, f"{out}/stays", month_number("end_date"))
 
     def joined(old: DataFrame, new: DataFrame) -> DataFrame:
         return inventory.merge_intervals(new.unionByName(old), inventory.STAY_OWNER)
@@ -89,7 +90,8 @@ def maintain_stays(
     def apply(batch: DataFrame, batch_id: int) -> None:
         stays = inventory.stays(rentals.clean(batch, blocked_spots), pad_days)
         with cached(stays.drop("n_rentals")) as new:
-            table.merge(new, joined, batch_id)
+            (first_month,) = new.agg(month_number(F.min("start_date"))).first()
+            table.merge(new, joined, batch_id, from_part=first_month)
 
     return runner.start(lines, apply, out, every)
 
@@ -107,7 +109,8 @@ def maintain_alerts(
     alerts = Table(spark, f"{out}/alerts", by_month)
     actual = F.try_divide("total_rev", "inventory_est")
     side = F.when(actual < F.col("y_q10"), "low").when(actual > F.col("y_q90"), "high")
-    verdict = [actual.alias("actual"), "y_q10", "y_q90", F.when(actual > 0, side).alias("direction")]
+    direction = F.when(actual > 0, side).alias("direction")
+    verdict = [actual.alias("actual"), "y_q10", "y_q90", direction]
 
     def still_holding(old: DataFrame, new: DataFrame) -> DataFrame:
         return new.dropna(subset="direction").unionByName(old.join(new, PANEL_KEY, "left_anti"))

@@ -1,10 +1,10 @@
 """The stream over arriving weather responses."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetpanel.config import STATION_DAY
+from fleetpanel.functions.dates import month_number
 from fleetpanel.functions.weather import weather_score
 from fleetpanel.operators import responses, weather
 from fleetpanel.sources.scratch import cached
@@ -19,7 +19,7 @@ def maintain_scores(log: DataFrame, out: str, every: str | None = None) -> Strea
     matter. Responses that cannot be used are appended to ``out/unusable``.
     """
     spark = log.sparkSession
-    scores = Table(spark, f"{out}/scores", F.year("date"))
+    scores = Table(spark, f"{out}/scores", month_number("date"))
 
     def newest(old: DataFrame, new: DataFrame) -> DataFrame:
         return responses.newest(new.unionByName(old), STATION_DAY)

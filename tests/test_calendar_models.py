@@ -83,7 +83,10 @@ def test_the_fleets_model_is_the_least_squares_fit_and_scores_dates(spark, made_
     assert scored["base_factor"].tolist() == pytest.approx(base.sort_values("date")["base_factor"].tolist())
     assert np.allclose(scored["day_factor"], scored["base_factor"] * scored["annual_multiplier"])
     assert np.allclose(scored["annual_multiplier"].rolling(365).mean().dropna(), 1, atol=0.005)
-    assert scored["annual_multiplier"].corr(scored["date"].map(season)) > 0.9
+    # A vehicle that moves counts at both spots for a while, which dilutes revenue per vehicle.
+    panel = run_sql(definition("daily_panel"), made_up_dir).to_pandas()
+    counted = scored["date"].map(panel.groupby("date")["inventory_est"].sum())
+    assert scored["annual_multiplier"].corr(scored["date"].map(season) / counted) > 0.9
 
 
 def test_each_series_gets_a_weekday_profile_near_its_plain_means(spark, made_up_dir):
