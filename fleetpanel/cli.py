@@ -60,6 +60,7 @@ JOBS = [
     studies.tune_boosted_model,
     studies.categorical_holdout,
     studies.boosted_baseline,
+    studies.label_time_folds,
     studies.tabular_cv,
     studies.weekly_tabular_cv,
     studies.sequence_cv,

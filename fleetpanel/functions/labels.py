@@ -53,6 +53,7 @@ REGION_STATIONS = {
     "충청도": 131,
     "경상도": 143,
 }
+STATION_CODES = sorted(set(REGION_STATIONS.values()))
 
 
 def look_up(key: ColumnOrName, table: Mapping) -> Column:

@@ -1,7 +1,5 @@
 """Building the feature store, and keeping a stored daily panel up to date."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +7,7 @@ from fleetpanel.concurrency import in_parallel
 from fleetpanel.config import PANEL_KEY
 from fleetpanel.fleet import Fleet
 from fleetpanel.functions.dates import month_number
-from fleetpanel.jobs.reporting import publish
+from fleetpanel.jobs.reporting import log, publish
 from fleetpanel.operators import features, refresh, rentals
 from fleetpanel.sources.scratch import materialize
 from fleetpanel.sources.table import Table
@@ -26,15 +24,18 @@ def build_feature_store(fleet: Fleet, out: str) -> DataFrame:
 
     Lines with an unreadable amount go to the table ``out/quarantine`` instead of stopping the run.
     """
-
-    def build() -> DataFrame:
-        rows = features.feature_table(
-            fleet.panel, fleet.directory, fleet.calendar, fleet.station_days
-        )
-        return Table(fleet.spark, out).replace(rows, check=features.check_unique_days)
-
-    unreadable = rentals.unreadable(fleet.input("rentals"), fleet.input("blocked_spots"))
-    return in_parallel(fleet.spark, [build, partial(publish, unreadable, f"{out}/quarantine")])[0]
+    lines, blocked_spots = fleet.input("rentals"), fleet.input("blocked_spots")
+    log.info("Building the feature store for %s", fleet.period)
+    panel, conditions, _ = in_parallel(
+        fleet.spark,
+        [
+            lambda: fleet.panel,
+            lambda: materialize(features.conditions(fleet.calendar, fleet.station_days)),
+            lambda: publish(rentals.unreadable(lines, blocked_spots), f"{out}/quarantine"),
+        ],
+    )
+    rows = features.feature_table(panel, fleet.directory, conditions)
+    return Table(fleet.spark, out).replace(rows, check=features.check_unique_days)
 
 
 def _panel_table(spark: SparkSession, path: str) -> Table:

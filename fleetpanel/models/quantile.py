@@ -29,6 +29,10 @@ MIN_IMPROVEMENT = 1e-4
 _PENALTY = 1e-4
 _PRIOR_ROWS = 4
 
+# Rows far from a line give it no curvature, and plain Newton steps overshoot for them. Every row
+# therefore starts with this much extra, which fades as long as the steps succeed.
+_DAMPING = 0.1
+
 
 @dataclass(frozen=True)
 class Checkpoint:
@@ -105,8 +109,8 @@ class _Problem:
 
         return read
 
-    def least_squares(self) -> tuple[np.ndarray, float]:
-        """The weights of the mean regression and the spread of its residuals."""
+    def least_squares(self) -> tuple[np.ndarray, float, np.ndarray]:
+        """The mean regression's weights, its residuals' spread, and the regressors' moments."""
         read = self._reader()
 
         def gram(batch: pa.RecordBatch) -> np.ndarray:
@@ -116,7 +120,7 @@ class _Problem:
         moments = sum_over_batches(self._train, gram, (self.width + 1,) * 2) / self.n_rows
         weights = np.linalg.solve(moments[:-1, :-1] + np.diag(self.penalty), moments[:-1, -1])
         residual = np.r_[weights, -1.0]
-        return weights, math.sqrt(max(residual @ moments @ residual, 1e-12))
+        return weights, math.sqrt(max(residual @ moments @ residual, 1e-12)), moments[:-1, :-1]
 
     def evaluate(self, weights: np.ndarray, bandwidth: float) -> tuple:
         """Mean smoothed loss, gradient and curvature per quantile, and the validation loss.
@@ -158,13 +162,14 @@ def fit_quantiles(
     if max_iterations < 1:
         raise ValueError("Training needs at least one iteration")
     problem = _Problem(examples, n_features, list(bands.values()))
-    mean_line, spread = problem.least_squares()
+    mean_line, spread, moments = problem.least_squares()
     weights = np.tile(mean_line, (len(bands), 1))
     weights[:, 0] += [spread * NormalDist().inv_cdf(q) for q in bands.values()]
     bandwidth = spread * np.clip(0.5 * (problem.width / problem.n_rows) ** 0.4, 0.05, 0.5)
     penalty = problem.penalty / spread
 
     accepted, lowest = weights.copy(), np.full(len(bands), np.inf)
+    damping = np.full(len(bands), _DAMPING / spread)
     checkpoints, to_beat, n_stalled = [], math.inf, 0
     while len(checkpoints) < max_iterations and n_stalled < PATIENCE:
         loss, gradient, curvature, validation = problem.evaluate(weights, bandwidth)
@@ -176,7 +181,8 @@ def fit_quantiles(
         loss = loss + 0.5 * (penalty * weights**2).sum(1)
         descended = loss <= lowest
         accepted[descended], lowest[descended] = weights[descended], loss[descended]
-        stiffness = curvature + np.diag(penalty + 1e-6 / spread)
+        stiffness = curvature + damping[:, None, None] * moments + np.diag(penalty)
+        damping *= np.where(descended, 0.5, 4.0)
         step = np.linalg.solve(stiffness, (gradient + penalty * weights)[..., None])[..., 0]
         weights = np.where(descended[:, None], weights - step, (weights + accepted) / 2)
 

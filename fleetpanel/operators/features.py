@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from fleetpanel.config import MEASURES, PANEL_KEY, SERIES, STATION_DAY, TARGET
 from fleetpanel.functions.dates import week_end
-from fleetpanel.functions.labels import REGION_STATIONS
+from fleetpanel.functions.labels import STATION_CODES
 from fleetpanel.functions.numeric import LEAST_SPREAD, snap_to_zero
 from fleetpanel.operators import weather
 from fleetpanel.operators.calendar import CALENDAR_COLUMNS
 from fleetpanel.operators.panel import TAKINGS, Panel
+from fleetpanel.operators.partitioning import spread_by
+from fleetpanel.sources.scratch import materialize
 
 REGION_TYPE = ["region_code", "vehicle_type"]
 REVENUE_LAGS = ["lag_1", "lag_7", "lag_28", "roll_mean_7", "roll_std_7"]
@@ -36,6 +38,9 @@ STORE_COLUMNS = [
     *REGION_COLUMNS,
 ]
 
+# Stands for an unknown region in joins, where a null would match nothing.
+_NO_REGION = 0
+
 
 class DuplicateKeyError(ValueError):
     """A table has more than one row for a day of a series."""
@@ -66,6 +71,18 @@ def with_lags(days: DataFrame) -> DataFrame:
     )
 
 
+def lagged_days(panel: Panel) -> DataFrame:
+    """The same as ``with_lags(panel.days())``, without sending idle series through the window.
+
+    They are most of the panel and all alike, so their days are worked out once and copied.
+    """
+    template = with_lags(panel.blank().days()).drop(*SERIES)
+    idle = panel.idle_series().transform(spread_by, SERIES)
+    idle_days = idle.withColumn("date", F.explode(panel.period.days()))
+    copies = idle_days.join(F.broadcast(template), "date")
+    return with_lags(panel.active().days()).unionByName(copies)
+
+
 def region_type_means(days: DataFrame) -> DataFrame:
     """Mean log revenue per known region and type over the given rows."""
     mean = F.avg("total_rev_log1p").alias("region_vehicle_mean_rev")
@@ -91,8 +108,8 @@ def _whole_period_means(panel: Panel, takings: DataFrame) -> DataFrame:
     return both.select(*REGION_TYPE, mean.alias("region_vehicle_mean_rev"))
 
 
-def _regional_days(panel: Panel, directory: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The panel's rows with their region and its typical revenue, and the regions' daily totals."""
+def _regional(panel: Panel, directory: DataFrame) -> tuple[Panel, DataFrame]:
+    """The panel with each series' region and its typical revenue, and the regions' daily totals."""
     regions = directory.select("spot_id", "region_code").dropna()
     takings = panel.rental_days().join(regions, "spot_id")
     placed = panel.with_regions(regions)
@@ -101,44 +118,50 @@ def _regional_days(panel: Panel, directory: DataFrame) -> tuple[DataFrame, DataF
         F.sum("total_rev").alias("region_total_rev"),
         F.sum("vehicle_count").alias("region_vehicle_count"),
     )
-    return panel.of(series).days(), totals
+    return panel.of(materialize(series)), totals
 
 
-def _join_region_totals(days: DataFrame, totals: DataFrame) -> DataFrame:
-    # The totals have at most one row per known region and day.
-    joined = days.join(F.broadcast(totals), STATION_DAY, "left")
-    quiet_day = F.when(F.col("region_code").isNotNull(), 0)
-    return joined.withColumns(
+def _join_region_days(days: DataFrame, region_days: DataFrame, totals: DataFrame) -> DataFrame:
+    """Add the columns of ``region_days`` and the totals. Both have a row per region-day at most."""
+    quiet_day = F.when(F.col("region_code") != _NO_REGION, 0)
+    lookup = region_days.join(totals, STATION_DAY, "left").withColumns(
         {
             "region_total_rev": F.coalesce("region_total_rev", quiet_day),
             "region_vehicle_count": F.coalesce("region_vehicle_count", quiet_day),
             "region_rev_per_vehicle": F.try_divide("region_total_rev", "region_vehicle_count"),
         }
     )
+    keyed = days.withColumn("region", F.coalesce("region_code", F.lit(_NO_REGION)))
+    by_key = F.broadcast(lookup.withColumnRenamed("region_code", "region"))
+    return keyed.join(by_key, ["region", "date"], "left").drop("region")
+
+
+def _for_every_region(days: DataFrame) -> DataFrame:
+    return days.withColumn("region_code", F.explode(F.lit([*STATION_CODES, _NO_REGION])))
 
 
 def with_region_features(panel: Panel, directory: DataFrame) -> DataFrame:
     """The panel's rows with their region's figures, which are null for an unknown region."""
-    return _join_region_totals(*_regional_days(panel, directory))
+    placed, totals = _regional(panel, directory)
+    region_days = _for_every_region(panel.period.spine(directory.sparkSession))
+    return _join_region_days(placed.days(), region_days, totals)
+
 
+def conditions(calendar: DataFrame, station_days: DataFrame) -> DataFrame:
+    """The calendar and the weather for each region and day."""
+    served = station_days.where(F.col("region_code").isin(STATION_CODES))
+    observed = weather.scored(served, include_next_days=True)
+    return _for_every_region(calendar).join(observed, STATION_DAY, "left")
 
-def feature_table(
-    panel: Panel, directory: DataFrame, calendar: DataFrame, station_days: DataFrame
-) -> DataFrame:
-    """The panel with its calendar, lag, weather and region features.
 
-    The dense rows are never shuffled. They are generated per series, and everything joined to
-    them afterwards has at most one row per known region and day.
+def feature_table(panel: Panel, directory: DataFrame, conditions: DataFrame) -> DataFrame:
+    """The panel with its lag and region features and its `conditions`.
+
+    The dense rows are never shuffled. They are generated per series, and then meet one lookup
+    table, whose size depends on the period and the known regions but not on the fleet.
     """
-    days, totals = _regional_days(panel, directory)
-    served = station_days.where(F.col("region_code").isin(*set(REGION_STATIONS.values())))
-    conditions = weather.scored(served, include_next_days=True).where(panel.period.contains())
-    return (
-        _join_region_totals(with_lags(days), totals)
-        .join(F.broadcast(calendar), "date", "left")
-        .join(F.broadcast(conditions), STATION_DAY, "left")
-        .select(*STORE_COLUMNS)
-    )
+    placed, totals = _regional(panel, directory)
+    return _join_region_days(lagged_days(placed), conditions, totals).select(*STORE_COLUMNS)
 
 
 def check_unique_days(days: DataFrame) -> None:

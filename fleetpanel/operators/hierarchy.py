@@ -49,10 +49,14 @@ def histories(leaves: DataFrame, period: Period) -> DataFrame:
     """One row per node, with ``n_series`` below it and its ``y`` for each day of the period.
 
     Only days with a value are shuffled, and the last day, which keeps every node in. The zeros
-    between them are put back afterwards.
+    between them are put back afterwards. Of a series' rows for the same day, one counts.
     """
     is_last = F.col("ds") == period.last
-    sparse = leaves.where(period.contains("ds") & ((F.col("y") != 0) | is_last))
+    sparse = (
+        leaves.where(period.contains("ds") & ((F.col("y") != 0) | is_last))
+        .groupBy(*PATH, "ds")
+        .agg(F.max("y").alias("y"))
+    )
     entry = F.struct(F.datediff("ds", period.first).alias("at"), "y")
     nodes = (
         roll_up(sparse.withColumn("n_series", is_last.cast("long")), ["y", "n_series"])

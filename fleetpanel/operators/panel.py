@@ -11,10 +11,13 @@ from fleetpanel.config import PAD_DAYS, PANEL_KEY, SERIES, TARGET
 from fleetpanel.operators import inventory
 from fleetpanel.operators.partitioning import every_salt, salt, shuffle_width, spread_by
 from fleetpanel.period import Period
+from fleetpanel.sources.schemas import small_frame
 from fleetpanel.sources.scratch import materialize
 
 TAKINGS = ["total_rev", "vehicle_count", "coupon_count"]
 
+_SERIES_SCHEMA = "spot_id bigint, vehicle_type string"
+
 
 def vehicle_days(rentals: DataFrame, period: Period) -> DataFrame:
     """Revenue and coupons per plate, series and day of the period with an active rental."""
@@ -123,6 +126,15 @@ class Panel:
         """The panel without the series that are empty on every day."""
         return self.of(self.series.join(self.ledger.select(*SERIES).distinct(), SERIES, "semi"))
 
+    def idle_series(self) -> DataFrame:
+        """The series that `active` leaves out."""
+        return self.series.join(self.ledger.select(*SERIES).distinct(), SERIES, "anti")
+
+    def blank(self) -> Panel:
+        """A panel of one nameless series that is empty throughout, as every idle series is."""
+        nameless = small_frame(self.ledger.sparkSession, [(0, "")], _SERIES_SCHEMA)
+        return Panel(nameless, self.ledger.limit(0), self.period)
+
     def during(self, period: Period) -> Panel:
         """The panel cut to the days that it shares with ``period``."""
         shared = self.period.within(period.start, period.end) if period else period

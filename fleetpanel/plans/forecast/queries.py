@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetpanel.fleet import Fleet
-from fleetpanel.jobs import forecast
-from fleetpanel.models import weekly
+from fleetpanel.jobs import forecast, series
+from fleetpanel.models import evaluation, weekly
 from fleetpanel.plans.workspace import FORECASTER, Workspace
 
 
@@ -25,6 +25,16 @@ def backtest_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.backtest_forecaster(*_stored(work), work.path("backtest"))
 
 
+def forecast_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Back-test errors by type of the forecaster, the per-series model and the plain average."""
+    work = Workspace(spark, data_dir)
+    simple = series.replay_with_bands(work.fleet)
+    average = simple.select("vehicle_type", "y_true", simple["y_mean"].alias("y_hat"))
+    main = forecast.backtest_forecaster(*_stored(work), work.path("comparison"))
+    models = {"forecaster": main, "series_model": simple, "historical_average": average}
+    return evaluation.compare(models, ["vehicle_type"])
+
+
 def vehicle_age_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
     """How revenue per vehicle would change if every vehicle were three years older."""
     aged = forecast.what_if(*_stored(Workspace(spark, data_dir)), "avg_vehicle_age_inv", 3.0)

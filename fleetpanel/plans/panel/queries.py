@@ -38,8 +38,8 @@ def calendar_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' revenue lags, last week's statistics, utilization and coupon lags."""
-    days = Fleet(spark, data_dir).panel.days()
-    return features.with_lags(days).select(*PANEL_KEY, *features.LAG_COLUMNS)
+    days = features.lagged_days(Fleet(spark, data_dir).panel)
+    return days.select(*PANEL_KEY, *features.LAG_COLUMNS)
 
 
 def region_features(spark: SparkSession, data_dir: str) -> DataFrame:

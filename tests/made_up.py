@@ -1,4 +1,4 @@
-"""Invented inputs. Every plate, amount, response and corrupted text here is made up for the tests."""
+"""Test inputs. Every plate, amount, response and corrupted text here is made up."""
 
 import datetime as dt
 import json
@@ -79,7 +79,8 @@ def arrow_table(name: str, rows) -> pa.Table:
     """An input from dicts, or from tuples in the order of its columns."""
     columns = INPUTS[name]
     records = [r if isinstance(r, dict) else dict(zip(columns, r, strict=True)) for r in rows]
-    return pa.Table.from_pylist(records, pa.schema({c: _ARROW_TYPES[t] for c, t in columns.items()}))
+    schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in columns.items()})
+    return pa.Table.from_pylist(records, schema)
 
 
 def frame(spark, name: str, rows):
@@ -141,7 +142,8 @@ def _regular_lines(rng, holidays):
 
 def _odd_lines():
     usual, extract = "2024-06-10", "revenue_202406.csv"
-    amounts = ["0", " 0,0.0 ", "-0", None, "", " ", "-900,000", "1,234.5", "12원", "1.2.3", "7\n", "1e3"]
+    amounts = ["0", " 0,0.0 ", "-0", None, "", " ", "-900,000", "1,234.5"]
+    amounts += ["12원", "1.2.3", "7\n", "1e3"]
     oddities = [
         *({"amount": text} for text in amounts),
         *({"insurance_fee": text} for text in ("0", None, "n/a")),
@@ -167,8 +169,9 @@ def _odd_lines():
 
 
 def _weather(rng):
+    lows, highs = [-5, 30, -20, 0, 0], [32, 100, 25, 9, 13]
     rows = [
-        (code, date, *map(float, rng.uniform([-5, 30, -20, 0, 0], [32, 100, 25, 9, 13]).clip(0).round(1)))
+        (code, date, *rng.uniform(lows, highs).clip(0).round(1).tolist())
         for code in (108, 143, 999)
         for date in _dates()
         if rng.random() > 0.02
@@ -227,8 +230,9 @@ def _land(rng, spots):
         response(201, price_body("2"), status=503, **retry),
     ]
     numbers = [pnu for pnu, _, _ in parcels]
+    listed = [*numbers[:12], numbers[9], "", f" {numbers[9]}"]
     lists = [
-        response(1, parcel_body(*numbers[:12], numbers[9], "", f" {numbers[9]}"), lat=36.0, lon=127.0),
+        response(1, parcel_body(*listed), lat=36.0, lon=127.0),
         response(2, parcel_body(*numbers[:3]), hour=9, lat=36.0, lon=127.0),
         response(3, parcel_body(), lat=36.1, lon=127.0),
         response(4, "quota & more", lat=36.2, lon=127.0),
@@ -238,17 +242,20 @@ def _land(rng, spots):
 
 def tables() -> dict[str, list]:
     rng, holidays = np.random.default_rng(7), _holidays()
-    lines = [*_regular_lines(rng, {date for date, _ in holidays}), *_odd_lines()]
-    spots = [(n, region, f"district {n % 3}", 37 + n / 900, 127.0) for n, region in enumerate(REGIONS, 1)]
+    lines = list(_regular_lines(rng, {date for date, _ in holidays}))
+    spots = [
+        (n, region, f"district {n % 3}", 37 + n / 900, 127.0) for n, region in enumerate(REGIONS, 1)
+    ]
     spots += [
         spots[0],
         (1, None, "district 9", 1.0, 1.0),
         (None, "서울특별시", None, None, None),
         (55, "서울특별시 ", None, 0.0, 0.0),
     ]
-    plates = sorted({(row["vehicle_id"], row["vehicle_type"]) for row in lines[: -len(_odd_lines())]})
+    plates = sorted({(row["vehicle_id"], row["vehicle_type"]) for row in lines})
+    oldest = day("2018-01-01")
     vehicles = [
-        (plate, label, day("2018-01-01") + dt.timedelta(int(rng.integers(2400))), DAY_RATES[label] * 1.0)
+        (plate, label, oldest + dt.timedelta(int(rng.integers(2400))), float(DAY_RATES[label]))
         for plate, label in plates[1:]
     ]
     vehicles += [(plates[1][0], None, None, math.inf), ("twice", "캠핑형", None, None), vehicles[2]]
@@ -264,7 +271,7 @@ def tables() -> dict[str, list]:
         for band, count in (("20-29", 100 * n), ("20-29", 150), ("30-39", None))
     ]
     return {
-        "rentals": lines,
+        "rentals": lines + _odd_lines(),
         "spots": spots,
         "blocked_spots": [(66,), (66,), (None,), (12345,)],
         "vehicles": vehicles,

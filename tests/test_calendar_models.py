@@ -25,7 +25,10 @@ def context_of(spark, holidays):
 def test_planted_effects_are_recovered_and_survive_storing(spark, out):
     holidays = DATES[20::45]
     boost = dict.fromkeys(holidays, 1.5) | {date - dt.timedelta(1): 1.2 for date in holidays}
-    rows = [("all", d, 5e4 * WEEKDAY_DEMAND[d.weekday()] * season(d) * boost.get(d, 1)) for d in DATES]
+    rows = [
+        ("all", date, 5e4 * WEEKDAY_DEMAND[date.weekday()] * season(date) * boost.get(date, 1))
+        for date in DATES
+    ]
     rows[100:103] = [("all", DATES[100], None), ("all", DATES[101], -5.0), ("108", DATES[102], 1.0)]
     context = context_of(spark, holidays)
     fitted = CalendarModel.fit(spark.createDataFrame(rows, DAILY), context)
@@ -65,12 +68,13 @@ def test_an_interaction_that_is_not_identified_is_null(spark):
     }
 
 
-def test_the_fleets_model_is_the_least_squares_fit_and_scores_dates(spark, made_up_dir, monkeypatch):
+def test_the_stored_model_is_the_least_squares_fit(spark, made_up_dir, monkeypatch):
     fitted = dict(queries.train_day_factor(spark, made_up_dir).collect())
     weekly = np.array([fitted[f"weekly_{dow}"] for dow in range(7)])
     assert len(fitted) == 12 and weekly == pytest.approx(WEEKDAY_DEMAND, abs=0.06)
 
-    daily, base = (run_sql(definition(n), made_up_dir).to_pandas() for n in ("detrended_rpv", "base_day_factor"))
+    daily = run_sql(definition("detrended_rpv"), made_up_dir).to_pandas()
+    base = run_sql(definition("base_day_factor"), made_up_dir).to_pandas().sort_values("date")
     days = daily.query(f"scope == 'all' and {DETRENDED} > 0").merge(base)
     w, h = np.log(weekly[pd.to_datetime(days["date"]).dt.weekday]), np.log(days["holiday_factor"])
     y = np.log(days[DETRENDED])
@@ -80,7 +84,7 @@ def test_the_fleets_model_is_the_least_squares_fit_and_scores_dates(spark, made_
 
     monkeypatch.delattr(CalendarModel, "fit")
     scored = queries.score_day_factor(spark, made_up_dir).orderBy("date").toPandas()
-    assert scored["base_factor"].tolist() == pytest.approx(base.sort_values("date")["base_factor"].tolist())
+    assert scored["base_factor"].tolist() == pytest.approx(base["base_factor"].tolist())
     assert np.allclose(scored["day_factor"], scored["base_factor"] * scored["annual_multiplier"])
     assert np.allclose(scored["annual_multiplier"].rolling(365).mean().dropna(), 1, atol=0.005)
     # A vehicle that moves counts at both spots for a while, which dilutes revenue per vehicle.
@@ -95,4 +99,5 @@ def test_each_series_gets_a_weekday_profile_near_its_plain_means(spark, made_up_
     assert profiles["n_days"].sum() == training.num_rows
     assert np.allclose(profiles.groupby(["spot_id", "vehicle_type"])["weekly_multiplier"].sum(), 7)
     assert ((profiles["weekly_multiplier"] - profiles["raw_multiplier"]).abs() < 0.15).mean() > 0.9
-    assert np.allclose(profiles.groupby("dow")["weekly_multiplier"].mean(), WEEKDAY_DEMAND, atol=0.05)
+    fleet_wide = profiles.groupby("dow")["weekly_multiplier"].mean()
+    assert np.allclose(fleet_wide, WEEKDAY_DEMAND, atol=0.05)

@@ -19,7 +19,8 @@ def test_jobs_chain_through_their_locations(spark, tmp_path, out, capsys):
     cli.main(["query", "--name", "extract_period", "--data", data, "--save", f"{out}/period"])
 
     assert "rev_per_vehicle" in capsys.readouterr().out
-    assert read_store(spark, f"{out}/store").count() == read_store(spark, f"{out}/period").first().n_days
+    assert read_store(spark, f"{out}/store").count() == 26
+    assert read_store(spark, f"{out}/period").first().n_days == 26
     by_weekday = read_store(spark, f"{out}/report/type_weekday")
     assert by_weekday.columns == ["vehicle_type", *"0123456"]
     assert by_weekday.first()["1"] == pytest.approx(10_000 / 3)

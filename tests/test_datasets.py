@@ -73,7 +73,8 @@ def test_stored_scales_turn_values_back_into_won(spark, out):
     preprocessing.Standardizer.fit(rows, values).save(spark, out)
     scaler = preprocessing.Standardizer.load(spark, out)
     back = preprocessing.to_won(scaler.unscale("y", scaler.scale("y", values["y"])))
-    found = rows.select(TARGET, back, scaler.scale("flat", F.lit(2.1)), scaler.scale("new", F.lit(1)))
+    flat, unseen = scaler.scale("flat", F.lit(2.1)), scaler.scale("new", F.lit(1))
+    found = rows.select(TARGET, back, flat, unseen)
     for y, *results in found.collect():
         assert results == [pytest.approx(y), pytest.approx(2), None]
 
@@ -95,5 +96,6 @@ def test_codes_follow_the_order_of_texts_and_reserve_zero(spark):
 def test_a_reloaded_series_model_reproduces_planted_effects(spark, out):
     rows = panel(spark, {1: [900 - 100 * (1 + n % 3) + 70 * (n % 7 == 5) for n in range(42)]})
     SeriesModel.fit(rows).save(out)
-    for y, y_hat, slope in SeriesModel.load(spark, out).attach(rows).select(TARGET, forecast(), "slope").collect():
+    attached = SeriesModel.load(spark, out).attach(rows)
+    for y, y_hat, slope in attached.select(TARGET, forecast(), "slope").collect():
         assert (y_hat, slope) == pytest.approx((y, -100))

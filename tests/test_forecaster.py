@@ -116,6 +116,14 @@ def test_the_backtest_covers_every_earning_day_after_the_cutoff(spark, made_up_d
     assert errors["mae"].to_dict() == pytest.approx(expected.to_dict())
 
 
+def test_both_models_beat_the_historical_average_on_the_same_days(spark, made_up_dir, work):
+    scores = queries.forecast_comparison(spark, made_up_dir).toPandas()
+    assert (scores.groupby("vehicle_type")["n_days"].nunique() == 1).all()
+    means = scores.groupby("model")[["wape", "coverage"]].mean().sort_values("wape")
+    assert list(means.index) == ["forecaster", "series_model", "historical_average"]
+    assert means["coverage"].isna().tolist() == [False, False, True]
+
+
 def test_older_vehicles_change_nothing_else(spark, made_up_dir, work, defined):
     aged = queries.vehicle_age_what_if(spark, made_up_dir).toPandas()
     assert keys(aged) == keys(defined("inventory_what_if"))

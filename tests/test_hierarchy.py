@@ -67,13 +67,14 @@ def test_least_squares_equals_the_projection_by_the_summing_matrix(spark):
 
 
 def store_panel(spark, path, histories):
+    """Publish the histories as a panel, with a few rows twice."""
     rows = [
-        (day("01-02") + dt.timedelta(n), spot, vehicle_type, 100 + spot % 2 if spot else None, float(y))
-        for (spot, vehicle_type), history in histories.items()
+        (day("01-02") + dt.timedelta(n), spot, kind, 100 + spot % 2 if spot else None, float(y))
+        for (spot, kind), history in histories.items()
         for n, y in enumerate(history)
     ]
     schema = f"date date, spot_id long, vehicle_type string, region_code int, {TARGET} double"
-    publish(spark.createDataFrame(rows, schema), path)
+    publish(spark.createDataFrame(rows + rows[:9], schema), path)
 
 
 @pytest.mark.parametrize("n_days", [23, 140])
@@ -87,7 +88,8 @@ def test_the_autoregression_continues_patterns_and_stays_tame(spark, out, n_days
         (0, "no region"): [5] * n_days,
     }
     store_panel(spark, out, histories)
-    found = hierarchy_jobs.hierarchical_forecast(Fleet(spark), out, horizon=9).orderBy("ds").toPandas()
+    forecasts = hierarchy_jobs.hierarchical_forecast(Fleet(spark), out, horizon=9)
+    found = forecasts.orderBy("ds").toPandas()
     paths = found.groupby("unique_id")["auto"].agg(list)
     assert len(paths) == 8 and paths["101/1/weekly"] == pytest.approx(weekly[n_days:], abs=1e-3)
     assert paths["101/1/constant"] == [0.1] * 9 and paths["100/2/idle"] == [0] * 9
@@ -99,7 +101,9 @@ def test_the_bands_hold_most_of_what_comes_next(spark, out):
     rng = np.random.default_rng(4)
     rhythm = np.resize([1, 1, 1, 1, 2, 4, 3], 320)
     truth = {
-        (spot, kind): 10**spot * rhythm * rng.gamma(9, 1, 320) for spot in range(1, 7) for kind in "abc"
+        (spot, kind): 10**spot * rhythm * rng.gamma(9, 1, 320)
+        for spot in range(1, 7)
+        for kind in "abc"
     }
     store_panel(spark, out, {key: y[:300] for key, y in truth.items()} | {(1, "idle"): [0] * 300})
     found = hierarchy_jobs.hierarchical_bands(Fleet(spark), out).toPandas()
@@ -111,7 +115,8 @@ def test_the_bands_hold_most_of_what_comes_next(spark, out):
         for n in range(300, 320)
     ]
     both = found.merge(pd.DataFrame(coming, columns=["unique_id", "ds", "y", "mean"]))
-    assert len(both) == 360 and 0.9 < both["y"].between(both["y_q025"], both["y_q975"]).mean() < 0.99
+    assert len(both) == 360
+    assert 0.9 < both["y"].between(both["y_q025"], both["y_q975"]).mean() < 0.99
     misses = [((both["y"] - both[name]).abs() / both["mean"]).mean() for name in ("y_hat", "mean")]
     assert misses[0] < 0.6 * misses[1]
 
@@ -120,6 +125,7 @@ def test_the_fleets_hierarchy_gets_finite_coherent_forecasts(spark, made_up_dir)
     bands = queries.hierarchical_bands(spark, made_up_dir).toPandas()
     forecasts = queries.hierarchical_forecast(spark, made_up_dir).toPandas()
     both = bands.merge(forecasts, how="outer")
-    assert len(both) == 20 * both["unique_id"].nunique() and np.isfinite(both.iloc[:, 3:]).all(axis=None)
+    assert len(both) == 20 * both["unique_id"].nunique()
+    assert np.isfinite(both.iloc[:, 3:]).all(axis=None)
     assert_coherent(both, ["y_hat", "auto_top_down", "naive_middle_out"])
     assert (np.diff(both[["y_q025", "y_q500", "y_q975"]]) >= 0).all()

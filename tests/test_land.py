@@ -17,7 +17,8 @@ def test_only_the_first_price_of_a_well_formed_body_counts(spark):
         price_body("-5"): None,
         price_body("9" * 18): 10**18 - 1,
         price_body("<![CDATA[7]]>"): 7,
-        '<a><!-- <pblntfPclnd>1</pblntfPclnd> --><pblntfPclnd unit="won">&#56;</pblntfPclnd></a>': 8,
+        "<a><!-- <pblntfPclnd>1</pblntfPclnd> --></a>": None,
+        '<a><pblntfPclnd unit="won">&#56;</pblntfPclnd></a>': 8,
         "<pblntfPclnd>3</pblntfPclnd>": None,
     }
     malformed = [price_body("1") + "<more/>", price_body("1 & 2"), "<a><b></a></b>", " ", "\x00"]
@@ -29,7 +30,10 @@ def test_only_the_first_price_of_a_well_formed_body_counts(spark):
 
 def test_site_prices_are_for_the_year_asked_and_bad_responses_are_set_aside(spark, out):
     quotes = [("a", 2023, "100"), ("b", 2023, "400"), ("c", 2023, ""), ("a", 2022, "70")]
-    prices = [response(n, price_body(p), pnu=pnu, price_year=y) for n, (pnu, y, p) in enumerate(quotes)]
+    prices = [
+        response(n, price_body(price), pnu=pnu, price_year=year)
+        for n, (pnu, year, price) in enumerate(quotes)
+    ]
     lists = [
         response(1, parcel_body("a", "a", "b", "c", "d"), lat=1.0, lon=1.0),
         response(2, parcel_body("b")[:-1], hour=12, lat=1.0, lon=1.0),
@@ -47,7 +51,8 @@ def test_the_cell_join_finds_the_same_parcels_as_checking_every_pair(spark, per_
     rng = np.random.default_rng(1)
     centres = [(0.0, 0.0), (0.0, 0.0), (37.571, 126.976), (-33.002, 179.9995), (1e300, 1.0)]
     points = [(np.array(c) + rng.uniform(-0.002, 0.002, 2)).tolist() for c in centres * 60]
-    points += [(lat + a, lon + b) for lat, lon in centres for a in (-1e-3, 1e-3) for b in (-1e-3, 1e-3)]
+    edges = (-0.001, 0.001)
+    points += [(lat + a, lon + b) for lat, lon in centres for a in edges for b in edges]
     points += [centres[2]] * 150 + [(-33.002, -179.9999)]
     nowhere = [(None, 0.0), (math.nan, math.nan), (math.inf, 0.0)]
     spots = [(n, None, None, *centre) for n, centre in enumerate(centres + nowhere)]

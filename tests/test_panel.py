@@ -85,7 +85,8 @@ def test_the_panel_equals_a_count_of_vehicles_day_by_day(spark, drawn, pad):
 
 
 def test_off_day_blocks_include_weekends_and_holiday_blocks_do_not(spark):
-    listed = [(day(date), "new year") for date in ("01-22", "01-23", "01-24", "01-24", "01-31", "02-01")]
+    dates = ["01-22", "01-23", "01-24", "01-24", "01-31", "02-01"]
+    listed = [(day(date), "new year") for date in dates]
     holidays, january = frame(spark, "holidays", listed), Period(day("01-01"), day("01-31"))
     days = by_day(calendar.calendar(holidays, january), "offday_run", "day_to_offday", "week")
     assert [days[f"01-{n}"][0] for n in range(20, 26)] == [0, 4, 4, 4, 4, 0]

@@ -19,7 +19,7 @@ from tests.compare import assert_same_rows
 from tests.made_up import arrow_table, day, fleet_of, line
 
 # Made-up coupon names that are awkward to keep in CSV.
-AWKWARD = ["a,b", 'say "hi"', '"', "back\\", '\\"', "two\nlines", "cr\r\nlf", " pad ", "NULL", "😀", "#"]
+AWKWARD = ["a,b", 'say "hi"', '"', "back\\", '\\"', "l\nf", "cr\r\nlf", " pad ", "NULL", "😀", "#"]
 
 
 def write_extract(path, lines, titles=tuple(extracts.RENTAL_HEADERS), encoding="utf-8"):
@@ -69,10 +69,10 @@ def test_a_missing_parquet_column_is_an_error(spark, tmp_path):
         Fleet(spark, rentals=str(path)).input("rentals")
 
 
-def write_station(folder, code, **columns):
+def write_station(folder, code):
     measures = {"T": [1.0, math.nan], "RH": 50, "P": [4.0, 0.0], "W": 2.0, "S": 3.0}
     dates = {"date": pd.to_datetime(["2023-01-06", "2023-01-07"])}
-    pd.DataFrame({"note": "unused"} | measures | dates | columns).to_feather(folder / f"{code}.feather")
+    pd.DataFrame({"note": "unused"} | measures | dates).to_feather(folder / f"{code}.feather")
 
 
 def test_only_the_stations_in_use_are_imported(spark, tmp_path, out):
@@ -114,7 +114,10 @@ def test_the_store_is_the_same_from_exports_as_from_tables(spark, tmp_path, out)
         lines,
         spots=[(1, "서울특별시", "중구", None, None)],
         holidays=[(day("01-23"), "설날")],
-        station_weather=[(108, day("01-06"), 1, 50, 4, 2, 3), (108, day("01-07"), None, 50, 0, 2, 3)],
+        station_weather=[
+            (108, day("01-06"), 1, 50, 4, 2, 3),
+            (108, day("01-07"), None, 50, 0, 2, 3),
+        ],
         blocked_spots=[(66,)],
     )
     built = [store.build_feature_store(fleet, out).toArrow() for fleet in (exported, tabled)]

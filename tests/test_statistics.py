@@ -56,14 +56,16 @@ def test_correlations_use_each_pairs_own_rows_and_survive_large_offsets(spark):
 
 def test_active_vehicles_are_within_five_percent_of_a_full_count(spark):
     rng = np.random.default_rng(5)
-    rented = [(day("01-01") + dt.timedelta(int(rng.integers(20))), f"V{rng.integers(9000)}") for _ in range(20_000)]
+    dates = [day("01-01") + dt.timedelta(n) for n in range(47)]
+    rented = [(dates[rng.integers(20)], f"V{rng.integers(9000)}") for _ in range(20_000)]
     lines = [line(date, plate=plate, spot=1 + n % 2) for n, (date, plate) in enumerate(rented)]
     lines += [line("03-25", plate=None, source_file="revenue_202303.csv"), line("03-25", spot=9)]
     spots = [(1, "경상도", None, None, None), (2, "대구광역시", None, None, None)]
     fleet = fleet_of(spark, lines, spots=spots)
 
-    estimates = explore.active_vehicles(fleet.clean_rentals, fleet.directory, fleet.period).collect()
-    assert sorted(row.date for row in estimates) == [day("01-06") + dt.timedelta(n) for n in range(42)]
+    active = explore.active_vehicles(fleet.clean_rentals, fleet.directory, fleet.period)
+    estimates = active.collect()
+    assert sorted(row.date for row in estimates) == dates[5:]
     for row in estimates:
         for span, estimate in ((7, row.vehicles_7d), (28, row.vehicles_28d)):
             since = max(day("01-06"), row.date - dt.timedelta(span - 1))

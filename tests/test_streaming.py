@@ -1,6 +1,7 @@
 """Streams end where the batch definitions do, whatever the batches, their order and restarts."""
 
 import random
+from dataclasses import asdict
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -49,7 +50,7 @@ def test_shuffled_batches_and_a_crash_change_nothing(
     order = random.Random(0).sample(range(rows.num_rows), rows.num_rows)
     fleet = Fleet(spark, str(tmp_path), blocked_spots=f"{made_up_dir}/blocked_spots.parquet")
     period = Fleet(spark, made_up_dir).period
-    options = {"start": period.start, "end": period.end} if job is streams.stream_daily_summary else {}
+    options = asdict(period) if job is streams.stream_daily_summary else {}
 
     land(tmp_path, source, rows.take(order[0::3]))
     job(fleet, out, **options)
@@ -78,15 +79,20 @@ def landing(spark, tmp_path):
 
 def test_a_late_rental_joins_the_stays_around_it(landing, out):
     def stays(*lines):
-        return sorted(row[3:] for row in streams.stream_presence_intervals(landing(*lines), out).collect())
+        found = streams.stream_presence_intervals(landing(*lines), out)
+        return sorted(found.select("start_date", "end_date").collect())
 
-    assert stays(line("02-01"), line("03-04")) == [(day("01-17"), day("02-16")), (day("02-17"), day("03-19"))]
+    adjacent = [(day("01-17"), day("02-16")), (day("02-17"), day("03-19"))]
+    assert stays(line("02-01"), line("03-04")) == adjacent
     assert stays(line("02-10")) == [(day("01-17"), day("03-19"))]
 
 
 def test_an_alert_is_raised_withdrawn_and_reversed(spark, landing, out):
-    bands = [(day("01-10"), spot, "Microcar", 2, low, 20_000.0 if low else None) for spot, low in ((1, 8000.0), (2, None))]
-    schema = "date date, spot_id long, vehicle_type string, inventory_est long, y_q10 double, y_q90 double"
+    bands = [
+        (day("01-10"), 1, "Microcar", 2, 8000.0, 20_000.0),
+        (day("01-10"), 2, "Microcar", 2, None, None),
+    ]
+    schema = ["date", "spot_id", "vehicle_type", "inventory_est", "y_q10", "y_q90"]
     publish(spark.createDataFrame(bands, schema), f"{out}/bands")
 
     def alerts(*lines):

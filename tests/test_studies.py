@@ -48,7 +48,8 @@ def test_the_daily_baseline_beats_the_mean_and_reports_its_folds(spark, made_up_
     assert len(predictions) == work.features().where(f"{TARGET} >= 0").count()
     assert unexplained(predictions) < 0.9 and predictions["y_hat"].min() >= 0
 
-    rmse = ((predictions["y_true"] - predictions["y_hat"]) ** 2).groupby(predictions["fold"]).mean() ** 0.5
+    squares = (predictions["y_true"] - predictions["y_hat"]) ** 2
+    rmse = squares.groupby(predictions["fold"]).mean() ** 0.5
     scores = stored(work, "tabular_cv/scores").sort_values("fold")
     assert scores["rmse"].tolist() == pytest.approx([*rmse, rmse.mean()])
 
@@ -78,9 +79,11 @@ def test_the_sequence_baseline_predicts_the_filled_target(spark, made_up_dir):
 def test_a_sequence_forecast_knows_nothing_of_its_own_day_or_later(work):
     recent = work.features().where(F.col("date") > LAST_DAY - dt.timedelta(180))
     change = LAST_DAY - dt.timedelta(40)
-    spoiled = {n: F.when(F.col("date") < change, F.col(n)).otherwise(5.0) for n in (TARGET, "total_rev")}
+    is_earlier = F.col("date") < change
+    spoiled = {n: F.when(is_earlier, F.col(n)).otherwise(5.0) for n in (TARGET, "total_rev")}
+    one_series = "spot_id = 1 AND vehicle_type = 'Compact'"
     fits = [
-        sequence.cross_validate(data.where("spot_id = 1 AND vehicle_type = 'Compact'"), ["total_rev"])
+        sequence.cross_validate(data.where(one_series), ["total_rev"])
         for data in (recent, recent.withColumns(spoiled))
     ]
     plain, other = (fit.where(F.col("date") <= change).drop("y_true").toArrow() for fit in fits)

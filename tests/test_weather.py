@@ -72,7 +72,8 @@ def test_collecting_again_replaces_one_stations_files_and_lists_the_gaps(spark,
 
 def test_upserting_the_same_responses_again_changes_no_measure(spark, out):
     archive = [(108, day(date), 1, 1, 1, 1, 1) for date in ("2022-12-31", "01-06", "01-07")]
-    log = [answer(1, warm("")), answer(2, warm(9), "01-07", status=500), answer(3, warm(3), "01-08")]
+    failed = answer(2, warm(9), "01-07", status=500)
+    log = [answer(1, warm("")), failed, answer(3, warm(3), "01-08")]
     fleet = fleet_of(spark, station_weather=archive, weather_responses=log)
     weather_jobs.store_weather_archive(fleet, out)
     first = sorted(weather_jobs.upsert_weather(fleet, out).collect())
