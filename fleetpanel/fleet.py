@@ -7,9 +7,11 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetpanel.concurrency import in_parallel
 from fleetpanel.config import TRAIN_CUTOFF
 from fleetpanel.operators import calendar, inventory, rentals, spots, weather
 from fleetpanel.operators.panel import Panel
+from fleetpanel.operators.partitioning import Lookup
 from fleetpanel.operators.training import TrainingSet
 from fleetpanel.period import Period
 from fleetpanel.sources.schemas import INPUTS, read_input, require_columns
@@ -56,9 +58,13 @@ class Fleet:
     def period(self) -> Period:
         return rentals.reporting_period(self.input("rentals"))
 
+    @cached_property
+    def blocked(self) -> Lookup:
+        return rentals.block_list(self.input("blocked_spots"))
+
     @cached_property
     def clean_rentals(self) -> DataFrame:
-        return rentals.clean(self.input("rentals"), self.input("blocked_spots"))
+        return rentals.clean(self.input("rentals"), self.blocked)
 
     @cached_property
     def stays(self) -> DataFrame:
@@ -66,7 +72,8 @@ class Fleet:
 
     @cached_property
     def panel(self) -> Panel:
-        return Panel.build(self.clean_rentals, self.period)
+        parts = [lambda: self.clean_rentals, lambda: self.period]
+        return Panel.build(*in_parallel(self.spark, parts))
 
     @cached_property
     def directory(self) -> DataFrame:

@@ -62,7 +62,7 @@ def import_weather_files(fleet: Fleet, template: str, out: str) -> DataFrame:
 
 def clean_rentals(fleet: Fleet, out: str) -> DataFrame:
     """Publish the billable personal rentals, and quarantine the other lines with the reason."""
-    judged = rentals.judge(fleet.input("rentals"), rentals.block_list(fleet.input("blocked_spots")))
+    judged = rentals.judge(fleet.input("rentals"), fleet.blocked)
     return publish_all(out, clean=rentals.accepted(judged), quarantine=rentals.rejected(judged))[0]
 
 

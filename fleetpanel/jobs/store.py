@@ -24,14 +24,14 @@ def build_feature_store(fleet: Fleet, out: str) -> DataFrame:
 
     Lines with an unreadable amount go to the table ``out/quarantine`` instead of stopping the run.
     """
-    lines, blocked_spots = fleet.input("rentals"), fleet.input("blocked_spots")
-    log.info("Building the feature store for %s", fleet.period)
+    log.info("Building the feature store from %s to %s", fleet.period.start, fleet.period.end)
+    unreadable = rentals.unreadable(fleet.input("rentals"), fleet.blocked)
     panel, conditions, _ = in_parallel(
         fleet.spark,
         [
             lambda: fleet.panel,
             lambda: materialize(features.conditions(fleet.calendar, fleet.station_days)),
-            lambda: publish(rentals.unreadable(lines, blocked_spots), f"{out}/quarantine"),
+            lambda: publish(unreadable, f"{out}/quarantine"),
         ],
     )
     rows = features.feature_table(panel, fleet.directory, conditions)

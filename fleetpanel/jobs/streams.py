@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from fleetpanel.fleet import Fleet
 from fleetpanel.jobs.store import read_store
+from fleetpanel.operators.partitioning import Lookup
 from fleetpanel.period import Period
 from fleetpanel.sources.table import Table
 from fleetpanel.streaming import rentals, runner, weather
@@ -19,8 +20,8 @@ def _arriving(fleet: Fleet, name: str) -> DataFrame:
     return runner.arriving(fleet.spark, name, fleet.location(name))
 
 
-def _lines(fleet: Fleet) -> tuple[DataFrame, DataFrame]:
-    return _arriving(fleet, "rentals"), fleet.input("blocked_spots")
+def _lines(fleet: Fleet) -> tuple[DataFrame, Lookup]:
+    return _arriving(fleet, "rentals"), fleet.blocked
 
 
 def _table(fleet: Fleet, out: str, name: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetpanel.config import CATEGORIES, SERIES, TARGET
 from fleetpanel.functions.numeric import snap_to_zero, usable_scale, varies
-from fleetpanel.operators.partitioning import number_rows
+from fleetpanel.operators.partitioning import Lookup, number_rows
 from fleetpanel.sources.schemas import small_frame
 from fleetpanel.sources.table import Table
 
@@ -102,14 +102,14 @@ def look_up_categories(
     rows: DataFrame, codes: DataFrame, field: str, categories: Sequence[str] = CATEGORIES
 ) -> DataFrame:
     """Add ``FIELD_CATEGORY`` from the code table for each category; null for an unseen value."""
+    sizes = dict(codes.groupBy("category").count().collect())
     for name in categories:
         entries = codes.where(F.col("category") == name).select(
             F.col("value").alias("_text"), F.col(field).alias(f"{field}_{name}")
         )
-        # Calendar parts and regions have a few dozen values; spots and types may have any number.
-        entries = entries if name in SERIES else F.broadcast(entries)
+        lookup = Lookup(entries, ["_text"], sizes.get(name, 0))
         keyed = rows.withColumn("_text", F.col(name).cast("string"))
-        rows = keyed.join(entries, "_text", "left").drop("_text")
+        rows = lookup.join_to(keyed, "left").drop("_text")
     return rows
 
 

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from fleetpanel.config import HISTORY_DAYS, PANEL_KEY, SERIES, TARGET
 from fleetpanel.functions.numeric import zero_filled
 from fleetpanel.models import ridge
-from fleetpanel.models.tabular import LARGEST_LOG
 from fleetpanel.operators.features import STORE_COLUMNS
 from fleetpanel.operators.folds import time_folds
 from fleetpanel.operators.moments import as_vector, sum_over_batches
@@ -29,6 +28,10 @@ SEQUENCE_INPUTS = [
 
 # Each input is averaged over this many of the window's last days.
 _SPANS = (1, 7, HISTORY_DAYS)
+
+# Keeps a predicted logarithm from overflowing or vanishing when it is turned back into won.
+_LARGEST_LOG = 50.0
+
 _SCORED = "spot_id bigint, vehicle_type string, day int, fold int, y_true double, y_hat double"
 
 
@@ -92,7 +95,7 @@ def cross_validate(
             for row, day, x, y in _samples(batch, inputs):
                 fold = np.searchsorted(block_starts, day, side="right")
                 log_y = weights[fold, 0] + np.einsum("ij,ij->i", x, weights[fold, 1:])
-                y_hat = np.exp(log_y.clip(-LARGEST_LOG, LARGEST_LOG))
+                y_hat = np.exp(log_y.clip(-_LARGEST_LOG, _LARGEST_LOG))
                 columns = {name: pa.repeat(batch[name][row], len(day)) for name in SERIES}
                 columns |= {"day": day.astype(np.int32), "fold": fold.astype(np.int32)}
                 columns |= {"y_true": y, "y_hat": pa.array(y_hat, from_pandas=True)}

@@ -11,10 +11,9 @@ from fleetpanel.functions.numeric import LEAST_SPREAD, clamp, snap_to_zero, vari
 from fleetpanel.operators.features import series_timeline, with_lags
 from fleetpanel.operators.inventory import vehicle_register
 from fleetpanel.operators.moments import correlations
-from fleetpanel.operators.partitioning import number_rows
+from fleetpanel.operators.partitioning import Lookup, number_rows
 from fleetpanel.period import Period
 from fleetpanel.sources.schemas import small_frame
-from fleetpanel.sources.scratch import materialize
 
 WEATHER_FACTORS = ["p", "rain_mm_lag1", "rh"]
 
@@ -156,8 +155,8 @@ def active_vehicles(rentals: DataFrame, directory: DataFrame, period: Period) ->
     Each region-day is reduced to one HyperLogLog sketch, and the windows merge sketches, so no
     plate is ever shuffled.
     """
-    regions = materialize(directory.select("spot_id", "region_code").dropna())
-    placed = rentals.where(F.col("vehicle_id").isNotNull()).join(regions, "spot_id")
+    regions = Lookup.of(directory.select("spot_id", "region_code").dropna(), ["spot_id"])
+    placed = regions.join_to(rentals.where(F.col("vehicle_id").isNotNull()))
     sketches = (
         period.spread(placed, "rental_start", "rental_end")
         .groupBy(*STATION_DAY)
@@ -208,8 +207,9 @@ def context_effects(days: DataFrame, spots: DataFrame, factors: Sequence[str]) -
     tie = ["factor", "side", "level"]
     # Positions run on across factors and sides; a correlation ignores such a shift.
     placed, _ = number_rows(sides, [*tie, "spot_id"], "position")
-    ranks = materialize(placed.groupBy(*tie).agg(F.avg("position").alias("rank")))
-    per_spot = placed.join(ranks, tie).groupBy("factor", "spot_id").pivot("side", ["x", "y"])
+    ranks = placed.groupBy(*tie).agg(F.avg("position").alias("rank"))
+    ranked = Lookup.of(ranks, tie).join_to(placed)
+    per_spot = ranked.groupBy("factor", "spot_id").pivot("side", ["x", "y"])
     found = (
         per_spot.agg(F.max("value").alias("value"), F.max("rank").alias("rank"))
         .groupBy("factor")

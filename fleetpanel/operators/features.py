@@ -10,7 +10,7 @@ from fleetpanel.functions.numeric import LEAST_SPREAD, snap_to_zero
 from fleetpanel.operators import weather
 from fleetpanel.operators.calendar import CALENDAR_COLUMNS
 from fleetpanel.operators.panel import TAKINGS, Panel
-from fleetpanel.operators.partitioning import spread_by
+from fleetpanel.operators.partitioning import Lookup, spread_by
 from fleetpanel.sources.scratch import materialize
 
 REGION_TYPE = ["region_code", "vehicle_type"]
@@ -91,7 +91,7 @@ def region_type_means(days: DataFrame) -> DataFrame:
 
 def with_region_type_means(days: DataFrame, means: DataFrame) -> DataFrame:
     """Replace the store's whole-period means, which a model must not see, by ``means``."""
-    return days.drop("region_vehicle_mean_rev").join(means, REGION_TYPE, "left")
+    return Lookup.of(means, REGION_TYPE).join_to(days.drop("region_vehicle_mean_rev"), "left")
 
 
 def _whole_period_means(panel: Panel, takings: DataFrame) -> DataFrame:

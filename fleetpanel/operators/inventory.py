@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from fleetpanel.config import PAD_DAYS, PANEL_KEY, SERIES
 from fleetpanel.functions.dates import age_in_years
 from fleetpanel.functions.numeric import finite
-from fleetpanel.operators.partitioning import spread_by
+from fleetpanel.operators.partitioning import Lookup, spread_by
 from fleetpanel.period import Period
-from fleetpanel.sources.scratch import materialize
 
 STAY_OWNER = ["vehicle_id", *SERIES]
 
@@ -93,7 +92,7 @@ def vehicle_register(vehicles: DataFrame) -> DataFrame:
 
 def stock_attributes(stays: DataFrame, vehicles: DataFrame, period: Period) -> DataFrame:
     """Count, mean age and mean tariff of the vehicles present, per series and day."""
-    described = stays.join(materialize(vehicle_register(vehicles)), "vehicle_id", "left")
+    described = Lookup.of(vehicle_register(vehicles), ["vehicle_id"]).join_to(stays, "left")
     return (
         period.spread(spread_by(described, STAY_OWNER), "start_date", "end_date")
         .groupBy(*PANEL_KEY)

@@ -7,15 +7,15 @@ from fleetpanel.config import BOX_DEGREES, PRICE_YEAR
 from fleetpanel.functions.documents import xml_texts
 from fleetpanel.functions.numeric import finite
 from fleetpanel.operators import responses
-from fleetpanel.operators.partitioning import every_salt, salt
+from fleetpanel.operators.partitioning import Lookup, every_salt, salt, shuffle_width
 from fleetpanel.sources.scratch import materialize
 
 POINT = ["lat", "lon"]
 _CELL = ["cell_lat", "cell_lon"]
 _DISTRICT = ["region_name", "district"]
 
-# A map cell with more parcels than this is split over several tasks.
-PARCELS_PER_TASK = 500_000
+# No map cell is split into pieces of fewer parcels than this.
+_SMALLEST_PIECE = 100
 
 
 def parse_prices(log: DataFrame) -> DataFrame:
@@ -56,8 +56,8 @@ def site_parcels(parsed: DataFrame) -> DataFrame:
 def site_prices(parsed: DataFrame, prices: DataFrame, year: int = PRICE_YEAR) -> DataFrame:
     """The mean price of the parcels listed for each site."""
     return (
-        _listings(parsed)
-        .join(materialize(_prices_of(prices, year)), "pnu", "left")
+        Lookup.of(materialize(_prices_of(prices, year)), ["pnu"])
+        .join_to(_listings(parsed), "left")
         .groupBy("response_id", *POINT)
         .agg(
             F.count("pnu").alias("n_listed"),
@@ -71,7 +71,7 @@ def _located(points: DataFrame) -> DataFrame:
     return points.where(finite("lat").isNotNull() & finite("lon").isNotNull())
 
 
-def _in_boxes(centres: DataFrame, parcels: DataFrame, delta: float, per_task: int) -> DataFrame:
+def _in_boxes(centres: DataFrame, parcels: DataFrame, delta: float) -> DataFrame:
     """Join ``centres`` to the parcels within ``delta`` degrees; ``lat`` and ``lon`` are theirs.
 
     The map is cut into cells as wide as a box, which turns the range join into an equi-join of
@@ -89,8 +89,10 @@ def _in_boxes(centres: DataFrame, parcels: DataFrame, delta: float, per_task: in
         boxes = boxes.withColumn(f"cell_{axis}", F.explode(touched))
     points = _located(parcels).withColumns({f"cell_{axis}": cell(F.col(axis)) for axis in POINT})
 
-    shares = F.ceil(F.count("*") / per_task).cast("int").alias("n_salts")
-    crowded = materialize(points.groupBy(*_CELL).agg(shares).where(F.col("n_salts") > 1))
+    # A cell is split into pieces of a tenth of a task's fair share. That bounds how many are.
+    piece = max(points.count() / (10 * shuffle_width(points)), _SMALLEST_PIECE)
+    pieces = points.groupBy(*_CELL).agg(F.ceil(F.count("*") / piece).cast("int").alias("n_salts"))
+    crowded = F.broadcast(pieces.where(F.col("n_salts") > 1))
     n_salts = F.coalesce("n_salts", F.lit(1))
     points = points.join(crowded, _CELL, "left").withColumn("salt", salt("pnu", n_salts))
     boxes = boxes.join(crowded, _CELL, "left").withColumn("salt", every_salt(n_salts))
@@ -101,14 +103,9 @@ def _in_boxes(centres: DataFrame, parcels: DataFrame, delta: float, per_task: in
     return pairs.drop(*_CELL, "salt")
 
 
-def spot_parcels(
-    directory: DataFrame,
-    parcels: DataFrame,
-    delta: float = BOX_DEGREES,
-    per_task: int = PARCELS_PER_TASK,
-) -> DataFrame:
+def spot_parcels(directory: DataFrame, parcels: DataFrame, delta: float = BOX_DEGREES) -> DataFrame:
     """Every parcel within ``delta`` degrees of a spot in both directions, bounds included."""
-    pairs = _in_boxes(directory.select("spot_id", *POINT), parcels, delta, per_task)
+    pairs = _in_boxes(directory.select("spot_id", *POINT), parcels, delta)
     return pairs.select("spot_id", "pnu", *POINT)
 
 
@@ -145,7 +142,7 @@ def with_surroundings(
     )
     positions = directory.select(*POINT).distinct()
     land = (
-        _in_boxes(positions, materialize(plots), delta, PARCELS_PER_TASK)
+        _in_boxes(positions, materialize(plots), delta)
         .groupBy(*(F.col(f"centre_{axis}").alias(axis) for axis in POINT))
         .agg(
             F.sum("n_parcels").alias("n_parcels"),
@@ -153,9 +150,10 @@ def with_surroundings(
             F.try_divide(F.sum("price_sum"), F.sum("n_priced")).alias("land_price"),
         )
     )
+    priced = Lookup.of(materialize(land), POINT).join_to(directory, "left")
     return (
-        directory.join(materialize(land), POINT, "left")
-        .join(materialize(district_residents(population)), _DISTRICT, "left")
+        Lookup.of(district_residents(population), _DISTRICT)
+        .join_to(priced, "left")
         .fillna(0, ["n_parcels", "n_priced"])
         .select("spot_id", *_DISTRICT, "n_parcels", "n_priced", "land_price", "residents")
     )

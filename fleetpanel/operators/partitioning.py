@@ -1,8 +1,11 @@
 """Keeping work evenly spread when one key holds much of the data or when rows multiply."""
 
+from __future__ import annotations
+
 from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import accumulate
-from math import ceil, floor
+from math import ceil, floor, isqrt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +13,9 @@ from pyspark.sql import functions as F
 from fleetpanel.sources.schemas import small_frame
 from fleetpanel.sources.scratch import materialize
 
+# Lookups hold a key and a number or two, so this many rows are some tens of megabytes.
+MAX_BROADCAST_ROWS = 1_000_000
+
 
 def shuffle_width(rows: DataFrame) -> int:
     """The number of partitions that the session uses for shuffles."""
@@ -34,6 +40,33 @@ def every_salt(n_salts: Column | int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(n_salts) - 1))
 
 
+@dataclass(frozen=True)
+class Lookup:
+    """A table with one row per key, for joining to rows of which many may share a key.
+
+    It is broadcast if it has few rows. Otherwise the join is salted, so that the rows of a hot key
+    are divided among many tasks.
+    """
+
+    table: DataFrame
+    keys: list[str]
+    n_rows: int
+
+    @classmethod
+    def of(cls, table: DataFrame, keys: list[str]) -> Lookup:
+        """Counts the table, which should therefore be cheap to compute or materialized."""
+        return cls(table, keys, table.count())
+
+    def join_to(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        if self.n_rows <= MAX_BROADCAST_ROWS:
+            return rows.join(F.broadcast(self.table), self.keys, how)
+        # More salts shrink a hot key's tasks but multiply the table; the root balances the two.
+        n_salts = isqrt(shuffle_width(rows)) + 1
+        salted = rows.withColumn("_salt", F.spark_partition_id() % n_salts)
+        copies = self.table.withColumn("_salt", every_salt(n_salts))
+        return salted.join(copies, [*self.keys, "_salt"], how).drop("_salt")
+
+
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> tuple[DataFrame, int]:
     """Number all rows from 1 in the given order, and count them, without a one-task window.
 

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from fleetpanel.functions import money
 from fleetpanel.functions.dates import extract_month
 from fleetpanel.functions.labels import VEHICLE_TYPES, translate_type
+from fleetpanel.operators.partitioning import Lookup
 from fleetpanel.period import Period
 from fleetpanel.sources.schemas import INPUTS
-from fleetpanel.sources.scratch import materialize
 
 ACCEPTED = "accepted"
 RAW_COLUMNS = list(INPUTS["rentals"])
@@ -54,24 +54,18 @@ def _outcome(is_blocked: Column) -> Column:
     )
 
 
-def block_list(blocked_spots: DataFrame) -> DataFrame:
-    """Each blocked spot once, prepared for `judge`."""
+def block_list(blocked_spots: DataFrame) -> Lookup:
+    """The spots to leave out, each once."""
     ids = blocked_spots.select("spot_id").dropna().distinct()
-    return materialize(ids.withColumn("is_blocked", F.lit(True)))
+    return Lookup.of(ids.withColumn("is_blocked", F.lit(True)), ["spot_id"])
 
 
-def judge(lines: DataFrame, blocked: DataFrame) -> DataFrame:
-    """Add to each billing line its ``outcome``. ``blocked`` comes from `block_list`."""
-    flagged = lines.join(blocked, "spot_id", "left")
+def judge(lines: DataFrame, blocked: Lookup) -> DataFrame:
+    """Add to each billing line its ``outcome``."""
+    flagged = blocked.join_to(lines, "left")
     return flagged.select(*lines.columns, _outcome(F.col("is_blocked")).alias("outcome"))
 
 
-def _judge_open_spots(lines: DataFrame, blocked_spots: DataFrame) -> DataFrame:
-    """Like `judge`, but cheaper: the lines of blocked spots are left out."""
-    kept = lines.join(blocked_spots, "spot_id", "left_anti")
-    return kept.select(*lines.columns, _outcome(F.lit(False)).alias("outcome"))
-
-
 def accepted(judged: DataFrame) -> DataFrame:
     """The accepted lines as typed rentals, each amount spread evenly over its days."""
     start, end = F.col("rental_start").cast("date"), F.col("rental_end").cast("date")
@@ -94,18 +88,18 @@ def rejected(judged: DataFrame) -> DataFrame:
     return judged.where(F.col("outcome") != ACCEPTED).withColumnRenamed("outcome", "reason")
 
 
-def unreadable(lines: DataFrame, blocked_spots: DataFrame) -> DataFrame:
+def unreadable(lines: DataFrame, blocked: Lookup) -> DataFrame:
     """The lines that are rejected for an amount that is no number."""
     suspects = lines.where(money.is_unreadable("total_revenue"))
-    return rejected(_judge_open_spots(suspects, blocked_spots)).where("reason = 'bad_amount'")
+    return rejected(judge(suspects, blocked)).where(F.col("reason") == "bad_amount")
 
 
-def clean(lines: DataFrame, blocked_spots: DataFrame) -> DataFrame:
-    """The billable personal rentals, for callers that need no reasons for the rest."""
-    return accepted(_judge_open_spots(lines, blocked_spots))
+def clean(lines: DataFrame, blocked: Lookup) -> DataFrame:
+    """The billable personal rentals."""
+    return accepted(judge(lines, blocked))
 
 
-def audit(lines: DataFrame, blocked_spots: DataFrame) -> DataFrame:
+def audit(lines: DataFrame, blocked: Lookup) -> DataFrame:
     """Per extract and outcome: lines, surplus copies, late lines and the money billed.
 
     Equal lines are counted first, so the search for each original sees one row per extract
@@ -116,7 +110,7 @@ def audit(lines: DataFrame, blocked_spots: DataFrame) -> DataFrame:
     holds_original = F.row_number().over(Window.partitionBy(*content).orderBy("source_file")) == 1
     copies = copies.withColumn("n_surplus", F.col("n") - holds_original.cast("int"))
     by_start_month = (
-        judge(copies, block_list(blocked_spots))
+        judge(copies, blocked)
         .groupBy("source_file", "outcome", F.trunc("rental_start", "month").alias("month"))
         .agg(
             F.sum("n").alias("n"),

@@ -1,13 +1,20 @@
 -- Each series' base forecast and mean, beside those of its spot and its region.
 -- uses: node_baselines, _node_members
+WITH gathered AS (
+    SELECT
+        region_node, spot_node, series_node, ds,
+        max(y_seasonal) FILTER (level = 'series') AS own_y,
+        max(y_seasonal) FILTER (level = 'spot') AS spot_y,
+        max(y_seasonal) FILTER (level = 'region') AS region_y,
+        max(hist_mean) FILTER (level = 'series') AS own_mean,
+        max(hist_mean) FILTER (level = 'spot') AS spot_mean,
+        max(hist_mean) FILTER (level = 'region') AS region_mean
+    FROM (SELECT *, unnest([region_node, spot_node, series_node]) AS unique_id FROM _node_members)
+    JOIN node_baselines USING (unique_id)
+    GROUP BY ALL
+)
 SELECT
-    region_node, spot_node, series_node, own.ds,
-    own.y_seasonal AS own_y, own.hist_mean AS own_mean,
-    spot.y_seasonal AS spot_y, spot.hist_mean AS spot_mean,
-    area.y_seasonal AS region_y, area.hist_mean AS region_mean,
-    count(*) OVER (PARTITION BY spot_node, own.ds) AS n_in_spot,
-    count(*) OVER (PARTITION BY region_node, own.ds) AS n_in_region
-FROM _node_members
-JOIN node_baselines own ON own.unique_id = series_node
-JOIN node_baselines spot ON spot.unique_id = spot_node AND spot.ds = own.ds
-JOIN node_baselines area ON area.unique_id = region_node AND area.ds = own.ds
+    *,
+    count(*) OVER (PARTITION BY spot_node, ds) AS n_in_spot,
+    count(*) OVER (PARTITION BY region_node, ds) AS n_in_region
+FROM gathered

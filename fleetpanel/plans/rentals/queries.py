@@ -22,7 +22,7 @@ def clean_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
 def rental_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of every line of every extract, with repeats, late lines and money."""
     fleet = Fleet(spark, data_dir)
-    return rentals.audit(fleet.input("rentals"), fleet.input("blocked_spots"))
+    return rentals.audit(fleet.input("rentals"), fleet.blocked)
 
 
 def vehicle_type_labels(spark: SparkSession, data_dir: str) -> DataFrame:

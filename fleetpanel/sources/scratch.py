@@ -35,9 +35,8 @@ def scratch_folder(spark: SparkSession) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table and read on from there.
 
-    This cuts the lineage and survives the loss of executors. It also gives Spark the true size
-    of the rows: joined to something else, they are broadcast only if they are under the
-    session's threshold, and otherwise adaptive execution can split the other side's hot keys.
+    This cuts the lineage and survives the loss of executors. Unlike a checkpoint, it also lets
+    later steps skip columns and tells Spark the true size of the rows.
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"

@@ -8,6 +8,7 @@ from fleetpanel.config import PAD_DAYS, PANEL_KEY
 from fleetpanel.functions import money
 from fleetpanel.functions.dates import month_number
 from fleetpanel.operators import inventory, panel, rentals
+from fleetpanel.operators.partitioning import Lookup
 from fleetpanel.period import Period
 from fleetpanel.sources.scratch import cached
 from fleetpanel.sources.table import Table
@@ -15,10 +16,10 @@ from fleetpanel.streaming import runner
 
 
 def validate_lines(
-    lines: DataFrame, blocked_spots: DataFrame, out: str, every: str | None = None
+    lines: DataFrame, blocked: Lookup, out: str, every: str | None = None
 ) -> StreamingQuery:
     """Append each line to ``out/clean`` or, with the reason, to ``out/quarantine``."""
-    spark, blocked = lines.sparkSession, rentals.block_list(blocked_spots)
+    spark = lines.sparkSession
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         with cached(rentals.judge(batch, blocked)) as judged:
@@ -51,7 +52,7 @@ def _accumulate(table: Table, amounts: DataFrame, key: list[str], batch_id: int)
 
 
 def maintain_summary(
-    lines: DataFrame, blocked_spots: DataFrame, period: Period, out: str, every: str | None = None
+    lines: DataFrame, blocked: Lookup, period: Period, out: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep revenue, rented vehicles and coupons per series and day current in ``out/summary``.
 
@@ -62,7 +63,7 @@ def maintain_summary(
     summary = Table(spark, f"{out}/summary", by_month)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        with cached(panel.vehicle_days(rentals.clean(batch, blocked_spots), period)) as new:
+        with cached(panel.vehicle_days(rentals.clean(batch, blocked), period)) as new:
             totals = _accumulate(plates, new, [*PANEL_KEY, "vehicle_id"], batch_id)
             with cached(panel.summarize_days(totals)) as changed:
                 summary.upsert(changed, PANEL_KEY, batch_id)
@@ -72,7 +73,7 @@ def maintain_summary(
 
 def maintain_stays(
     lines: DataFrame,
-    blocked_spots: DataFrame,
+    blocked: Lookup,
     out: str,
     every: str | None = None,
     pad_days: int = PAD_DAYS,
@@ -88,7 +89,7 @@ def maintain_stays(
         return inventory.merge_intervals(new.unionByName(old), inventory.STAY_OWNER)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        stays = inventory.stays(rentals.clean(batch, blocked_spots), pad_days)
+        stays = inventory.stays(rentals.clean(batch, blocked), pad_days)
         with cached(stays.drop("n_rentals")) as new:
             (first_month,) = new.agg(month_number(F.min("start_date"))).first()
             table.merge(new, joined, batch_id, from_part=first_month)
@@ -97,7 +98,7 @@ def maintain_stays(
 
 
 def maintain_alerts(
-    lines: DataFrame, blocked_spots: DataFrame, bands: DataFrame, out: str, every: str | None = None
+    lines: DataFrame, blocked: Lookup, bands: DataFrame, out: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep in ``out/alerts`` the series-days whose revenue per vehicle is outside their band.
 
@@ -116,7 +117,7 @@ def maintain_alerts(
         return new.dropna(subset="direction").unionByName(old.join(new, PANEL_KEY, "left_anti"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        days = watched.spread(rentals.clean(batch, blocked_spots), "rental_start", "rental_end")
+        days = watched.spread(rentals.clean(batch, blocked), "rental_start", "rental_end")
         with cached(days.groupBy(*PANEL_KEY).agg(F.sum("daily_rev").alias("total_rev"))) as new:
             totals = _accumulate(revenue, new, PANEL_KEY, batch_id)
             with cached(totals.join(bands, PANEL_KEY).select(*PANEL_KEY, *verdict)) as judged:

@@ -11,7 +11,7 @@ from fleetpanel.sources.schemas import INPUTS
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"memory_limit": "2GB", "temp_directory": ""}) as connection:
         for name in INPUTS:
             path = Path(data_dir, f"{name}.parquet")
             source = path / "*.parquet" if path.is_dir() else path

@@ -1,7 +1,6 @@
 import math
 
 import numpy as np
-import pytest
 
 from fleetpanel.jobs import land as land_jobs
 from fleetpanel.operators import land
@@ -46,21 +45,18 @@ def test_site_prices_are_for_the_year_asked_and_bad_responses_are_set_aside(spar
     assert (aside.body, aside.problem) == (lists[1]["body"], "unreadable_body")
 
 
-@pytest.mark.parametrize("per_task", [land.PARCELS_PER_TASK, 7])
-def test_the_cell_join_finds_the_same_parcels_as_checking_every_pair(spark, per_task):
+def test_the_cell_join_finds_the_same_parcels_as_checking_every_pair(spark):
     rng = np.random.default_rng(1)
     centres = [(0.0, 0.0), (0.0, 0.0), (37.571, 126.976), (-33.002, 179.9995), (1e300, 1.0)]
     points = [(np.array(c) + rng.uniform(-0.002, 0.002, 2)).tolist() for c in centres * 60]
-    edges = (-0.001, 0.001)
+    edges, crowd = (-0.001, 0.001), [centres[2]] * 1000
     points += [(lat + a, lon + b) for lat, lon in centres for a in edges for b in edges]
-    points += [centres[2]] * 150 + [(-33.002, -179.9999)]
+    points += crowd + [(-33.002, -179.9999)]
     nowhere = [(None, 0.0), (math.nan, math.nan), (math.inf, 0.0)]
     spots = [(n, None, None, *centre) for n, centre in enumerate(centres + nowhere)]
     parcels = [(str(n), *point) for n, point in enumerate(points + nowhere)]
 
-    found = land.spot_parcels(
-        frame(spark, "spots", spots), frame(spark, "parcels", parcels), per_task=per_task
-    )
+    found = land.spot_parcels(frame(spark, "spots", spots), frame(spark, "parcels", parcels))
     assert sorted(found.select("spot_id", "pnu").collect()) == sorted(
         (spot, str(parcel))
         for spot, centre in enumerate(centres)

@@ -60,7 +60,7 @@ def test_the_period_follows_from_the_names_of_the_extracts(spark, months, expect
 def test_the_audit_finds_one_original_among_copies_across_extracts(spark):
     copies = [line()] * 3 + [line(source_file="revenue_202303.csv")] * 2
     fleet = fleet_of(spark, [*copies, line(coupon_name="")])
-    audit = rentals.audit(fleet.input("rentals"), fleet.input("blocked_spots"))
+    audit = rentals.audit(fleet.input("rentals"), fleet.blocked)
     assert sorted(audit.collect()) == [
         ("revenue_202301.csv", "accepted", 4, 2, 0, 40_000),
         ("revenue_202303.csv", "accepted", 2, 2, 2, 20_000),
