@@ -1,5 +1,6 @@
 """Reading values out of JSON and XML bodies that may be cut off or not documents at all."""
 
+from collections.abc import Iterable
 from xml.etree import ElementTree
 
 import pandas as pd
@@ -20,26 +21,28 @@ def enclosed_json(body: ColumnOrName) -> Column:
     return F.try_parse_json(F.concat(F.lit('{"document":'), body, F.lit(',"whole":true}')))
 
 
-def json_object_at(enclosed: ColumnOrName, path: str) -> Column:
-    """The object at ``path`` in an `enclosed_json`; null if it is invalid or has none there."""
-    value = F.try_variant_get(enclosed, f"$.document.{path}", "variant")
+def json_object_at(enclosed: ColumnOrName, path: str, fields: Iterable[str]) -> Column:
+    """Some fields of the object at ``path`` in an `enclosed_json`, as a struct of variants.
+
+    It is null if the document is invalid or has no object there.
+    """
+    shape = ", ".join(f"{name}: variant" for name in fields)
     is_whole = F.try_variant_get(enclosed, "$.whole", "boolean")
-    return F.when(is_whole & F.schema_of_variant(value).startswith("OBJECT"), value)
+    return F.when(is_whole, F.try_variant_get(enclosed, f"$.document.{path}", f"struct<{shape}>"))
 
 
-def json_number(item: ColumnOrName, field: str, absent: float, blank: float | None) -> Column:
-    """A field of a variant object that holds a JSON number or decimal text.
+def json_number(value: Column, absent: float, blank: float | None) -> Column:
+    """The number in a variant that holds a JSON number or decimal text.
 
-    A field that is missing or JSON null gives ``absent``, blank text gives ``blank``, and
+    A value that is missing or JSON null gives ``absent``, blank text gives ``blank``, and
     anything else that is no number gives null.
     """
-    value = F.try_variant_get(item, f"$.{field}", "variant")
-    kind = F.coalesce(F.schema_of_variant(value), F.lit("VOID"))
     text = F.trim(value.try_cast("string"))
+    may_be_number = text.rlike(_DECIMAL_TEXT) | (F.schema_of_variant(value) != "STRING")
     return (
-        F.when(kind == "VOID", absent)
+        F.when(text.isNull(), absent)
         .when(text == "", F.lit(blank).cast("double"))
-        .when((kind != "STRING") | text.rlike(_DECIMAL_TEXT), finite(text.try_cast("double")))
+        .when(may_be_number, finite(text.try_cast("double")))
     )
 
 

@@ -10,7 +10,9 @@ from fleetpanel.operators import hierarchy
 from fleetpanel.period import Period
 
 
-def _histories(fleet: Fleet, panel: str, measure: str) -> tuple[DataFrame, Period]:
+def _histories(fleet: Fleet, panel: str, measure: str, horizon: int) -> tuple[DataFrame, Period]:
+    if horizon < 1:
+        raise ValueError("The horizon must be at least one day")
     days = read_store(fleet.spark, panel)
     period = Period.covering(days)
     if "region_code" not in days.columns:
@@ -22,11 +24,11 @@ def hierarchical_forecast(
     fleet: Fleet, panel: str, horizon: int = HORIZON_DAYS, measure: str = TARGET
 ) -> DataFrame:
     """Naive and autoregressive forecasts from a stored panel or feature store, reconciled."""
-    return nodes.reconciled_forecasts(*_histories(fleet, panel, measure), horizon)
+    return nodes.reconciled_forecasts(*_histories(fleet, panel, measure, horizon), horizon)
 
 
 def hierarchical_bands(
     fleet: Fleet, panel: str, horizon: int = HORIZON_DAYS, measure: str = TARGET
 ) -> DataFrame:
     """Coherent forecasts with 95% bands from a stored panel or feature store."""
-    return nodes.banded_forecasts(*_histories(fleet, panel, measure), horizon)
+    return nodes.banded_forecasts(*_histories(fleet, panel, measure, horizon), horizon)

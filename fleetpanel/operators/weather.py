@@ -55,16 +55,17 @@ def look_up(requests: DataFrame, days: DataFrame, comfort: Comfort = DEFAULT_COM
 
 def parse_responses(log: DataFrame) -> DataFrame:
     """Add the five measures of each response's first item as the struct ``content``."""
-    measures = [json_number("item", *field).alias(name) for name, field in SERVICE_FIELDS.items()]
-    # Generating the item, rather than projecting it, stops Spark from parsing the body once
-    # for every filter and field that uses it.
-    item = F.explode(F.array(json_object_at("document", _FIRST_ITEM)))
+    item, fields = F.col("item"), [field for field, _, _ in SERVICE_FIELDS.values()]
+    measures = [
+        json_number(item[field], absent, blank).alias(name)
+        for name, (field, absent, blank) in SERVICE_FIELDS.items()
+    ]
+    # Generating a value, rather than projecting it, stops Spark from working it out anew for
+    # every filter and field that uses it.
     return (
         log.withColumn("document", F.explode(F.array(enclosed_json(responses.successful_body()))))
-        .withColumn("item", item)
-        .select(
-            *log.columns, F.when(F.col("item").isNotNull(), F.struct(*measures)).alias("content")
-        )
+        .withColumn("item", F.explode(F.array(json_object_at("document", _FIRST_ITEM, fields))))
+        .select(*log.columns, F.when(item.isNotNull(), F.struct(*measures)).alias("content"))
     )
 
 

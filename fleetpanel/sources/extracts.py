@@ -75,8 +75,8 @@ def read_spot_list(spark: SparkSession, path: str) -> DataFrame:
 def _header(spark: SparkSession, path: str, is_folder: bool) -> tuple[str, ...]:
     """The header of a file or of a folder's first part. Spark checks the other parts."""
     parts = [f"{path}/{name}" for name in files.names_in(spark, path)] if is_folder else [path]
-    line = files.first_line(spark, parts[0]).removeprefix("﻿") if parts else ""
-    return tuple(next(csv.reader([line])))
+    line = files.first_line(spark, parts[0]) if parts else ""
+    return tuple(next(csv.reader([line.removeprefix("\N{BYTE ORDER MARK}")])))
 
 
 def _scan(

@@ -2,6 +2,7 @@
 
 import re
 from dataclasses import replace
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from fleetpanel.fleet import Fleet
 from fleetpanel.operators import features, panel, rentals
 from fleetpanel.operators.partitioning import MAX_BROADCAST_ROWS, Lookup
+from fleetpanel.sources.scratch import materialize, shared_folder
 from tests.compare import assert_same_rows
 
 
@@ -69,3 +71,14 @@ def test_dense_feature_rows_are_never_shuffled(spark, made_up_dir, as_if_large,
     after_generating_days = plan[: plan.index("Generate explode")]
     assert "Window" in after_generating_days and "Exchange" not in after_generating_days
     assert not re.search("CartesianProduct|NestedLoop|SinglePartition|Python", plan)
+
+
+def test_intermediate_results_go_to_the_shared_folder_and_a_cluster_must_name_one(spark):
+    folder = shared_folder(spark).removeprefix("file:")
+    assert all(folder in path for path in materialize(spark.range(3)).inputFiles())
+
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared/"})
+    assert shared_folder(named) == "hdfs:///shared"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
