@@ -50,10 +50,14 @@ def store_daily_panel(fleet: Fleet, out: str) -> DataFrame:
 def refresh_daily_panel(fleet: Fleet, panel: str, extract: str) -> DataFrame:
     """Upsert what ``extract`` changes into the stored panel, and return the changed rows.
 
-    The fleet's rentals must include the new extract. Only the months with a change are rewritten.
+    The fleet's rentals must be those of the stored panel and the new extract. Only the months
+    with a change are rewritten.
     """
+    is_new = F.col("source_file") == extract
+    if fleet.period and fleet.input("rentals").where(is_new).isEmpty():
+        raise ValueError(f"The rentals have no line from {extract}")
     table = _panel_table(fleet.spark, panel)
-    arrived = fleet.clean_rentals.where(F.col("source_file") == extract)
+    arrived = fleet.clean_rentals.where(is_new)
     changes = materialize(
         refresh.panel_changes(table.read(), fleet.clean_rentals, arrived, fleet.period)
     )

@@ -71,11 +71,12 @@ def _located(points: DataFrame) -> DataFrame:
     return points.where(finite("lat").isNotNull() & finite("lon").isNotNull())
 
 
-def _in_boxes(centres: DataFrame, parcels: DataFrame, delta: float) -> DataFrame:
+def _in_boxes(centres: DataFrame, parcels: DataFrame, key: str, delta: float) -> DataFrame:
     """Join ``centres`` to the parcels within ``delta`` degrees; ``lat`` and ``lon`` are theirs.
 
     The map is cut into cells as wide as a box, which turns the range join into an equi-join of
-    each parcel's cell with the four or so cells that a box touches. Crowded cells are salted.
+    each parcel's cell with the four or so cells that a box touches. Crowded cells are salted by
+    the parcels' ``key``.
     """
 
     def cell(degrees: Column) -> Column:
@@ -89,12 +90,13 @@ def _in_boxes(centres: DataFrame, parcels: DataFrame, delta: float) -> DataFrame
         boxes = boxes.withColumn(f"cell_{axis}", F.explode(touched))
     points = _located(parcels).withColumns({f"cell_{axis}": cell(F.col(axis)) for axis in POINT})
 
-    # A cell is split into pieces of a tenth of a task's fair share. That bounds how many are.
+    # A cell is crowded if it holds over a tenth of a task's fair share of all parcels. There can
+    # be no more than ten such cells per task, so their list is safe to broadcast.
     piece = max(points.count() / (10 * shuffle_width(points)), _SMALLEST_PIECE)
     pieces = points.groupBy(*_CELL).agg(F.ceil(F.count("*") / piece).cast("int").alias("n_salts"))
     crowded = F.broadcast(pieces.where(F.col("n_salts") > 1))
     n_salts = F.coalesce("n_salts", F.lit(1))
-    points = points.join(crowded, _CELL, "left").withColumn("salt", salt("pnu", n_salts))
+    points = points.join(crowded, _CELL, "left").withColumn("salt", salt(key, n_salts))
     boxes = boxes.join(crowded, _CELL, "left").withColumn("salt", every_salt(n_salts))
 
     pairs = boxes.drop("n_salts").join(points.drop("n_salts"), [*_CELL, "salt"])
@@ -105,7 +107,7 @@ def _in_boxes(centres: DataFrame, parcels: DataFrame, delta: float) -> DataFrame
 
 def spot_parcels(directory: DataFrame, parcels: DataFrame, delta: float = BOX_DEGREES) -> DataFrame:
     """Every parcel within ``delta`` degrees of a spot in both directions, bounds included."""
-    pairs = _in_boxes(directory.select("spot_id", *POINT), parcels, delta)
+    pairs = _in_boxes(directory.select("spot_id", *POINT), parcels, "pnu", delta)
     return pairs.select("spot_id", "pnu", *POINT)
 
 
@@ -134,7 +136,7 @@ def with_surroundings(
         parcels.join(_prices_of(prices, year), "pnu", "left")
         .groupBy(*POINT)
         .agg(
-            F.xxhash64(*POINT).alias("pnu"),
+            F.xxhash64(*POINT).alias("plot"),
             F.count("*").alias("n_parcels"),
             F.count("price").alias("n_priced"),
             F.sum("price").alias("price_sum"),
@@ -142,7 +144,7 @@ def with_surroundings(
     )
     positions = directory.select(*POINT).distinct()
     land = (
-        _in_boxes(positions, materialize(plots), delta)
+        _in_boxes(positions, materialize(plots), "plot", delta)
         .groupBy(*(F.col(f"centre_{axis}").alias(axis) for axis in POINT))
         .agg(
             F.sum("n_parcels").alias("n_parcels"),

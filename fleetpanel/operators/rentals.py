@@ -40,7 +40,7 @@ def reporting_period(lines: DataFrame) -> Period:
 
 def _outcome(is_blocked: Column) -> Column:
     """The first reason to reject a billing line, or ``accepted``."""
-    start, end = F.col("rental_start").cast("date"), F.col("rental_end").cast("date")
+    start, end = F.col("rental_start"), F.col("rental_end")
     return (
         F.when(F.coalesce("is_business", F.lit(True)), "not_personal")
         .when(is_blocked, "blocked_spot")
@@ -48,7 +48,7 @@ def _outcome(is_blocked: Column) -> Column:
         .when(money.is_zero("insurance_fee"), "zero_fee")
         .when(money.is_unreadable("total_revenue"), "bad_amount")
         .when(start.isNull() | end.isNull(), "missing_date")
-        .when(end < start, "reversed_dates")
+        .when((end < start) & (end.cast("date") != start.cast("date")), "reversed_dates")
         .when(F.isnull("spot_id") | F.isnull("vehicle_type"), "missing_key")
         .otherwise(ACCEPTED)
     )

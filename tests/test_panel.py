@@ -139,3 +139,8 @@ def test_a_refresh_leaves_what_a_rebuild_would(spark, out, extract):
     assert_same_rows(store.read_store(spark, out).toArrow(), rebuilt.toArrow())
     assert store.refresh_daily_panel(fleet, out, extract).isEmpty()
     assert_same_rows(store.read_store(spark, out).toArrow(), rebuilt.toArrow())
+
+
+def test_a_refresh_refuses_an_extract_that_has_not_landed(spark, out):
+    with pytest.raises(ValueError, match="revenue_202304"):
+        store.refresh_daily_panel(fleet_of(spark, HISTORY), out, "revenue_202304.csv")

@@ -43,6 +43,12 @@ def test_ridge_from_a_gram_matrix_is_ridge_on_standardized_columns():
     assert weights[0] + with_constant @ weights[1:] == pytest.approx(expected)
 
 
+def test_the_stores_rows_are_delivered_with_their_folds(spark, made_up_dir, work, out):
+    described = studies.label_time_folds(spark, work.feature_store(), out)
+    assert_same_rows(described.toArrow(), run_sql(definition("expanding_folds"), made_up_dir))
+    assert Table(spark, out).read().columns == [*work.features().columns, "fold", "role"]
+
+
 def test_the_daily_baseline_beats_the_mean_and_reports_its_folds(spark, made_up_dir, work):
     predictions = queries.tabular_cv(spark, made_up_dir).toPandas()
     assert len(predictions) == work.features().where(f"{TARGET} >= 0").count()
