@@ -2,13 +2,16 @@
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetpanel.sources import files
 
+# A property of the calling thread, which the threads that it starts for Spark jobs inherit.
+_SCOPE = "fleetpanel.scratch.scope"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a local session may do without one."""
@@ -27,9 +30,31 @@ def application_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/fleetpanel-{spark.sparkContext.applicationId}"
 
 
+def _scratch_parent(spark: SparkSession) -> str:
+    return spark.sparkContext.getLocalProperty(_SCOPE) or f"{application_folder(spark)}/scratch"
+
+
 def scratch_folder(spark: SparkSession) -> str:
-    """A new shared folder that lasts until the application exits."""
-    return files.make_temporary_folder(spark, f"{application_folder(spark)}/scratch")
+    """A new shared folder that lasts to the end of the `scratch_scope`, or of the application."""
+    return files.make_temporary_folder(spark, _scratch_parent(spark))
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Release the scratch tables made within a block when it ends."""
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_SCOPE)
+    with files.temporary_folder(spark, _scratch_parent(spark)) as folder:
+        context.setLocalProperty(_SCOPE, folder)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_SCOPE, outer)
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -38,10 +63,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage and survives the loss of executors. Unlike a checkpoint, it also lets
     later steps skip columns and tells Spark the true size of the rows.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_folder(rows.sparkSession))
+
+
+def result_only(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and release the scratch tables that it needed."""
+    folder = scratch_folder(spark)
+    with scratch_scope(spark):
+        return _written(build(), folder)
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
