@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpanel.llm import ragged
-from fleetpanel.llm.byte_level import Merges, WordSplitter
+from fleetpanel.llm.byte_level import Merges, WordSplitter, byte_characters
 from fleetpanel.llm.tasks import SLICE_BYTES, Columns, column, column_function, per_batch
 from fleetpanel.llm.transducer import Transducer, compile_transducer
 from fleetpanel.sources import files
@@ -32,12 +32,6 @@ from fleetpanel.sources.scratch import application_folder
 MAX_WORD_BYTES = 48
 
 
-def _byte_characters() -> list[str]:
-    """The printable character that stands for each byte in a byte-level vocabulary."""
-    spare = iter(range(256, 512))
-    return [chr(b if chr(b).isprintable() and b != 32 else next(spare)) for b in range(256)]
-
-
 def _is_plain_byte_level(spec: dict) -> bool:
     model, splitter = spec["model"], spec["pre_tokenizer"] or {}
     options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
@@ -58,9 +52,8 @@ class Vocabulary:
         spec = json.loads(Path(path).read_text(encoding="utf-8"))
         if not _is_plain_byte_level(spec):
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
-        ids, characters = spec["model"]["vocab"], _byte_characters()
-        pairs = (p.split(" ") if isinstance(p, str) else p for p in spec["model"]["merges"])
-        self.merges = Merges(np.array([(ids[a], ids[b], ids[a + b]) for a, b in pairs]))
+        ids, characters = spec["model"]["vocab"], byte_characters()
+        self.merges = Merges(spec["model"])
         self.byte_ids = np.array([ids[character] for character in characters])
         self.special = {token["content"].encode(): token["id"] for token in spec["added_tokens"]}
         self.splitter = WordSplitter(list(self.special))

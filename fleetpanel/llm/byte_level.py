@@ -11,6 +11,22 @@ _LETTER, _NUMBER, _OTHER, _SPACE = range(4)
 # English contractions, each of which is a word of its own after an apostrophe.
 _CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 _NO_MERGE = np.iinfo(np.int32).max
+# Most pairs that come up are of bytes and the first merges, whose ranks lie in a plain table.
+_EARLY_IDS = 1024
+
+
+def byte_characters() -> list[str]:
+    """The printable character that stands for each byte in a byte-level vocabulary."""
+    spare = iter(range(256, 512))
+    return [chr(b if chr(b).isprintable() and b != 32 else next(spare)) for b in range(256)]
+
+
+def _cut_contractions(padded: np.ndarray, fences: np.ndarray, cuts: np.ndarray) -> None:
+    apostrophes = np.flatnonzero((padded[: len(cuts)] == ord("'")) & cuts)
+    for ending in _CONTRACTIONS:
+        places = apostrophes[:, None] + 1 + np.arange(len(ending))
+        places = places[((padded[places] == list(ending)) & ~fences[places]).all(axis=1)]
+        cuts[places[:, 0]], cuts[places[:, -1] + 1] = False, True
 
 
 class WordSplitter:
@@ -66,28 +82,43 @@ class WordSplitter:
         for _ in range(2):
             lasts -= (data[lasts] & 0xC0 == 0x80) & ~fences[lasts]
         cuts[lasts] = True
-
-        apostrophes = np.flatnonzero((data == ord("'")) & cuts[:-1])
-        for ending in _CONTRACTIONS:
-            places = apostrophes[:, None] + 1 + np.arange(len(ending))
-            places = places[((padded[places] == list(ending)) & ~fences[places]).all(axis=1)]
-            cuts[places[:, 0]], cuts[places[:, -1] + 1] = False, True
-
+        _cut_contractions(padded, fences, cuts)
         cuts[ragged.ranges(special[:, 0] + 1, special[:, 1] - special[:, 0] - 1)] = False
         return np.flatnonzero(cuts)
 
+    def bare_words(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Starts and lengths of the words if white space is dropped and each digit stands alone."""
+        padded = np.append(data, np.zeros(4, np.uint8))
+        kinds, fences = self._kinds(data, padded), np.zeros(len(padded), bool)
+        fences[bounds] = True
+        cuts = fences[: len(data) + 1].copy()
+        cuts[1:-1] |= kinds[1:] != kinds[:-1]
+        cuts[:-1] |= (kinds == _NUMBER) & (data & 0xC0 != 0x80)
+        _cut_contractions(padded, fences, cuts)
+        offsets = np.flatnonzero(cuts)
+        kept = kinds[offsets[:-1]] != _SPACE
+        return offsets[:-1][kept], np.diff(offsets)[kept]
+
 
 class Merges:
-    """BPE's merge rules as (left id, right id, merged id), the most urgent first."""
+    """The merge rules of a tokenizer file's ``model``, ranked from the most urgent."""
 
-    def __init__(self, rules: np.ndarray):
+    def __init__(self, model: dict):
+        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
+        rules = np.array([[model["vocab"][token] for token in (a, b, a + b)] for a, b in pairs])
         pairs = rules[:, 0] << 32 | rules[:, 1]
         self.ranks = pairs.argsort()
         self.pairs, self.merged = pairs[self.ranks], rules[:, 2]
+        early = np.flatnonzero(rules[:, :2].max(axis=1) < _EARLY_IDS)
+        self.early_ranks = np.full(_EARLY_IDS**2, _NO_MERGE, np.int32)
+        self.early_ranks[rules[early, 0] * _EARLY_IDS + rules[early, 1]] = early
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        places, found = ragged.find(self.pairs, left << 32 | right)
-        return np.where(found, self.ranks[places], _NO_MERGE)
+        ranks = self.early_ranks.take(left * _EARLY_IDS + right, mode="clip")
+        late = np.flatnonzero(np.maximum(left, right) >= _EARLY_IDS)
+        places, found = ragged.find(self.pairs, left[late] << 32 | right[late])
+        ranks[late] = np.where(found, self.ranks[places], _NO_MERGE)
+        return ranks
 
     def apply(self, symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Merge words exactly. In each round, every word applies its most urgent rule throughout."""

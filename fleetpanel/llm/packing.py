@@ -5,29 +5,24 @@ Hilbert curve. A range sort by that key lays all documents end to end, and the r
 tokens is cut into sequences. Only the last sequence has room left.
 """
 
-from functools import cached_property
-from itertools import accumulate, batched
-from pathlib import Path
+from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from fleetpanel.llm import ragged
 from fleetpanel.llm.fitting import sigmoid
 from fleetpanel.llm.tasks import SLICE_BYTES, column, column_function, per_batch
+from fleetpanel.llm.tokenizing import TextTokenizer
 from fleetpanel.llm.words import Words, tallies
 from fleetpanel.sources.schemas import small_frame
 from fleetpanel.sources.scratch import materialize, result_only
 
 DIMENSIONS, BITS = 4, 15
 
-# A task remembers the ids of this many words. Frequent ones come early and so get in.
-_REMEMBERED_WORDS = 500_000
-_PROBE = "A probe's  words,\tand\n\n2 more: naïve ΟΔΟΣ 東京 \r\n end. "
-
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
     """The place of each row of grid coordinates on the Hilbert curve (Skilling, 2004)."""
@@ -58,56 +53,13 @@ def curve_keys(words: Words) -> np.ndarray:
     return hilbert_keys(sigmoid(1.7 * points) * ((1 << BITS) - 1), BITS)
 
 
-class _Tokenizer:
-    """A tokenizer file's ids, each text followed by ``end_id``, in the narrowest type that fits.
-
-    If white space never affects the ids, each distinct word is tokenized only once per task.
-    """
-
-    def __init__(self, path: str, end_id: int):
-        tokenizer = Tokenizer.from_str(Path(path).read_text(encoding="utf-8"))
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        self.spec, self.end_id, self.remembered = tokenizer.to_str(), end_id, {}
-        self.id_type = np.min_scalar_type(max(end_id, *tokenizer.get_vocab().values())).type
-        by_words = tokenizer.encode(_PROBE.split(), is_pretokenized=True, add_special_tokens=False)
-        self.by_words = by_words.ids == tokenizer.encode(_PROBE, add_special_tokens=False).ids
-
-    @cached_property
-    def loaded(self) -> Tokenizer:
-        return Tokenizer.from_str(self.spec)
-
-    def _encode(self, pieces: list[bytes]) -> list[bytes]:
-        encoded = []
-        for some in batched(pieces, 256):
-            texts = [piece.decode(errors="replace") for piece in some]
-            encoding = self.loaded.encode(texts, is_pretokenized=True, add_special_tokens=False)
-            offsets = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
-            encoded += ragged.to_binary(np.array(encoding.ids, self.id_type), offsets).to_pylist()
-        return encoded
-
-    def _encode_words(self, words: Words) -> pa.Array:
-        spelled = words.spelled().dictionary_encode()
-        distinct = spelled.dictionary.to_numpy(zero_copy_only=False).tolist()
-        encoded = list(map(self.remembered.get, distinct))
-        new = [i for i, ids in enumerate(encoded) if ids is None]
-        for i, ids in zip(new, self._encode([distinct[i] for i in new])):
-            encoded[i] = ids
-            if len(self.remembered) < _REMEMBERED_WORDS and len(distinct[i]) <= 32:
-                self.remembered[distinct[i]] = ids
-        return ragged.joined(pa.array(encoded, pa.binary()).take(spelled.indices), words.offsets)
-
-    def describe(self, texts: pa.Array) -> pa.Array:
-        """Each text's curve key, number of tokens and ids."""
-        words = Words(texts)
-        if self.by_words:
-            encoded = self._encode_words(words)
-        else:
-            encoded = pa.array(self._encode(ragged.to_binary(words.data, words.bounds).to_pylist()))
-        ids, offsets = ragged.from_binary(encoded, self.id_type)
-        ids, offsets = np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
-        fields = curve_keys(words), np.diff(offsets), ragged.to_binary(ids, offsets)
-        return pa.StructArray.from_arrays(fields, ["curve_key", "doc_tokens", "ids"])
+def _describe(texts: pa.Array, tokenizer: TextTokenizer, end_id: int) -> pa.Array:
+    """Each text's curve key, number of tokens and ids."""
+    words = Words(texts)
+    ids, offsets = tokenizer.encode(words)
+    ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
+    fields = curve_keys(words), np.diff(offsets), ragged.to_binary(ids, offsets)
+    return pa.StructArray.from_arrays(fields, ["curve_key", "doc_tokens", "ids"])
 
 
 def _positions(documents: DataFrame) -> DataFrame:
@@ -146,9 +98,10 @@ def pack(
     """
     if sequence_length < 1 or end_id < 0:
         raise ValueError("The sequence length must be positive and the end id not negative")
-    tokenizer = _Tokenizer(tokenizer_file, end_id)
+    tokenizer = TextTokenizer(tokenizer_file, end_id)
     describe = column_function(
-        tokenizer.describe, "struct<curve_key: bigint, doc_tokens: bigint, ids: binary>"
+        partial(_describe, tokenizer=tokenizer, end_id=end_id),
+        "struct<curve_key: bigint, doc_tokens: bigint, ids: binary>",
     )
     text = column(text_column).cast("string")
     described = docs.select(column(id_column).alias("doc_id"), describe(text).alias("document"))

@@ -3,14 +3,33 @@ from collections import Counter
 from itertools import groupby, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from fleetpanel.llm import ragged
 from fleetpanel.llm.packing import hilbert_keys, pack, sequences
 from fleetpanel.llm.queries import tokenizer_file
+from fleetpanel.llm.tokenizing import TextTokenizer
+from fleetpanel.llm.words import Words
 from tests.llm.corpus import edited, prose
 
 DOCS = "doc_id bigint, text string"
+FRAGMENTS = [*"aST'' \n12!éİΣ٣\0\x85\xa0\u0301\x1c😀", "re", "'LL", "<|endoftext|>", "<|ENDOFTEXT|>"]
+
+
+@pytest.fixture(scope="module")
+def tokenizer():
+    return TextTokenizer(tokenizer_file("word_bpe_49k.json"))
+
+
+@settings(deadline=None, max_examples=400)
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), min_size=1))
+def test_encoding_word_by_word_matches_the_library(tokenizer, texts):
+    ids = ragged.to_lists(*tokenizer.encode(Words(pa.array(texts)))).to_pylist()
+    assert tokenizer.word_ends and ids == [tokenizer.library.encode(text).ids for text in texts]
 
 
 def ids_of(row):
