@@ -43,7 +43,7 @@ def collect_weather(
         log, wanted = log.where(period.contains("obs_date")), weather.every_day(asked, period)
 
     cache = WeatherCache(spark, out)
-    cache.replace_stations(weather.collected(weather.parse_responses(log)))
+    cache.replace_stations(weather.collected(weather.parse_responses(log)), stations)
     observations = cache.read(stations)
     publish(weather.still_missing(wanted, observations, log), f"{out}/retry")
     return observations

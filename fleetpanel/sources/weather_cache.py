@@ -23,15 +23,17 @@ class WeatherCache:
         self.path = path
         self._versions = Versions(spark, path)
 
-    def replace_stations(self, observations: DataFrame) -> None:
-        """Replace the files of the stations in ``observations``; other stations keep theirs."""
+    def replace_stations(self, observations: DataFrame, codes: Collection[int] | None) -> None:
+        """Replace the files of the given stations, or of all, also where there is no new row."""
         previous, folder = self._versions.newest(), new_data_folder()
         titled = observations.select(*STATION_DAY, *(F.col(m).alias(m.upper()) for m in MEASURES))
         in_order = titled.repartition("region_code").sortWithinPartitions(*STATION_DAY)
         in_order.write.partitionBy("region_code").options(**_FORMAT).csv(f"{self.path}/{folder}")
         written = files.names_in(self.spark, f"{self.path}/{folder}")
         stations = {name.removeprefix("region_code="): folder for name in written}
-        self._versions.publish({"stations": previous.get("stations", {}) | stations}, previous)
+        others = {} if codes is None else previous.get("stations", {})
+        kept = {code: files_at for code, files_at in others.items() if int(code) not in codes}
+        self._versions.publish({"stations": kept | stations}, previous)
 
     def read(self, stations: Collection[int] | None = None) -> DataFrame:
         """The cached observations of all stations, or of the given ones."""

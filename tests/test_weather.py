@@ -85,3 +85,11 @@ def test_upserting_the_same_responses_again_changes_no_measure(spark, out):
     ]
     second = sorted(weather_jobs.upsert_weather(fleet, out).collect())
     assert [row[:-1] for row in second] == [row[:-1] for row in first]
+
+
+def test_a_ranged_rerun_returns_nothing_outside_its_range(spark, out):
+    log = [answer(1, warm(1), code=159), answer(2, warm(2)), answer(3, warm(3), "02-10")]
+    fleet = fleet_of(spark, weather_responses=log)
+    assert weather_jobs.collect_weather(fleet, out).count() == 3
+    february = weather_jobs.collect_weather(fleet, out, day("02-01"), day("02-28"))
+    assert february.select("region_code", "date").collect() == [(108, day("02-10"))]
