@@ -67,6 +67,13 @@ def test_a_folds_own_targets_do_not_affect_its_predictions(work):
     assert_same_rows(*(fit.where("fold = 2").drop("y_true").toArrow() for fit in fits), 1e-6)
 
 
+def test_predictions_for_rare_large_earners_are_not_capped(spark):
+    rows = spark.range(2000).selectExpr("id", "int(id % 100 = 0) AS has_inventory")
+    rows = rows.withColumn(TARGET, 100.0 + F.col("has_inventory") * 1e6)
+    predictions = tabular.cross_validate(rows, ["has_inventory"], ["id"]).toPandas()
+    assert np.allclose(predictions["y_hat"], predictions["y_true"], rtol=0.15)
+
+
 def test_the_weekly_baseline_beats_the_mean(spark, made_up_dir):
     predictions = queries.weekly_tabular_cv(spark, made_up_dir).toPandas()
     weeks = run_sql(definition("weekly_panel"), made_up_dir).to_pandas()
