@@ -64,4 +64,5 @@ def xml_texts(body: ColumnOrName, element: str) -> Column:
     def element_texts(documents: pd.Series) -> pd.Series:
         return pd.Series([texts_of(text) if text else None for text in documents], dtype=object)
 
-    return element_texts(body)
+    # Otherwise the optimizer copies the call into any filter on its result, and parses twice.
+    return element_texts.asNondeterministic()(body)

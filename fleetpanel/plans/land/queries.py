@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetpanel.config import PRICE_YEAR
 from fleetpanel.fleet import Fleet
 from fleetpanel.jobs import land as land_jobs
 from fleetpanel.operators import explore, land
@@ -33,7 +34,8 @@ def spot_parcels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _surroundings(fleet: Fleet) -> DataFrame:
-    prices = land.parcel_prices(land.parse_prices(fleet.input("price_responses")))
+    log = fleet.input("price_responses")
+    prices = land.parcel_prices(land.parse_prices(log.where(log["price_year"] == PRICE_YEAR)))
     return land.with_surroundings(
         fleet.directory, fleet.input("parcels"), prices, fleet.input("population")
     )
