@@ -104,6 +104,7 @@ _OPTIONS = {
     "allow_empty": {"action": "store_true", "help": "store a flat model if nothing can be learned"},
     "min_gain": {"type": float, "help": "won per day that a move must gain"},
     "max_moves": {"type": int, "help": "limit on moves per vehicle type"},
+    "max_shift": {"type": int, "help": "most vehicles that a series may gain or lose"},
     "within_regions": {"action": "store_true", "help": "keep vehicles in their region"},
     "every": {"help": "run for ever, with a batch at this interval, such as '5 minutes'"},
     "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "one of %(choices)s"},

@@ -5,10 +5,19 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetpanel.config import BANDS, HISTORY_DAYS, HORIZON_DAYS, MIN_GAIN, PANEL_KEY, SERIES
+from fleetpanel.config import (
+    BANDS,
+    HISTORY_DAYS,
+    HORIZON_DAYS,
+    MAX_SHIFT,
+    MIN_GAIN,
+    PANEL_KEY,
+    SERIES,
+    TARGET,
+)
 from fleetpanel.fleet import Fleet
 from fleetpanel.jobs.reporting import log, publish, publish_all, report
-from fleetpanel.jobs.store import read_store
+from fleetpanel.jobs.store import Store
 from fleetpanel.models import evaluation, scenarios
 from fleetpanel.models.forecaster import Forecaster
 from fleetpanel.operators import allocation, inventory
@@ -19,18 +28,16 @@ from fleetpanel.period import Period
 from fleetpanel.sources.scratch import materialize
 
 
-def daily_inputs(fleet: Fleet, store: DataFrame, period: Period) -> DataFrame:
-    """The forecaster's inputs for the rows of the store that lie in ``period``."""
-    rentals = fleet.clean_rentals
-    stays = inventory.stays(rentals.where(inventory.reaches(period)))
-    attributes = inventory.stock_attributes(stays, fleet.input("vehicles"), period)
-    days = calendar(fleet.input("holidays"), period)
-    return forecaster_inputs(store.where(period.contains()), days, attributes)
+def daily_inputs(store: Store, series: DataFrame, period: Period) -> DataFrame:
+    """The forecaster's inputs for some series on the days of ``period``."""
+    rows, stays = (table.join(series, SERIES, "semi") for table in (store.days(period), store.stays()))
+    attributes = inventory.stock_attributes(stays, store.fleet.input("vehicles"), period)
+    return forecaster_inputs(rows, calendar(store.fleet.input("holidays"), period), attributes)
 
 
-def _around(fleet: Fleet, model: Forecaster, store: DataFrame, targets: Period) -> DataFrame:
+def _around(model: Forecaster, store: Store, series: DataFrame, targets: Period) -> DataFrame:
     """Prepared inputs for the target days and for the history that their forecasts read."""
-    inputs = daily_inputs(fleet, store, targets.widened(before=HISTORY_DAYS))
+    inputs = daily_inputs(store, series, targets.widened(before=HISTORY_DAYS))
     return materialize(model.prepare(inputs))
 
 
@@ -49,11 +56,12 @@ def fit_forecaster(
 
     Unless ``allow_empty`` is set, it is an error if no series is covered well enough.
     """
-    rows = read_store(fleet.spark, store)
+    features = Store(fleet, store)
+    rows = features.days(features.period.within(end=fleet.cutoff))
     training = TrainingSet.select(rows, fleet.cutoff)
     if not training.period and not allow_empty:
         raise ValueError(f"No series in {store} earns on enough days up to {fleet.cutoff}")
-    inputs = materialize(daily_inputs(fleet, training.restrict(rows), training.period))
+    inputs = materialize(daily_inputs(features, training.series, training.period))
     report(profile(training.rows(inputs)), f"{model}/training_profile")
     fitted = Forecaster.fit(inputs, rows, training, max_iterations)
     fitted.save(model)
@@ -74,18 +82,19 @@ def train_forecaster(
     return stored.forecast(days, targets).select(*PANEL_KEY, _steps_ahead(), actual(), *BANDS)
 
 
-def _replay(fleet: Fleet, store: str, stored: Forecaster) -> tuple[DataFrame, DataFrame]:
-    """The days and the one-day-ahead targets for replaying everything after the cutoff."""
-    rows = read_store(fleet.spark, store)
-    unseen = Period.covering(rows).after(fleet.cutoff)
-    days = _around(fleet, stored, stored.training.restrict(rows), unseen)
-    return days, scenarios.next_day_targets(days, unseen)
-
-
-def backtest_forecaster(fleet: Fleet, store: str, model: str, out: str) -> DataFrame:
-    """Publish one-day-ahead forecasts for the days after the cutoff, and errors per series."""
-    stored = Forecaster.load(fleet.spark, model)
-    forecasts = stored.forecast(*_replay(fleet, store, stored)).select(
+def backtest_forecaster(
+    fleet: Fleet,
+    store: str,
+    model: str,
+    out: str,
+    start: dt.date | None = None,
+    end: dt.date | None = None,
+) -> DataFrame:
+    """Publish one-day-ahead forecasts and errors per series, by default for after the cutoff."""
+    stored, features = Forecaster.load(fleet.spark, model), Store(fleet, store)
+    span = features.period.within(start or fleet.cutoff + dt.timedelta(1), end)
+    days = _around(stored, features, stored.training.series, span)
+    forecasts = stored.forecast(days, scenarios.next_day_targets(days, span)).select(
         *SERIES,
         stored.training.time_index(),
         "date",
@@ -100,17 +109,17 @@ def backtest_forecaster(fleet: Fleet, store: str, model: str, out: str) -> DataF
 
 def forecaster_importance(fleet: Fleet, store: str, model: str) -> DataFrame:
     """Rank the inputs by their influence on the one-day-ahead forecasts of all earning days."""
-    stored, rows = Forecaster.load(fleet.spark, model), read_store(fleet.spark, store)
-    period = Period.covering(rows)
-    days = _around(fleet, stored, stored.training.restrict(rows), period)
+    stored, features = Forecaster.load(fleet.spark, model), Store(fleet, store)
+    period = features.period
+    days = _around(stored, features, stored.training.series, period)
     return scenarios.importance(stored, days, scenarios.next_day_targets(days, period))
 
 
 def what_if(fleet: Fleet, store: str, model: str, column: str, change: float) -> DataFrame:
     """Forecast the 20 days after the cutoff as they are, and with one numeric input changed."""
     scenarios.check_numeric_input(column)
-    stored, rows = Forecaster.load(fleet.spark, model), read_store(fleet.spark, store)
-    days = _around(fleet, stored, stored.training.restrict(rows), _horizon(fleet.cutoff))
+    stored, features = Forecaster.load(fleet.spark, model), Store(fleet, store)
+    days = _around(stored, features, stored.training.series, _horizon(fleet.cutoff))
     return scenarios.what_if(stored, days, fleet.cutoff, column, change).select(
         *SERIES,
         stored.training.time_index(),
@@ -126,15 +135,16 @@ def what_if(fleet: Fleet, store: str, model: str, column: str, change: float) ->
 
 def cold_start_forecast(fleet: Fleet, store: str, model: str) -> DataFrame:
     """Forecast the 20 days after the cutoff for stocked series that the model never trained on."""
-    stored, rows = Forecaster.load(fleet.spark, model), read_store(fleet.spark, store)
+    stored, features = Forecaster.load(fleet.spark, model), Store(fleet, store)
     horizon, is_stocked = _horizon(fleet.cutoff), F.col("inventory_est") > 0
-    stocked = rows.where(horizon.contains() & is_stocked).select(*SERIES).distinct()
+    stocked = features.days(horizon).where(is_stocked).select(*SERIES).distinct()
     newcomers = stocked.join(stored.training.series, SERIES, "left_anti")
-    days = _around(fleet, stored, rows.join(newcomers, SERIES, "semi"), horizon)
+    days = _around(stored, features, newcomers, horizon)
     targets = scenarios.horizon_targets(days.where(is_stocked), fleet.cutoff)
     forecasts = stored.forecast(days, targets)
+    train = stored.training.rows(features.days(stored.training.period)).where(is_train())
     return (
-        scenarios.with_similar_series(forecasts, stored.training.rows(rows).where(is_train()))
+        scenarios.with_similar_series(forecasts, train)
         .where(F.col("y_similar").isNotNull())
         .select(*PANEL_KEY, actual(), "y_similar", "basis", "y_q10", "y_q50", "y_q90")
     )
@@ -142,10 +152,10 @@ def cold_start_forecast(fleet: Fleet, store: str, model: str) -> DataFrame:
 
 def forecast_ahead(fleet: Fleet, store: str, model: str) -> DataFrame:
     """Forecast the 20 days past the end of the store, for every series stocked on its last day."""
-    stored, rows = Forecaster.load(fleet.spark, model), read_store(fleet.spark, store)
-    origin = Period.covering(rows).end or fleet.cutoff
-    stocked = rows.where((F.col("date") == origin) & (F.col("inventory_est") > 0))
-    days = _around(fleet, stored, rows.join(stocked, SERIES, "semi"), _horizon(origin))
+    stored, features = Forecaster.load(fleet.spark, model), Store(fleet, store)
+    origin = features.period.end or fleet.cutoff
+    stocked = features.days(Period(origin, origin)).where(F.col("inventory_est") > 0)
+    days = _around(stored, features, stocked, _horizon(origin))
     # Starting early keeps whole the block of off-days in which the store may end.
     coming = calendar(fleet.input("holidays"), _horizon(origin).widened(HORIZON_DAYS, HORIZON_DAYS))
     forecasts = stored.forecast(days, scenarios.future_targets(days, origin, coming))
@@ -159,14 +169,15 @@ def reallocate_fleet(
     out: str,
     min_gain: float = MIN_GAIN,
     max_moves: int | None = None,
+    max_shift: int = MAX_SHIFT,
 ) -> DataFrame:
     """Publish marginal curves, the moves that pay, and the allocation that they lead to."""
-    stored, rows = Forecaster.load(fleet.spark, model), read_store(fleet.spark, store)
-    trained = stored.training.restrict(rows)
-    today = allocation.planning_day(Period.covering(rows), fleet.cutoff)
+    stored, features = Forecaster.load(fleet.spark, model), Store(fleet, store)
+    today = allocation.planning_day(features.period, fleet.cutoff)
+    trained = stored.training.restrict(features.days(today))
     standing = materialize(allocation.standing_vehicles(trained, today))
-    levels = allocation.nearby_levels(standing)
-    days = _around(fleet, stored, trained, _horizon(fleet.cutoff))
+    levels = allocation.nearby_levels(standing, max_shift)
+    days = _around(stored, features, stored.training.series, _horizon(fleet.cutoff))
     scores = scenarios.score_levels(stored, days, fleet.cutoff, levels)
     sweep = materialize(standing.join(scores, SERIES))
     curves, _ = publish_all(
@@ -191,8 +202,8 @@ def reallocate_fleet(
 
 def project_plans(fleet: Fleet, store: str, model: str) -> DataFrame:
     """The daily revenue of each planner's allocation by vehicle type, as the forecaster sees it."""
-    stored, rows = Forecaster.load(fleet.spark, model), read_store(fleet.spark, store)
+    stored, features = Forecaster.load(fleet.spark, model), Store(fleet, store)
     lines = allocation.plan_lines(fleet.input("fleet_plans"))
-    days = _around(fleet, stored, rows.join(lines, SERIES, "semi"), _horizon(fleet.cutoff))
+    days = _around(stored, features, lines, _horizon(fleet.cutoff))
     scores = scenarios.score_levels(stored, days, fleet.cutoff, lines)
     return allocation.plan_totals(lines.join(scores, [*SERIES, "level"], "left"))

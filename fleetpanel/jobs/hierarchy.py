@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from fleetpanel.config import HORIZON_DAYS, TARGET
 from fleetpanel.fleet import Fleet
-from fleetpanel.jobs.store import read_store
+from fleetpanel.jobs.store import Store
 from fleetpanel.models import nodes
 from fleetpanel.operators import hierarchy
 from fleetpanel.period import Period
@@ -13,8 +13,8 @@ from fleetpanel.period import Period
 def _histories(fleet: Fleet, panel: str, measure: str, horizon: int) -> tuple[DataFrame, Period]:
     if horizon < 1:
         raise ValueError("The horizon must be at least one day")
-    days = read_store(fleet.spark, panel)
-    period = Period.covering(days)
+    store = Store(fleet, panel)
+    days, period = store.days(), store.period
     if "region_code" not in days.columns:
         days = days.join(fleet.directory.select("spot_id", "region_code"), "spot_id")
     return hierarchy.histories(hierarchy.leaves(days, measure), period), period

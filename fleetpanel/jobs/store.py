@@ -1,5 +1,7 @@
 """Building the feature store, and keeping a stored daily panel up to date."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from fleetpanel.fleet import Fleet
 from fleetpanel.functions.dates import month_number
 from fleetpanel.jobs.reporting import log, publish
 from fleetpanel.operators import features, refresh, rentals
+from fleetpanel.period import Period
 from fleetpanel.sources.scratch import materialize
 from fleetpanel.sources.table import Table
 
@@ -19,10 +22,42 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
     return table.read() if table.exists() else spark.read.parquet(path)
 
 
+class Store:
+    """The feature store at ``path``. One that was made elsewhere works too, but is read in full."""
+
+    def __init__(self, fleet: Fleet, path: str) -> None:
+        self.fleet = fleet
+        self.path = path
+        self._table = Table(fleet.spark, path)
+        self._bounds = self._table.notes().get("period")
+
+    @cached_property
+    def period(self) -> Period:
+        if self._bounds is None:
+            return Period.covering(self.days())
+        return Period.from_texts(self._bounds)
+
+    def days(self, period: Period | None = None) -> DataFrame:
+        """All rows, or those of a period, for which only its quarters are opened."""
+        if period is None:
+            return read_store(self.fleet.spark, self.path)
+        if self._bounds is None:
+            return self.days().where(period.contains())
+        ends = [4 * day.year + (day.month + 2) // 3 for day in (period.start, period.end) if day]
+        quarters = range(ends[0], ends[1] + 1) if ends else ()
+        return self._table.read(set(map(str, quarters))).where(period.contains())
+
+    def stays(self) -> DataFrame:
+        """The vehicles' stays behind the store's inventory."""
+        table = Table(self.fleet.spark, f"{self.path}/stays")
+        return table.read() if table.exists() else self.fleet.stays
+
+
 def build_feature_store(fleet: Fleet, out: str) -> DataFrame:
     """Publish the daily feature table at ``out``, once its key has proved unique.
 
     Lines with an unreadable amount go to the table ``out/quarantine`` instead of stopping the run.
+    The stays go to ``out/stays``, so that models need not read the billing lines again.
     """
     log.info("Building the feature store from %s to %s", fleet.period.start, fleet.period.end)
     unreadable = rentals.unreadable(fleet.input("rentals"), fleet.blocked)
@@ -35,7 +70,10 @@ def build_feature_store(fleet: Fleet, out: str) -> DataFrame:
         ],
     )
     rows = features.feature_table(panel, fleet.directory, conditions)
-    return Table(fleet.spark, out).replace(rows, check=features.check_unique_days)
+    table = Table(fleet.spark, out, part=4 * F.year("date") + F.quarter("date"), gather=False)
+    stored = table.replace(rows, features.check_unique_days, period=fleet.period.to_texts())
+    publish(fleet.stays.drop("n_rentals"), f"{out}/stays")
+    return stored
 
 
 def _panel_table(spark: SparkSession, path: str) -> Table:

@@ -8,6 +8,7 @@ from fleetpanel.fleet import Fleet
 from fleetpanel.functions.numeric import zero_filled
 from fleetpanel.jobs.forecast import daily_inputs
 from fleetpanel.jobs.reporting import publish
+from fleetpanel.jobs.store import Store
 from fleetpanel.models import preprocessing
 from fleetpanel.operators import features, folds, sequences, training
 from fleetpanel.plans.workspace import Workspace
@@ -36,7 +37,8 @@ def model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     store = work.features()
     selected = training.TrainingSet.select(store, work.fleet.cutoff)
-    return selected.rows(daily_inputs(work.fleet, store, selected.period))
+    inputs = daily_inputs(Store(work.fleet, work.feature_store()), selected.series, selected.period)
+    return selected.rows(inputs)
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,10 +89,10 @@ def sequence_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def expanding_folds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dates, rows and revenue in each role of three time-ordered folds."""
-    fleet = Fleet(spark, data_dir)
-    labelled = folds.label_folds(fleet.panel.days(), folds.time_folds(fleet.period))
-    return folds.describe_folds(labelled)
+    """Publish the panel's rows with their time-ordered fold and role, and describe each role."""
+    work = Workspace(spark, data_dir)
+    labelled = folds.label_folds(work.fleet.panel.days(), folds.time_folds(work.fleet.period))
+    return folds.describe_folds(publish(labelled, work.path("expanding_folds")))
 
 
 def random_folds(spark: SparkSession, data_dir: str) -> DataFrame:

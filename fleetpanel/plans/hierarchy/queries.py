@@ -2,10 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetpanel.config import PANEL_KEY, TARGET
 from fleetpanel.fleet import Fleet
 from fleetpanel.jobs import hierarchy as hierarchy_jobs
-from fleetpanel.jobs.reporting import publish
 from fleetpanel.models import nodes
 from fleetpanel.operators import hierarchy
 from fleetpanel.operators.hierarchy import METHODS, NODE_DAY
@@ -54,9 +52,7 @@ def reconcile_least_squares(spark: SparkSession, data_dir: str) -> DataFrame:
 def hierarchical_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Naive and autoregressive 20-day forecasts for every node, reconciled in three ways."""
     work = Workspace(spark, data_dir)
-    panel = work.path("regional_panel")
-    publish(_regional_days(work.fleet).select(*PANEL_KEY, "region_code", TARGET), panel)
-    return hierarchy_jobs.hierarchical_forecast(work.fleet, panel)
+    return hierarchy_jobs.hierarchical_forecast(work.fleet, work.feature_store())
 
 
 def hierarchical_bands(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,13 +21,17 @@ class Table:
 
     Writers that change a table piece by piece give ``part``, an integer expression with few
     values such as a month or a hash bucket; a change then rewrites only the parts it touches.
-    Streams pass their ``batch_id``, so that a replayed batch is not applied twice.
+    Streams pass their ``batch_id``, so that a replayed batch is not applied twice. Without
+    ``gather``, rows are not shuffled by part, and every task writes a file to each of its parts.
     """
 
-    def __init__(self, spark: SparkSession, path: str, part: Column | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, part: Column | None = None, gather: bool = True
+    ) -> None:
         self.spark = spark
         self.path = path
         self._part = part
+        self._gather = gather
         self._versions = Versions(spark, path)
 
     def exists(self) -> bool:
@@ -39,8 +43,12 @@ class Table:
         wanted = {p: f for p, f in version["parts"].items() if parts is None or p in parts}
         return self._scan(StructType.fromJson(version["schema"]), wanted)
 
+    def notes(self) -> dict:
+        """What `replace` recorded about the rows. Any later change discards it."""
+        return self._versions.newest().get("notes", {})
+
     def replace(
-        self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None
+        self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None, **notes
     ) -> DataFrame:
         """Publish ``rows`` as the whole table and return them as stored.
 
@@ -50,7 +58,8 @@ class Table:
         stored = self._scan(rows.schema, written)
         if check:
             check(stored)
-        self._versions.publish(_describe(rows.schema, written, self._versions.newest()))
+        version = _describe(rows.schema, written, self._versions.newest())
+        self._versions.publish(version | {"notes": notes})
         return stored
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
@@ -67,20 +76,20 @@ class Table:
         changes: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         batch_id: int | None = None,
-        from_part: int | None = None,
+        touches: Callable[[int], bool] | None = None,
     ) -> None:
         """Rewrite the parts that ``changes`` touch as ``combine(stored rows, changes)``.
 
-        These are the parts that the changes fall in, or else all from ``from_part`` upwards.
+        These are the parts that the changes fall in, or else those that ``touches`` accepts.
         """
         version = self._versions.newest()
         if _is_applied(version, batch_id):
             return
         parts = version.get("parts", {})
-        if from_part is None:
+        if touches is None:
             touched = self.parts_of(changes) if parts else set()
         else:
-            touched = {part for part in parts if int(part) >= from_part}
+            touched = {part for part in parts if touches(int(part))}
         stored = self._scan(changes.schema, {p: f for p, f in parts.items() if p in touched})
         kept = {p: f for p, f in parts.items() if p not in touched}
         parts = kept | self._write(combine(stored, changes))
@@ -117,8 +126,10 @@ class Table:
         if self._part is None:
             rows.write.parquet(target)
             return {_WHOLE: [folder]}
-        # Rebalancing gathers small parts into few files and splits a large one over many tasks.
-        by_part = rows.withColumn(_PART, self._part).hint("rebalance", _PART)
+        by_part = rows.withColumn(_PART, self._part)
+        if self._gather:
+            # This gathers small parts into few files and splits a large one over many tasks.
+            by_part = by_part.hint("rebalance", _PART)
         by_part.write.partitionBy(_PART).parquet(target)
         names = files.names_in(self.spark, target)
         return {name.removeprefix(f"{_PART}="): [f"{folder}/{name}"] for name in names}

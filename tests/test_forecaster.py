@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetpanel.config import BANDS, OBSERVED_NUMBERS, PANEL_KEY, SERIES, TARGET, TRAIN_CUTOFF
+from fleetpanel.fleet import Fleet
 from fleetpanel.jobs import forecast as forecast_jobs
 from fleetpanel.jobs.reporting import publish
+from fleetpanel.jobs.store import Store
 from fleetpanel.models import scenarios
 from fleetpanel.models.forecaster import Forecaster
 from fleetpanel.models.quantile import QuantileModel, fit_quantiles
@@ -94,7 +96,8 @@ def test_regional_means_come_from_training_dates_only(spark, work, defined):
 def test_a_forecast_reads_only_the_sixty_days_up_to_its_origin(spark, work):
     model = Forecaster.load(spark, work.forecaster())
     span = Period.following(TRAIN_CUTOFF, 20).widened(before=90)
-    days = materialize(model.prepare(forecast_jobs.daily_inputs(work.fleet, work.features(), span)))
+    store = Store(work.fleet, work.feature_store())
+    days = model.prepare(materialize(forecast_jobs.daily_inputs(store, model.training.series, span)))
     is_history = F.datediff(F.lit(TRAIN_CUTOFF), "date").between(0, 59)
     spoiled = {n: F.when(is_history, F.col(n)).otherwise(777) for n in [TARGET, *OBSERVED_NUMBERS]}
 
@@ -116,6 +119,22 @@ def test_the_backtest_covers_every_earning_day_after_the_cutoff(spark, made_up_d
     assert errors["mae"].to_dict() == pytest.approx(expected.to_dict())
 
 
+def test_one_day_of_the_store_opens_one_part_and_its_period_none(work, monkeypatch):
+    expected = work.fleet.period
+    monkeypatch.delattr(Period, "covering")
+    store = Store(work.fleet, work.feature_store())
+    opened = [store.days(Period(LAST_DAY, LAST_DAY)).inputFiles(), store.days().inputFiles()]
+    assert [len({path.rpartition("/")[0] for path in paths}) for paths in opened] == [1, 6]
+    assert store.period == expected
+
+
+def test_any_span_is_replayed_without_the_billing_lines(spark, work, out):
+    fleet = Fleet(spark, **{name: work.fleet.location(name) for name in ("vehicles", "holidays")})
+    span = dt.date(2024, 6, 28), dt.date(2024, 7, 3)
+    stored = work.feature_store(), work.forecaster()
+    assert Period.covering(forecast_jobs.backtest_forecaster(fleet, *stored, out, *span)) == Period(*span)
+
+
 def test_both_models_beat_the_historical_average_on_the_same_days(spark, made_up_dir, work):
     scores = queries.forecast_comparison(spark, made_up_dir).toPandas()
     assert (scores.groupby("vehicle_type")["n_days"].nunique() == 1).all()
