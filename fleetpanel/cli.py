@@ -51,6 +51,7 @@ JOBS = [
     forecast.train_forecaster,
     forecast.forecast_ahead,
     forecast.backtest_forecaster,
+    forecast.walk_forward_backtest,
     forecast.forecaster_importance,
     forecast.what_if,
     forecast.cold_start_forecast,
@@ -88,6 +89,7 @@ _OPTIONS = {
     "extract": {"help": "name of the newly arrived extract"},
     "start": {**_DATE, "help": "first date"},
     "end": {**_DATE, "help": "last date"},
+    "spans": {**_DATE, "nargs": 2, "action": "append", "help": "a first and last date; may repeat"},
     "stations": {"type": int, "nargs": "+", "help": "station codes"},
     "year": {"type": int, "help": "year of the published prices"},
     "column": {"help": "numeric model input to change"},
@@ -101,6 +103,7 @@ _OPTIONS = {
     "n_finalists": {"type": int, "help": "number of settings to train in full"},
     "max_trees": {"type": int, "help": "limit on boosted trees"},
     "max_iterations": {"type": int, "help": "limit on training passes"},
+    "origin_stride": {"type": int, "help": "days between the origins of training examples"},
     "allow_empty": {"action": "store_true", "help": "store a flat model if nothing can be learned"},
     "min_gain": {"type": float, "help": "won per day that a move must gain"},
     "max_moves": {"type": int, "help": "limit on moves per vehicle type"},

@@ -1,10 +1,13 @@
 """Training the main forecaster, and the analyses that load it."""
 
 import datetime as dt
+from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetpanel.concurrency import in_parallel
 from fleetpanel.config import (
     BANDS,
     HISTORY_DAYS,
@@ -16,16 +19,18 @@ from fleetpanel.config import (
     TARGET,
 )
 from fleetpanel.fleet import Fleet
+from fleetpanel.functions import metrics
 from fleetpanel.jobs.reporting import log, publish, publish_all, report
 from fleetpanel.jobs.store import Store
 from fleetpanel.models import evaluation, scenarios
 from fleetpanel.models.forecaster import Forecaster
 from fleetpanel.operators import allocation, inventory
 from fleetpanel.operators.calendar import calendar
+from fleetpanel.operators.folds import time_folds
 from fleetpanel.operators.rebalance import rebalance
 from fleetpanel.operators.training import TrainingSet, actual, forecaster_inputs, is_train, profile
 from fleetpanel.period import Period
-from fleetpanel.sources.scratch import materialize
+from fleetpanel.sources.scratch import materialize, scratch_scope
 
 
 def daily_inputs(store: Store, series: DataFrame, period: Period) -> DataFrame:
@@ -50,7 +55,12 @@ def _steps_ahead() -> Column:
 
 
 def fit_forecaster(
-    fleet: Fleet, store: str, model: str, max_iterations: int = 1000, allow_empty: bool = False
+    fleet: Fleet,
+    store: str,
+    model: str,
+    max_iterations: int = 1000,
+    allow_empty: bool = False,
+    origin_stride: int = HORIZON_DAYS,
 ) -> DataFrame:
     """Fit and store the forecaster. Returns the daily inputs of the series that it learned from.
 
@@ -63,7 +73,7 @@ def fit_forecaster(
         raise ValueError(f"No series in {store} earns on enough days up to {fleet.cutoff}")
     inputs = materialize(daily_inputs(features, training.series, training.period))
     report(profile(training.rows(inputs)), f"{model}/training_profile")
-    fitted = Forecaster.fit(inputs, rows, training, max_iterations)
+    fitted = Forecaster.fit(inputs, rows, training, max_iterations, origin_stride)
     fitted.save(model)
     best, last = fitted.regression.best[0], fitted.regression.last
     log.info("Kept pass %d of %d, loss %.5f", best.iteration, last.iteration, best.validation_loss)
@@ -71,10 +81,15 @@ def fit_forecaster(
 
 
 def train_forecaster(
-    fleet: Fleet, store: str, model: str, max_iterations: int = 1000, allow_empty: bool = False
+    fleet: Fleet,
+    store: str,
+    model: str,
+    max_iterations: int = 1000,
+    allow_empty: bool = False,
+    origin_stride: int = HORIZON_DAYS,
 ) -> DataFrame:
     """Fit and store the forecaster, and forecast the held-out days with the reloaded model."""
-    inputs = fit_forecaster(fleet, store, model, max_iterations, allow_empty)
+    inputs = fit_forecaster(fleet, store, model, max_iterations, allow_empty, origin_stride)
     stored = Forecaster.load(fleet.spark, model)
     origin = stored.training.last_train_day
     days = stored.prepare(inputs.where(F.datediff(origin, "date") < HISTORY_DAYS))
@@ -107,6 +122,41 @@ def backtest_forecaster(
     return forecasts
 
 
+def _walk_forward(features: Store, fold: int, span: Period) -> DataFrame:
+    """Forecasts for a span by a model that knows only the days before it."""
+    eve = (span.start or features.fleet.cutoff) - dt.timedelta(1)
+    past = features.days(features.period.within(end=eve))
+    training = TrainingSet.select(past, eve)
+    inputs = materialize(daily_inputs(features, training.series, training.period))
+    model = Forecaster.fit(inputs, past, training)
+    by_series = training.rows(inputs).where(is_train()).groupBy(*SERIES)
+    averages = materialize(by_series.agg(F.avg(TARGET).alias("y_average")))
+    days = _around(model, features, averages, span)
+    origin = F.date_sub("date", F.datediff("date", span.first) % HORIZON_DAYS + 1)
+    targets = scenarios.next_day_targets(days, span).withColumn("origin", origin)
+    forecasts = model.forecast(days, targets).join(averages, SERIES).withColumn("fold", F.lit(fold))
+    return forecasts.select("fold", *PANEL_KEY, "origin", _steps_ahead(), actual(), "y_average", *BANDS)
+
+
+def walk_forward_backtest(
+    fleet: Fleet, store: str, out: str, spans: Sequence[Sequence[dt.date]] | None = None
+) -> DataFrame:
+    """Retrain before each span and forecast it 20 days at a time; publish forecasts and errors.
+
+    A span is a first and a last date. By default they are the three time-ordered folds' blocks.
+    """
+    features = Store(fleet, store)
+    blocks = [fold.validation for fold in time_folds(features.period)] or [Period()]
+    numbered = enumerate([Period(*span) for span in spans] if spans else blocks, 1)
+    with scratch_scope(fleet.spark):
+        folds = in_parallel(fleet.spark, [partial(_walk_forward, features, *n) for n in numbered])
+        forecasts = publish(reduce(DataFrame.union, folds), f"{out}/forecasts")
+    plain = metrics.wape("y_true", "y_average").alias("wape_average")
+    medians = forecasts.withColumnRenamed(scenarios.MEDIAN, "y_hat")
+    publish(evaluation.errors(medians, ["fold", *SERIES], plain), f"{out}/errors")
+    return forecasts
+
+
 def forecaster_importance(fleet: Fleet, store: str, model: str) -> DataFrame:
     """Rank the inputs by their influence on the one-day-ahead forecasts of all earning days."""
     stored, features = Forecaster.load(fleet.spark, model), Store(fleet, store)
@@ -201,9 +251,14 @@ def reallocate_fleet(
 
 
 def project_plans(fleet: Fleet, store: str, model: str) -> DataFrame:
-    """The daily revenue of each planner's allocation by vehicle type, as the forecaster sees it."""
+    """The daily revenue of each planner's allocation by vehicle type, as the forecaster sees it.
+
+    A forecast holds for a day on which the series earns, so it is weighted by the chance of that.
+    """
     stored, features = Forecaster.load(fleet.spark, model), Store(fleet, store)
     lines = allocation.plan_lines(fleet.input("fleet_plans"))
     days = _around(stored, features, lines, _horizon(fleet.cutoff))
     scores = scenarios.score_levels(stored, days, fleet.cutoff, lines)
-    return allocation.plan_totals(lines.join(scores, [*SERIES, "level"], "left"))
+    chances = scenarios.earning_chances(features.days(features.period.within(end=fleet.cutoff)))
+    expected = scores.join(chances, SERIES).withColumn("mean_rpv", F.expr("mean_rpv * chance"))
+    return allocation.plan_totals(lines.join(expected, [*SERIES, "level"], "left"))

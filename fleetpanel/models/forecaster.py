@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from itertools import permutations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from fleetpanel.config import (
     BANDS,
     CATEGORIES,
     HISTORY_DAYS,
+    HORIZON_DAYS,
     KNOWN_NUMBERS,
     OBSERVED_NUMBERS,
     PANEL_KEY,
@@ -31,6 +33,7 @@ from fleetpanel.models.preprocessing import fit_codes, look_up_categories
 from fleetpanel.models.quantile import QuantileModel, fit_quantiles
 from fleetpanel.operators.features import region_type_means, with_region_type_means
 from fleetpanel.operators.folds import draw
+from fleetpanel.operators.partitioning import Lookup
 from fleetpanel.operators.training import INPUT_COLUMNS, TrainingSet, earns, is_train
 from fleetpanel.period import Period
 from fleetpanel.sources.model_store import load_model, save_model
@@ -38,6 +41,7 @@ from fleetpanel.sources.schemas import require_columns
 from fleetpanel.sources.scratch import materialize
 
 HORIZON = "h"
+SERIES_LEVEL = "series_level"
 
 _SPANS = (7, 28, HISTORY_DAYS)
 
@@ -48,6 +52,11 @@ _ENCODED = [name for name in CATEGORIES if name != "week"]
 _CATEGORY_PRIOR = 20
 _HISTORY_PRIOR = 3
 
+# Each series has its own lift on these days, and each type and region its own response to these.
+_OFFDAYS = ("is_weekend", "is_holiday")
+_RESPONSES = ("inventory_est", "avg_vehicle_age_inv")
+_SEGMENTS = ("vehicle_type", "region_code")
+
 # A forecast's log may leave the training targets' range by this much.
 _HEADROOM = 2.0
 
@@ -77,16 +86,10 @@ class Preprocessing:
         """``training_dates`` are the store's rows of all series up to the last training day."""
         log_y = F.log(TARGET)
         extremes = train.agg(F.avg(log_y), F.min(log_y), F.max(log_y)).fillna(0)
-        scales = train.groupBy(*SERIES).agg(
-            F.avg(log_y).alias("log_center"),
-            F.stddev_samp(log_y).alias("log_scale"),
-            F.avg(F.when(_is_offday(), log_y)).alias("offday_center"),
-            F.avg(F.when(~_is_offday(), log_y)).alias("workday_center"),
-        )
         parts = [
             lambda: TargetRange(*extremes.first()),
             lambda: materialize(fit_codes(train)),
-            lambda: materialize(scales),
+            lambda: materialize(_series_scales(train)),
             lambda: materialize(region_type_means(training_dates)),
         ]
         return cls(*in_parallel(train.sparkSession, parts))
@@ -118,14 +121,45 @@ class Preprocessing:
         return centred.select(*known.columns, values.alias("features"))
 
 
-def _is_offday() -> Column:
-    return F.col("is_weekend") | F.col("is_holiday")
-
-
 def _log_stock() -> Column:
     return F.log(F.greatest("inventory_est", F.lit(1)))
 
 
+def _series_scales(train: DataFrame) -> DataFrame:
+    """Per series: its level, its lifts on off-days, and its segments' own slopes.
+
+    A slope is measured within series, and is given as its shrunk difference from the fleet's.
+    """
+    log_y, columns = F.log(TARGET), {}
+    on_workdays = F.avg(F.when(~F.col("is_weekend") & ~F.col("is_holiday"), log_y))
+    for name, other in permutations(_OFFDAYS):
+        alone = F.when(F.col(name) & ~F.col(other), log_y)
+        trust = F.count(alone) / (F.count(alone) + _CATEGORY_PRIOR)
+        columns[f"lift_{name}"] = trust * (F.avg(alone) - on_workdays)
+    for name in _RESPONSES:
+        x = signed_log(F.col(name))
+        columns[f"usual_{name}"] = F.avg(x)
+        columns |= {f"xx_{name}": F.regr_sxx(log_y, x), f"xy_{name}": F.regr_sxy(log_y, x)}
+    scales = sums = materialize(
+        train.groupBy(*SERIES).agg(
+            F.max("region_code").alias("region_code"),
+            F.avg(log_y).alias("log_center"),
+            F.stddev_samp(log_y).alias("log_scale"),
+            *(value.alias(name) for name, value in columns.items()),
+        )
+    )
+
+    def slope(name: str, expected: float = 0.0) -> Column:
+        xx, xy = F.sum(f"xx_{name}"), F.sum(f"xy_{name}")
+        return F.zeroifnull((xy - expected * xx) / (xx + _CATEGORY_PRIOR))
+
+    fleet = dict(zip(_RESPONSES, sums.agg(*map(slope, _RESPONSES)).first(), strict=True))
+    for segment in _SEGMENTS:
+        own = [slope(name, fleet[name]).alias(f"slope_{name}_{segment}") for name in _RESPONSES]
+        scales = Lookup.of(sums.groupBy(segment).agg(*own), [segment]).join_to(scales, "left")
+    return scales.drop("region_code", *(name for name in columns if name.startswith(("xx", "xy"))))
+
+
 def _origin_states(days: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For each day as an origin: its observed inputs, and sums over the earning days up to it."""
     timeline = Window.partitionBy(*keys).orderBy("date")
@@ -143,7 +177,7 @@ def _origin_states(days: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def features() -> list[tuple[str, Column]]:
-    """The regressors, each with the name of the input that it is made from."""
+    """The regressors, each with the name of the one input that it varies with."""
     center, h = F.col("center"), F.datediff("date", "origin")
 
     def recent_level(span: int) -> Column:
@@ -154,17 +188,20 @@ def features() -> list[tuple[str, Column]]:
         n = F.col(f"n_{span}")
         return (n * _log_stock() - F.col(f"log_stock_{span}")) / (n + _HISTORY_PRIOR)
 
+    def own_response(name: str, segment: str) -> Column:
+        return F.col(f"slope_{name}_{segment}") * (signed_log(F.col(name)) - F.col(f"usual_{name}"))
+
     season = F.col("week") * (2 * math.pi * 7 / DAYS_PER_YEAR)
-    usual_today = F.when(_is_offday(), F.col("offday_center")).otherwise(F.col("workday_center"))
     return [
         *((name, F.col(f"effect_{name}")) for name in _ENCODED),
         *(("week", wave(k * season)) for k in (1, 2, 3) for wave in (F.sin, F.cos)),
         *((name, signed_log(F.col(name))) for name in KNOWN_NUMBERS + OBSERVED_NUMBERS),
         *(("inventory_est", stock_change(span)) for span in _SPANS),
         ("inventory_est", _log_stock()),
-        ("is_weekend", usual_today - center),
-        (TARGET, center),
-        (TARGET, F.col("log_scale")),
+        *((name, own_response(name, segment)) for name in _RESPONSES for segment in _SEGMENTS),
+        *((name, F.col(name).cast("int") * F.col(f"lift_{name}")) for name in _OFFDAYS),
+        (SERIES_LEVEL, center),
+        (SERIES_LEVEL, F.col("log_scale")),
         *((TARGET, recent_level(span)) for span in _SPANS),
         *((TARGET, F.col(f"n_{span}") / span) for span in _SPANS),
         (TARGET, recent_level(_SPANS[0]) / h),
@@ -172,15 +209,16 @@ def features() -> list[tuple[str, Column]]:
     ]
 
 
-def _training_origin(training: TrainingSet) -> Column:
-    """Gives every training day one origin, so that each is an example exactly once.
+def _training_origins(training: TrainingSet, stride: int) -> Column:
+    """Pairs every training day with each origin within a horizon before it.
 
-    Origins lie a horizon apart and are staggered between series, which balances the horizons.
+    Origins lie ``stride`` days apart and are staggered between series, which balances the horizons.
     The held-out days are all forecast from the last training day.
     """
-    horizon = training.holdout_days
-    h = F.pmod(F.unix_date("date") + draw(SERIES, "stagger", horizon), F.lit(horizon)) + 1
-    return F.when(is_train(), F.date_sub("date", h)).otherwise(training.last_train_day)
+    nearest = F.pmod(F.unix_date("date") + draw(SERIES, "stagger", stride), F.lit(stride)) + 1
+    steps = F.sequence(nearest, F.lit(training.holdout_days), F.lit(stride))
+    origins = F.transform(steps, lambda h: F.date_sub("date", h))
+    return F.explode(F.when(is_train(), origins).otherwise(F.array(training.last_train_day)))
 
 
 @dataclass(frozen=True)
@@ -193,9 +231,20 @@ class Forecaster:
 
     @classmethod
     def fit(
-        cls, inputs: DataFrame, store: DataFrame, training: TrainingSet, max_iterations: int = 1000
+        cls,
+        inputs: DataFrame,
+        store: DataFrame,
+        training: TrainingSet,
+        max_iterations: int = 1000,
+        origin_stride: int = HORIZON_DAYS,
     ) -> Forecaster:
-        """Fit on the training series' gapless rows of `forecaster_inputs`, ideally materialized."""
+        """Fit on the training series' gapless rows of `forecaster_inputs`, ideally materialized.
+
+        By default each training day is an example once. With an ``origin_stride`` of 1 it is one
+        for every horizon, at that many times the cost.
+        """
+        if not 1 <= origin_stride <= training.holdout_days:
+            raise ValueError("Origins must lie between one day and a horizon apart")
         require_columns(inputs.columns, [*PANEL_KEY, TARGET, *INPUT_COLUMNS], "The model input")
         rows = training.rows(inputs)
         preprocessing = Preprocessing.fit(
@@ -203,7 +252,7 @@ class Forecaster:
         )
         days = with_region_type_means(inputs, preprocessing.region_means)
         examples = preprocessing.examples(
-            days, rows.withColumn("origin", _training_origin(training))
+            days, rows.withColumn("origin", _training_origins(training, origin_stride))
         ).select("features", F.log(TARGET).alias("label"), (~is_train()).alias("is_validation"))
         regression = fit_quantiles(materialize(examples), len(features()), BANDS, max_iterations)
         return cls(training, preprocessing, regression)

@@ -25,6 +25,12 @@ def backtest_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.backtest_forecaster(*_stored(work), work.path("backtest"))
 
 
+def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecasts for each time-ordered fold, 20 days at a time, by a model trained before it."""
+    work = Workspace(spark, data_dir)
+    return forecast.walk_forward_backtest(work.fleet, work.feature_store(), work.path("walk"))
+
+
 def forecast_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Back-test errors by type of the forecaster, the per-series model and the plain average."""
     work = Workspace(spark, data_dir)

@@ -14,6 +14,7 @@ from fleetpanel.jobs.store import Store
 from fleetpanel.models import scenarios
 from fleetpanel.models.forecaster import Forecaster
 from fleetpanel.models.quantile import QuantileModel, fit_quantiles
+from fleetpanel.operators.training import INPUT_COLUMNS, TrainingSet
 from fleetpanel.period import Period
 from fleetpanel.plans.definitions import definition
 from fleetpanel.plans.forecast import queries
@@ -22,7 +23,7 @@ from fleetpanel.sources.schemas import MissingColumnsError
 from fleetpanel.sources.scratch import materialize
 from fleetpanel.sources.table import Table
 from tests.compare import assert_same_rows, run_sql
-from tests.made_up import LAST_DAY
+from tests.made_up import LAST_DAY, at, frame
 
 
 @pytest.fixture(scope="module")
@@ -188,7 +189,7 @@ def test_a_series_that_cannot_be_scored_keeps_its_count(spark, work, out):
 
 def test_importance_ranks_real_causes_above_noise(spark, made_up_dir, work):
     ranked = queries.forecaster_importance(spark, made_up_dir).toPandas().set_index("input")
-    assert len(ranked) == 34 and ranked["share"].sum() == pytest.approx(1)
+    assert len(ranked) == 35 and ranked["share"].sum() == pytest.approx(1)
     causes, noise = ["inventory_est", "dow"], ["rh", "w", "coupon_count_lag7"]
     assert ranked.loc[causes, "rank"].max() < ranked.loc[noise, "rank"].min()
     assert (ranked.loc[causes, "wape_increase"] > 0).all()
@@ -221,6 +222,57 @@ def test_plans_are_valued_for_every_series_in_the_store(spark, made_up_dir, work
     assert np.allclose(valued["daily_revenue"], simple["daily_revenue"], rtol=0.35)
 
 
+def test_sparse_series_are_valued_near_what_they_earn(spark, work, defined):
+    plans = [("sparse", 2, "Midsize SUV"), ("barren", 77, "Midsize SUV")]
+    fleet = work.fleet.with_inputs(
+        fleet_plans=frame(spark, "fleet_plans", [(*plan, 2, at("2024-12-01")) for plan in plans])
+    )
+    valued = forecast_jobs.project_plans(fleet, work.feature_store(), work.forecaster())
+    valued = dict(valued.select("plan_name", "daily_revenue").collect())
+    earned = defined("daily_panel").query("spot_id == 2 and vehicle_type == 'Midsize SUV'")
+    assert valued["sparse"] == pytest.approx(2 * earned[TARGET].mean(), rel=0.35)
+    # It stood stocked for 31 days, and a busy series of its type earns over 150,000 with two.
+    assert valued["barren"] < 15_000
+
+
+def test_walking_forward_retrains_before_each_span(spark, made_up_dir, defined, out):
+    work = Workspace(spark, made_up_dir)
+    span = dt.date(2024, 12, 1), dt.date(2025, 1, 19)
+    walked = forecast_jobs.walk_forward_backtest(work.fleet, work.feature_store(), out, [span])
+    forecasts, rows = walked.toPandas(), defined("training_rows")
+    train = rows[rows["date"] <= dt.date(2024, 11, 10)]
+    assert_useful(forecasts, train[TARGET].mean())
+    averages = forecasts.groupby(SERIES)["y_average"].max().to_dict()
+    assert averages == pytest.approx(train.groupby(SERIES)[TARGET].mean().to_dict())
+    assert {(day - span[0]).days for day in forecasts["origin"]} == {-1, 19, 39}
+    assert Table(spark, f"{out}/errors").read().count() == len(averages)
+
+
+def test_planted_holiday_and_opposite_age_effects_are_found(spark):
+    period = Period(dt.date(2024, 1, 1), TRAIN_CUTOFF)
+    series = spark.range(24).selectExpr("id AS spot_id", "IF(id % 2 = 0, 'up', 'down') AS vehicle_type")
+    planted = {
+        "is_holiday": "dayofyear(date) % 11 = 0",
+        "is_weekend": "weekday(date) > 4",
+        "avg_vehicle_age_inv": "double(pmod(hash(spot_id, weekofyear(date)), 8))",
+        TARGET: "exp(10 + 0.5 * int(is_holiday) + hash(spot_id, date) / 1e10"
+        " + IF(vehicle_type = 'up', 0.05, -0.05) * avg_vehicle_age_inv)",
+    }
+    days = series.withColumn("date", F.explode(period.days()))
+    days = days.withColumns(dict.fromkeys([*INPUT_COLUMNS, "total_rev_log1p"], F.lit(1)))
+    for name, value in planted.items():
+        days = days.withColumn(name, F.expr(value))
+    days = materialize(days)
+    model = Forecaster.fit(days, days, TrainingSet.select(days), origin_stride=10)
+
+    ranked = scenarios.importance(model, days, scenarios.next_day_targets(days, period)).collect()
+    influence = {row.input: row.influence for row in ranked}
+    assert influence["is_holiday"] > 10 * influence["is_weekend"]
+    aged = scenarios.what_if(model, days, dt.date(2024, 12, 1), "avg_vehicle_age_inv", 3)
+    uplifts = dict(aged.groupBy("vehicle_type").avg("uplift").collect())
+    assert uplifts["up"] > 1500 and uplifts["down"] < -1500
+
+
 def test_the_weekly_outlook_beats_the_pooled_mean(spark, made_up_dir, defined):
     outlook = queries.weekly_outlook(spark, made_up_dir).toPandas()
     weeks = defined("weekly_panel").merge(defined("training_rows")[SERIES].drop_duplicates())
