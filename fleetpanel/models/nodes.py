@@ -27,9 +27,6 @@ WIDE_BANDS = {"y_q025": 0.025, "y_q500": 0.5, "y_q975": 0.975}
 # The autoregression chooses among up to this many daily lags and this many weekly ones.
 _DAILY_LAGS, _WEEKLY_LAGS = 6, 4
 
-# Bands are calibrated on this many back-to-back horizons at the end of the history.
-_BACKCASTS = 6
-
 
 def _by_day(
     nodes: DataFrame, period: Period, horizon: int, paths: Mapping[str, Column]
@@ -134,39 +131,45 @@ def _padded(y: np.ndarray) -> np.ndarray:
     return np.hstack([np.repeat(y.mean(1, keepdims=True), HISTORY_DAYS - 1, axis=1), y])
 
 
-def _fit_shared_weights(nodes: DataFrame, horizon: int) -> np.ndarray:
-    """One linear map from 60 days to the next ``horizon``, fitted on every window of every node.
+def _fit_shared_weights(nodes: DataFrame, horizon: int, n_backcasts: int) -> np.ndarray:
+    """A linear map from 60 days to the next ``horizon``, for each earlier origin and the last day.
 
-    Nodes are brought to a common scale first, so that regions do not drown out series. The map
-    has no intercept and therefore applies at any scale. It is shrunk towards the window's mean.
+    Origins lie a horizon apart, and each map is fitted on every node's windows up to its origin.
+    Nodes are brought to a common scale first, so that regions do not drown out series. A map has
+    no intercept and therefore applies at any scale. It is shrunk towards the window's mean.
     """
     width = HISTORY_DAYS + horizon
-
-    def gram(batch: pa.RecordBatch) -> np.ndarray:
-        y, total = as_matrix(batch["y"]), np.zeros((width, width))
-        if y.shape[1] > horizon:
-            for history in _padded(y[y.any(1)]):
-                windows = sliding_window_view(history, width) / np.sqrt(np.square(history).mean())
-                total += windows.T @ windows
-        return total
-
-    products = sum_over_batches(nodes.select("y"), gram, (width, width))
-    past, future = products[:HISTORY_DAYS, :HISTORY_DAYS], products[:HISTORY_DAYS, HISTORY_DAYS:]
-    prior = HISTORY_DAYS + 1e-4 * np.trace(past)
+    shape = (n_backcasts + 1, width, width)
+
+    def grams(batch: pa.RecordBatch) -> np.ndarray:
+        y, totals = as_matrix(batch["y"]), np.zeros(shape)
+        y, origins = y[y.any(1)], -horizon * np.arange(n_backcasts, 0, -1)
+        for some in np.array_split(y, len(y) // 256 + 1) if y.shape[1] > horizon else ():
+            scaled = _padded(some) / np.sqrt(np.square(some).mean(1, keepdims=True))
+            windows = sliding_window_view(scaled, width, axis=1)
+            for total, stretch in zip(totals, np.split(windows, origins, axis=1), strict=True):
+                stretch = stretch.reshape(-1, width)
+                total += stretch.T @ stretch
+        return totals
+
+    products = sum_over_batches(nodes.select("y"), grams, shape).cumsum(0)[:, :HISTORY_DAYS]
+    past, future = np.split(products, [HISTORY_DAYS], axis=2)
+    prior = HISTORY_DAYS + 1e-4 * np.trace(past, axis1=1, axis2=2)[:, None, None]
     return np.linalg.solve(past + prior * np.eye(HISTORY_DAYS), future + prior / HISTORY_DAYS)
 
 
 def _shared_forecasts(nodes: DataFrame, period: Period, horizon: int) -> DataFrame:
     """The shared model's forecasts from the last day and from earlier origins, with actuals."""
-    weights = _fit_shared_weights(nodes, horizon)
-    n_backcasts = min(_BACKCASTS, max(period.n_days - 7, 0) // horizon)
+    n_backcasts = max(period.n_days - HISTORY_DAYS - horizon, 0) // horizon
+    weights = _fit_shared_weights(nodes, horizon, n_backcasts)
 
     @F.arrow_udf("struct<path: array<double>, spread: array<double>>")
     def forecast(histories: pa.Array) -> pa.Array:
         y = _padded(as_matrix(histories))
         origins = -1 - horizon * np.arange(n_backcasts, -1, -1)
         windows = sliding_window_view(y, HISTORY_DAYS, axis=1)[:, origins]
-        path, spread = (windows @ weights).reshape(len(y), -1), windows.std(2).repeat(horizon, 1)
+        path = np.einsum("nod,odh->noh", windows, weights).reshape(len(y), -1)
+        spread = windows.std(2).repeat(horizon, 1)
         parts = [as_list_column(path), as_list_column(spread)]
         return pa.StructArray.from_arrays(parts, ["path", "spread"])
 
@@ -188,9 +191,10 @@ def _shared_forecasts(nodes: DataFrame, period: Period, horizon: int) -> DataFra
 def banded_forecasts(nodes: DataFrame, period: Period, horizon: int = HORIZON_DAYS) -> DataFrame:
     """Coherent forecasts from one shared model, with 95% bands.
 
-    The model also forecasts the last stretches of the history, and those forecasts are reconciled
-    in the same way. Their errors, relative to each node's recent spread and pooled per level,
-    give the bands. Where they are too few to tell, errors are taken to be normal.
+    The model also forecasts every stretch of the history that has a full example before it, each
+    time refitted on earlier days only, and those forecasts are reconciled in the same way. Their
+    errors, relative to each node's recent spread and pooled per level, give the bands. Where they
+    are too few to tell, errors are taken to be normal.
     """
     base = materialize(_shared_forecasts(materialize(nodes), period, horizon))
     reconciled = reconcile_least_squares(base)
