@@ -113,7 +113,8 @@ def _regional(panel: Panel, directory: DataFrame) -> tuple[Panel, DataFrame]:
     regions = directory.select("spot_id", "region_code").dropna()
     takings = panel.rental_days().join(regions, "spot_id")
     placed = panel.with_regions(regions)
-    series = placed.series.join(_whole_period_means(placed, takings), REGION_TYPE, "left")
+    means = materialize(_whole_period_means(placed, takings))
+    series = with_region_type_means(placed.series, means)
     totals = takings.groupBy(*STATION_DAY).agg(
         F.sum("total_rev").alias("region_total_rev"),
         F.sum("vehicle_count").alias("region_vehicle_count"),
