@@ -110,6 +110,8 @@ _OPTIONS = {
     "max_shift": {"type": int, "help": "most vehicles that a series may gain or lose"},
     "within_regions": {"action": "store_true", "help": "keep vehicles in their region"},
     "every": {"help": "run for ever, with a batch at this interval, such as '5 minutes'"},
+    "max_files": {"type": int, "help": "limit on files per batch"},
+    "n_buckets": {"type": int, "help": "parts per month in a new stream's tables"},
     "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "one of %(choices)s"},
     "data": {"help": "folder that holds the inputs as NAME.parquet"},
 }

@@ -1,7 +1,8 @@
 """Running the streams over a fleet's landing folders.
 
 With ``every``, such as ``"5 minutes"``, a job runs until it is stopped. Otherwise it takes in
-what has landed since its last run and returns, which suits a scheduler.
+what has landed since its last run and returns, which suits a scheduler. A batch takes at most
+``max_files`` files. ``n_buckets`` counts on the first run only.
 """
 
 import datetime as dt
@@ -15,22 +16,28 @@ from fleetpanel.period import Period
 from fleetpanel.sources.table import Table
 from fleetpanel.streaming import rentals, runner, weather
 
+# The summary is kept for this many days beyond the period, so that later extracts can extend it.
+SPARE_DAYS = 366
+MAX_FILES = 1000
 
-def _arriving(fleet: Fleet, name: str) -> DataFrame:
-    return runner.arriving(fleet.spark, name, fleet.location(name))
 
+def _arriving(fleet: Fleet, name: str, max_files: int) -> DataFrame:
+    return runner.arriving(fleet.spark, name, fleet.location(name), max_files)
 
-def _lines(fleet: Fleet) -> tuple[DataFrame, Lookup]:
-    return _arriving(fleet, "rentals"), fleet.blocked
+
+def _lines(fleet: Fleet, max_files: int) -> tuple[DataFrame, Lookup]:
+    return _arriving(fleet, "rentals", max_files), fleet.blocked
 
 
 def _table(fleet: Fleet, out: str, name: str) -> DataFrame:
     return Table(fleet.spark, f"{out}/{name}").read()
 
 
-def stream_rental_ingest(fleet: Fleet, out: str, every: str | None = None) -> DataFrame:
+def stream_rental_ingest(
+    fleet: Fleet, out: str, every: str | None = None, max_files: int = MAX_FILES
+) -> DataFrame:
     """Validate billing lines as they land, into a clean table and a quarantine."""
-    rentals.validate_lines(*_lines(fleet), out, every).awaitTermination()
+    rentals.validate_lines(*_lines(fleet, max_files), out, every).awaitTermination()
     return rentals.intake(_table(fleet, out, "clean"), _table(fleet, out, "quarantine"))
 
 
@@ -40,31 +47,57 @@ def stream_daily_summary(
     every: str | None = None,
     start: dt.date | None = None,
     end: dt.date | None = None,
+    max_files: int = MAX_FILES,
+    n_buckets: int = rentals.N_BUCKETS,
 ) -> DataFrame:
-    """Keep the daily summary current as billing lines land.
+    """Keep the daily summary current as billing lines land, and return it for the period.
 
-    Revenue outside the period is not kept. It is by default that of the extracts landed so far,
-    so give a later ``end`` to a stream that is to go on.
+    The period is by default that of the extracts landed so far. The first run fixes the days that
+    are kept, a year more on either side. A period that outgrows them is an error, not a loss.
     """
     period = Period(start or fleet.period.start, end or fleet.period.end)
-    rentals.maintain_summary(*_lines(fleet), period, out, every).awaitTermination()
-    return _table(fleet, out, "summary")
+    spare = period.widened(SPARE_DAYS, SPARE_DAYS).to_texts()
+    settings = runner.first_settings(fleet.spark, out, days=spare, n_buckets=n_buckets)
+    kept = Period.from_texts(settings["days"])
+    if period and kept.within(period.start, period.end) != period:
+        raise ValueError(f"{out} holds only {kept.start} to {kept.end}; replay into a new folder")
+    lines = _lines(fleet, max_files)
+    rentals.maintain_summary(*lines, kept, out, every, settings["n_buckets"]).awaitTermination()
+    return _table(fleet, out, "summary").where(period.contains())
 
 
-def stream_presence_intervals(fleet: Fleet, out: str, every: str | None = None) -> DataFrame:
+def stream_presence_intervals(
+    fleet: Fleet,
+    out: str,
+    every: str | None = None,
+    max_files: int = MAX_FILES,
+    n_buckets: int = rentals.N_BUCKETS,
+) -> DataFrame:
     """Keep the vehicles' stays current as billing lines land."""
-    rentals.maintain_stays(*_lines(fleet), out, every).awaitTermination()
+    settings = runner.first_settings(fleet.spark, out, n_buckets=n_buckets)
+    rentals.maintain_stays(*_lines(fleet, max_files), out, every, **settings).awaitTermination()
     return _table(fleet, out, "stays")
 
 
-def stream_band_alerts(fleet: Fleet, bands: str, out: str, every: str | None = None) -> DataFrame:
+def stream_band_alerts(
+    fleet: Fleet,
+    bands: str,
+    out: str,
+    every: str | None = None,
+    max_files: int = MAX_FILES,
+    n_buckets: int = rentals.N_BUCKETS,
+) -> DataFrame:
     """Flag the series-days that leave their stored forecast band as billing lines land."""
-    stored = read_store(fleet.spark, bands)
-    rentals.maintain_alerts(*_lines(fleet), stored, out, every).awaitTermination()
+    settings = runner.first_settings(fleet.spark, out, n_buckets=n_buckets)
+    inputs = *_lines(fleet, max_files), read_store(fleet.spark, bands)
+    rentals.maintain_alerts(*inputs, out, every, **settings).awaitTermination()
     return _table(fleet, out, "alerts")
 
 
-def stream_weather_scores(fleet: Fleet, out: str, every: str | None = None) -> DataFrame:
+def stream_weather_scores(
+    fleet: Fleet, out: str, every: str | None = None, max_files: int = MAX_FILES
+) -> DataFrame:
     """Keep observations and driving scores current as weather responses land."""
-    weather.maintain_scores(_arriving(fleet, "weather_responses"), out, every).awaitTermination()
+    responses = _arriving(fleet, "weather_responses", max_files)
+    weather.maintain_scores(responses, out, every).awaitTermination()
     return _table(fleet, out, "scores").drop("fetched_at")

@@ -1,10 +1,13 @@
 """Streams over arriving billing lines."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetpanel.config import PAD_DAYS, PANEL_KEY
+from fleetpanel.config import PAD_DAYS, PANEL_KEY, SERIES
 from fleetpanel.functions import money
 from fleetpanel.functions.dates import month_number
 from fleetpanel.operators import inventory, panel, rentals
@@ -14,6 +17,14 @@ from fleetpanel.sources.scratch import cached
 from fleetpanel.sources.table import Table
 from fleetpanel.streaming import runner
 
+# Tables are stored by month and by a bucket of their key, and a batch rewrites only the parts that
+# it touches. A large fleet wants more buckets, so that a part holds some hundred megabytes.
+N_BUCKETS = 4
+
+
+def _part(day: str, key: list[str], n_buckets: int) -> Column:
+    return month_number(day).cast("long") * n_buckets + F.pmod(F.xxhash64(*key), F.lit(n_buckets))
+
 
 def validate_lines(
     lines: DataFrame, blocked: Lookup, out: str, every: str | None = None
@@ -43,24 +54,40 @@ def intake(clean: DataFrame, quarantine: DataFrame) -> DataFrame:
     )
 
 
+def _touched_only(combine: Callable[[DataFrame], DataFrame], key: list[str]) -> Callable:
+    """A merge that combines new rows with the stored ones of their keys, and copies the rest."""
+
+    def merge(old: DataFrame, new: DataFrame) -> DataFrame:
+        combined = combine(new.unionByName(old.join(new, key, "semi")))
+        return combined.unionByName(old.join(new, key, "left_anti"))
+
+    return merge
+
+
 def _accumulate(table: Table, amounts: DataFrame, key: list[str], batch_id: int) -> DataFrame:
     """Add a batch's amounts to a table of running totals; return its series-days' stored rows."""
     sums = [F.sum(name).alias(name) for name in amounts.columns if name not in key]
-    table.merge(amounts, lambda old, new: new.unionByName(old).groupBy(*key).agg(*sums), batch_id)
+    added = _touched_only(lambda rows: rows.groupBy(*key).agg(*sums), PANEL_KEY)
+    table.merge(amounts, added, batch_id)
     changed_days = amounts.select(*PANEL_KEY).distinct()
     return table.read(table.parts_of(amounts)).join(changed_days, PANEL_KEY, "semi")
 
 
 def maintain_summary(
-    lines: DataFrame, blocked: Lookup, period: Period, out: str, every: str | None = None
+    lines: DataFrame,
+    blocked: Lookup,
+    period: Period,
+    out: str,
+    every: str | None = None,
+    n_buckets: int = N_BUCKETS,
 ) -> StreamingQuery:
     """Keep revenue, rented vehicles and coupons per series and day current in ``out/summary``.
 
     Totals are kept per plate, so that a vehicle counts once even if its rentals arrive apart.
     """
-    spark, by_month = lines.sparkSession, month_number("date")
-    plates = Table(spark, f"{out}/vehicle_days", by_month)
-    summary = Table(spark, f"{out}/summary", by_month)
+    spark, part = lines.sparkSession, _part("date", SERIES, n_buckets)
+    plates = Table(spark, f"{out}/vehicle_days", part)
+    summary = Table(spark, f"{out}/summary", part)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         with cached(panel.vehicle_days(rentals.clean(batch, blocked), period)) as new:
@@ -76,38 +103,45 @@ def maintain_stays(
     blocked: Lookup,
     out: str,
     every: str | None = None,
+    n_buckets: int = N_BUCKETS,
     pad_days: int = PAD_DAYS,
 ) -> StreamingQuery:
     """Keep the vehicles' stays current in ``out/stays``. A late rental may join several.
 
     Stays are stored by the month in which they end, so those that ended before the earliest new
-    one begins are neither read nor rewritten.
+    one of their bucket begins are neither read nor rewritten.
     """
-    table = Table(lines.sparkSession, f"{out}/stays", month_number("end_date"))
-
-    def joined(old: DataFrame, new: DataFrame) -> DataFrame:
-        return inventory.merge_intervals(new.unionByName(old), inventory.STAY_OWNER)
+    owner = inventory.STAY_OWNER
+    table = Table(lines.sparkSession, f"{out}/stays", _part("end_date", owner, n_buckets))
+    joined = _touched_only(partial(inventory.merge_intervals, owner=owner), owner)
+    opening = _part("start_date", owner, n_buckets)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         stays = inventory.stays(rentals.clean(batch, blocked), pad_days)
         with cached(stays.drop("n_rentals")) as new:
-            (first_month,) = new.agg(month_number(F.min("start_date"))).first()
-            table.merge(new, joined, batch_id, from_part=first_month)
+            first = dict(new.groupBy(opening % n_buckets).agg(F.min(opening)).collect())
+            table.merge(new, joined, batch_id, lambda p: p >= first.get(p % n_buckets, p + 1))
 
     return runner.start(lines, apply, out, every)
 
 
 def maintain_alerts(
-    lines: DataFrame, blocked: Lookup, bands: DataFrame, out: str, every: str | None = None
+    lines: DataFrame,
+    blocked: Lookup,
+    bands: DataFrame,
+    out: str,
+    every: str | None = None,
+    n_buckets: int = N_BUCKETS,
 ) -> StreamingQuery:
     """Keep in ``out/alerts`` the series-days whose revenue per vehicle is outside their band.
 
     ``bands`` has ``inventory_est``, ``y_q10`` and ``y_q90`` per series and day. An alert is
     withdrawn when later lines bring the day back inside.
     """
-    spark, by_month, watched = lines.sparkSession, month_number("date"), Period.covering(bands)
-    revenue = Table(spark, f"{out}/revenue", by_month)
-    alerts = Table(spark, f"{out}/alerts", by_month)
+    spark, part = lines.sparkSession, _part("date", SERIES, n_buckets)
+    watched = Period.covering(bands)
+    revenue = Table(spark, f"{out}/revenue", part)
+    alerts = Table(spark, f"{out}/alerts", part)
     actual = F.try_divide("total_rev", "inventory_est")
     side = F.when(actual < F.col("y_q10"), "low").when(actual > F.col("y_q90"), "high")
     direction = F.when(actual > 0, side).alias("direction")

@@ -1,5 +1,6 @@
 """Reading an input as it lands, and running a function on each batch."""
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,3 +33,11 @@ def start(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(apply).trigger(**trigger)
     return writer.option("checkpointLocation", f"{out}/checkpoint").start()
+
+
+def first_settings(spark: SparkSession, out: str, **settings) -> dict:
+    """The settings of the stream's first run, which shaped its tables and so hold for good."""
+    path = f"{out}/settings.json"
+    if not files.exists(spark, path):
+        files.create_text(spark, path, json.dumps(settings))
+    return json.loads(files.first_line(spark, path))

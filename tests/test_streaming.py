@@ -87,6 +87,25 @@ def test_a_late_rental_joins_the_stays_around_it(landing, out):
     assert stays(line("02-10")) == [(day("01-17"), day("03-19"))]
 
 
+def test_a_new_extract_brings_in_the_days_that_the_old_period_cut_off(landing, out):
+    first = streams.stream_daily_summary(landing(line("01-30", "02-02", "40,000")), out)
+    assert [row.total_rev for row in first.collect()] == [10_000] * 2
+    february = line("02-10", source_file="revenue_202302.csv")
+    second = streams.stream_daily_summary(landing(february), out)
+    assert [row.total_rev for row in second.collect()] == [10_000] * 5
+    with pytest.raises(ValueError, match="replay"):
+        streams.stream_daily_summary(landing(line(source_file="revenue_202403.csv")), out)
+
+
+@pytest.mark.parametrize("job", [streams.stream_daily_summary, streams.stream_presence_intervals])
+def test_one_late_line_rewrites_one_bucket(landing, out, job):
+    def parts(*lines):
+        return {path.rpartition("/")[0] for path in job(landing(*lines), out).inputFiles()}
+
+    before, after = parts(*(line(spot=spot) for spot in range(30))), parts(line("01-11", spot=3))
+    assert len(before) == len(after) == 4 and len(after - before) == 1
+
+
 def test_an_alert_is_raised_withdrawn_and_reversed(spark, landing, out):
     bands = [
         (day("01-10"), 1, "Microcar", 2, 8000.0, 20_000.0),
