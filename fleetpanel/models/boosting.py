@@ -26,6 +26,9 @@ _MISSING = -1.0
 # Every level of every tree is a Spark job, so small tasks cost more than they save.
 _ROWS_PER_TASK = 60_000
 
+# The rounds without improvement after which boosting stops.
+PATIENCE = 5
+
 
 def with_features(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
     values = [F.coalesce(F.col(name).cast("double"), F.lit(_MISSING)) for name in inputs]
@@ -59,8 +62,8 @@ class Boosting:
     """How to grow the trees.
 
     MLlib limits a tree by depth, so it has at most ``2 ** depth`` leaves, and penalizes it by the
-    ``min_gain`` that a split must bring. Boosting stops at ``max_trees``, or once a tree lowers
-    the validation error by less than the share ``tolerance``.
+    ``min_gain`` that a split must bring. Boosting stops at ``max_trees``, or once ``patience``
+    rounds in a row fail to cut the best mean absolute error by more than the share ``tolerance``.
     """
 
     depth: int = 6
@@ -71,10 +74,23 @@ class Boosting:
     min_gain: float = 0.0
     loss: str = "squared"
     max_trees: int = 500
+    patience: int = PATIENCE
     tolerance: float = 1e-3
 
+    def stopping_point(self, errors: Sequence[float]) -> tuple[int, int]:
+        """The best round so far, counted from 1, and the round at which boosting would stop."""
+        best = 0
+        for n, error in enumerate(errors):
+            if n <= best + self.patience and error < errors[best] * (1 - self.tolerance):
+                best = n
+        return best + 1, min(best + 1 + self.patience, self.max_trees)
+
     def fit(self, examples: Examples) -> GBTRegressionModel | None:
-        """The fitted trees; None without rows to grow them on, and one without rows to stop by."""
+        """The trees up to the best round; None without rows to grow them on.
+
+        Without rows to stop by, the training error decides. MLlib cannot add trees to a model, so
+        a fit that is still improving starts again with more rounds, and repeats the earlier ones.
+        """
         if GROW not in examples.weights:
             return None
         trees = GBTRegressor(
@@ -86,14 +102,23 @@ class Boosting:
             minInfoGain=self.min_gain,
             weightCol="weight",
             minWeightFractionPerNode=min(self.min_leaf_rows / examples.weights[GROW], 0.49),
-            maxIter=1,
             seed=SEED,
         )
-        if STOP in examples.weights:
-            trees.setParams(
-                maxIter=self.max_trees, validationIndicatorCol="stops", validationTol=self.tolerance
-            )
-        return trees.fit(examples.used_for(GROW, STOP).withColumn("stops", F.col("use") == STOP))
+        judges = examples.used_for(STOP if STOP in examples.weights else GROW)
+        n_rounds, last = 0, self.patience + 1
+        while n_rounds < last:
+            n_rounds = min(max(2 * n_rounds, last + self.patience // 2), self.max_trees)
+            model = trees.setMaxIter(n_rounds).fit(examples.used_for(GROW))
+            best, last = self.stopping_point(model.evaluateEachIteration(judges, "absolute"))
+        return _first_trees(model, best)
+
+
+def _first_trees(model: GBTRegressionModel, n_trees: int) -> GBTRegressionModel:
+    """The model as it stood after ``n_trees`` rounds. Only MLlib's JVM side can put one together."""
+    jvm, fitted = SparkSession.active()._jvm, model._java_obj
+    parts = (jvm.java.util.Arrays.copyOf(x, n_trees) for x in (fitted.trees(), fitted.treeWeights()))
+    build = jvm.org.apache.spark.ml.regression.GBTRegressionModel
+    return GBTRegressionModel(build(model.uid, *parts, model.numFeatures))._resetUid(model.uid)
 
 
 def predict(model: GBTRegressionModel | None, rows: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ def forward_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tune_boosted_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The best of 60 settings of the boosted model, by WAPE over time-ordered folds."""
+    """60 settings of the boosted model with their WAPE over time-ordered folds, the best marked."""
     work = Workspace(spark, data_dir)
     return studies.tune_boosted_model(spark, work.feature_store(), work.path("tuning"))
 

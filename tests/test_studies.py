@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from fleetpanel.config import PANEL_KEY, TARGET
 from fleetpanel.jobs import studies
 from fleetpanel.models import boosting, ridge, selection, sequence, tabular
+from fleetpanel.operators import features
 from fleetpanel.operators.folds import random_folds
 from fleetpanel.plans.definitions import definition
 from fleetpanel.plans.studies import queries
@@ -112,23 +113,55 @@ def test_features_lower_the_error_of_the_calendar_alone(spark, made_up_dir):
     assert 0.4 < steps[-1].wape < steps[0].wape
 
 
-def test_tuning_scores_every_trial_and_returns_the_best(spark, work, out):
-    (best,) = studies.tune_boosted_model(spark, work.feature_store(), out, 4, 1).collect()
-    trials = Table(spark, f"{out}/trials").read().toPandas()
-    assert len(trials) == trials["wape"].nunique() == 4 and trials["is_finalist"].sum() == 1
-    assert best.wape == trials["wape"].min() < 1
+@pytest.fixture
+def stops(monkeypatch):
+    """For each finished fit: its best round, the round at which it stopped, and its limit."""
+    found, rule = [], boosting.Boosting.stopping_point
 
+    def watched(settings, errors):
+        best, last = rule(settings, errors)
+        if last <= len(errors):
+            found.append((best, last, settings.max_trees))
+        return best, last
 
-def test_the_holdout_is_forecast_without_its_targets(spark, work, out):
-    predictions = studies.categorical_holdout(spark, work.feature_store(), out, max_trees=3)
+    monkeypatch.setattr(boosting.Boosting, "stopping_point", watched)
+    return found
+
+
+def test_boosting_passes_through_a_short_plateau_but_not_a_long_one():
+    errors = [9, 5, 5, 5.1, 4, 4, 4, 4, 1]
+    assert boosting.Boosting(patience=2).stopping_point(errors) == (2, 4)
+    assert boosting.Boosting(patience=3).stopping_point(errors) == (5, 8)
+    assert boosting.Boosting(patience=4, max_trees=10).stopping_point(errors) == (9, 10)
+
+
+def test_same_day_figures_come_from_the_day_before(work):
+    names = ["vehicle_count", "coupon_count", *features.REGION_TOTALS]
+    lags = {name: F.lag(name).over(features.series_timeline()) for name in names}
+    lagged = work.features().withColumns(lags).dropna(subset=selection.LOG_REVENUE)
+    joined = selection.study_rows(work.features(), work.fleet.period)
+    assert_same_rows(*(rows.select(*PANEL_KEY, *names).toArrow() for rows in (joined, lagged)))
+
+
+def test_tuning_trains_every_trial_until_it_stops_improving(spark, work, out, stops):
+    trials = studies.tune_boosted_model(spark, work.feature_store(), out, 4).toPandas()
+    assert len(trials) == trials["wape"].nunique() == 4
+    assert trials["wape"].tolist() == pytest.approx(trials["fold_wape"].map(np.mean).tolist())
+    assert [(last - best, limit) for best, last, limit in stops] == [(boosting.PATIENCE, 2000)] * 12
+    (best,) = Table(spark, f"{out}/best").read().collect()
+    assert best.is_best and trials["is_best"].sum() == 1 and best.wape == trials["wape"].min() < 1
+
+
+def test_the_holdout_is_forecast_without_its_targets(spark, work, out, stops):
+    predictions = studies.categorical_holdout(spark, work.feature_store(), out)
+    assert [(last - best, limit) for best, last, limit in stops] == [(boosting.PATIENCE, 5000)]
     last_days = F.col("date") > LAST_DAY - dt.timedelta(30)
     assert predictions.count() == work.features().where(last_days).count()
     assert Table(spark, f"{out}/scores").read().first().wape < 0.7
 
     label = F.when(last_days, 0.0).otherwise(F.col(selection.LOG_REVENUE))
     spoiled = work.features().withColumn(selection.LOG_REVENUE, label)
-    again = selection.categorical_holdout(spoiled, max_trees=3)
-    assert_same_rows(again.toArrow(), predictions.toArrow())
+    assert_same_rows(selection.categorical_holdout(spoiled).toArrow(), predictions.toArrow())
 
 
 def test_the_boosted_baseline_beats_the_mean_and_can_be_reloaded(spark, made_up_dir, work):
