@@ -116,7 +116,7 @@ class Boosting:
 def _first_trees(model: GBTRegressionModel, n_trees: int) -> GBTRegressionModel:
     """The model as it stood after ``n_trees`` rounds. Only MLlib's JVM side can put one together."""
     jvm, fitted = SparkSession.active()._jvm, model._java_obj
-    parts = (jvm.java.util.Arrays.copyOf(x, n_trees) for x in (fitted.trees(), fitted.treeWeights()))
+    parts = fitted.trees()[:n_trees], fitted.treeWeights()[:n_trees]
     build = jvm.org.apache.spark.ml.regression.GBTRegressionModel
     return GBTRegressionModel(build(model.uid, *parts, model.numFeatures))._resetUid(model.uid)
 
