@@ -22,7 +22,7 @@ def rotation(n_dimensions: int, seed: int) -> np.ndarray:
 class Codes(NamedTuple):
     """Per vector: its packed signs and factor, and one byte per dimension to be asked with.
 
-    The bytes in ``levels`` times ``steps`` are the rotated vector, up to a known ``residual`` length.
+    The bytes in ``levels`` times ``steps`` are the rotated vector, up to a known residual.
     They are rounded at random, which keeps the estimates unbiased.
     """
 

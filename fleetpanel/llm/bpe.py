@@ -58,7 +58,9 @@ class Vocabulary:
         self.special = {token["content"].encode(): token["id"] for token in spec["added_tokens"]}
         self.splitter = WordSplitter(list(self.special))
         byte_of = {ord(character): byte for byte, character in enumerate(characters)}
-        spelled = {i: token.translate(byte_of).encode("latin-1", "replace") for token, i in ids.items()}
+        spelled = {
+            i: token.translate(byte_of).encode("latin-1", "replace") for token, i in ids.items()
+        }
         spelled |= {i: token for token, i in self.special.items()}
         self.spellings = pa.array([spelled.get(i) for i in range(max(spelled) + 1)], pa.binary())
 
@@ -163,6 +165,10 @@ class BpeCodec:
 
         def both(texts: pa.Array) -> pa.Array:
             ids = self._encode(texts)
-            return pa.StructArray.from_arrays([ids, self.vocabulary.decode(ids)], ["ids", "decoded"])
+            return pa.StructArray.from_arrays(
+                [ids, self.vocabulary.decode(ids)], ["ids", "decoded"]
+            )
 
-        return column_function(both, "struct<ids: array<int>, decoded: string>")(text.cast("string"))
+        return column_function(
+            both, "struct<ids: array<int>, decoded: string>"
+        )(text.cast("string"))

@@ -121,7 +121,7 @@ class Merges:
         return ranks
 
     def apply(self, symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Merge words exactly. In each round, every word applies its most urgent rule throughout."""
+        """Merge words exactly. In each round, every word applies its most urgent rule."""
         symbols, lengths = symbols.astype(np.int64), np.diff(offsets)
         places, ids = np.arange(len(symbols)), np.full(len(symbols), -1, np.int32)
         ranks, stale = np.empty(len(symbols), np.int32), np.ones(len(symbols), bool)

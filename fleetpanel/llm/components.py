@@ -46,7 +46,9 @@ def summarize_links(
 
 def _contract(batch: pa.RecordBatch):
     """Replace the edges at hand by stars, which saves rounds of shuffling."""
-    nodes, ends = np.unique([batch["node"].to_numpy(), batch["root"].to_numpy()], return_inverse=True)
+    nodes, ends = np.unique(
+        [batch["node"].to_numpy(), batch["root"].to_numpy()], return_inverse=True
+    )
     roots = _roots(nodes, *ends.reshape(2, -1))
     yield nodes[nodes != roots], roots[nodes != roots]
 

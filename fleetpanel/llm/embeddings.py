@@ -153,9 +153,10 @@ def near_duplicate_vectors(
         bands = plan_bands(copies.classes.count(), threshold, recall)
         search = _Search(threshold, deviations, *bands, seed)
         distinct = copies.thinned(rows).select("digest", "vector").dropDuplicates(["digest"])
+        distinct = distinct.join(copies.classes, "digest")
         coded = materialize(
             per_batch(
-                distinct.join(copies.classes, "digest").select("key", "first_id", "copies", "vector"),
+                distinct.select("key", "first_id", "copies", "vector"),
                 search.encode,
                 "key bigint, first_id bigint, copies bigint, n_dimensions int,"
                 f" cells array<bigint>, vector binary, {_CODES}",

@@ -53,7 +53,7 @@ class Shard(ABC):
 def exchange(
     rows: DataFrame, by: str, n_bytes: int, kind: type[Shard], schema: StructType | str, **settings
 ) -> DataFrame:
-    """Shard ``rows`` of ``n_bytes`` in all by a column, and finish each ``kind(rows, **settings)``."""
+    """Shard ``n_bytes`` of ``rows`` by a column, and finish each ``kind(rows, **settings)``."""
     least = rows.sparkSession.sparkContext.defaultParallelism
     n_shards = max(least, ceil(n_bytes / SHARD_BYTES))
     n_buckets = max(least, ceil(n_bytes / BUCKET_BYTES))

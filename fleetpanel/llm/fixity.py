@@ -91,7 +91,9 @@ class MerkleForest:
             return [level.limit(0) for level in self.levels]
         for level in self.levels[1:]:
             parents = disputed[-1].select(F.col("branch").alias("parent")).distinct()
-            disputed.append(self._disputed(level.join(parents, _parent() == F.col("parent"), "semi")))
+            disputed.append(
+                self._disputed(level.join(parents, _parent() == F.col("parent"), "semi"))
+            )
         return disputed
 
     def findings(self) -> DataFrame:
@@ -140,13 +142,15 @@ class MerkleForest:
         )
 
 
-def audit(spark: SparkSession, replicas: Mapping[str, str], range_bytes: int = 1 << 16) -> DataFrame:
+def audit(
+    spark: SparkSession, replicas: Mapping[str, str], range_bytes: int = 1 << 16
+) -> DataFrame:
     """Locate what is wrong in the folders of an archive's named replicas.
 
     A finding has a ``replica``, ``file``, ``offset``, ``length`` and one ``problem``: ``corrupt``
     bytes are no sound record, a ``missing`` record is sound only elsewhere, an ``altered`` one
-    differs from most replicas' version, and a ``moved`` one from their offset. Ties go to the replica
-    named first. Where a sound copy is known, ``url``, ``good_replica``, ``good_offset`` and
+    differs from most replicas' version, and a ``moved`` one from their offset. Ties go to the
+    replica named first. Where a sound copy is known, ``url``, ``good_replica``, ``good_offset`` and
     ``good_length`` say what to repair from.
 
     Replicas that agree, empty ones too, give no rows. Records of any size are hashed whole. Records

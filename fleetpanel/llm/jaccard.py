@@ -172,7 +172,7 @@ def _links(tiles: pa.RecordBatch, threshold: Fraction) -> Iterator[tuple[np.ndar
 
 @dataclass(frozen=True)
 class JaccardJoin:
-    """The classes of equal texts, and the tiles of one or two families that hold all their links."""
+    """The classes of equal texts, and the tiles of one or two families that hold their links."""
 
     copies: Copies
     tiles: DataFrame

@@ -1,7 +1,7 @@
 """Exact top-k search by inner product with MaxScore (Turtle and Flood, 1995).
 
-The corpus is dealt into shards and the queries into blocks, both of bounded size. A task indexes one
-shard and answers one block against it. Only the best k of each shard are merged.
+The corpus is dealt into shards and the queries into blocks, both of bounded size. A task indexes
+one shard and answers one block against it. Only the best k of each shard are merged.
 """
 
 from itertools import accumulate
@@ -42,7 +42,9 @@ def _vectors(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 class ShardIndex:
     """Some rows' posting lists, in row order, with each term's lowest and highest weight."""
 
-    def __init__(self, ids: np.ndarray, terms: np.ndarray, weights: np.ndarray, offsets: np.ndarray):
+    def __init__(
+        self, ids: np.ndarray, terms: np.ndarray, weights: np.ndarray, offsets: np.ndarray
+    ):
         self.ids, self.row_offsets, self.row_weights = ids, offsets, weights
         self.terms, self.row_terms = np.unique(terms, return_inverse=True)
         order = self.row_terms.argsort(kind="stable")
@@ -56,7 +58,7 @@ class ShardIndex:
         return self.rows[part], self.weights[part]
 
     def _probe(self, term: int, wanted: np.ndarray) -> np.ndarray:
-        """The term's weight in each of the ``wanted`` rows, without reading the rest of its list."""
+        """The term's weight in each of the ``wanted`` rows, without reading its whole list."""
         rows, weights = self._postings(term)
         if len(rows) == len(self.ids):
             return weights[wanted]
@@ -76,8 +78,8 @@ class ShardIndex:
     ) -> tuple[np.ndarray, np.ndarray]:
         """The ids and scores of the best k rows for a query whose terms are in order.
 
-        Lists are traversed from the highest bound down, and now and then the leading rows are scored
-        in full to raise the score to beat. Once the bounds still ahead cannot reach it together, the
+        Lists are traversed from the highest bound down. Now and then the leading rows are scored
+        in full to raise the score to beat. Once the sum of the bounds ahead cannot reach it, the
         rest is non-essential: those lists are only probed, for rows that could still compete.
         Weights may be negative, so a bound is never below the 0 of a row that lacks the term.
         """

@@ -136,7 +136,9 @@ def with_site_priors(rows: DataFrame) -> DataFrame:
     path_prior = (total - F.zeroifnull("value") + path_weight * host_prior) / (
         n - F.col("value").isNotNull().cast("int") + path_weight
     )
-    return joined.select(*rows.columns, host_prior.alias("host_prior"), path_prior.alias("path_prior"))
+    return joined.select(
+        *rows.columns, host_prior.alias("host_prior"), path_prior.alias("path_prior")
+    )
 
 
 def _probability(log_odds: Column) -> Column:

@@ -67,7 +67,7 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets: the rules' counts and digest, and all spans with the learned ones."""
+    """Each document's secrets: the rules' counts and digest, and all spans, learned ones too."""
     docs = read_table(spark, data_dir, "documents")
     scanner = SecretScanner.train(weak_findings(docs))
 
@@ -98,7 +98,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Quality verdicts for documents without a URL: the source is the host, the language the path."""
+    """Quality verdicts without URLs: the source stands for the host, the language for the path."""
     return classify_quality(docs, labels, host=F.col("source"), path=F.col("lang"))
 
 

@@ -71,7 +71,9 @@ def _rule_matches(texts: pa.Array) -> list[_Candidate]:
         for row in pc.indices_nonzero(pc.match_substring_regex(texts, pattern)).to_pylist():
             for match in re.finditer(pattern.encode(), texts[row].as_py()):
                 if len(match[match.lastindex]) >= least:
-                    matches.append(_Candidate(row, *match.span(), match.start(match.lastindex), kind))
+                    matches.append(
+                        _Candidate(row, *match.span(), match.start(match.lastindex), kind)
+                    )
     return matches
 
 
@@ -127,7 +129,9 @@ def weak_findings(docs: DataFrame, text_column: str = "text") -> DataFrame:
         found, sightings = _candidates(texts)
         parts = enumerate(("before", "value", "after"))
         fields = {name: [sighting[i] for sighting in sightings] for i, name in parts}
-        return _per_text(len(texts), found, fields | {"is_secret": [c.kind != LEARNED for c in found]})
+        return _per_text(
+            len(texts), found, fields | {"is_secret": [c.kind != LEARNED for c in found]}
+        )
 
     text = column(text_column).cast("string")
     seen = docs.select(F.inline(column_function(labelled, _LABELLED)(text))).distinct()

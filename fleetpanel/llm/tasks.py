@@ -90,7 +90,7 @@ def per_cogroup(
 def split_groups(
     rows: DataFrame, keys: list[str], item: str, load: Column, limit: int
 ) -> DataFrame:
-    """Deal each group's rows by ``item`` to a ``part`` of ``n_parts``, of about ``limit`` at most."""
+    """Deal each group's rows by ``item`` to a ``part`` of ``n_parts``, up to about ``limit``."""
     loads = rows.groupBy(*keys).agg(F.ceil(F.sum(load) / limit).cast("int").alias("n_parts"))
     crowded = Lookup.of(materialize(loads.where("n_parts > 1")), keys)
     counted = crowded.join_to(rows, "left").fillna(1, "n_parts")

@@ -175,7 +175,9 @@ class UrlFilter:
         counts = urls.select("*", F.explode(F.array(*_suffix_keys())).alias("suffix"))
         counts = counts.groupBy("suffix").agg(
             F.array(*map(F.count_if, halves)).alias("n"),
-            F.array(*(F.count_if(half & (F.col("label") == 1)) for half in halves)).alias("n_blocked"),
+            F.array(
+                *(F.count_if(half & (F.col("label") == 1)) for half in halves)
+            ).alias("n_blocked"),
         )
         suffixes = Lookup.of(materialize(counts), ["suffix"])
         block_rate = urls.agg(F.avg("label")).first()[0]

@@ -128,7 +128,7 @@ def _damage_at(file: BinaryIO, offset: int, size: int) -> Record:
 
 
 def scan(file: BinaryIO, keep_blocks: bool = True) -> Iterator[Record]:
-    """Divide a whole file, plain or gzipped record by record, into records and damaged stretches."""
+    """Divide a file, plain or gzipped record by record, into records and damaged stretches."""
     offset, size = 0, file.seek(0, io.SEEK_END)
     while offset < size:
         record = _record_at(file, offset, keep_blocks) or _damage_at(file, offset, size)
@@ -138,7 +138,9 @@ def scan(file: BinaryIO, keep_blocks: bool = True) -> Iterator[Record]:
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``uri`` of each WARC file below ``folder``, and as ``file`` its path from there."""
-    listed = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.warc*")
+    listed = spark.read.load(
+        folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.warc*"
+    )
     depth = files.qualified(spark, folder).rstrip("/").count("/") + 1
     return listed.select(
         F.col("_metadata.file_path").alias("uri"),
@@ -165,7 +167,7 @@ def read_records(spark: SparkSession, folder: str, keep_blocks: bool = True) ->
 
 
 def resource_record(url: str, block: bytes, date: datetime, name: str) -> bytes:
-    """An uncompressed record for a page fetched at ``date`` (UTC), with an id made from ``name``."""
+    """A plain record for a page fetched at ``date`` (UTC), with an id made from ``name``."""
     fields = {
         "WARC-Type": "resource",
         "WARC-Record-ID": f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{url} {date} {name}').urn}>",
@@ -196,7 +198,9 @@ def write_archive(pages: DataFrame, folder: str, date: datetime, file_bytes: int
         part = f"part-{TaskContext.get().partitionId():05d}"
         rows = (row for batch in batches for row in zip(batch["url"], batch["html"]))
         members = (
-            gzip.compress(resource_record(url.as_py(), html.as_py(), date, f"{part} {i}"), 6, mtime=0)
+            gzip.compress(
+                resource_record(url.as_py(), html.as_py(), date, f"{part} {i}"), 6, mtime=0
+            )
             for i, (url, html) in enumerate(rows)
         )
         for number, first in enumerate(members):

@@ -44,7 +44,9 @@ def test_recall_at_the_threshold_holds_for_any_size_of_table(n_vectors):
     vectors = unit(rng.standard_normal((2000, 64)))
     bands = plan_bands(n_vectors, 0.9, 0.999)
     one, other = (
-        band_keys(Codes.of(side, 0).levels, *bands, 0) for side in (vectors, turned(rng, vectors, 0.9))
+        band_keys(
+            Codes.of(side, 0).levels, *bands, 0
+        ) for side in (vectors, turned(rng, vectors, 0.9))
     )
     assert (one == other).any(axis=1).mean() > 0.99
 
@@ -71,7 +73,9 @@ def test_links_match_brute_force_with_crowded_cells(spark, monkeypatch):
 
 
 def test_odd_rows(spark):
-    loners = [None, None, [], [0.0, -0.0], [0.0, 0.0], [1.0, None], [nan, 1.0], [inf, 1.0], [inf, 1.0]]
+    loners = [
+        None, None, [], [0.0, -0.0], [0.0, 0.0], [1.0, None], [nan, 1.0], [inf, 1.0], [inf, 1.0]
+    ]
     rows = [*enumerate(loners), (20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (22, [1.0, 1.0, 0.0])]
     rows += [(23, [-1.0]), (23, [-1.0]), (None, [-1.0]), (30, [1.0] * 700), (31, [2.0] * 700)]
     vectors = spark.createDataFrame(rows, VECTORS).selectExpr("*", "1 AS id", "2 AS vector")

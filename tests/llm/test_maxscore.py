@@ -31,7 +31,9 @@ def test_sparse_signed_vectors_with_ties_match_brute_force(spark, monkeypatch):
         for i in rng.sample(range(-999, 999), 600)
     ]
     queries = [*rows[:80], (5000, {77: 3}), (5001, {1: -5})]
-    found = top_k(spark.createDataFrame(queries, SPARSE), spark.createDataFrame(rows, SPARSE), 4, True)
+    found = top_k(
+        spark.createDataFrame(queries, SPARSE), spark.createDataFrame(rows, SPARSE), 4, True
+    )
     assert sorted(map(tuple, found.collect())) == brute_force(queries, rows, 4, True)
 
 
@@ -39,7 +41,9 @@ def test_dense_vectors_and_odd_rows(spark):
     rng = random.Random(1)
     sound = [(i, [rng.gauss(0, 0.2) for _ in range(16)]) for i in range(200)]
     sound += [sound[50], (200, [0.0] * 16), (201, []), (202, [0.01] * 5000)]
-    odd = [(300, None), (301, [1.0, None]), (302, [nan]), (303, [-inf]), (304, [1e9]), (None, [9.0])]
+    odd = [
+        (300, None), (301, [1.0, None]), (302, [nan]), (303, [-inf]), (304, [1e9]), (None, [9.0])
+    ]
     vectors = spark.createDataFrame(sound + odd, "id bigint, vector array<double>").select(
         "id", quantized(F.col("vector"), 256).alias("weights"), F.lit(1).alias("shard")
     )
@@ -63,7 +67,9 @@ def test_a_weak_common_term_is_only_probed_for_competitive_rows(monkeypatch):
         ragged.offsets_of([len(row) for row in rows]),
     )
     probed, probe = [], index._probe
-    monkeypatch.setattr(index, "_probe", lambda t, wanted: probed.extend(wanted) or probe(t, wanted))
+    monkeypatch.setattr(
+        index, "_probe", lambda t, wanted: probed.extend(wanted) or probe(t, wanted)
+    )
     ids, scores = index.search(np.array([0, 1]), np.array([1, 1]), 3)
     assert (ids.tolist(), scores.tolist()) == ([900, 800, 700], [1001, 901, 801])
     assert probed == [700, 800, 900]

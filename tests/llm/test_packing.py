@@ -52,7 +52,9 @@ def test_the_curve_visits_every_cell_in_single_steps(dimensions, bits):
 def test_every_token_lies_in_one_piece_without_gaps(spark, name):
     rng = random.Random(0)
     texts = [prose(rng, rng.randint(1, 300)) for _ in range(80)] + [prose(rng, 20_000)]
-    texts += [None, "", " \n", "IT'S e\u0301 \u0301İ ΟΔΟΣ\xa0x\x1c 12 a<|endoftext|>b <|ENDOFTEXT|> \xa0"]
+    texts += [
+        None, "", " \n", "IT'S e\u0301 \u0301İ ΟΔΟΣ\xa0x\x1c 12 a<|endoftext|>b <|ENDOFTEXT|> \xa0"
+    ]
     rows = [*enumerate(texts), (0, texts[0]), (None, "No id.")]
     docs = spark.createDataFrame(rows, DOCS).selectExpr("*", "1 AS row", "2 AS ids")
     pieces = in_order(pack(docs, tokenizer_file(name), end_id=2, sequence_length=256))
@@ -90,4 +92,6 @@ def test_the_last_sequence_is_padded_unless_it_is_a_power_of_two(spark, n_words,
 
 
 def test_an_empty_table_gives_no_rows(spark):
-    assert pack(spark.createDataFrame([], DOCS), tokenizer_file("word_bpe_49k.json"), 2).count() == 0
+    assert pack(
+        spark.createDataFrame([], DOCS), tokenizer_file("word_bpe_49k.json"), 2
+    ).count() == 0

@@ -22,7 +22,9 @@ def junk(rng):
 def classify(spark, docs, labels, **settings):
     docs = spark.createDataFrame(docs, DOCS).selectExpr("*", "1 AS label", "2 AS host", "3 AS keep")
     site = host_of(F.col("url")), section_of(F.col("url"))
-    return classify_quality(docs, spark.createDataFrame(labels, LABELS), *site, **settings).collect()
+    return classify_quality(
+        docs, spark.createDataFrame(labels, LABELS), *site, **settings
+    ).collect()
 
 
 def test_held_out_accuracy_and_odd_rows(spark):

@@ -36,7 +36,9 @@ def test_token_digests_match_the_library(spark, sample_dir, texts):
     library = Tokenizer.from_file(queries.tokenizer_file("byte_bpe_50k.json"))
     encoded = {doc_id: library.encode(text).ids for doc_id, text in texts.items()}
     assert sorted(queries.token_round_trip(spark, sample_dir).collect()) == sorted(
-        (i, len(ids), sha256(",".join(map(str, ids))), sha256(texts[i])) for i, ids in encoded.items()
+        (
+            i, len(ids), sha256(",".join(map(str, ids))), sha256(texts[i])
+        ) for i, ids in encoded.items()
     )
 
 

@@ -19,7 +19,9 @@ ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za
 
 
 def by_rules(text):
-    found = [("assign", *m.span()) for m in re.finditer(ASSIGNMENT, text, re.I | re.A) if len(m[2]) > 5]
+    found = [
+        ("assign", *m.span()) for m in re.finditer(ASSIGNMENT, text, re.I | re.A) if len(m[2]) > 5
+    ]
     found += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
     found += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
     return sorted(found, key=lambda span: span[1])
@@ -108,4 +110,6 @@ def test_gradients_match_finite_differences():
             moved = network._replace(**{part: getattr(network, part) + step * direction})
             logits = moved._forward(frames)[0]
             losses.append(np.mean(np.logaddexp(0, logits) - labels * logits))
-        assert (losses[0] - losses[1]) / 2e-7 == pytest.approx((gradient * direction).sum(), rel=1e-4)
+        assert (losses[0] - losses[1]) / 2e-7 == pytest.approx(
+            (gradient * direction).sum(), rel=1e-4
+        )

@@ -53,7 +53,9 @@ def test_odd_ids_and_other_columns(spark):
     cut = remove_repeats(docs, 3)
     assert cut.columns == [*docs.drop("n_words").columns, "n_words", "n_removed", "removed"]
     found = cut.collect()
-    assert {(r.doc_id, r.text) for r in found} == {(1, "a b c"), (1, ""), (None, " x\ty"), *rows[3:]}
+    assert {(r.doc_id, r.text) for r in found} == {
+        (1, "a b c"), (1, ""), (None, " x\ty"), *rows[3:]
+    }
     assert {(r.shard, r.row, r["a.b"]) for r in found} == {(7, "r", docs.first()["a.b"])}
 
 

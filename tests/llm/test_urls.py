@@ -11,7 +11,9 @@ LABELLED = "url string, blocked boolean"
 
 def made_up_url(rng):
     """A URL and whether it is bad: by a random host, by many parameters or by its suffix alone."""
-    name, suffix, query = rng.choice(["news", "garden", "library"]), rng.choice(["test", "home"]), ""
+    name, suffix, query = rng.choice(
+        ["news", "garden", "library"]
+    ), rng.choice(["test", "home"]), ""
     kind = rng.randrange(8)
     if kind == 0:
         name = "".join(rng.choices(ascii_lowercase + digits * 3, k=14))
@@ -19,7 +21,9 @@ def made_up_url(rng):
         query = "?" + "&".join(f"{letter}=1" for letter in "abcdef"[: rng.randint(4, 6)])
     elif kind == 2:
         suffix = "tset"
-    return f"https://{name}.{suffix}/{'a/' * rng.randint(0, 3)}{rng.randrange(9999)}{query}", kind < 3
+    return f"https://{name}.{suffix}/{
+        'a/' * rng.randint(0, 3)
+    }{rng.randrange(9999)}{query}", kind < 3
 
 
 def test_held_out_accuracy_without_python_in_the_plan(spark):
@@ -53,7 +57,9 @@ def test_rules_and_odd_urls_with_a_filter_that_saw_no_labels(spark):
     pages = spark.createDataFrame([(url, 1, 2) for url in cases] * 2, "url string, host int, n int")
     judged = untrained.judge(pages, URL_RULES)
     assert judged.columns == ["url", "n", "host", "path", "rule", "verdict", "block_score"]
-    assert [tuple(row[:6]) for row in judged.collect()] == [(u, 2, *c) for u, c in cases.items()] * 2
+    assert [
+        tuple(row[:6]) for row in judged.collect()
+    ] == [(u, 2, *c) for u, c in cases.items()] * 2
     assert untrained.judge(pages.limit(0)).count() == 0
 
 

@@ -7,7 +7,9 @@ from fleetpanel.llm import ragged
 from fleetpanel.llm.words import Words, rolling_hashes
 from tests.llm.corpus import words_of
 
-TEXTS = st.lists(st.none() | st.text("abA \t\n\x0b\x0c\r\x00\x1f\x85\xa0é😀", max_size=40), max_size=6)
+TEXTS = st.lists(
+    st.none() | st.text("abA \t\n\x0b\x0c\r\x00\x1f\x85\xa0é😀", max_size=40), max_size=6
+)
 
 
 @settings(deadline=None)
@@ -33,4 +35,6 @@ def test_a_window_hashes_alike_wherever_it_starts():
 
 
 def test_slices_keep_every_item_even_if_it_is_too_heavy():
-    assert list(ragged.slices(np.array([2, 2, 9, 0, 1]), 4)) == [slice(0, 2), slice(2, 3), slice(3, 5)]
+    assert list(
+        ragged.slices(np.array([2, 2, 9, 0, 1]), 4)
+    ) == [slice(0, 2), slice(2, 3), slice(3, 5)]
