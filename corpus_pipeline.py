@@ -1,6 +1,6 @@
 """From raw documents to packed training sequences.
 
-Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` holds the input tables, and works on all
+Each stage takes ``(spark, docs, sf_dir)``, with the input tables in ``sf_dir``, and works on all
 that the stage before it kept. All but the last return the columns that they were given. An empty
 table stays empty, texts of any length are handled whole, and extra columns pass through untouched.
 """
