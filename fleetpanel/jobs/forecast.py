@@ -35,7 +35,9 @@ from fleetpanel.sources.scratch import materialize, scratch_scope
 
 def daily_inputs(store: Store, series: DataFrame, period: Period) -> DataFrame:
     """The forecaster's inputs for some series on the days of ``period``."""
-    rows, stays = (table.join(series, SERIES, "semi") for table in (store.days(period), store.stays()))
+    rows, stays = (
+        table.join(series, SERIES, "semi") for table in (store.days(period), store.stays())
+    )
     attributes = inventory.stock_attributes(stays, store.fleet.input("vehicles"), period)
     return forecaster_inputs(rows, calendar(store.fleet.input("holidays"), period), attributes)
 
@@ -135,7 +137,9 @@ def _walk_forward(features: Store, fold: int, span: Period) -> DataFrame:
     origin = F.date_sub("date", F.datediff("date", span.first) % HORIZON_DAYS + 1)
     targets = scenarios.next_day_targets(days, span).withColumn("origin", origin)
     forecasts = model.forecast(days, targets).join(averages, SERIES).withColumn("fold", F.lit(fold))
-    return forecasts.select("fold", *PANEL_KEY, "origin", _steps_ahead(), actual(), "y_average", *BANDS)
+    return forecasts.select(
+        "fold", *PANEL_KEY, "origin", _steps_ahead(), actual(), "y_average", *BANDS
+    )
 
 
 def walk_forward_backtest(

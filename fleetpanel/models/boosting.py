@@ -114,7 +114,7 @@ class Boosting:
 
 
 def _first_trees(model: GBTRegressionModel, n_trees: int) -> GBTRegressionModel:
-    """The model as it stood after ``n_trees`` rounds. Only MLlib's JVM side can put one together."""
+    """The model as it stood after ``n_trees`` rounds. Only MLlib's JVM side can assemble one."""
     jvm, fitted = SparkSession.active()._jvm, model._java_obj
     parts = fitted.trees()[:n_trees], fitted.treeWeights()[:n_trees]
     build = jvm.org.apache.spark.ml.regression.GBTRegressionModel

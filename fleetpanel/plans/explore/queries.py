@@ -2,9 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetpanel.config import PANEL_KEY, TARGET
 from fleetpanel.fleet import Fleet
 from fleetpanel.jobs import explore as explore_jobs
-from fleetpanel.operators import explore
+from fleetpanel.models import segments
+from fleetpanel.operators import explore, inventory
+from fleetpanel.operators.partitioning import Lookup
 from fleetpanel.plans.workspace import Workspace
 
 
@@ -37,6 +40,15 @@ def rpv_by_vehicle_age(spark: SparkSession, data_dir: str) -> DataFrame:
     return explore.earnings_by_age(fleet.clean_rentals, fleet.stays, vehicles, fleet.period)
 
 
+def segment_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How revenue per vehicle responds to inventory and vehicle age in each type and region."""
+    fleet = Fleet(spark, data_dir)
+    stock = inventory.stock_attributes(fleet.stays, fleet.input("vehicles"), fleet.period)
+    days = stock.join(fleet.panel.stocked_days().select(*PANEL_KEY, TARGET), PANEL_KEY)
+    regions = Lookup.of(fleet.directory.select("spot_id", "region_code"), ["spot_id"])
+    return segments.segment_effects(regions.join_to(days, "left"), fleet.period)
+
+
 def coupon_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per vehicle on the days after coupon use, against other days."""
     fleet = Fleet(spark, data_dir)

@@ -98,7 +98,9 @@ def test_a_forecast_reads_only_the_sixty_days_up_to_its_origin(spark, work):
     model = Forecaster.load(spark, work.forecaster())
     span = Period.following(TRAIN_CUTOFF, 20).widened(before=90)
     store = Store(work.fleet, work.feature_store())
-    days = model.prepare(materialize(forecast_jobs.daily_inputs(store, model.training.series, span)))
+    days = model.prepare(
+        materialize(forecast_jobs.daily_inputs(store, model.training.series, span))
+    )
     is_history = F.datediff(F.lit(TRAIN_CUTOFF), "date").between(0, 59)
     spoiled = {n: F.when(is_history, F.col(n)).otherwise(777) for n in [TARGET, *OBSERVED_NUMBERS]}
 
@@ -133,7 +135,9 @@ def test_any_span_is_replayed_without_the_billing_lines(spark, work, out):
     fleet = Fleet(spark, **{name: work.fleet.location(name) for name in ("vehicles", "holidays")})
     span = dt.date(2024, 6, 28), dt.date(2024, 7, 3)
     stored = work.feature_store(), work.forecaster()
-    assert Period.covering(forecast_jobs.backtest_forecaster(fleet, *stored, out, *span)) == Period(*span)
+    assert Period.covering(
+        forecast_jobs.backtest_forecaster(fleet, *stored, out, *span)
+    ) == Period(*span)
 
 
 def test_both_models_beat_the_historical_average_on_the_same_days(spark, made_up_dir, work):
@@ -250,7 +254,9 @@ def test_walking_forward_retrains_before_each_span(spark, made_up_dir, defined,
 
 def test_planted_holiday_and_opposite_age_effects_are_found(spark):
     period = Period(dt.date(2024, 1, 1), TRAIN_CUTOFF)
-    series = spark.range(24).selectExpr("id AS spot_id", "IF(id % 2 = 0, 'up', 'down') AS vehicle_type")
+    series = spark.range(24).selectExpr(
+        "id AS spot_id", "IF(id % 2 = 0, 'up', 'down') AS vehicle_type"
+    )
     planted = {
         "is_holiday": "dayofyear(date) % 11 = 0",
         "is_weekend": "weekday(date) > 4",

@@ -28,7 +28,9 @@ def folder(tmp_path_factory):
         "vehicles": [("V1", "경형", day("2020-07-01"), 30.0), ("V2", "경형", day("2019-01-18"), 50.0)],
         "station_weather": [(108, date, 20.0, 50.0, p, 0.0, 12.0) for date, p in rain.items()],
         "parcels": [(pnu, lat, 127.0) for pnu, lat in zip("abcd", (37.0, 37.0, 38.0, 38.0))],
-        "price_responses": [response(n, price_body(x), pnu=p, price_year=2023) for n, (p, x) in prices],
+        "price_responses": [
+            response(n, price_body(x), pnu=p, price_year=2023) for n, (p, x) in prices
+        ],
         "population": [("서울특별시", "east", "q", "20-29", 70), ("서울특별시", "west", "q", "20-29", 40)],
         "weather_responses": [response(1, "", 503, region_code=108, obs_date=day("01-31"))],
     }
@@ -79,7 +81,9 @@ def test_only_the_alternating_series_is_modelled(query):
 
 def test_the_better_spot_has_dearer_land_and_fewer_residents(query):
     spots = query("enrich_spots")
-    assert_rows(spots.drop("region_name"), (1, "east", 2, 2, 200.0, 70), (2, "west", 2, 1, 900.0, 40))
+    assert_rows(
+        spots.drop("region_name"), (1, "east", 2, 2, 200.0, 70), (2, "west", 2, 1, 900.0, 40)
+    )
     effects = query("spot_context_effects")
     assert_rows(effects, ("land_price", 2, 1.0, 1.0), ("residents", 2, -1.0, -1.0))
 
@@ -96,7 +100,9 @@ def test_the_last_day_has_revenue_but_no_weather(query):
 
 
 def test_the_folds_rows_are_delivered(spark, folder, query):
-    assert [row.n_rows for row in sorted(query("expanding_folds").collect())] == [16, 12, 28, 12, 40, 12]
+    assert [
+        row.n_rows for row in sorted(query("expanding_folds").collect())
+    ] == [16, 12, 28, 12, 40, 12]
     assert Table(spark, Workspace(spark, folder).path("expanding_folds")).read().count() == 120
 
 
@@ -120,7 +126,11 @@ def test_scores_of_folds_and_bands(spark):
 
 def test_the_best_taker_itself_gives_to_the_second_best(spark):
     deltas = {1: (1000.0, 30_000.0), 2: (2000.0, 9000.0), 3: (26_000.0, 0.0)}
-    rows = [("van", spot, level, 1, x) for spot in deltas for level, x in enumerate(deltas[spot], 1)]
-    curves = spark.createDataFrame(rows, ["vehicle_type", "spot_id", "level", "n_vehicles", "delta"])
+    rows = [
+        ("van", spot, level, 1, x) for spot in deltas for level, x in enumerate(deltas[spot], 1)
+    ]
+    curves = spark.createDataFrame(
+        rows, ["vehicle_type", "spot_id", "level", "n_vehicles", "delta"]
+    )
     moves = best_moves(curves).select("move_rank", "src_spot", "dst_spot", "net_gain")
     assert_rows(moves, (1, 2, 1, 28_000.0), (2, 1, 2, 8000.0))
