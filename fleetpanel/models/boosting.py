@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetpanel.concurrency import in_parallel
 from fleetpanel.config import SEED
 from fleetpanel.operators.partitioning import shuffle_width
 from fleetpanel.sources.schemas import small_frame
@@ -45,6 +47,9 @@ class Examples:
     def used_for(self, *uses: str) -> DataFrame:
         return self.rows.where(F.col("use").isin(*uses))
 
+    def for_stopping(self) -> DataFrame:
+        return self.used_for(STOP if STOP in self.weights else GROW)
+
 
 @contextmanager
 def examples_of(rows: DataFrame, inputs: Sequence[str]) -> Iterator[Examples]:
@@ -85,11 +90,14 @@ class Boosting:
                 best = n
         return best + 1, min(best + 1 + self.patience, self.max_trees)
 
-    def fit(self, examples: Examples) -> GBTRegressionModel | None:
+    def fit(
+        self, examples: Examples, error_of: Callable[[GBTRegressionModel], float] | None = None
+    ) -> GBTRegressionModel | None:
         """The trees up to the best round; None without rows to grow them on.
 
         Without rows to stop by, the training error decides. MLlib cannot add trees to a model, so
         a fit that is still improving starts again with more rounds, and repeats the earlier ones.
+        A caller that adjusts the model afterwards passes ``error_of`` to judge it as adjusted.
         """
         if GROW not in examples.weights:
             return None
@@ -104,12 +112,17 @@ class Boosting:
             minWeightFractionPerNode=min(self.min_leaf_rows / examples.weights[GROW], 0.49),
             seed=SEED,
         )
-        judges = examples.used_for(STOP if STOP in examples.weights else GROW)
-        n_rounds, last = 0, self.patience + 1
-        while n_rounds < last:
-            n_rounds = min(max(2 * n_rounds, last + self.patience // 2), self.max_trees)
+        errors, last = [], self.patience + 1
+        while len(errors) < last:
+            n_rounds = min(max(2 * len(errors), last + self.patience // 2), self.max_trees)
             model = trees.setMaxIter(n_rounds).fit(examples.used_for(GROW))
-            best, last = self.stopping_point(model.evaluateEachIteration(judges, "absolute"))
+            if error_of:
+                stages = (_first_trees(model, n + 1) for n in range(len(errors), n_rounds))
+                judged = [partial(error_of, stage) for stage in stages]
+                errors += in_parallel(examples.rows.sparkSession, judged)
+            else:
+                errors = model.evaluateEachIteration(examples.for_stopping(), "absolute")
+            best, last = self.stopping_point(errors)
         return _first_trees(model, best)
 
 
