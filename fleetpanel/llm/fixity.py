@@ -138,7 +138,7 @@ class MerkleForest:
             F.coalesce("damaged", "length").alias("length"),
             F.nvl2("damaged", F.lit("corrupt"), "problem").alias("problem"),
             "good.url",
-            *(F.col(f"good.{name}").alias(f"good_{name}") for name in ("replica", "offset", "length")),
+            *(F.expr(f"good.{name} AS good_{name}") for name in ("replica", "offset", "length")),
         )
 
 
