@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetpanel.concurrency import in_parallel
 from fleetpanel.config import TRAIN_CUTOFF
-from fleetpanel.operators import calendar, inventory, rentals, spots, weather
+from fleetpanel.operators import bulletins, calendar, inventory, rentals, spots, weather
 from fleetpanel.operators.panel import Panel
 from fleetpanel.operators.partitioning import Lookup
 from fleetpanel.operators.training import TrainingSet
 from fleetpanel.period import Period
-from fleetpanel.sources.schemas import INPUTS, read_input, require_columns
+from fleetpanel.sources import files
+from fleetpanel.sources.schemas import INPUTS, empty, read_input, require_columns
 
 
 class Fleet:
@@ -54,6 +55,12 @@ class Fleet:
         require_columns(source.columns, INPUTS[name], name)
         return source
 
+    def optional_input(self, name: str) -> DataFrame:
+        """Like `input`, but without rows if it was neither given nor lies in the folder."""
+        if name in self._inputs or (self.folder and files.exists(self.spark, self.location(name))):
+            return self.input(name)
+        return empty(self.spark, INPUTS[name])
+
     @cached_property
     def period(self) -> Period:
         return rentals.reporting_period(self.input("rentals"))
@@ -87,6 +94,11 @@ class Fleet:
     def station_days(self) -> DataFrame:
         return weather.station_days(self.input("station_weather"))
 
+    def weather_outlook(self, origin: dt.date) -> DataFrame:
+        """The weather expected after ``origin``, from whatever bulletins and archive there are."""
+        observed = weather.station_days(self.optional_input("station_weather"))
+        return bulletins.outlook(self.optional_input("weather_forecasts"), observed, origin)
+
     @cached_property
     def training(self) -> TrainingSet:
         return TrainingSet.select(self.panel.rental_days(), self.cutoff)

@@ -205,14 +205,18 @@ def cold_start_forecast(fleet: Fleet, store: str, model: str) -> DataFrame:
 
 
 def forecast_ahead(fleet: Fleet, store: str, model: str) -> DataFrame:
-    """Forecast the 20 days past the end of the store, for every series stocked on its last day."""
+    """Forecast the 20 days past the end of the store, for every series stocked on its last day.
+
+    The weather is what the bulletins issued up to that day expect, if the fleet has any.
+    """
     stored, features = Forecaster.load(fleet.spark, model), Store(fleet, store)
     origin = features.period.end or fleet.cutoff
     stocked = features.days(Period(origin, origin)).where(F.col("inventory_est") > 0)
     days = _around(stored, features, stocked, _horizon(origin))
     # Starting early keeps whole the block of off-days in which the store may end.
     coming = calendar(fleet.input("holidays"), _horizon(origin).widened(HORIZON_DAYS, HORIZON_DAYS))
-    forecasts = stored.forecast(days, scenarios.future_targets(days, origin, coming))
+    targets = scenarios.future_targets(days, origin, coming, fleet.weather_outlook(origin))
+    forecasts = stored.forecast(days, targets)
     return forecasts.select(*PANEL_KEY, _steps_ahead(), "inventory_est", *BANDS)
 
 

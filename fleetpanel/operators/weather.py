@@ -1,6 +1,6 @@
 """Daily weather per station: the archive, newly collected responses, scores and gaps."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetpanel.config import MEASURES, STATION_DAY
@@ -22,14 +22,18 @@ SERVICE_FIELDS = {
 _FIRST_ITEM = "response.body.items.item[0]"
 
 
+def distinct_means() -> list[Column]:
+    """Each measure's mean over a group's distinct finite values, so that repeats do not count."""
+    return [
+        F.try_divide(F.sum_distinct(finite(name)), F.count_distinct(finite(name))).alias(name)
+        for name in MEASURES
+    ]
+
+
 def station_days(observations: DataFrame) -> DataFrame:
     """One row per station and day of the archive; each measure averages its distinct values."""
-    return observations.groupBy("region_code", F.col("obs_date").alias("date")).agg(
-        *(
-            F.try_divide(F.sum_distinct(finite(name)), F.count_distinct(finite(name))).alias(name)
-            for name in MEASURES
-        )
-    )
+    date = F.col("obs_date").alias("date")
+    return observations.groupBy("region_code", date).agg(*distinct_means())
 
 
 def scored(

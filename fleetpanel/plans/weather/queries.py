@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fleetpanel.config import STATION_DAY
 from fleetpanel.fleet import Fleet
 from fleetpanel.jobs import weather as weather_jobs
-from fleetpanel.operators import spots, weather
+from fleetpanel.operators import bulletins, spots, weather
 from fleetpanel.plans.workspace import Workspace
 
 
@@ -40,6 +40,18 @@ def missing_weather_days(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def weather_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's expected weather and driving score on the 20 days after the newest extract."""
+    fleet = Fleet(spark, data_dir)
+    return fleet.weather_outlook(fleet.period.end or fleet.cutoff)
+
+
+def bulletin_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the bulletins were off, per measure and days ahead, and so how far to trust them."""
+    fleet = Fleet(spark, data_dir)
+    return bulletins.errors_by_lead(fleet.input("weather_forecasts"), fleet.station_days)
+
+
 def upsert_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored weather archive after the newly collected observations are merged into it."""
     work = Workspace(spark, data_dir)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_MEASURES = {"t": "double", "rh": "double", "p": "double", "w": "double", "s": "double"}
 _RESPONSE = {"fetched_at": "timestamp_ntz", "http_status": "int", "body": "string"}
 
 INPUTS = {
@@ -45,14 +46,12 @@ INPUTS = {
         "edited_at": "timestamp_ntz",
     },
     "holidays": {"holiday_date": "date", "holiday_name": "string"},
-    "station_weather": {
-        "region_code": "int",
-        "obs_date": "date",
-        "t": "double",
-        "rh": "double",
-        "p": "double",
-        "w": "double",
-        "s": "double",
+    "station_weather": {"region_code": "int", "obs_date": "date", **_MEASURES},
+    "weather_forecasts": {
+        "region_code": "bigint",
+        "issued_at": "timestamp_ntz",
+        "forecast_date": "date",
+        **_MEASURES,
     },
     "population": {
         "region_name": "string",

@@ -184,6 +184,18 @@ def _weather(rng):
     ]
 
 
+def _bulletins():
+    rng, lows, highs = np.random.default_rng(11), [-5, 30, 0, 0, 0], [32, 100, 25, 9, 13]
+    issues = [LAST_DAY + dt.timedelta(n) for n in range(-25, 3)]
+    rows = [
+        (code, at(issued, 6), issued + dt.timedelta(lead), *rng.uniform(lows, highs).tolist())
+        for code in (108, 999)
+        for issued in issues
+        for lead in range(1, 21)
+    ]
+    return rows + [rows[0], (*rows[1][:3], math.nan, None, 3.0, math.inf, 1.0)]
+
+
 def _weather_responses():
     fine = {"avgTa": "1.5", "avgRhm": "60", "sumRn": "", "avgWs": "3.1", "ssDur": "7"}
     bodies = [
@@ -278,6 +290,7 @@ def tables() -> dict[str, list]:
         "fleet_plans": [*plans, ("lean", 1, "Hovercraft", 3, at("2024-12-01"))],
         "holidays": holidays,
         "station_weather": _weather(rng),
+        "weather_forecasts": _bulletins(),
         "population": [*people, ("대구광역시", "district 2", "quarter 0", "20-29", 40)],
         "weather_responses": _weather_responses(),
         **_land(rng, spots),

@@ -218,6 +218,21 @@ def test_the_days_past_the_data_are_forecast_by_their_calendar(spark, made_up_di
     assert by_weekday[5] > 1.3 * by_weekday[2]
 
 
+def test_a_bulletin_moves_only_the_forecasts_of_its_region_and_day(spark, work, defined):
+    date = LAST_DAY + dt.timedelta(3)
+    gale = (108, at(LAST_DAY), date, None, 100.0, None, 30.0, None)
+
+    def medians(issued):
+        fleet = work.fleet.with_inputs(weather_forecasts=frame(spark, "weather_forecasts", issued))
+        rows = forecast_jobs.forecast_ahead(fleet, work.feature_store(), work.forecaster())
+        return rows.toPandas().set_index(PANEL_KEY)["y_q50"].sort_index()
+
+    plain = medians([])
+    moved = plain[~np.isclose(plain, medians([gale]), rtol=1e-9)].reset_index()
+    in_region = defined("spot_directory").query("region_code == 108")["spot_id"]
+    assert set(moved["date"]) == {date} and set(moved["spot_id"]) <= set(in_region)
+
+
 def test_plans_are_valued_for_every_series_in_the_store(spark, made_up_dir, work, defined):
     key = ["plan_name", "vehicle_type"]
     valued = queries.forecast_plan_revenue(spark, made_up_dir).orderBy(*key).toPandas()
