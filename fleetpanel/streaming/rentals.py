@@ -80,16 +80,20 @@ def maintain_summary(
     out: str,
     every: str | None = None,
     n_buckets: int = N_BUCKETS,
+    check: Callable[[DataFrame], None] | None = None,
 ) -> StreamingQuery:
     """Keep revenue, rented vehicles and coupons per series and day current in ``out/summary``.
 
     Totals are kept per plate, so that a vehicle counts once even if its rentals arrive apart.
+    ``check`` sees each batch first, and can stop the stream by raising an error.
     """
     spark, part = lines.sparkSession, _part("date", SERIES, n_buckets)
     plates = Table(spark, f"{out}/vehicle_days", part)
     summary = Table(spark, f"{out}/summary", part)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        if check:
+            check(batch)
         with cached(panel.vehicle_days(rentals.clean(batch, blocked), period)) as new:
             totals = _accumulate(plates, new, [*PANEL_KEY, "vehicle_id"], batch_id)
             with cached(panel.summarize_days(totals)) as changed:

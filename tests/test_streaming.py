@@ -87,6 +87,16 @@ def test_a_late_rental_joins_the_stays_around_it(landing, out):
     assert stays(line("02-10")) == [(day("01-17"), day("03-19"))]
 
 
+def test_an_extract_beyond_the_kept_days_stops_a_running_summary(landing, out):
+    fleet = landing(line("01-30"))
+    assert fleet.period.end == day("01-31")
+    # The period was read before this extract landed, as it is in a long run.
+    landing(line("2025-06-10", source_file="revenue_202506.csv"))
+    with pytest.raises(StreamingQueryException, match="replay into a new folder"):
+        streams.stream_daily_summary(fleet, out)
+    assert streams.stream_daily_summary(fleet, out, end=day("01-31")).count() == 1
+
+
 def test_a_new_extract_brings_in_the_days_that_the_old_period_cut_off(landing, out):
     first = streams.stream_daily_summary(landing(line("01-30", "02-02", "40,000")), out)
     assert [row.total_rev for row in first.collect()] == [10_000] * 2
