@@ -79,13 +79,14 @@ def test_only_the_alternating_series_is_modelled(query):
     assert_rows(lags.drop("vehicle_type"), (1, 1, -25 / 26), (1, 2, 24 / 26), (1, 26, 0.0))
 
 
-def test_the_better_spot_has_dearer_land_and_fewer_residents(query):
+def test_the_better_spot_has_cheaper_land_and_more_residents(query):
     spots = query("enrich_spots")
     assert_rows(
         spots.drop("region_name"), (1, "east", 2, 2, 200.0, 70), (2, "west", 2, 1, 900.0, 40)
     )
+    # Spot 1 yields 130,000 / 26 = 5,000 a vehicle and day, and spot 2 only 52,000 / 26 = 2,000.
     effects = query("spot_context_effects")
-    assert_rows(effects, ("land_price", 2, 1.0, 1.0), ("residents", 2, -1.0, -1.0))
+    assert_rows(effects, ("land_price", 2, -1.0, -1.0), ("residents", 2, 1.0, 1.0))
 
 
 def test_a_price_response_is_parsed_once(spark, folder):
