@@ -1,10 +1,12 @@
 """Document quality by hierarchical empirical Bayes.
 
-A logistic classifier weighs each text's own statistics. Its evidence is added to a prior that comes
-from the other documents under the same path, shrunk towards their host, which is in turn shrunk
-towards the corpus. How hard each level shrinks is estimated from how much paths and hosts differ.
+A logistic classifier weighs each text's own statistics and its telling words. Its evidence is added
+to a prior that comes from the other documents under the same path, shrunk towards their host, which
+is in turn shrunk towards the corpus. How hard each level shrinks is estimated from how much paths
+and hosts differ.
 """
 
+from collections.abc import Iterator
 from math import log
 
 import numpy as np
@@ -14,7 +16,8 @@ from pyspark.sql import functions as F
 
 from fleetpanel.llm import ragged
 from fleetpanel.llm.fitting import bounded_sample, fit_logistic
-from fleetpanel.llm.tasks import column, column_function
+from fleetpanel.llm.tasks import Columns, column, per_batch, text_slices
+from fleetpanel.llm.telling_words import TellingWords
 from fleetpanel.llm.words import Words, rolling_hashes, tallies
 from fleetpanel.operators.partitioning import Lookup
 from fleetpanel.sources.scratch import materialize, result_only
@@ -70,13 +73,29 @@ def text_statistics(texts: pa.Array) -> pa.Array:
     return ragged.from_matrix(matrix).take(pa.array(np.arange(len(texts)), mask=words.counts == 0))
 
 
+def _described(texts: DataFrame, words: TellingWords) -> DataFrame:
+    """Replace each ``text`` by its ``statistics`` and the ``evidence`` of its words."""
+    others = texts.drop("text")
+    names = others.columns
+
+    def describe(batch: pa.RecordBatch) -> Iterator[Columns]:
+        for rows in text_slices(batch):
+            text, taught = rows["text"], rows["taught"].to_numpy(zero_copy_only=False)
+            yield *rows.select(names).columns, text_statistics(text), words.evidence(text, taught)
+
+    fields = ", ".join(map(" ".join, others.dtypes))
+    return per_batch(texts, describe, f"{fields}, statistics array<double>, evidence double")
+
+
 def _fit_classifier(rows: DataFrame, max_labelled: int) -> tuple[Column, float]:
     """A row's log odds of being good, and the log odds of the labels that are contained in them."""
-    labelled = rows.select("doc_id", "statistics", "label").dropna()
-    sample = bounded_sample(labelled, max_labelled, ["doc_id"]).toArrow()
-    x, y = ragged.to_matrix(sample["statistics"], len(STATISTICS)), sample["label"].to_numpy()
+    inputs = [*(F.col("statistics")[i] for i in range(len(STATISTICS))), F.col("evidence")]
+    taught = rows.dropna(subset=["statistics", "taught"])
+    taught = taught.select("doc_id", F.array(*inputs).alias("inputs"), "taught")
+    sample = bounded_sample(taught, max_labelled, ["doc_id"]).toArrow()
+    x, y = ragged.to_matrix(sample["inputs"], len(inputs)), sample["taught"].to_numpy()
     weights, intercept = fit_logistic(x, y)
-    terms = (F.col("statistics")[i] * weight for i, weight in enumerate(weights.tolist()))
+    terms = (value * weight for value, weight in zip(inputs, weights.tolist()))
     return sum(terms, F.lit(intercept)), log((y.sum() + 0.5) / (len(y) - y.sum() + 0.5))
 
 
@@ -152,6 +171,7 @@ def classify_quality(
     path: Column,
     threshold: float = 0.5,
     max_labelled: int = 200_000,
+    max_words: int = 100_000,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -160,8 +180,8 @@ def classify_quality(
     The result has ``doc_id``, ``text_score``, ``host_prior``, ``path_prior``, the combined
     ``quality_score``, and ``keep`` for a score of at least ``threshold``. For web pages, take
     ``host`` and ``path`` from `urls.host_of` and `urls.section_of`. The classifier is fitted on at
-    most ``max_labelled`` rows. All rows count towards the priors, by their label or else their
-    text score.
+    most ``max_labelled`` documents and knows at most ``max_words`` telling words. All rows count
+    towards the priors, by their label or else their text score.
 
     A null, empty or blank text scores 0 and counts nowhere. Long texts count whole. A null host or
     path is the empty one. Null labels are ignored, and repeated ones are averaged. Without labels,
@@ -170,20 +190,24 @@ def classify_quality(
     """
     doc_id = column(id_column).alias("doc_id")
     host, path = (F.coalesce(part.cast("string"), F.lit("")) for part in (host, path))
-    statistics = column_function(text_statistics, "array<double>")
-    described = docs.select(
+    texts = docs.select(
         doc_id,
         F.xxhash64(host).alias("host"),
         F.xxhash64(host, path).alias("path"),
-        statistics(column(text_column).cast("string")).alias("statistics"),
+        column(text_column).cast("string").alias("text"),
     )
     good = (F.col("quality").cast("double") > 0).cast("int")
     known = labels.groupBy(doc_id).agg(F.avg(good).alias("label"))
 
     def judged() -> DataFrame:
-        rows = materialize(described.join(known, "doc_id", "left"))
+        present = materialize(known.dropna().join(texts, "doc_id", "semi"))
+        taught = materialize(bounded_sample(present, max_labelled, ["doc_id"]))
+        rows = Lookup.of(taught, ["doc_id"]).join_to(texts, "left")
+        words = TellingWords.learn(rows.select("text", "label"), max_words)
+        rows = _described(rows.withColumnRenamed("label", "taught"), words)
+        rows = materialize(Lookup.of(present, ["doc_id"]).join_to(rows, "left"))
         log_odds, label_log_odds = _fit_classifier(rows, max_labelled)
-        rows = rows.withColumn("log_odds", log_odds).drop("statistics")
+        rows = rows.withColumn("log_odds", log_odds).drop("statistics", "evidence", "taught")
         text_score = _probability(F.col("log_odds"))
         rows = with_site_priors(rows.withColumn("value", F.coalesce("label", text_score)))
         prior = F.least(F.greatest("path_prior", F.lit(1e-9)), F.lit(1 - 1e-9))

@@ -98,7 +98,13 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Quality verdicts without URLs: the source stands for the host, the language for the path."""
+    """Whether each document is fit to train on, as those labelled good and not ``toxic`` are.
+
+    Documents have no URL, so the source stands for the host and the language for the path.
+    """
+    if "toxic" in labels.columns:
+        is_toxic = F.col("toxic").cast("boolean")
+        labels = labels.withColumn("quality", F.when(is_toxic, 0).otherwise(F.col("quality")))
     return classify_quality(docs, labels, host=F.col("source"), path=F.col("lang"))
 
 

@@ -44,6 +44,12 @@ def column_function(compute: Callable[[pa.Array], pa.Array], returns: str) -> Ca
     return F.arrow_udf(apply, kind)
 
 
+def text_slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch, with a few megabytes of ``text`` at a time."""
+    sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy() + 1
+    return (batch[part] for part in ragged.slices(sizes, SLICE_BYTES))
+
+
 def per_batch(
     rows: DataFrame, compute: Callable[[pa.RecordBatch], Iterable[Columns]], schema: str
 ) -> DataFrame:

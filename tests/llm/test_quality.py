@@ -1,10 +1,14 @@
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from fleetpanel.llm.fitting import bounded_sample
 from fleetpanel.llm.quality import classify_quality
+from fleetpanel.llm.queries import judge_documents
+from fleetpanel.llm.telling_words import TellingWords
 from fleetpanel.llm.urls import host_of, section_of
 from tests.llm.corpus import made_up_words, prose
 
@@ -19,6 +23,14 @@ def junk(rng):
     return rng.choice(kinds)
 
 
+def abusive(rng, n_words):
+    """Sound prose with three insults, which are made up for the test."""
+    words = prose(rng, n_words).split()
+    for insult in rng.choices(["blorp", "snerk", "Grizzle", "wazzock"], k=3):
+        words.insert(rng.randrange(len(words)), insult)
+    return " ".join(words)
+
+
 def classify(spark, docs, labels, **settings):
     docs = spark.createDataFrame(docs, DOCS).selectExpr("*", "1 AS label", "2 AS host", "3 AS keep")
     site = host_of(F.col("url")), section_of(F.col("url"))
@@ -44,6 +56,31 @@ def test_held_out_accuracy_and_odd_rows(spark):
     assert [keep[i] for i, _, _ in odd] == [False, False, True, False, True, True]
 
 
+def test_held_out_toxic_documents_go_by_their_words_and_clean_ones_stay(spark):
+    rng = random.Random(1)
+    kinds = rng.choices([prose, abusive, lambda rng, _: junk(rng)], [7, 2, 1], k=800)
+    texts = [kind(rng, rng.randint(40, 600)) for kind in kinds]
+    docs = [(i, text, f"s{i % 5}", "en") for i, text in enumerate(texts)]
+    docs = spark.createDataFrame(docs, "doc_id bigint, text string, source string, lang string")
+    labels = [(i, int(kinds[i] in (prose, abusive)), int(kinds[i] is abusive)) for i in range(400)]
+    labels = spark.createDataFrame([*labels, (400, None, None)], f"{LABELS}, toxic int")
+    held_out = judge_documents(docs, labels).where("doc_id >= 400").collect()
+    assert len(held_out) == 400
+    assert sum(row.keep != (kinds[row.doc_id] is prose) for row in held_out) <= 2
+
+
+def test_a_text_is_not_weighed_by_its_own_label(spark):
+    rows = [("plain words", 1.0)] * 2000 + [("plain BLORP", 0.0)] * 5
+    rows += [("plain oddity", 0.0), (None, 0.0), ("blorp", None)]
+    labelled = spark.createDataFrame(rows, "text string, label double")
+    texts = pa.array(["oddity", "oddity", "blorp", "blorp", "plain words", "", None])
+    taught = np.array([np.nan, 0, np.nan, 0, 1, np.nan, 0])
+    unseen, own, common, common_own, *rest = TellingWords.learn(labelled, 9).evidence(texts, taught)
+    assert common > common_own > unseen > own == 0 and rest == [0, 0, 0]
+    strongest = TellingWords.learn(labelled, 1).evidence(texts, taught)
+    assert strongest.tolist() == [0, 0, common, common_own, 0, 0, 0]
+
+
 def test_sites_decide_between_equal_texts_and_sparse_sites_shrink(spark):
     sites = {"good.test/a": (60, 57), "good.test/b": (60, 56), "good.test/forum": (60, 6)}
     sites |= {f"bad.test/{path}": (60, 4) for path in "abc"} | {"tiny.test/a": (1, 0)}
