@@ -23,7 +23,8 @@ def _shaped_like(docs: DataFrame, rows: DataFrame) -> DataFrame:
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that the quality classifier accepts, having learned from ``labels``.
 
-    Rows without words or without an id go. Rows that share an id stay if any is accepted.
+    Junk and toxic texts go, as do rows without words or without an id. Rows that share an id stay
+    if any is accepted.
     """
     verdicts = judge_documents(docs, read_table(spark, sf_dir, "labels"))
     return _shaped_like(docs, docs.join(verdicts.where("keep").select("doc_id"), "doc_id", "semi"))
