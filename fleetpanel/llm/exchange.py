@@ -15,11 +15,13 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetpanel.llm import ragged
 from fleetpanel.llm.tasks import Columns, per_cogroup, per_group
-from fleetpanel.operators.partitioning import salt
+from fleetpanel.operators.partitioning import Lookup, number_rows, salt
+from fleetpanel.sources.scratch import materialize
 
 # The text behind one shard and behind one bucket, and what a row weighs besides its text.
 SHARD_BYTES = 4 << 20
@@ -43,20 +45,52 @@ class Shard(ABC):
     @staticmethod
     @abstractmethod
     def answer(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """A byte for each value, given all shards' values in one run per hash."""
+        """A byte for each value, given one run per hash with the shards' values in their order."""
 
     @abstractmethod
     def finish(self, answers: np.ndarray) -> Columns:
         """The shard's result rows, given the answer for each of its hashes."""
 
 
+def _n_parts(rows: DataFrame, n_bytes: int, part_bytes: int) -> int:
+    return max(rows.sparkSession.sparkContext.defaultParallelism, ceil(n_bytes / part_bytes))
+
+
+def deal(rows: DataFrame, by: str, n_bytes: int) -> DataFrame:
+    """Give ``n_bytes`` of rows a ``shard`` by a column, no value of which may be crowded."""
+    return rows.withColumn("shard", salt(by, _n_parts(rows, n_bytes, SHARD_BYTES)))
+
+
+def deal_by_id(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Give rows of an ``id`` and a binary ``text`` a ``shard``, and count their bytes.
+
+    The rows of one id share a shard, unless they would crowd it. Then they fill shards of their
+    own, whose numbers are negative and rise with the texts.
+    """
+    size = F.zeroifnull(F.length("text")) + ROW_BYTES
+    is_crowded = (F.sum(size) - F.max(size) > SHARD_BYTES).alias("is_crowded")
+    loads = rows.groupBy("id").agg(F.sum(size).alias("n_bytes"), is_crowded)
+    totals = dict(loads.groupBy("is_crowded").sum("n_bytes").collect())
+    n_bytes, crowded_bytes = sum(totals.values()), totals.get(True, 0)
+    if not crowded_bytes:
+        return deal(rows, "id", n_bytes), n_bytes
+
+    crowded_ids = materialize(loads.where("is_crowded").drop("n_bytes"))
+    marked = Lookup.of(crowded_ids, ["id"]).join_to(rows, "left")
+    # A number of its own lets the range sort divide even the repeats of one row.
+    crowded = marked.where("is_crowded").withColumn("repeat", F.monotonically_increasing_id())
+    crowded, n_rows = number_rows(materialize(crowded), ["id", "text", "repeat"], "number")
+    shard_rows = ceil(n_rows * SHARD_BYTES / crowded_bytes)
+    shard = F.floor((F.col("number") - n_rows - 1) / shard_rows).cast("int").alias("shard")
+    rest = deal(marked.where("is_crowded IS NULL"), "id", n_bytes - crowded_bytes)
+    return rest.drop("is_crowded").unionByName(crowded.select(*rows.columns, shard)), n_bytes
+
+
 def exchange(
-    rows: DataFrame, by: str, n_bytes: int, kind: type[Shard], schema: StructType | str, **settings
+    shards: DataFrame, n_bytes: int, kind: type[Shard], schema: StructType | str, **settings
 ) -> DataFrame:
-    """Shard ``n_bytes`` of ``rows`` by a column, and finish each ``kind(rows, **settings)``."""
-    least = rows.sparkSession.sparkContext.defaultParallelism
-    n_shards = max(least, ceil(n_bytes / SHARD_BYTES))
-    n_buckets = max(least, ceil(n_bytes / BUCKET_BYTES))
+    """Finish a ``kind(rows, **settings)`` for each ``shard`` of rows that weigh ``n_bytes``."""
+    n_buckets = _n_parts(shards, n_bytes, BUCKET_BYTES)
 
     def opened(table: pa.Table) -> tuple[Shard, np.ndarray, np.ndarray]:
         shard = kind(table, **settings)
@@ -75,9 +109,10 @@ def exchange(
         )
 
     def reply(table: pa.Table):
+        table = table.sort_by("shard")
         keys, offsets = ragged.from_binary(table["keys"], kind.key_type)
         values, _ = ragged.from_binary(table["values"], kind.value_type)
-        order = keys.argsort()
+        order = keys.argsort(kind="stable")
         answers = np.empty(len(keys), np.uint8)
         answers[order] = kind.answer(values[order], ragged.equal_runs(keys[order]))
         yield table["shard"], table["bucket"], ragged.to_binary(answers, offsets)
@@ -89,7 +124,6 @@ def exchange(
         return shard.finish(answers)
 
     # Both uses of the shards read the same shuffle files, so the texts move only once.
-    shards = rows.withColumn("shard", salt(by, n_shards))
     asked = per_group(shards, ["shard"], ask, "shard int, bucket int, keys binary, values binary")
     replies = per_group(asked, ["bucket"], reply, "shard int, bucket int, answers binary")
     return per_cogroup(shards, replies, ["shard"], finish, schema)

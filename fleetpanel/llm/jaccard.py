@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from fleetpanel.llm import ragged
 from fleetpanel.llm.components import LINK_SUMMARY, Copies, summarize_links
-from fleetpanel.llm.exchange import ROW_BYTES, Shard, exchange
+from fleetpanel.llm.exchange import ROW_BYTES, Shard, deal, exchange
 from fleetpanel.llm.set_relations import (
     Family,
     gather_families,
@@ -202,9 +202,8 @@ class JaccardJoin:
         n_bytes = copies.classes.agg(F.sum("n_bytes")).first()[0] or 0
         rows = copies.thinned(texts.where(F.col("text").rlike(f"[^{SPACES}]")))
         schema = "digest binary, n_shingles bigint, anchor bigint, tokens binary"
-        sets = materialize(
-            exchange(rows, "digest", n_bytes, _Shingles, schema, width=width, threshold=exact)
-        )
+        rows = deal(rows, "digest", n_bytes)
+        sets = materialize(exchange(rows, n_bytes, _Shingles, schema, width=width, threshold=exact))
         families = materialize(_families(sets, copies.classes, exact))
         others = families.select(F.col("family").alias("other"), F.col("sets").alias("others"))
         between = _neighbours(families, exact).join(families, "family").join(others, "other")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetpanel.llm import ragged
-from fleetpanel.llm.exchange import ROW_BYTES, Shard, exchange
+from fleetpanel.llm.exchange import Shard, deal_by_id, exchange
 from fleetpanel.llm.tasks import Columns, column
 from fleetpanel.llm.words import Words, mix, rolling_hashes
 
@@ -39,8 +39,12 @@ class _Windows(Shard):
 
     @staticmethod
     def answer(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Whether another shard holds the window in an earlier document."""
-        return values > ragged.reduce(np.minimum, values, offsets).repeat(np.diff(offsets))
+        """Whether another shard holds the window under a smaller id, or is first with the same."""
+        smallest = ragged.reduce(np.minimum, values, offsets).repeat(np.diff(offsets))
+        earliest = np.flatnonzero(values == smallest)
+        is_later = np.ones(len(values), bool)
+        is_later[earliest[earliest.searchsorted(offsets[:-1])]] = False
+        return is_later
 
     def finish(self, answers: np.ndarray) -> Columns:
         words = self.words
@@ -86,7 +90,8 @@ def remove_repeats(
     numbers (from 0, end exclusive); these replace columns of the same names. What is left of a
     text keeps its white space, and a null, empty or short text is unchanged. Of rows that share
     an id the smaller text is the earlier, so a repeated row is a later copy. Rows without an id
-    come after all others. A text of any length is handled whole, within one task.
+    come after all others. Any number of rows may share an id or lack one. A text of any length is
+    handled whole, within one task.
     """
     if window < 1:
         raise ValueError("A window holds at least one word")
@@ -97,8 +102,7 @@ def remove_repeats(
         column(text_column).cast("string").cast("binary").alias("text"),
         F.struct(*map(column, docs.drop(text_column).columns)).alias("row"),
     )
-    n_bytes = rows.agg(F.sum(F.zeroifnull(F.length("text")) + ROW_BYTES)).first()[0] or 0
     schema = StructType([rows.schema["row"], *StructType.fromDDL("text binary"), *added])
-    cut = exchange(rows, "id", n_bytes, _Windows, schema, width=window)
+    cut = exchange(*deal_by_id(rows), _Windows, schema, width=window)
     restored = cut.select("row.*", F.col("text").cast("string").alias(text_column), *added.names)
     return restored.select(*map(column, docs.columns), *added.names)

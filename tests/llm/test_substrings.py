@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import pytest
 
@@ -45,6 +46,28 @@ def test_removals_match_brute_force(spark, monkeypatch, window):
         assert removed or row.text == dict(rows)[row.doc_id]
 
 
+def test_crowded_ids_are_divided_and_keep_their_order(spark, monkeypatch):
+    monkeypatch.setattr(exchange, "SHARD_BYTES", 8_000)
+    rng = random.Random(0)
+    passages = [prose(rng, 12) for _ in range(40)]
+    ids = [5] * 150 + [None] * 150 + [*range(60)]
+    rows = [(i, f"{prose(rng, 9)} {rng.choice(passages)} {prose(rng, 9)}") for i in ids]
+    rows += [(7, prose(rng, 30))] * 200
+    docs = spark.createDataFrame(rng.sample(rows, len(rows)), DOCS)
+
+    shards, _ = exchange.deal_by_id(docs.selectExpr("nvl(doc_id, 99) id", "binary(text) text"))
+    assert max(size for _, size in shards.groupBy("shard").count().collect()) < 40
+
+    rows.sort(key=lambda row: (row[0] is None, row[0], row[1].encode()))
+    judged = brute_force([(n, text) for n, (_, text) in enumerate(rows)], 8)
+    expected = [
+        (doc_id, *(word for i, word in enumerate(words) if i not in removed))
+        for (doc_id, _), (words, removed) in zip(rows, judged.values())
+    ]
+    found = remove_repeats(docs, 8).collect()
+    assert Counter((row.doc_id, *words_of(row.text)) for row in found) == Counter(expected)
+
+
 def test_odd_ids_and_other_columns(spark):
     rows = [(1, "a b c"), (1, "a b c"), (None, " x\ta b c\n\ny"), (2, "z a"), (3, "b c z")]
     docs = spark.createDataFrame(rows, DOCS).selectExpr(
