@@ -30,6 +30,11 @@ def _schemas(schema: StructType | str) -> tuple[StructType, pa.Schema]:
     return fields, to_arrow_schema(fields)
 
 
+def _release_buffers() -> None:
+    """Hand back what Arrow has freed. A reused worker would otherwise keep its peak for good."""
+    pa.default_memory_pool().release_unused()
+
+
 def column_function(compute: Callable[[pa.Array], pa.Array], returns: str) -> Callable:
     """A column function of texts or lists that gives ``compute`` a few megabytes at a time."""
     kind = DataType.fromDDL(returns)
@@ -40,6 +45,7 @@ def column_function(compute: Callable[[pa.Array], pa.Array], returns: str) -> Ca
             measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
             for part in ragged.slices(measure(values).fill_null(0).to_numpy() + 1, SLICE_BYTES):
                 yield compute(values[part]).cast(arrow_kind)
+                _release_buffers()
 
     return F.arrow_udf(apply, kind)
 
@@ -60,6 +66,7 @@ def per_batch(
         for batch in batches:
             for columns in compute(batch):
                 yield from pa.table(list(columns), schema=arrow).to_batches()
+        _release_buffers()
 
     return rows.mapInArrow(apply, fields)
 

@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.normalizers import Normalizer
 
 from fleetpanel.llm import ragged
 from fleetpanel.llm.byte_level import Merges, WordSplitter, byte_characters
@@ -30,8 +31,9 @@ _SPLITTERS = [
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
 
-# A task remembers words up to this many bytes in all. Frequent ones come early and so get in.
-_REMEMBERED_BYTES = 5 << 20
+# A task remembers words and their ids up to this many bytes. Frequent ones come early and get in.
+_REMEMBERED_BYTES = 16 << 20
+_ENCODED = pa.schema({"word": pa.large_binary(), "ids": pa.large_binary()})
 
 
 def _has_word_ends(spec: dict) -> bool:
@@ -48,18 +50,18 @@ def _has_word_ends(spec: dict) -> bool:
 class _WordEndBpe:
     """Encodes stretches without white space, unless they match ``unusual``."""
 
-    def __init__(self, spec: dict):
+    def __init__(self, spec: dict, normalizer: Normalizer):
         model = spec["model"]
-        self.merges, self.splitter = Merges(model), WordSplitter([])
+        self.normalizer, self.splitter, self.merges = normalizer, WordSplitter([]), Merges(model)
         self.inner_ids, self.last_ids = (
             np.array([model["vocab"][character + suffix] for character in byte_characters()])
             for suffix in ("", model["end_of_word_suffix"])
         )
         self.unusual = "|".join([r"\x00", *(re.escape(t["content"]) for t in spec["added_tokens"])])
 
-    def encode(self, stretches: list[bytes], library: Tokenizer) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, stretches: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         joined = b"\0".join([*stretches, b""]).decode(errors="replace")
-        data = np.frombuffer(library.normalizer.normalize_str(joined).encode(), np.uint8)
+        data = np.frombuffer(self.normalizer.normalize_str(joined).encode(), np.uint8)
         bounds = np.append(0, np.flatnonzero(data == 0) - np.arange(len(stretches)))
         data = data[data != 0]
         starts, lengths = self.splitter.bare_words(data, bounds)
@@ -80,11 +82,12 @@ class TextTokenizer:
         self.source = library.to_str()
         self.id_type = np.min_scalar_type(max(extra_id, *library.get_vocab().values())).type
         spec = json.loads(self.source)
-        self.word_ends = _WordEndBpe(spec) if _has_word_ends(spec) else None
-        self.remembered, self.room = {}, _REMEMBERED_BYTES
+        self.word_ends = _WordEndBpe(spec, library.normalizer) if _has_word_ends(spec) else None
+        self.remembered = _ENCODED.empty_table()
 
     @cached_property
     def library(self) -> Tokenizer:
+        """Takes tens of megabytes, so a task loads it only if it meets a text that needs it."""
         return Tokenizer.from_str(self.source)
 
     def _by_library(self, texts: list[bytes]) -> list[bytes]:
@@ -93,17 +96,20 @@ class TextTokenizer:
         return [np.array(encoding.ids, self.id_type).tobytes() for encoding in encodings]
 
     def _by_words(self, words: pa.Array) -> pa.Array:
-        spelled = words.to_numpy(zero_copy_only=False)
-        encoded = np.fromiter(map(self.remembered.get, spelled), object, len(words))
-        new = np.flatnonzero(np.equal(encoded, None))
-        unusual = np.asarray(pc.match_substring_regex(words.take(new), self.word_ends.unusual))
-        ids, offsets = self.word_ends.encode(spelled[new[~unusual]].tolist(), self.library)
-        encoded[new[~unusual]] = np.asarray(ragged.to_binary(ids.astype(self.id_type), offsets))
-        encoded[new[unusual]] = np.array(self._by_library(spelled[new[unusual]].tolist()), object)
-        if self.room > 0:
-            self.remembered.update(zip(spelled[new], encoded[new]))
-            self.room -= sum(map(len, spelled[new]))
-        return pa.array(encoded, pa.binary())
+        """The ids of distinct words. Remembered ones are held in Arrow, to save memory."""
+        known = self.remembered.filter(pc.is_in(self.remembered["word"], words))
+        new = words.filter(pc.invert(pc.is_in(words, known["word"])))
+        is_unusual = pc.match_substring_regex(new, self.word_ends.unusual)
+        plain, unusual = new.filter(pc.invert(is_unusual)), new.filter(is_unusual)
+        ids, offsets = self.word_ends.encode(plain.to_pylist())
+        learned = [
+            pa.table([plain, ragged.to_binary(ids.astype(self.id_type), offsets)], schema=_ENCODED),
+            pa.table([unusual, self._by_library(unusual.to_pylist())], schema=_ENCODED),
+        ]
+        if self.remembered.nbytes < _REMEMBERED_BYTES:
+            self.remembered = pa.concat_tables([self.remembered, *learned]).combine_chunks()
+        encoded = pa.concat_tables([known, *learned])
+        return ragged.whole(encoded["ids"].take(pc.index_in(words, encoded["word"])))
 
     def encode(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts, and the texts' offsets among them."""
