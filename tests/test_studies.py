@@ -147,11 +147,22 @@ def test_tuning_trains_every_trial_until_it_stops_improving(spark, work, out, st
     trials = studies.tune_boosted_model(spark, work.feature_store(), out, 4).toPandas()
     assert len(trials) == trials["wape"].nunique() == 4
     assert trials["wape"].tolist() == pytest.approx(trials["fold_wape"].map(np.mean).tolist())
-    assert [(last - best, limit) for best, last, limit in stops] == [(boosting.PATIENCE, 2000)] * 12
+    assert [(last - best, limit) for best, last, limit in stops] == [(50, 2000)] * 12
     (best,) = Table(spark, f"{out}/best").read().collect()
     assert best.is_best and trials["is_best"].sum() == 1 and best.wape == trials["wape"].min() < 1
 
 
+def test_tuning_waits_out_a_long_plateau_for_the_smallest_gain(spark, work, out, monkeypatch):
+    def errors(model, *_):
+        return [1.0 if n < 19 else 1 - 1e-6 for n in range(model.getNumTrees)]
+
+    monkeypatch.setattr(boosting.GBTRegressionModel, "evaluateEachIteration", errors)
+    trials = studies.tune_boosted_model(spark, work.feature_store(), out, 1, ["has_inventory"])
+    (trial,) = trials.collect()
+    assert trial.best_round == [20] * 3
+    assert trial.rounds_run == [min(2000, best + 50) for best in trial.best_round]
+
+
 def test_the_holdout_is_forecast_without_its_targets(spark, work, out, stops):
     predictions = studies.categorical_holdout(spark, work.feature_store(), out)
     assert [(last - best, limit) for best, last, limit in stops] == [(boosting.PATIENCE, 5000)]
