@@ -74,22 +74,28 @@ def text_statistics(texts: pa.Array) -> pa.Array:
 
 
 def _described(texts: DataFrame, words: TellingWords) -> DataFrame:
-    """Replace each ``text`` by its ``statistics`` and the ``evidence`` of its words."""
+    """Replace each ``text`` by its ``statistics`` and the ``evidence`` of its words.
+
+    ``sure_evidence`` is given beside it, so that chance words in a long text cannot drown it.
+    """
     others = texts.drop("text")
     names = others.columns
 
     def describe(batch: pa.RecordBatch) -> Iterator[Columns]:
         for rows in text_slices(batch):
             text, taught = rows["text"], rows["taught"].to_numpy(zero_copy_only=False)
-            yield *rows.select(names).columns, text_statistics(text), words.evidence(text, taught)
+            evidence = words.evidence(text, taught), words.evidence(text, taught, sure_only=True)
+            yield *rows.select(names).columns, text_statistics(text), *evidence
 
     fields = ", ".join(map(" ".join, others.dtypes))
-    return per_batch(texts, describe, f"{fields}, statistics array<double>, evidence double")
+    added = "statistics array<double>, evidence double, sure_evidence double"
+    return per_batch(texts, describe, f"{fields}, {added}")
 
 
 def _fit_classifier(rows: DataFrame, max_labelled: int) -> tuple[Column, float]:
     """A row's log odds of being good, and the log odds of the labels that are contained in them."""
-    inputs = [*(F.col("statistics")[i] for i in range(len(STATISTICS))), F.col("evidence")]
+    inputs = [F.col("statistics")[i] for i in range(len(STATISTICS))]
+    inputs += [F.col("evidence"), F.col("sure_evidence")]
     taught = rows.dropna(subset=["statistics", "taught"])
     taught = taught.select("doc_id", F.array(*inputs).alias("inputs"), "taught")
     sample = bounded_sample(taught, max_labelled, ["doc_id"]).toArrow()
@@ -207,7 +213,8 @@ def classify_quality(
         rows = _described(rows.withColumnRenamed("label", "taught"), words)
         rows = materialize(Lookup.of(present, ["doc_id"]).join_to(rows, "left"))
         log_odds, label_log_odds = _fit_classifier(rows, max_labelled)
-        rows = rows.withColumn("log_odds", log_odds).drop("statistics", "evidence", "taught")
+        rows = rows.withColumn("log_odds", log_odds)
+        rows = rows.drop("statistics", "evidence", "sure_evidence", "taught")
         text_score = _probability(F.col("log_odds"))
         rows = with_site_priors(rows.withColumn("value", F.coalesce("label", text_score)))
         prior = F.least(F.greatest("path_prior", F.lit(1e-9)), F.lit(1 - 1e-9))

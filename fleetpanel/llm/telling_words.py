@@ -1,7 +1,7 @@
 """The words that give a bad document away, found by counting them in labelled texts.
 
-A word counts once per text, with A-Z lower-cased. It is telling if bad texts hold it significantly
-more often than they hold words in general, by Dunning's log-likelihood ratio (1993).
+A word counts once per text, with A-Z lower-cased. It is telling if bad texts hold it more often
+than they hold words in general, and Dunning's log-likelihood ratio (1993) says how far to trust it.
 """
 
 from __future__ import annotations
@@ -20,7 +20,8 @@ from fleetpanel.llm.words import Words, tallies
 from fleetpanel.sources.scratch import materialize, scratch_scope
 
 # Chance gives a word this log-likelihood ratio, in either direction, about once in 200 times.
-_LEAST_SIGNIFICANCE = 4.0
+# From there on a word is sure and counts in full; the evidence of a weaker one is shrunk.
+_SURE_SIGNIFICANCE = 4.0
 
 _COUNTS = "word bigint, n_bad double, n_good double"
 
@@ -48,12 +49,16 @@ def _significance(n_bad: np.ndarray, n_good: np.ndarray, bad_share: float) -> np
 
 @dataclass(frozen=True)
 class TellingWords:
-    """Sorted word hashes, the bad and good texts that hold each, and the bad share of all words."""
+    """Sorted word hashes, the bad and good texts that hold each, and the bad share of all words.
+
+    No word that was left out for lack of room is more significant than ``floor``.
+    """
 
     hashes: np.ndarray
     n_bad: np.ndarray
     n_good: np.ndarray
     bad_share: float
+    floor: float = 0.0
 
     @classmethod
     def learn(cls, labelled: DataFrame, max_words: int) -> TellingWords:
@@ -66,22 +71,25 @@ class TellingWords:
                 "coalesce((sum(n_bad) + 0.5D) / (sum(n_bad + n_good) + 1), 0.5D)"
             ).first()
 
-            def significant(batch: pa.RecordBatch) -> Iterator[Columns]:
+            def leaning(batch: pa.RecordBatch) -> Iterator[Columns]:
                 word, n_bad, n_good = (values.to_numpy() for values in batch.columns)
-                ratio = _significance(n_bad, n_good, bad_share)
-                yield [x[ratio > _LEAST_SIGNIFICANCE] for x in (word, n_bad, n_good, ratio)]
+                # Ranked as a good text sees it, lest that text's own label push the word out.
+                ratio = _significance(n_bad, np.maximum(n_good - 1, 0), bad_share)
+                yield [x[ratio > 0] for x in (word, n_bad, n_good, ratio)]
 
-            telling = per_batch(counts.where("n_bad > 0"), significant, f"{_COUNTS}, ratio double")
-            best = telling.orderBy(F.desc("ratio"), "word").limit(max_words).toArrow()
-        best = best.sort_by("word")
-        return cls(*(best[name].to_numpy() for name in counts.columns), bad_share)
+            telling = per_batch(counts.where("n_bad > 0"), leaning, f"{_COUNTS}, ratio double")
+            best = telling.orderBy(F.desc("ratio"), "word").limit(max_words + 1).toArrow()
+        floor = best["ratio"][max_words].as_py() if len(best) > max_words else 0.0
+        best = best.slice(0, max_words).sort_by("word")
+        return cls(*(best[name].to_numpy() for name in counts.columns), bad_share, floor)
 
-    def evidence(self, texts: pa.Array, taught: np.ndarray) -> np.ndarray:
+    def evidence(self, texts: pa.Array, taught: np.ndarray, sure_only: bool = False) -> np.ndarray:
         """How strongly each text's words speak against it; 0 without telling words.
 
         This is the logarithm of the words' summed excess odds, so one damning word stands out in
-        a text of any length. ``taught`` is the label with which a text went into `learn`, or NaN.
-        Such a text is weighed without its own counts, as one that was never seen would be.
+        a text of any length, and several weak ones add up unless ``sure_only`` is set. ``taught``
+        is the label with which a text went into `learn`, or NaN. Such a text is weighed without
+        its own counts, as one that was never seen would be.
         """
         hashes, counts, offsets = _tallied(texts)
         places, found = ragged.find(self.hashes, hashes)
@@ -89,5 +97,7 @@ class TellingWords:
         n_bad = self.n_bad[places] - np.nan_to_num(1 - taught)[owners]
         n_good = self.n_good[places] - np.nan_to_num(taught)[owners]
         odds = (1 + n_bad / self.bad_share) / (1 + n_good / (1 - self.bad_share))
-        telling = _significance(n_bad, n_good, self.bad_share) > _LEAST_SIGNIFICANCE
-        return np.log1p(np.bincount(owners, (odds - 1) * telling * counts[found], len(texts)))
+        ratio = _significance(n_bad, n_good, self.bad_share)
+        least = max(self.floor, _SURE_SIGNIFICANCE) if sure_only else self.floor
+        trust = np.minimum(ratio / _SURE_SIGNIFICANCE, 1) ** 2 * (ratio > least)
+        return np.log1p(np.bincount(owners, (odds - 1) * trust * counts[found], len(texts)))

@@ -81,6 +81,26 @@ def test_a_text_is_not_weighed_by_its_own_label(spark):
     assert strongest.tolist() == [0, 0, common, common_own, 0, 0, 0]
 
 
+def test_several_weak_words_add_up(spark):
+    # The insults are made up for the test, and each is in too few bad texts to be sure of.
+    rows = [("plain words", 1.0)] * 16 + [("blorp snerk grizzle wazzock", 0.0)] * 2
+    words = TellingWords.learn(spark.createDataFrame(rows, "text string, label double"), 9)
+    texts = pa.array(["plain words", "blorp", "blorp snerk", "blorp snerk grizzle wazzock"])
+    none, one, two, four = words.evidence(texts, np.full(4, np.nan))
+    assert 0 == none < one < two < four
+    assert not words.evidence(texts, np.full(4, np.nan), sure_only=True).any()
+
+
+@pytest.mark.parametrize("max_words", [1, 2, 3])
+def test_a_full_word_list_does_not_give_a_texts_own_label_away(spark, max_words):
+    rows = [("plain words", 1.0)] * 20 + [("common", 0.0)] * 5
+    rows += [("first second third", 0.0), ("first", 0.0), ("second", 1.0)]
+    words = TellingWords.learn(spark.createDataFrame(rows, "text string, label double"), max_words)
+    texts = pa.array(["first", "second", "third"])
+    bad, good, unseen = words.evidence(texts, np.array([0, 1, np.nan]))
+    assert bad == good == unseen
+
+
 def test_sites_decide_between_equal_texts_and_sparse_sites_shrink(spark):
     sites = {"good.test/a": (60, 57), "good.test/b": (60, 56), "good.test/forum": (60, 6)}
     sites |= {f"bad.test/{path}": (60, 4) for path in "abc"} | {"tiny.test/a": (1, 0)}
