@@ -8,6 +8,7 @@ recall there. The network only adds findings; it never overrules a rule.
 
 from __future__ import annotations
 
+import logging
 import re
 from dataclasses import dataclass
 from itertools import compress
@@ -26,6 +27,8 @@ from fleetpanel.llm.fitting import bounded_sample, fit_logistic, sigmoid
 from fleetpanel.llm.tasks import column, column_function
 from fleetpanel.sources.scratch import materialize, scratch_scope
 
+log = logging.getLogger(__name__)
+
 # Each rule's pattern, whose last group is the secret, and the secret's least length.
 RULES = {
     "assign": (
@@ -45,6 +48,9 @@ _LONG_TOKEN, _MIXED_TOKEN = 16, 8
 # With fewer findings of either class to learn from or to calibrate on, only the rules apply.
 _LEAST_FINDINGS = 10
 
+# So many harmless examples are made of ordinary words, as a corpus may have few of its own.
+_COMPOUNDS = 200
+
 _FINDINGS = "array<struct<kind: string, start: bigint, end: bigint, probability: double>>"
 _LABELLED = "array<struct<before: string, value: string, after: string, is_secret: boolean>>"
 
@@ -117,12 +123,38 @@ def _per_text(n_texts: int, candidates: list[_Candidate], fields: dict[str, list
     return ragged.to_lists(pa.StructArray.from_arrays(fields.values(), list(fields)), offsets)
 
 
+def _compounds(texts: DataFrame) -> DataFrame:
+    """Harmless findings of a key's length: ordinary words, joined as in names and paths."""
+    texts = bounded_sample(texts.where(F.col("text").rlike("[A-Za-z]")), _COMPOUNDS, ["text"])
+    ordinary = rf"(?<!\S)([A-Za-z][a-z]{{0,{_LONG_TOKEN - 2}}})[.,]?(?!\S)"
+    words = texts.select(F.regexp_extract_all("text", F.lit(ordinary), 1).alias("words"))
+    step = F.ceil(F.size("words") / _COMPOUNDS).cast("int")
+    starts = F.sequence(F.lit(1), F.size("words"), step)
+    runs = F.transform(starts, lambda start: F.slice("words", start, 18))
+    runs = words.where(F.size("words") > 0).select(F.explode(runs).alias("run"))
+
+    def joined(sign: Column, first: int, n_words: int) -> Column:
+        return F.replace(F.array_join(F.slice("run", first, n_words), " "), F.lit(" "), sign)
+
+    space = F.lit(" ")
+    sign = F.get(F.lit(["", "_", "-", "/"]), F.pmod(F.hash("run"), F.lit(4)))
+    length = _LONG_TOKEN + F.pmod(F.hash(F.reverse("run")), F.lit(33))
+    compounds = runs.select(
+        F.right(F.concat(joined(space, 1, 5), space), F.lit(char_cnn.BEFORE)).alias("before"),
+        F.left(joined(sign, 6, 10), length).alias("value"),
+        F.left(F.concat(space, joined(space, 16, 3)), F.lit(char_cnn.AFTER)).alias("after"),
+        F.lit(False).alias("is_secret"),
+    )
+    compounds = compounds.where(F.length("value") >= _LONG_TOKEN).distinct()
+    return compounds.orderBy(F.xxhash64("before", "value"), *compounds.columns).limit(_COMPOUNDS)
+
+
 def weak_findings(docs: DataFrame, text_column: str = "text") -> DataFrame:
     """Labelled findings for a corpus that nobody has reviewed, as `SecretScanner.train` takes them.
 
-    What the rules match counts as secret and every other candidate as harmless. That alone would
-    teach the network nothing new, so each candidate's context is also shown around a generated key,
-    in one of the alphabets that issuers use.
+    What the rules match counts as secret and every other candidate as harmless, as do compounds of
+    the corpus's ordinary words. That alone would teach the network nothing new, so each one's
+    context is also shown around a generated key, in one of the alphabets that issuers use.
     """
 
     def labelled(texts: pa.Array) -> pa.Array:
@@ -135,6 +167,7 @@ def weak_findings(docs: DataFrame, text_column: str = "text") -> DataFrame:
 
     text = column(text_column).cast("string")
     seen = docs.select(F.inline(column_function(labelled, _LABELLED)(text))).distinct()
+    seen = seen.unionByName(_compounds(docs.select(text.alias("text"))))
     seen = seen.withColumn("hex", F.sha2(F.concat("before", "value", "after"), 384))
     base64 = F.base64(F.unhex("hex"))
     base62 = F.translate(base64, "+/", "")
@@ -179,7 +212,7 @@ class SecretScanner:
 
         At most ``max_findings`` distinct rows are used, and those of a quarter of the values are
         held out. Rows without a value or label are ignored, and a null context is empty. Too few
-        findings of either class give a scanner without a network.
+        findings of either class give a scanner without a network, and a warning in the log.
         """
         parts = ["before", "value", "after"]
         usable = findings.dropna(subset=["value", "is_secret"]).fillna("", parts)
@@ -189,7 +222,14 @@ class SecretScanner:
         plain = (ragged.to_binary(*_one_byte_each(sample[part])).to_pylist() for part in parts)
         sightings, labels = list(zip(*plain)), sample["is_secret"].to_numpy()
         held_out = np.array([crc32(value) % 4 == 0 for _, value, _ in sightings], bool)
-        if np.bincount(2 * held_out + labels, minlength=4).min() < _LEAST_FINDINGS:
+        sizes = np.bincount(2 * held_out + labels, minlength=4)
+        if sizes.min() < _LEAST_FINDINGS:
+            log.warning(
+                "Only the rules apply, so other keys go unnoticed: %d harmless and %d secret"
+                " findings to learn from and %d and %d to calibrate on, where each must reach %d",
+                *sizes,
+                _LEAST_FINDINGS,
+            )
             return cls()
         network = char_cnn.train([*compress(sightings, ~held_out)], labels[~held_out], steps, seed)
         scores, truth = network.log_odds([*compress(sightings, held_out)]), labels[held_out]

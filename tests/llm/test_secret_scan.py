@@ -73,6 +73,21 @@ def test_weak_labels_teach_the_network_keys_that_no_rule_knows(spark):
     assert not any(caught[301:])
 
 
+def test_a_small_corpus_without_candidates_still_teaches_the_network(spark):
+    rng = random.Random(3)
+    docs = spark.createDataFrame([(i, prose(rng, 100)) for i in range(10)], DOCS)
+    scanner = SecretScanner.train(weak_findings(docs))
+    values = [made_up_key(rng) for _ in range(100)] + [long_word(rng) for _ in range(100)]
+    texts = [f"{prose(rng, 12)} {value} {prose(rng, 5)}" for value in values]
+    masked = [value not in text for value, text in zip(values, scan(spark, scanner.redact, texts))]
+    assert sum(masked[:100]) >= 90 and sum(masked[100:]) <= 2
+
+
+def test_falling_back_to_the_rules_is_logged(spark, caplog):
+    scanner = SecretScanner.train(spark.createDataFrame([("a ", "b", " c", True)], FINDINGS))
+    assert scanner == SecretScanner() and "Only the rules apply" in caplog.text
+
+
 def test_context_decides_and_held_out_recall_and_calibration_hold(spark):
     rng = random.Random(2)
     chances = {"Bearer ": 0.95, "commit ": 0.02, "value ": 0.5}
