@@ -124,13 +124,13 @@ def backtest_forecaster(
     return forecasts
 
 
-def _walk_forward(features: Store, fold: int, span: Period) -> DataFrame:
+def _walk_forward(features: Store, fold: int, span: Period, origin_stride: int) -> DataFrame:
     """Forecasts for a span by a model that knows only the days before it."""
     eve = (span.start or features.fleet.cutoff) - dt.timedelta(1)
     past = features.days(features.period.within(end=eve))
     training = TrainingSet.select(past, eve)
     inputs = materialize(daily_inputs(features, training.series, training.period))
-    model = Forecaster.fit(inputs, past, training)
+    model = Forecaster.fit(inputs, past, training, origin_stride=origin_stride)
     by_series = training.rows(inputs).where(is_train()).groupBy(*SERIES)
     averages = materialize(by_series.agg(F.avg(TARGET).alias("y_average")))
     days = _around(model, features, averages, span)
@@ -143,17 +143,23 @@ def _walk_forward(features: Store, fold: int, span: Period) -> DataFrame:
 
 
 def walk_forward_backtest(
-    fleet: Fleet, store: str, out: str, spans: Sequence[Sequence[dt.date]] | None = None
+    fleet: Fleet,
+    store: str,
+    out: str,
+    spans: Sequence[Sequence[dt.date]] | None = None,
+    origin_stride: int = HORIZON_DAYS,
 ) -> DataFrame:
     """Retrain before each span and forecast it 20 days at a time; publish forecasts and errors.
 
     A span is a first and a last date. By default they are the three time-ordered folds' blocks.
+    ``origin_stride`` is as in `train_forecaster`; at 1, each day is learned from all its origins.
     """
     features = Store(fleet, store)
     blocks = [fold.validation for fold in time_folds(features.period)] or [Period()]
     numbered = enumerate([Period(*span) for span in spans] if spans else blocks, 1)
+    fits = [partial(_walk_forward, features, *n, origin_stride) for n in numbered]
     with scratch_scope(fleet.spark):
-        folds = in_parallel(fleet.spark, [partial(_walk_forward, features, *n) for n in numbered])
+        folds = in_parallel(fleet.spark, fits)
         forecasts = publish(reduce(DataFrame.union, folds), f"{out}/forecasts")
     plain = metrics.wape("y_true", "y_average").alias("wape_average")
     medians = forecasts.withColumnRenamed(scenarios.MEDIAN, "y_hat")

@@ -267,6 +267,20 @@ def test_walking_forward_retrains_before_each_span(spark, made_up_dir, defined,
     assert Table(spark, f"{out}/errors").read().count() == len(averages)
 
 
+def test_walking_forward_can_learn_from_every_origin(spark, made_up_dir, defined, out, monkeypatch):
+    sizes = []
+
+    def counted(examples, *settings):
+        sizes.append(examples.where("NOT is_validation").count())
+        return fit_quantiles(examples, *settings)
+
+    monkeypatch.setattr("fleetpanel.models.forecaster.fit_quantiles", counted)
+    work, spans = Workspace(spark, made_up_dir), [(TRAIN_CUTOFF + dt.timedelta(1), LAST_DAY)]
+    store = work.feature_store()
+    forecast_jobs.walk_forward_backtest(work.fleet, store, out, spans, origin_stride=1)
+    assert sizes == [20 * (defined("training_rows")["split"] == "train").sum()]
+
+
 def test_planted_holiday_and_opposite_age_effects_are_found(spark):
     period = Period(dt.date(2024, 1, 1), TRAIN_CUTOFF)
     series = spark.range(24).selectExpr(
