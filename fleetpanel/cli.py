@@ -100,8 +100,7 @@ _OPTIONS = {
     "test_days": {"type": int, "help": "days to hold out"},
     "n_folds": {"type": int, "help": "number of time-ordered folds"},
     "n_trials": {"type": int, "help": "number of settings to try"},
-    "patience": {"type": int, "help": "rounds without improvement that end boosting"},
-    "tolerance": {"type": float, "help": "share of the error that an improvement must exceed"},
+    "max_broadcast_rows": {"type": int, "help": "most distinct binned rows to send to each fit"},
     "max_iterations": {"type": int, "help": "limit on training passes"},
     "origin_stride": {"type": int, "help": "days between the origins of training examples"},
     "allow_empty": {"action": "store_true", "help": "store a flat model if nothing can be learned"},

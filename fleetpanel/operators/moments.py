@@ -33,6 +33,21 @@ def as_list_column(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def packed(matrix: np.ndarray) -> pa.BinaryArray:
+    """Each row of a matrix as one binary value, which Spark moves far faster than an array."""
+    kind, data = pa.binary(matrix.shape[1] * matrix.itemsize), np.ascontiguousarray(matrix)
+    return pa.Array.from_buffers(kind, len(matrix), [None, pa.py_buffer(data)]).cast(pa.binary())
+
+
+def unpacked(column: pa.Array | pa.ChunkedArray, dtype: type, width: int) -> np.ndarray:
+    """The inverse of `packed`."""
+    size = width * np.dtype(dtype).itemsize
+    rows = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    rows = rows.cast(pa.binary(size))
+    values = np.frombuffer(rows.buffers()[1] or b"", dtype, len(rows) * width, rows.offset * size)
+    return values.reshape(len(rows), width)
+
+
 def sum_over_batches(
     rows: DataFrame, statistic: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
 ) -> np.ndarray:
@@ -53,6 +68,36 @@ def sum_over_batches(
     return total
 
 
+def merge_in_stages(
+    partials: DataFrame,
+    n_parts: int,
+    merge: Callable[[pa.Table], pa.Table],
+    keys: Sequence[str] = (),
+    fan_in: int = 32,
+) -> DataFrame:
+    """Reduce rows with a ``part`` below ``n_parts`` to one per key, ``fan_in`` parts at a time.
+
+    ``merge`` turns some rows into one of the same columns. No task sees the rows of all parts.
+    """
+    while n_parts > 1:
+        coarser = partials.withColumn("part", (F.col("part") / fan_in).cast("int"))
+        partials = coarser.groupBy(*keys, "part").applyInArrow(merge, coarser.schema)
+        n_parts = -(-n_parts // fan_in)
+    return partials
+
+
+def sum_by_key(partials: DataFrame) -> dict[int, np.ndarray]:
+    """Add up the packed doubles in ``sums``, of which each task gives one row per ``key``."""
+
+    def add(rows: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(sums.as_buffer()) for sums in rows["sums"])
+        return rows.slice(0, 1).drop_columns("sums").append_column("sums", [[total.tobytes()]])
+
+    numbered = partials.select("key", F.spark_partition_id().alias("part"), "sums")
+    totals = merge_in_stages(numbered, partials.rdd.getNumPartitions(), add, ["key"]).toArrow()
+    return {row["key"]: np.frombuffer(row["sums"]) for row in totals.to_pylist()}
+
+
 def _pair_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One task's centred moments for every ordered pair of columns, over rows that have both."""
     shift = None

@@ -3,7 +3,7 @@
 import re
 import tempfile
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -73,6 +73,25 @@ def result_only(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFram
         return _written(build(), folder)
 
 
+class Generations:
+    """The successive states of a long loop, of which only the newest stays stored."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark, self._parent, self._newest = spark, _scratch_parent(spark), ExitStack()
+
+    def next(self, rows: DataFrame) -> DataFrame:
+        """Materialize ``rows``, which may read the state before, and then release that one."""
+        with ExitStack() as held:
+            folder = held.enter_context(files.temporary_folder(self._spark, self._parent))
+            stored = _written(rows, folder)
+            self.close()
+            self._newest = held.pop_all()
+        return stored
+
+    def close(self) -> None:
+        self._newest.close()
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Like `materialize`, for rows too large for Parquet's reader to take thousands at a time."""
     context = rows.sparkSession.sparkContext

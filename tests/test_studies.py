@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from fleetpanel.config import PANEL_KEY, TARGET
 from fleetpanel.jobs import studies
-from fleetpanel.models import boosting, ridge, selection, sequence, tabular
+from fleetpanel.models import ridge, selection, sequence, tabular
+from fleetpanel.models.boosting import Boosting, Ensemble
 from fleetpanel.operators import features
 from fleetpanel.operators.folds import random_folds
 from fleetpanel.plans.definitions import definition
@@ -106,33 +107,29 @@ def test_a_sequence_forecast_knows_nothing_of_its_own_day_or_later(work):
     assert untrained.to_dict() == {2: True, 3: False, 4: False}
 
 
-def test_features_lower_the_error_of_the_calendar_alone(spark, made_up_dir):
-    steps = queries.forward_ablation(spark, made_up_dir).orderBy("step").collect()
-    assert [step.n_features for step in steps] == [7, 5, 3, 4, 3, 3, 1]
-    # Anything near 0 would mean that the day's own revenue had leaked in.
-    assert 0.4 < steps[-1].wape < steps[0].wape
-
-
 @pytest.fixture
 def stops(monkeypatch):
-    """For each finished fit: its best round, the round at which it stopped, and its limit."""
-    found, rule = [], boosting.Boosting.stopping_point
-
-    def watched(settings, errors):
-        best, last = rule(settings, errors)
-        if last <= len(errors):
-            found.append((best, last, settings.max_trees))
-        return best, last
-
-    monkeypatch.setattr(boosting.Boosting, "stopping_point", watched)
+    """For each fit: its patience and its limit on rounds, once it has proved to keep both."""
+    found, fit_all = [], selection.fit_all
+
+    def watched(spark, fits, *options):
+        outcomes = fit_all(spark, fits, *options)
+        for fit, outcome in zip(fits, outcomes, strict=True):
+            best, limit = np.argmin(outcome.errors) + 1, fit.settings.max_trees
+            assert outcome.best_round == best
+            assert outcome.rounds_run == min(best + fit.settings.patience, limit)
+            found.append((fit.settings.patience, limit))
+        return outcomes
+
+    monkeypatch.setattr(selection, "fit_all", watched)
     return found
 
 
-def test_boosting_passes_through_a_short_plateau_but_not_a_long_one():
-    errors = [9, 5, 5, 5.1, 4, 4, 4, 4, 1]
-    assert boosting.Boosting(patience=2).stopping_point(errors) == (2, 4)
-    assert boosting.Boosting(patience=3).stopping_point(errors) == (5, 8)
-    assert boosting.Boosting(patience=4, max_trees=10).stopping_point(errors) == (9, 10)
+def test_features_lower_the_error_of_the_calendar_alone(spark, made_up_dir, stops):
+    steps = queries.forward_ablation(spark, made_up_dir).orderBy("step").collect()
+    assert [step.n_features for step in steps] == [7, 5, 3, 4, 3, 3, 1]
+    # Anything near 0 would mean that the day's own revenue had leaked in.
+    assert 0.4 < steps[-1].wape < steps[0].wape and stops == [(50, 500)] * 21
 
 
 def test_same_day_figures_come_from_the_day_before(work):
@@ -143,45 +140,76 @@ def test_same_day_figures_come_from_the_day_before(work):
     assert_same_rows(*(rows.select(*PANEL_KEY, *names).toArrow() for rows in (joined, lagged)))
 
 
+def test_the_search_covers_the_range_of_all_six_settings():
+    trials = selection.random_settings(60)
+    ranges = {
+        "max_leaves": (31, 127),
+        "learning_rate": (0.01, 0.2),
+        "min_leaf_rows": (20, 300),
+        "feature_share": (0.6, 1),
+        "l1": (0, 5),
+        "l2": (0, 5),
+    }
+    for name, (low, high) in ranges.items():
+        tried, margin = [getattr(trial, name) for trial in trials], (high - low) / 15
+        assert low <= min(tried) < low + margin and high - margin < max(tried) <= high
+    assert len(set(trials)) == 60
+    assert sum(trial.learning_rate < (0.01 * 0.2) ** 0.5 for trial in trials) == 30
+
+
 def test_tuning_trains_every_trial_until_it_stops_improving(spark, work, out, stops):
     trials = studies.tune_boosted_model(spark, work.feature_store(), out, 4).toPandas()
-    assert len(trials) == trials["wape"].nunique() == 4
+    assert len(trials) == trials["wape"].nunique() == 4 and stops == [(50, 2000)] * 12
     assert trials["wape"].tolist() == pytest.approx(trials["fold_wape"].map(np.mean).tolist())
-    assert [(last - best, limit) for best, last, limit in stops] == [(50, 2000)] * 12
+    best_rounds = np.stack(trials["best_round"])
+    assert (np.stack(trials["rounds_run"]) == np.minimum(best_rounds + 50, 2000)).all()
+    slowest, fastest = best_rounds[trials["learning_rate"].to_numpy().argsort()[[0, -1]]]
+    assert (slowest > 2 * fastest).all()
     (best,) = Table(spark, f"{out}/best").read().collect()
     assert best.is_best and trials["is_best"].sum() == 1 and best.wape == trials["wape"].min() < 1
 
 
-def test_tuning_waits_out_a_long_plateau_for_the_smallest_gain(spark, work, out, monkeypatch):
-    def errors(model, *_):
-        return [1.0 if n < 19 else 1 - 1e-6 for n in range(model.getNumTrees)]
-
-    monkeypatch.setattr(boosting.GBTRegressionModel, "evaluateEachIteration", errors)
-    trials = studies.tune_boosted_model(spark, work.feature_store(), out, 1, ["has_inventory"])
-    (trial,) = trials.collect()
-    assert trial.best_round == [20] * 3
-    assert trial.rounds_run == [min(2000, best + 50) for best in trial.best_round]
+def test_tuning_in_shared_passes_gives_the_same_trials_and_ties_go_to_the_first(work):
+    trials = [Boosting(max_leaves=4, learning_rate=0.9, l1=1, l2=2, max_trees=2)] * 2
+    found = [
+        selection.tune(work.features(), trials, ["dow", "lag_7", "rh"], 2, limit).toArrow()
+        for limit in (0, 10**6)
+    ]
+    assert_same_rows(*found)
+    assert found[1].sort_by("trial")["is_best"].to_pylist() == [True, False]
 
 
 def test_the_holdout_is_forecast_without_its_targets(spark, work, out, stops):
     predictions = studies.categorical_holdout(spark, work.feature_store(), out)
-    assert [(last - best, limit) for best, last, limit in stops] == [(boosting.PATIENCE, 5000)]
+    assert stops == [(150, 5000)]
     last_days = F.col("date") > LAST_DAY - dt.timedelta(30)
     assert predictions.count() == work.features().where(last_days).count()
     assert Table(spark, f"{out}/scores").read().first().wape < 0.7
 
     label = F.when(last_days, 0.0).otherwise(F.col(selection.LOG_REVENUE))
     spoiled = work.features().withColumn(selection.LOG_REVENUE, label)
-    assert_same_rows(selection.categorical_holdout(spoiled).toArrow(), predictions.toArrow())
+    assert_same_rows(selection.categorical_holdout(spoiled)[0].toArrow(), predictions.toArrow())
 
 
-def test_the_boosted_baseline_beats_the_mean_and_can_be_reloaded(spark, made_up_dir, work):
+def test_the_boosted_baseline_beats_the_mean_and_can_be_reloaded(spark, made_up_dir, work, stops):
     predictions = queries.boosted_baseline(spark, made_up_dir)
     assert unexplained(predictions.where("is_holdout").toPandas(), np.asarray) < 0.8
     shares = stored(work, "boosted_baseline/importances").set_index("input")["importance"]
     assert shares.sum() == pytest.approx(1) and shares["roll_mean_7"] > shares["rh"]
 
-    model = boosting.load_trees(spark, work.path("boosted_baseline/model"))
-    rows = boosting.with_features(random_folds(work.features()), tabular.DAILY_INPUTS)
-    again = model.transform(rows).select(*PANEL_KEY, F.col("prediction").alias("y_hat"))
-    assert_same_rows(again.toArrow(), predictions.select(*PANEL_KEY, "y_hat").toArrow())
+    model = Ensemble.load(spark, work.path("boosted_baseline/model"))
+    again = model.predict(random_folds(work.features())).withColumnRenamed("prediction", "y_hat")
+    assert_same_rows(*(rows.select(*PANEL_KEY, "y_hat").toArrow() for rows in (again, predictions)))
+
+    watched = again.where("is_inner_validation AND NOT is_holdout").toPandas()
+    lowest = stored(work, "boosted_baseline/learning_curve")["validation_loss"].min()
+    assert np.mean((watched[TARGET] - watched["y_hat"]) ** 2) == pytest.approx(lowest)
+    assert stops == [(50, 10_000)]
+
+
+def test_the_boosted_studies_take_an_empty_store(work):
+    nothing = work.features().limit(0)
+    assert selection.tune(nothing, selection.random_settings(2)).isEmpty()
+    assert selection.forward_ablation(nothing).isEmpty()
+    assert selection.categorical_holdout(nothing)[0].isEmpty()
+    assert selection.boosted_baseline(nothing)[0].isEmpty()
