@@ -67,6 +67,29 @@ class Lookup:
         return salted.join(copies, [*self.keys, "_salt"], how).drop("_salt")
 
 
+def join_evenly(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: list[str],
+    item: str,
+    loads: DataFrame | None = None,
+    limit: int = 100_000,
+) -> DataFrame:
+    """Join ``rows`` to a large table with one row per key, salting only the crowded keys.
+
+    A key's rows are dealt by ``item`` into shares of about ``limit``. ``loads`` has each key's
+    ``n_rows``, if those have already been counted.
+    """
+    if loads is None:
+        loads = rows.groupBy(*keys).agg(F.count("*").alias("n_rows"))
+    shares = loads.select(*keys, F.ceil(F.col("n_rows") / limit).cast("int").alias("_n_salts"))
+    crowded = Lookup.of(materialize(shares.where("_n_salts > 1")), keys)
+    n_salts = F.coalesce("_n_salts", F.lit(1))
+    salted = crowded.join_to(rows, "left").withColumn("_salt", salt(item, n_salts))
+    copies = crowded.join_to(table, "left").withColumn("_salt", every_salt(n_salts))
+    return salted.join(copies.hint("merge"), [*keys, "_salt"]).drop("_salt", "_n_salts")
+
+
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> tuple[DataFrame, int]:
     """Number all rows from 1 in the given order, and count them, without a one-task window.
 

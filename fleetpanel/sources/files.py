@@ -5,8 +5,12 @@ import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
+import pyarrow.fs
 from pyspark.sql import SparkSession
 
+# The schemes that Hadoop and Arrow name differently.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3", "wasb": "abfs", "wasbs": "abfss"}
+
 
 def _locate(spark: SparkSession, path: str) -> tuple:
     """The Hadoop file system that serves ``path``, and the path as its object."""
@@ -25,6 +29,20 @@ def qualified(spark: SparkSession, path: str) -> str:
     return _locate(spark, system.makeQualified(location).toString())[1].toUri().toString()
 
 
+def arrow_uri(uri: str) -> str:
+    """A `qualified` URI as Arrow spells it."""
+    scheme, colon, rest = uri.partition(":")
+    return _ARROW_SCHEMES.get(scheme, scheme) + colon + rest
+
+
+def in_arrow(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """The Arrow file system and path of a `qualified` URI, for tasks that stream or seek.
+
+    Arrow takes its credentials from the environment, not from Hadoop's settings.
+    """
+    return pyarrow.fs.FileSystem.from_uri(arrow_uri(uri))
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
     return system.isFile(location)
