@@ -5,16 +5,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetpanel.functions.numeric import doubles
 from fleetpanel.llm.bpe import BpeCodec
 from fleetpanel.llm.embeddings import near_duplicate_vectors
+from fleetpanel.llm.filter_audit import audit_filters, failing_ids, later_copies
 from fleetpanel.llm.jaccard import near_duplicates
+from fleetpanel.llm.lines import remove_common_lines
 from fleetpanel.llm.maxscore import quantized, top_k
 from fleetpanel.llm.packing import pack
 from fleetpanel.llm.quality import classify_quality
 from fleetpanel.llm.secret_scan import RULES, SecretScanner, weak_findings
 from fleetpanel.llm.substrings import remove_repeats
 from fleetpanel.llm.urls import Rule, UrlFilter, weak_labels
+from fleetpanel.llm.whitening import Whitening, is_finite
 from fleetpanel.llm.words import SPACES
+from fleetpanel.sources.scratch import materialize, result_only
 
 URL_RULES = (
     Rule("block", "net"),
@@ -125,3 +130,73 @@ def pack_documents(docs: DataFrame) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies among the packed sequences."""
     return pack_documents(read_table(spark, data_dir, "documents")).drop("ids")
+
+
+def whitened_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight leading whitened components of each embedding, taken in steps of 1/1024.
+
+    The entries are also moved far from 0, which a covariance survives only if it is centred first.
+    ``deviation`` is n squared times the vector's squared distance from the mean, as an exact check
+    on the fitted sums; it is null where it would not fit a long.
+    """
+
+    def components() -> DataFrame:
+        usable = read_table(spark, data_dir, "embeddings").where(is_finite(F.col("embedding")))
+        whole = F.transform("embedding", lambda c: F.floor(1024 * c.cast("double")) + F.lit(1e5))
+        vectors = materialize(usable.select("vec_id", whole.alias("x")))
+        fit = Whitening.fit(vectors, 8, "x")
+
+        def from_mean(x: Column, total: Column) -> Column:
+            return F.try_subtract(F.try_multiply(x, F.lit(fit.n)), total)
+
+        longs = (array.try_cast("array<bigint>") for array in (F.col("x"), doubles(fit.total)))
+        deviation = F.aggregate(
+            F.zip_with(*longs, from_mean),
+            F.lit(0).cast("bigint"),
+            lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)),
+        )
+        added = {"deviation": deviation, "whitened": fit.transform(F.col("x"))}
+        whitened = materialize(vectors.withColumns(added).drop("x"))
+        return whitened.select("vec_id", "deviation", F.posexplode("whitened")).select(
+            "vec_id",
+            (F.col("pos") + 1).alias("component"),
+            F.lit(fit.n).cast("bigint").alias("n"),
+            "deviation",
+            F.col("col").alias("whitened"),
+            F.get(doubles(fit.explained).cast("array<double>"), "pos").alias("explained"),
+            F.lit(fit.identity_error(whitened)).alias("identity_error"),
+        )
+
+    return result_only(spark, components)
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source, what five filters remove and cost at each step of each of their 120 orders.
+
+    They reject texts that are (A) short, (B) repetitive, (C) full of capitals, (D) marked by
+    symbols, and (E) copies of an earlier one.
+    """
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    text = F.coalesce("text", F.lit(""))
+    words = F.regexp_extract_all(text, F.lit(f"[^{SPACES}]+"), 0)
+    conditions = {
+        "A": F.size(words) < 50,
+        "B": 100.0 * F.size(F.array_distinct(words)) < 65.0 * F.size(words),
+        "C": 100.0 * F.regexp_count(text, F.lit("[A-Z]")) > 5.0 * F.length(text),
+        "D": text.rlike("[#$%&*|]"),
+    }
+    labelled = {"good": labels.where("quality = 1"), "toxic": labels.where("toxic = 1")}
+
+    def audited() -> DataFrame:
+        failing = failing_ids(docs, conditions) | {"E": later_copies(docs)}
+        return audit_filters(docs, failing, labelled, part=F.col("source"), separator="")
+
+    return result_only(spark, audited)
+
+
+def common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that each document loses for being in three or more, and a digest of the rest."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    cut = remove_common_lines(docs, min_length=20, min_documents=3)
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256")
+    return cut.select("doc_id", "n_lines", "n_dropped", digest)

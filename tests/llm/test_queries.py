@@ -1,8 +1,11 @@
 import hashlib
+import random
 import zlib
+from math import inf, nan
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
@@ -10,7 +13,9 @@ from tokenizers import Tokenizer
 from fleetpanel.llm import queries
 from fleetpanel.llm.definitions import definition
 from tests.compare import assert_same_rows
+from tests.llm.corpus import prose
 from tests.llm.test_secret_scan import by_rules
+from tests.llm.test_whitening import assert_equal_up_to_signs, by_full_decomposition
 
 
 def sha256(text):
@@ -18,41 +23,100 @@ def sha256(text):
 
 
 @pytest.fixture(scope="module")
-def texts(sample_dir):
-    rows = pq.read_table(f"{sample_dir}/documents.parquet").to_pylist()
+def corpus_dir(sample_dir, tmp_path_factory):
+    """The sample's tables, with null, empty and extreme rows that are made up for the tests."""
+    folder = tmp_path_factory.mktemp("corpus")
+    texts = [None, None, "", " \n\t", "😀\0", "x" * 50_000, prose(random.Random(0), 30_000)]
+    vectors = [None, [0.0] * 64, [nan] * 64, [inf] * 64, [None] * 64, [500.0] + [0.0] * 63]
+    added = {
+        "documents": [{"doc_id": -n, "text": text} for n, text in enumerate(texts, 1)],
+        "embeddings": [{"vec_id": -50 * n, "embedding": x} for n, x in enumerate(vectors, 1)],
+        "labels": [{"doc_id": -1, "quality": 1}, {"doc_id": -3}, {"doc_id": -99, "toxic": 1}],
+        "pages": [{"page_id": -n, "url": url} for n, url in enumerate([None, "", "://", "a" * 9999], 1)],
+    }
+    for name, rows in added.items():
+        table = pq.read_table(f"{sample_dir}/{name}.parquet")
+        table = pa.concat_tables([table, pa.Table.from_pylist(rows, table.schema)])
+        pq.write_table(table, folder / f"{name}.parquet")
+    return str(folder)
+
+
+@pytest.fixture(scope="module")
+def texts(corpus_dir):
+    rows = pq.read_table(f"{corpus_dir}/documents.parquet").to_pylist()
     return {row["doc_id"]: row["text"] or "" for row in rows}
 
 
-@pytest.mark.parametrize("name", ["shingle_components", "repeated_passages", "nearest_vectors"])
-def test_query_matches_its_sql(spark, sample_dir, name):
+@pytest.mark.parametrize(
+    "name",
+    [
+        "shingle_components",
+        "repeated_passages",
+        "nearest_vectors",
+        "filter_interactions",
+        "common_lines",
+    ],
+)
+def test_query_matches_its_sql(spark, corpus_dir, name):
     with duckdb.connect() as connection:
-        for table in ("documents", "embeddings"):
-            connection.register(table, pq.read_table(f"{sample_dir}/{table}.parquet"))
+        for table in ("documents", "embeddings", "labels"):
+            connection.register(table, pq.read_table(f"{corpus_dir}/{table}.parquet"))
         expected = connection.sql(definition(name)).to_arrow_table()
-    assert_same_rows(getattr(queries, name)(spark, sample_dir).toArrow(), expected)
+    assert_same_rows(getattr(queries, name)(spark, corpus_dir).toArrow(), expected)
+
+
+def test_whitened_components_match_a_full_decomposition(spark, corpus_dir):
+    rows = pq.read_table(f"{corpus_dir}/embeddings.parquet").sort_by("vec_id").to_pylist()
+    rows = [row for row in rows if np.isfinite(np.array(row["embedding"], float)).all()]
+    x = np.floor(1024 * np.array([row["embedding"] for row in rows])).astype(int) + 100_000
+    found = queries.whitened_components(spark, corpus_dir).toPandas()
+    found = found.pivot(index="vec_id", columns="component")
+    expected, shares = by_full_decomposition(x, 8)
+    assert found.index.tolist() == [row["vec_id"] for row in rows]
+    assert_equal_up_to_signs(found["whitened"][[*range(1, 9)]].to_numpy(), expected, 1e-6)
+    assert np.allclose(found["explained"], shares, rtol=1e-8, atol=0)
+    assert found["deviation"][8].tolist() == ((len(x) * x - x.sum(0)) ** 2).sum(1).tolist()
+    assert (found["n"] == len(x)).all(axis=None) and (found["identity_error"] < 1e-9).all(axis=None)
+
+
+def test_every_document_and_page_gets_a_verdict(spark, corpus_dir, texts):
+    keep = dict(queries.document_quality(spark, corpus_dir).select("doc_id", "keep").collect())
+    assert keep.keys() == texts.keys() and not any(keep[i] for i in texts if not texts[i].strip())
+    pages = queries.url_verdicts(spark, corpus_dir).toPandas().set_index("page_id")
+    assert len(pages) == pq.read_metadata(f"{corpus_dir}/pages.parquet").num_rows
+    assert pages["verdict"].isin(["allow", "block"]).all()
+    assert (pages.loc[[-1, -2, -3, -4], ["host", "path"]] == "").all(axis=None)
+
+
+@pytest.mark.parametrize("name", ["whitened_components", "filter_interactions", "common_lines"])
+def test_empty_tables_give_no_rows(spark, corpus_dir, tmp_path, name):
+    for table in ("documents", "embeddings", "labels"):
+        schema = pq.read_schema(f"{corpus_dir}/{table}.parquet")
+        pq.write_table(schema.empty_table(), tmp_path / f"{table}.parquet")
+    assert getattr(queries, name)(spark, str(tmp_path)).collect() == []
 
 
-def test_token_digests_match_the_library(spark, sample_dir, texts):
+def test_token_digests_match_the_library(spark, corpus_dir, texts):
     library = Tokenizer.from_file(queries.tokenizer_file("byte_bpe_50k.json"))
     encoded = {doc_id: library.encode(text).ids for doc_id, text in texts.items()}
-    assert sorted(queries.token_round_trip(spark, sample_dir).collect()) == sorted(
+    assert sorted(queries.token_round_trip(spark, corpus_dir).collect()) == sorted(
         (
             i, len(ids), sha256(",".join(map(str, ids))), sha256(texts[i])
         ) for i, ids in encoded.items()
     )
 
 
-def test_piece_checksums_match_the_library(spark, sample_dir, texts):
+def test_piece_checksums_match_the_library(spark, corpus_dir, texts):
     library = Tokenizer.from_file(queries.tokenizer_file("word_bpe_49k.json"))
     encoded = {i: np.array([*library.encode(text).ids, 2], "<u4") for i, text in texts.items()}
-    pieces = queries.packed_pieces(spark, sample_dir).collect()
+    pieces = queries.packed_pieces(spark, corpus_dir).collect()
     assert sum(piece.length for piece in pieces) == sum(map(len, encoded.values()))
     for piece in pieces:
         assert piece.ids_crc32 == zlib.crc32(encoded[piece.doc_id][piece.start :][: piece.length])
 
 
-def test_secret_digests_match_plain_patterns(spark, sample_dir, texts):
-    found = queries.secret_findings(spark, sample_dir).collect()
+def test_secret_digests_match_plain_patterns(spark, corpus_dir, texts):
+    found = queries.secret_findings(spark, corpus_dir).collect()
     assert sorted(row.doc_id for row in found) == sorted(texts)
     for row in found:
         spans = [":".join(map(str, span)) for span in by_rules(texts[row.doc_id])]
