@@ -46,7 +46,8 @@ def shingle_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses to earlier 20-word windows, and a digest of the words it keeps."""
     cut = remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"), 20)
-    kept = F.trim(F.regexp_replace("text", f"[{SPACES}]{{2,}}|[{SPACES}&&[^ ]]", " "))
+    text = F.coalesce("text", F.lit(""))
+    kept = F.trim(F.regexp_replace(text, f"[{SPACES}]{{2,}}|[{SPACES}&&[^ ]]", " "))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
 
 

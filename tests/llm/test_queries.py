@@ -28,11 +28,12 @@ def corpus_dir(sample_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("corpus")
     texts = [None, None, "", " \n\t", "😀\0", "x" * 50_000, prose(random.Random(0), 30_000)]
     vectors = [None, [0.0] * 64, [nan] * 64, [inf] * 64, [None] * 64, [500.0] + [0.0] * 63]
+    urls = [None, "", "://", "a" * 9999]
     added = {
         "documents": [{"doc_id": -n, "text": text} for n, text in enumerate(texts, 1)],
         "embeddings": [{"vec_id": -50 * n, "embedding": x} for n, x in enumerate(vectors, 1)],
         "labels": [{"doc_id": -1, "quality": 1}, {"doc_id": -3}, {"doc_id": -99, "toxic": 1}],
-        "pages": [{"page_id": -n, "url": url} for n, url in enumerate([None, "", "://", "a" * 9999], 1)],
+        "pages": [{"page_id": -n, "url": url} for n, url in enumerate(urls, 1)],
     }
     for name, rows in added.items():
         table = pq.read_table(f"{sample_dir}/{name}.parquet")
