@@ -29,13 +29,15 @@ from fleetpanel.sources.scratch import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
+_ASSIGNED_NAME = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
+_VALUE_SIGN = "[A-Za-z0-9+/_.=-]"
+
+# A secret that only the name before it gives away.
+ASSIGNMENT = _ASSIGNED_NAME + _VALUE_SIGN + "{6,}"
+
 # Each rule's pattern, whose last group is the secret, and the secret's least length.
 RULES = {
-    "assign": (
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
-        r"([A-Za-z0-9+/_.=-]+)",
-        6,
-    ),
+    "assign": (f"{_ASSIGNED_NAME}({_VALUE_SIGN}+)", 6),
     "access": (r"(AKIA[A-Z0-9]{16,})", 20),
     "hex": (r"([0-9a-f]{24,})", 24),
 }
@@ -45,11 +47,23 @@ LEARNED = "learned"
 _TOKEN_SIGNS = b"+/_-"
 _LONG_TOKEN, _MIXED_TOKEN = 16, 8
 
+# A candidate with a calibrated chance of 95% is reported even if the recall is met without it.
+_SURE_LOG_ODDS = 3.0
+
 # With fewer findings of either class to learn from or to calibrate on, only the rules apply.
 _LEAST_FINDINGS = 10
 
-# So many harmless examples are made of ordinary words, as a corpus may have few of its own.
-_COMPOUNDS = 200
+# A token is plainly harmless if it only joins numbers and words, each in an ordinary case.
+_PLAIN_PIECE = r"\d*+(?:[A-Z]++(?![a-z])|[a-z]*+(?:[A-Z][a-z]{2,}+)*+)\d*+"
+_PLAIN = re.compile(rf"{_PLAIN_PIECE}(?:[+/_-]{_PLAIN_PIECE})*+".encode())
+
+# Parts of ordinary names and paths, for harmless examples where a text has few Latin words.
+_COMMON_WORDS = """
+account address archive article backup category client comment config content customer data default
+document download example file folder gallery handler header image index item library manager media
+message module network news number object order page product profile project release report request
+resource search server service setting static status system table template update user version video
+""".split()
 
 _FINDINGS = "array<struct<kind: string, start: bigint, end: bigint, probability: double>>"
 _LABELLED = "array<struct<before: string, value: string, after: string, is_secret: boolean>>"
@@ -123,51 +137,62 @@ def _per_text(n_texts: int, candidates: list[_Candidate], fields: dict[str, list
     return ragged.to_lists(pa.StructArray.from_arrays(fields.values(), list(fields)), offsets)
 
 
-def _compounds(texts: DataFrame) -> DataFrame:
-    """Harmless findings of a key's length: ordinary words, joined as in names and paths."""
-    texts = bounded_sample(texts.where(F.col("text").rlike("[A-Za-z]")), _COMPOUNDS, ["text"])
-    ordinary = rf"(?<!\S)([A-Za-z][a-z]{{0,{_LONG_TOKEN - 2}}})[.,]?(?!\S)"
-    words = texts.select(F.regexp_extract_all("text", F.lit(ordinary), 1).alias("words"))
-    step = F.ceil(F.size("words") / _COMPOUNDS).cast("int")
+def _compounds(texts: DataFrame, n_compounds: int) -> DataFrame:
+    """Harmless findings of a key's length: ordinary words, joined as in names and paths.
+
+    Their contexts come from the texts, in whatever script, and so do their words if there are any.
+    """
+    texts = bounded_sample(texts.where(F.col("text").rlike(r"\S")), n_compounds, ["text"])
+    words = texts.select(F.regexp_extract_all("text", F.lit(r"\S{1,15}"), 0).alias("words"))
+    step = F.ceil(F.size("words") / n_compounds).cast("int")
     starts = F.sequence(F.lit(1), F.size("words"), step)
     runs = F.transform(starts, lambda start: F.slice("words", start, 18))
-    runs = words.where(F.size("words") > 0).select(F.explode(runs).alias("run"))
+    runs = words.select(F.explode(runs).alias("run")).distinct()
+    runs = runs.orderBy(F.xxhash64("run"), "run").limit(n_compounds)
+
+    def common_word(n: int) -> Column:
+        return F.get(F.lit(_COMMON_WORDS), F.pmod(F.hash("run", F.lit(n)), len(_COMMON_WORDS)))
 
-    def joined(sign: Column, first: int, n_words: int) -> Column:
-        return F.replace(F.array_join(F.slice("run", first, n_words), " "), F.lit(" "), sign)
+    def ordinary(word: Column) -> Column:
+        return F.regexp_extract(word, r"^([A-Za-z][a-z]*)[.,]?$", 1)
 
-    space = F.lit(" ")
+    own_words = F.array_remove(F.transform(F.slice("run", 6, 10), ordinary), "")
+    parts = F.array_join(F.concat(own_words, F.array(*map(common_word, range(4)))), " ")
     sign = F.get(F.lit(["", "_", "-", "/"]), F.pmod(F.hash("run"), F.lit(4)))
-    length = _LONG_TOKEN + F.pmod(F.hash(F.reverse("run")), F.lit(33))
-    compounds = runs.select(
-        F.right(F.concat(joined(space, 1, 5), space), F.lit(char_cnn.BEFORE)).alias("before"),
-        F.left(joined(sign, 6, 10), length).alias("value"),
-        F.left(F.concat(space, joined(space, 16, 3)), F.lit(char_cnn.AFTER)).alias("after"),
+    length, space = _LONG_TOKEN + F.pmod(F.hash(F.reverse("run")), F.lit(33)), F.lit(" ")
+    before, after = (F.array_join(F.slice("run", *place), " ") for place in ((1, 5), (16, 3)))
+    return runs.select(
+        F.right(F.concat(before, space), F.lit(char_cnn.BEFORE)).alias("before"),
+        F.left(F.replace(parts, space, sign), length).alias("value"),
+        F.left(F.concat(space, after), F.lit(char_cnn.AFTER)).alias("after"),
         F.lit(False).alias("is_secret"),
     )
-    compounds = compounds.where(F.length("value") >= _LONG_TOKEN).distinct()
-    return compounds.orderBy(F.xxhash64("before", "value"), *compounds.columns).limit(_COMPOUNDS)
 
 
-def weak_findings(docs: DataFrame, text_column: str = "text") -> DataFrame:
+def weak_findings(docs: DataFrame, text_column: str = "text", n_compounds: int = 400) -> DataFrame:
     """Labelled findings for a corpus that nobody has reviewed, as `SecretScanner.train` takes them.
 
-    What the rules match counts as secret and every other candidate as harmless, as do compounds of
-    the corpus's ordinary words. That alone would teach the network nothing new, so each one's
-    context is also shown around a generated key, in one of the alphabets that issuers use.
+    What the rules match counts as secret. Candidates that are plainly words and numbers count as
+    harmless, as do ``n_compounds`` made of ordinary words. The other candidates get no label, as
+    the corpus's unknown keys are among them. That alone would teach the network nothing new, so
+    each context is also shown around a generated key, in one of the alphabets that issuers use.
     """
 
+    def label(candidate: _Candidate, value: bytes) -> bool | None:
+        if candidate.kind != LEARNED:
+            return True
+        return False if _PLAIN.fullmatch(value) else None
+
     def labelled(texts: pa.Array) -> pa.Array:
         found, sightings = _candidates(texts)
         parts = enumerate(("before", "value", "after"))
         fields = {name: [sighting[i] for sighting in sightings] for i, name in parts}
-        return _per_text(
-            len(texts), found, fields | {"is_secret": [c.kind != LEARNED for c in found]}
-        )
+        fields["is_secret"] = [*map(label, found, fields["value"])]
+        return _per_text(len(texts), found, fields)
 
     text = column(text_column).cast("string")
     seen = docs.select(F.inline(column_function(labelled, _LABELLED)(text))).distinct()
-    seen = seen.unionByName(_compounds(docs.select(text.alias("text"))))
+    seen = seen.unionByName(_compounds(docs.select(text.alias("text")), n_compounds))
     seen = seen.withColumn("hex", F.sha2(F.concat("before", "value", "after"), 384))
     base64 = F.base64(F.unhex("hex"))
     base62 = F.translate(base64, "+/", "")
@@ -235,7 +260,7 @@ class SecretScanner:
         scores, truth = network.log_odds([*compress(sightings, held_out)]), labels[held_out]
         (slope,), intercept = fit_logistic(scores[:, None], truth)
         threshold = _recall_threshold(slope * scores[truth] + intercept, recall)
-        return cls(network, float(slope), intercept, threshold)
+        return cls(network, float(slope), intercept, min(threshold, _SURE_LOG_ODDS))
 
     def _scan(self, texts: pa.Array) -> tuple[list[_Candidate], np.ndarray]:
         """The findings in the texts, and their probabilities."""

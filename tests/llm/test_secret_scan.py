@@ -6,10 +6,13 @@ from dataclasses import replace
 from string import ascii_letters, digits
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from fleetpanel.llm import char_cnn
+from fleetpanel.llm.queries import secret_findings
 from fleetpanel.llm.secret_scan import SecretScanner, weak_findings
 from tests.llm.corpus import prose
 
@@ -83,6 +86,31 @@ def test_a_small_corpus_without_candidates_still_teaches_the_network(spark):
     assert sum(masked[:100]) >= 90 and sum(masked[100:]) <= 2
 
 
+@pytest.mark.parametrize("script", ["sample", "hangul", "unspaced"])
+def test_unknown_keys_within_the_scanned_table_are_found(spark, sample_dir, tmp_path, script):
+    rng = random.Random(4)
+
+    def written(first_letter, space):
+        letters = [chr(first_letter + n) for n in range(500)]
+        return space.join("".join(rng.choices(letters, k=rng.randint(1, 5))) for _ in range(60))
+
+    texts = {
+        "sample": pq.read_table(f"{sample_dir}/../sf0.1/documents.parquet")["text"].to_pylist,
+        "hangul": lambda: [written(0xAC00, " ") for _ in range(2000)],
+        "unspaced": lambda: [written(0x4E00, "") for _ in range(2000)],
+    }[script]()
+    planted = {}
+    for row in rng.sample(range(len(texts)), 100):
+        at, key = rng.randint(0, len(texts[row])), made_up_key(rng)
+        texts[row] = f"{texts[row][:at]} {key} {texts[row][at:]}"
+        planted[row] = f"learned:{at + 1}:{at + 1 + len(key)}"
+    docs = pa.table({"doc_id": range(len(texts)), "text": texts})
+    pq.write_table(docs, tmp_path / "documents.parquet")
+    found = secret_findings(spark, str(tmp_path)).select("doc_id", "spans").collect()
+    learned = {(row, span) for row, spans in found for span in re.findall("learned[^,]+", spans)}
+    assert len(learned & planted.items()) >= 95 and len(learned - planted.items()) <= 5
+
+
 def test_falling_back_to_the_rules_is_logged(spark, caplog):
     scanner = SecretScanner.train(spark.createDataFrame([("a ", "b", " c", True)], FINDINGS))
     assert scanner == SecretScanner() and "Only the rules apply" in caplog.text
