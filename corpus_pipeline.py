@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetpanel.llm.jaccard import near_duplicates
 from fleetpanel.llm.queries import judge_documents, pack_documents, read_table
-from fleetpanel.llm.secret_scan import SecretScanner, weak_findings
+from fleetpanel.llm.secret_scan import ASSIGNMENT, SecretScanner, weak_findings
 from fleetpanel.llm.substrings import remove_repeats
 from fleetpanel.llm.tasks import column
 from fleetpanel.sources.scratch import result_only
@@ -47,11 +47,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every run of 20 or more words that occurs earlier, and bring ``n_chars`` up to date.
 
+    A cut that takes the name of a secret takes its value too, which `mask_secrets` could otherwise
+    no longer recognize.
+
     A document that loses all its words goes, as does a repeated row of that length. Null, empty
     and short texts stay as they are.
     """
     rest = F.struct(*map(column, docs.drop("text").columns)).alias("rest")
-    cut = remove_repeats(docs.select("doc_id", "text", rest), window=20)
+    cut = remove_repeats(docs.select("doc_id", "text", rest), window=20, inseparable=ASSIGNMENT)
     kept = cut.where("n_removed = 0 OR n_removed < n_words").select("rest.*", "text")
     return _shaped_like(docs, kept.withColumn("n_chars", F.length("text").cast("bigint")))
 
@@ -59,7 +62,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask what the rules and the network find, and bring ``n_chars`` up to date.
 
-    Every row stays, and a null text stays null.
+    Every row stays, repeated ones and those without an id too, and a null text stays null.
     """
     scanner = SecretScanner.train(weak_findings(docs))
     masked = docs.withColumn("text", scanner.redact(F.col("text")))
@@ -67,7 +70,11 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every row's tokens as pieces of sequences of 4096; a null text is just the end token."""
+    """Every row's tokens as pieces of sequences of 4096.
+
+    A null or empty text is just the end token. Repeated rows and rows without an id are each
+    packed like any other, and other columns are dropped.
+    """
     return pack_documents(docs)
 
 

@@ -4,6 +4,8 @@ Every window of a fixed number of words gets a Rabin-Karp hash. The hashes are c
 whole corpus, and all occurrences of a window but its first merge into maximal removal intervals.
 """
 
+import re
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -25,9 +27,9 @@ class _Windows(Shard):
 
     key_type, value_type = np.uint64, np.int64
 
-    def __init__(self, table: pa.Table, width: int):
+    def __init__(self, table: pa.Table, width: int, inseparable: str | None):
         self.table = table.sort_by([("id", "ascending"), ("text", "ascending")])
-        self.words, self.width = Words(self.table["text"]), width
+        self.words, self.width, self.inseparable = Words(self.table["text"]), width, inseparable
         self.starts, offsets = self.words.windows(width)
         hashes = self.words.hashes()
         keys = rolling_hashes(hashes, self.starts, width)
@@ -52,7 +54,10 @@ class _Windows(Shard):
         steps = np.zeros(len(words.starts) + 1, np.int32)
         steps[repeats] += 1
         steps[repeats + self.width] -= 1
-        starts, ends = ragged.true_runs(steps.cumsum()[:-1] > 0, words.offsets)
+        is_removed = steps.cumsum()[:-1] > 0
+        if self.inseparable:
+            self._extend_over_matches(is_removed)
+        starts, ends = ragged.true_runs(is_removed, words.offsets)
         offsets = starts.searchsorted(words.offsets)
         texts = ragged.owners(offsets)
         intervals = pa.StructArray.from_arrays(
@@ -66,6 +71,18 @@ class _Windows(Shard):
             ragged.to_lists(intervals, offsets),
         )
 
+    def _extend_over_matches(self, is_removed: np.ndarray) -> None:
+        """Where a word of an inseparable match is removed, remove those after it too."""
+        words = self.words
+        cut = np.flatnonzero(ragged.sums(is_removed, words.offsets))
+        matching = pc.match_substring_regex(self.table["text"].take(cut), self.inseparable)
+        for row in cut[matching.to_numpy()]:
+            pattern = re.compile(self.inseparable.encode())
+            for match in pattern.finditer(words.data, *words.bounds[row : row + 2]):
+                first = words.ends.searchsorted(match.start(), "right")
+                covered = is_removed[first : words.starts.searchsorted(match.end())]
+                np.logical_or.accumulate(covered, out=covered)
+
     def _without(self, starts: np.ndarray, ends: np.ndarray, offsets: np.ndarray) -> pa.Array:
         """The texts without the given intervals of words and the white space after each."""
         words, size = self.words, len(self.words.data)
@@ -78,13 +95,18 @@ class _Windows(Shard):
 
 
 def remove_repeats(
-    docs: DataFrame, window: int = 20, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame,
+    window: int = 20,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    inseparable: str | None = None,
 ) -> DataFrame:
     """``docs`` without each word in a window of ``window`` words that also starts earlier.
 
     Earlier means in a document with a smaller id, or further up the same document. Words are
     compared unchanged, and windows are judged on the input. The chance that a window is taken for
-    a different one is about 1e-13, whatever the size of the corpus.
+    a different one is about 1e-13, whatever the size of the corpus. A removal that would end
+    within a match of the ASCII pattern ``inseparable`` runs on to the end of that match.
 
     Every row comes back, with ``n_words``, ``n_removed`` and the ``removed`` intervals of word
     numbers (from 0, end exclusive); these replace columns of the same names. What is left of a
@@ -103,6 +125,6 @@ def remove_repeats(
         F.struct(*map(column, docs.drop(text_column).columns)).alias("row"),
     )
     schema = StructType([rows.schema["row"], *StructType.fromDDL("text binary"), *added])
-    cut = exchange(*deal_by_id(rows), _Windows, schema, width=window)
+    cut = exchange(*deal_by_id(rows), _Windows, schema, width=window, inseparable=inseparable)
     restored = cut.select("row.*", F.col("text").cast("string").alias(text_column), *added.names)
     return restored.select(*map(column, docs.columns), *added.names)

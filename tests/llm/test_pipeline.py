@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -8,6 +9,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from fleetpanel.llm.queries import tokenizer_file
+from fleetpanel.sources.scratch import materialize
 from tests.llm.corpus import edited, prose
 from tests.llm.test_quality import junk
 
@@ -49,6 +51,36 @@ def test_planted_cases_go_and_clean_documents_are_packed_unchanged(spark, data_d
     assert packed == {i: [*library.encode(kept).ids, 2] for i, (_, kept) in CASES.items() if kept}
 
 
+def test_a_password_does_not_outlive_the_shared_passage_that_names_it(spark, data_dir):
+    # The passwords are made up for the test, and too plain for anything but their name to betray.
+    passwords, notice = ["hunter", "letmein", "sesame", "swordfish"], prose(RNG, 25)
+    rows = [
+        (i, f"{CLEAN[i]} {notice} password: {password} {CLEAN[i + 4]}", "en", "s0", 0)
+        for i, password in enumerate(passwords)
+    ]
+    docs = spark.createDataFrame(rows, DOCUMENTS)
+    for _, stage in corpus_pipeline.STAGES[2:]:
+        docs = materialize(stage(spark, docs, data_dir))
+    library, decoded = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json")), [""] * 4
+    for piece in sorted(docs.collect()):
+        decoded[piece.doc_id] += library.decode(np.frombuffer(piece.ids, "<u4").tolist())
+    letters = ["".join(filter(str.isalpha, text)).lower() for text in decoded]
+    assert not any(password in text for password, text in zip(passwords, letters))
+    assert "redacted" in letters[0] and min(map(len, letters)) > 1000
+
+
+def test_packing_takes_odd_rows_and_drops_other_columns(spark, data_dir):
+    texts = [(None, CLEAN[0]), (1, None), (2, ""), *[(3, CLEAN[1])] * 2, (4, " ".join(CLEAN))]
+    docs = spark.createDataFrame([(*row, None, None, None) for row in texts], DOCUMENTS)
+    docs = docs.selectExpr("*", "7 AS ids", "7 AS start", "7 AS sequence_id", "7 AS `a.b`")
+    pieces = corpus_pipeline.pack_sequences(spark, docs, data_dir)
+    library, expected = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json")), Counter()
+    for doc_id, text in texts:
+        expected[doc_id] += len(library.encode(text or "").ids) + 1
+    assert dict(pieces.groupBy("doc_id").sum("length").collect()) == expected
+    assert "a.b" not in pieces.columns
+
+
 @pytest.mark.parametrize(
     "name, kept",
     [

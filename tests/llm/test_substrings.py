@@ -82,5 +82,13 @@ def test_odd_ids_and_other_columns(spark):
     assert {(r.shard, r.row, r["a.b"]) for r in found} == {(7, "r", docs.first()["a.b"])}
 
 
+def test_a_removal_does_not_end_within_an_inseparable_match(spark):
+    texts = ["é a b key: one x", "a b key: two y", "c d key : 3", "c d key :  4 z", "c d key x"]
+    docs = spark.createDataFrame([*enumerate(texts), (9, None)], DOCS)
+    cut = sorted(remove_repeats(docs, 3, inseparable=r"key *: *\w+").collect())
+    assert [row.text for row in cut] == [texts[0], "y", texts[2], "z", "x", None]
+    assert [row.n_removed for row in cut] == [0, 4, 0, 5, 3, 0]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeats(spark.createDataFrame([], DOCS)).count() == 0
