@@ -5,7 +5,7 @@ one shard and answers one block against it. Only the best k of each shard are me
 """
 
 from itertools import accumulate
-from math import ceil
+from math import ceil, inf
 
 import numpy as np
 import pyarrow as pa
@@ -20,17 +20,28 @@ from fleetpanel.sources.scratch import materialize, result_only
 SHARD_POSTINGS = 1 << 19
 BLOCK_POSTINGS = 1 << 15
 
-_NO_SCORE = np.iinfo(np.int64).min
+# Sums of products are taken in longs if they are certain to stay below this.
+_SAFE_SCORE = 2.0**61
+
+# Stands for any score of this size or more, until the shards are merged.
+_OVERFLOW = 2**63 - 1
 
 
 def quantized(vector: Column, scale: int) -> Column:
     """A dense vector as term weights: floor(``scale`` * x) for the x at each position.
 
-    It is null for a vector that is null or holds a null, non-finite or too large component.
+    It is null for a vector that is null or holds a null or non-finite component. A finite weight
+    that does not fit a long is an error.
     """
-    scaled = F.transform(vector, lambda x: x.cast("double") * scale)
-    weights = F.transform(scaled, lambda x, position: F.struct(position, F.floor(x)))
-    return F.when(F.forall(scaled, lambda x: F.abs(x) < 2.0**63), F.map_from_entries(weights))
+
+    def weight(x: Column, position: Column) -> Column:
+        scaled = x.cast("double") * scale
+        too_large = F.raise_error(F.concat(F.lit("A weight does not fit a long: "), scaled))
+        whole = F.when(F.abs(scaled) < 2.0**63, F.floor(scaled)).otherwise(too_large)
+        return F.struct(position, whole)
+
+    is_finite = F.forall(vector, lambda x: F.abs(x.cast("double")) < inf)
+    return F.when(is_finite, F.map_from_entries(F.transform(vector, weight)))
 
 
 def _vectors(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -52,6 +63,7 @@ class ShardIndex:
         self.offsets = ragged.equal_runs(self.row_terms[order])
         self.lowest = ragged.reduce(np.minimum, self.weights, self.offsets)
         self.highest = ragged.reduce(np.maximum, self.weights, self.offsets)
+        self.reach = np.maximum(self.highest, -self.lowest.astype(float))
 
     def _postings(self, term: int) -> tuple[np.ndarray, np.ndarray]:
         part = slice(self.offsets[term], self.offsets[term + 1])
@@ -82,18 +94,21 @@ class ShardIndex:
         in full to raise the score to beat. Once the sum of the bounds ahead cannot reach it, the
         rest is non-essential: those lists are only probed, for rows that could still compete.
         Weights may be negative, so a bound is never below the 0 of a row that lacks the term.
+        A query whose sums could overflow is answered in Python's unbounded integers.
         """
         places, found = ragged.find(self.terms, terms)
         terms, weights = places[found], weights[found]
+        if np.abs(weights.astype(float)) @ self.reach[terms] >= _SAFE_SCORE:
+            weights = weights.astype(object)
         bounds = np.maximum(weights * self.highest[terms], weights * self.lowest[terms]).clip(0)
         order = np.argsort(-bounds)
         ahead = [*accumulate(bounds[order[::-1]].tolist())][::-1]
         rows = np.flatnonzero(self.ids != skipped_id)
-        scores, to_beat, n_essential = np.zeros(len(self.ids), np.int64), _NO_SCORE, 0
+        scores, to_beat, n_essential = np.zeros(len(self.ids), weights.dtype), -inf, 0
         while n_essential < len(order) and ahead[n_essential] >= to_beat:
             holders, held = self._postings(terms[order[n_essential]])
             holders = slice(None) if len(holders) == len(scores) else holders
-            scores[holders] += weights[order[n_essential]] * held
+            scores[holders] += weights[order[n_essential], None] * held
             n_essential += 1
             if n_essential.bit_count() == 1 and len(rows) > 4 * k:
                 leaders = rows[np.argpartition(-scores[rows], 4 * k)[: 4 * k]]
@@ -102,8 +117,9 @@ class ShardIndex:
         for i, bound in zip(order[n_essential:], ahead[n_essential:]):
             competitive = np.flatnonzero(scores >= to_beat - bound)
             rows = rows[competitive]
-            scores = scores[competitive] + weights[i] * self._probe(terms[i], rows)
-        best = np.lexsort((self.ids[rows], -scores))[:k]
+            scores = scores[competitive] + weights[i, None] * self._probe(terms[i], rows)
+        by_id = self.ids[rows].argsort()
+        best = by_id[np.argsort(-scores[by_id], kind="stable")[:k]]
         return self.ids[rows[best]], scores[best]
 
 
@@ -111,13 +127,13 @@ def _prepared(rows: DataFrame, id_column: str, weights_column: str) -> tuple[Dat
     """The rows that take part, with their terms in order, and their number of postings."""
     entries = F.sort_array(F.map_entries(column(weights_column).cast("map<bigint, bigint>")))
     rows = rows.select(column(id_column).cast("bigint").alias("id"), entries.alias("entries"))
-    squares = F.aggregate("entries.value", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
+    is_whole = F.forall("entries.value", lambda weight: weight.isNotNull())
     table = materialize(
         rows.select(
             "id",
             F.col("entries.key").alias("terms"),
             F.col("entries.value").alias("weights"),
-            F.when(squares < 2.0**63, F.size("entries") + 1).alias("n_postings"),
+            F.when(is_whole, F.size("entries") + 1).alias("n_postings"),
         )
     ).dropna(subset=["id", "n_postings"])
     return table, table.agg(F.sum("n_postings")).first()[0] or 1
@@ -136,9 +152,10 @@ def top_k(
     Both tables have an integer id and a map from integer terms to integer weights. All rows of the
     corpus compete, with 0 if they share no term, and ties go to the smaller id.
 
-    A row takes no part if its id, its map or a weight is null, or if its product with itself does
-    not fit a long. Empty and long maps count as they are. A repeated row of the corpus can be found
-    twice, and queries that share an id share one ranking. Other columns are ignored.
+    A row takes no part if its id, its map or a weight is null. Empty and long maps and huge weights
+    count as they are, and it is an error only if a score that is returned does not fit a long. A
+    repeated row of the corpus can be found twice, and queries that share an id share one ranking.
+    Other columns are ignored.
     """
     if k < 1:
         raise ValueError("k must be positive")
@@ -150,6 +167,7 @@ def top_k(
         for query, start, end in zip(block["id"].to_pylist(), offsets, offsets[1:]):
             skipped = query if skip_own_id else None
             ids, scores = index.search(terms[start:end], weights[start:end], k, skipped)
+            scores = scores.clip(-_OVERFLOW, _OVERFLOW).astype(np.int64)
             hits.append(np.stack([np.full(len(ids), query), ids, scores]))
         return np.hstack(hits)
 
@@ -169,6 +187,9 @@ def top_k(
         )
         ranking = Window.partitionBy("query_id").orderBy(F.desc("score"), "match_id")
         rank = F.row_number().over(ranking).alias("rank")
-        return hits.select("query_id", rank, "match_id", "score").where(F.col("rank") <= k)
+        best = hits.select("query_id", rank, "match_id", "score").where(F.col("rank") <= k)
+        too_large = F.format_string("A score does not fit a long for query %d", "query_id")
+        score = F.when(F.abs("score") < _OVERFLOW, F.col("score")).otherwise(F.raise_error(too_large))
+        return best.withColumn("score", score)
 
     return result_only(corpus.sparkSession, merged)

@@ -2,6 +2,7 @@ import random
 from math import floor, inf, nan
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from fleetpanel.llm import maxscore, ragged
@@ -41,9 +42,7 @@ def test_dense_vectors_and_odd_rows(spark):
     rng = random.Random(1)
     sound = [(i, [rng.gauss(0, 0.2) for _ in range(16)]) for i in range(200)]
     sound += [sound[50], (200, [0.0] * 16), (201, []), (202, [0.01] * 5000)]
-    odd = [
-        (300, None), (301, [1.0, None]), (302, [nan]), (303, [-inf]), (304, [1e9]), (None, [9.0])
-    ]
+    odd = [(300, None), (301, [1.0, None]), (302, [nan]), (303, [1e30, -inf]), (None, [9.0])]
     vectors = spark.createDataFrame(sound + odd, "id bigint, vector array<double>").select(
         "id", quantized(F.col("vector"), 256).alias("weights"), F.lit(1).alias("shard")
     )
@@ -52,6 +51,19 @@ def test_dense_vectors_and_odd_rows(spark):
     assert sorted(map(tuple, found.collect())) == brute_force(dict(rows).items(), rows, 5, False)
 
 
+def test_huge_weights_compete_and_only_a_returned_overflow_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(maxscore, "SHARD_POSTINGS", 100)
+    rows = [(i, {0: i % 7, 1: i % 5}) for i in range(60)]
+    rows += [(60, {0: 256 * 20_000_000}), (61, {0: 2**62, 1: 9 - 2**62}), (62, {1: -(2**63)})]
+    corpus, queries = spark.createDataFrame(rows, SPARSE), [(0, {0: 128, 1: 128}), (1, {1: 3})]
+    found = top_k(spark.createDataFrame(queries, SPARSE), corpus, 5)
+    assert sorted(map(tuple, found.collect())) == brute_force(queries, rows, 5, False)
+    with pytest.raises(Exception, match="score does not fit a long"):
+        top_k(spark.createDataFrame([(2, {0: 2})], SPARSE), corpus, 5)
+    with pytest.raises(Exception, match="weight does not fit a long"):
+        spark.range(1, 2).select(quantized(F.array(F.col("id") * 1e30), 256)).collect()
+
+
 def test_tables_with_few_or_no_rows(spark):
     two = spark.createDataFrame([(1, {0: 2}), (2, {0: -3})], SPARSE)
     assert sorted(top_k(two, two, 5, True).collect()) == [(1, 1, 2, -6), (2, 1, 1, -6)]
