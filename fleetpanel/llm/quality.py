@@ -6,7 +6,6 @@ is in turn shrunk towards the corpus. How hard each level shrinks is estimated f
 and hosts differ.
 """
 
-from collections.abc import Iterator
 from math import log
 
 import numpy as np
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetpanel.llm import ragged
 from fleetpanel.llm.fitting import bounded_sample, fit_logistic
-from fleetpanel.llm.tasks import Columns, column, per_batch, text_slices
+from fleetpanel.llm.tasks import column
 from fleetpanel.llm.telling_words import TellingWords
 from fleetpanel.llm.words import Words, rolling_hashes, tallies
 from fleetpanel.operators.partitioning import Lookup
@@ -73,25 +72,6 @@ def text_statistics(texts: pa.Array) -> pa.Array:
     return ragged.from_matrix(matrix).take(pa.array(np.arange(len(texts)), mask=words.counts == 0))
 
 
-def _described(texts: DataFrame, words: TellingWords) -> DataFrame:
-    """Replace each ``text`` by its ``statistics`` and the ``evidence`` of its words.
-
-    ``sure_evidence`` is given beside it, so that chance words in a long text cannot drown it.
-    """
-    others = texts.drop("text")
-    names = others.columns
-
-    def describe(batch: pa.RecordBatch) -> Iterator[Columns]:
-        for rows in text_slices(batch):
-            text, taught = rows["text"], rows["taught"].to_numpy(zero_copy_only=False)
-            evidence = words.evidence(text, taught), words.evidence(text, taught, sure_only=True)
-            yield *rows.select(names).columns, text_statistics(text), *evidence
-
-    fields = ", ".join(map(" ".join, others.dtypes))
-    added = "statistics array<double>, evidence double, sure_evidence double"
-    return per_batch(texts, describe, f"{fields}, {added}")
-
-
 def _fit_classifier(rows: DataFrame, max_labelled: int) -> tuple[Column, float]:
     """A row's log odds of being good, and the log odds of the labels that are contained in them."""
     inputs = [F.col("statistics")[i] for i in range(len(STATISTICS))]
@@ -177,7 +157,6 @@ def classify_quality(
     path: Column,
     threshold: float = 0.5,
     max_labelled: int = 200_000,
-    max_words: int = 100_000,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -186,8 +165,8 @@ def classify_quality(
     The result has ``doc_id``, ``text_score``, ``host_prior``, ``path_prior``, the combined
     ``quality_score``, and ``keep`` for a score of at least ``threshold``. For web pages, take
     ``host`` and ``path`` from `urls.host_of` and `urls.section_of`. The classifier is fitted on at
-    most ``max_labelled`` documents and knows at most ``max_words`` telling words. All rows count
-    towards the priors, by their label or else their text score.
+    most ``max_labelled`` documents and knows all their telling words. All rows count towards the
+    priors, by their label or else their text score.
 
     A null, empty or blank text scores 0 and counts nowhere. Long texts count whole. A null host or
     path is the empty one. Null labels are ignored, and repeated ones are averaged. Without labels,
@@ -209,8 +188,9 @@ def classify_quality(
         present = materialize(known.dropna().join(texts, "doc_id", "semi"))
         taught = materialize(bounded_sample(present, max_labelled, ["doc_id"]))
         rows = Lookup.of(taught, ["doc_id"]).join_to(texts, "left")
-        words = TellingWords.learn(rows.select("text", "label"), max_words)
-        rows = _described(rows.withColumnRenamed("label", "taught"), words)
+        words = TellingWords.learn(rows.select("text", "label"))
+        statistics = {"statistics array<double>": text_statistics}
+        rows = words.with_evidence(rows.withColumnRenamed("label", "taught"), statistics)
         rows = materialize(Lookup.of(present, ["doc_id"]).join_to(rows, "left"))
         log_odds, label_log_odds = _fit_classifier(rows, max_labelled)
         rows = rows.withColumn("log_odds", log_odds)

@@ -2,11 +2,14 @@
 
 A word counts once per text, with A-Z lower-cased. It is telling if bad texts hold it more often
 than they hold words in general, and Dunning's log-likelihood ratio (1993) says how far to trust it.
+
+Every telling word counts. The commonest travel with the tasks, and the others stay in a table. A
+bitmap of bounded size picks the few words of each text that are worth looking up there.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,13 +20,18 @@ from pyspark.sql import functions as F
 from fleetpanel.llm import ragged
 from fleetpanel.llm.tasks import Columns, per_batch, text_slices
 from fleetpanel.llm.words import Words, tallies
-from fleetpanel.sources.scratch import materialize, scratch_scope
+from fleetpanel.operators.moments import as_vector
+from fleetpanel.operators.partitioning import join_evenly
+from fleetpanel.sources.scratch import materialize
 
 # Chance gives a word this log-likelihood ratio, in either direction, about once in 200 times.
 # From there on a word is sure and counts in full; the evidence of a weaker one is shrunk.
 _SURE_SIGNIFICANCE = 4.0
 
+_BITMAP_BITS = 1 << 24
+
 _COUNTS = "word bigint, n_bad double, n_good double"
+_EVIDENCE = ("evidence", "sure_evidence")
 
 
 def _tallied(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -47,57 +55,95 @@ def _significance(n_bad: np.ndarray, n_good: np.ndarray, bad_share: float) -> np
     return np.where(share > bad_share, ratio, 0)
 
 
+def _excess_odds(
+    n_bad: np.ndarray, n_good: np.ndarray, taught: np.ndarray, bad_share: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """What one use of each word adds to a text's evidence, and to its sure evidence."""
+    n_bad, n_good = n_bad - np.nan_to_num(1 - taught), n_good - np.nan_to_num(taught)
+    excess = (1 + n_bad / bad_share) / (1 + n_good / (1 - bad_share)) - 1
+    trust = _significance(n_bad, n_good, bad_share) / _SURE_SIGNIFICANCE
+    return excess * np.minimum(trust, 1) ** 2, excess * (trust > 1)
+
+
+def _bitmap(words: DataFrame) -> np.ndarray:
+    """64-bit words in which the bit at each word's hash, modulo their total, is set."""
+    place = F.pmod("word", _BITMAP_BITS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("word", 64).cast("int"))
+    found = words.groupBy(F.shiftright(place, 6)).agg(F.bit_or(bit)).toArrow()
+    bitmap = np.zeros(_BITMAP_BITS // 64 if len(found) else 1, np.int64)
+    bitmap[found[0].to_numpy()] = found[1].to_numpy()
+    return bitmap
+
+
 @dataclass(frozen=True)
 class TellingWords:
-    """Sorted word hashes, the bad and good texts that hold each, and the bad share of all words.
-
-    No word that was left out for lack of room is more significant than ``floor``.
-    """
+    """Word hashes with the bad and good texts that hold each, and the bad share of all words."""
 
-    hashes: np.ndarray
-    n_bad: np.ndarray
-    n_good: np.ndarray
+    common: pa.Table
+    rare: DataFrame
     bad_share: float
-    floor: float = 0.0
 
     @classmethod
-    def learn(cls, labelled: DataFrame, max_words: int) -> TellingWords:
-        """The most significant words in rows of a ``text`` and a ``label`` from 0 (bad) to 1."""
-        with scratch_scope(labelled.sparkSession):
-            counts = per_batch(labelled.dropna().select("text", "label"), _count_by_label, _COUNTS)
-            sums = (F.sum(name).alias(name) for name in ("n_bad", "n_good"))
-            counts = materialize(counts.groupBy("word").agg(*sums))
-            (bad_share,) = counts.selectExpr(
-                "coalesce((sum(n_bad) + 0.5D) / (sum(n_bad + n_good) + 1), 0.5D)"
-            ).first()
-
-            def leaning(batch: pa.RecordBatch) -> Iterator[Columns]:
-                word, n_bad, n_good = (values.to_numpy() for values in batch.columns)
-                # Ranked as a good text sees it, lest that text's own label push the word out.
-                ratio = _significance(n_bad, np.maximum(n_good - 1, 0), bad_share)
-                yield [x[ratio > 0] for x in (word, n_bad, n_good, ratio)]
-
-            telling = per_batch(counts.where("n_bad > 0"), leaning, f"{_COUNTS}, ratio double")
-            best = telling.orderBy(F.desc("ratio"), "word").limit(max_words + 1).toArrow()
-        floor = best["ratio"][max_words].as_py() if len(best) > max_words else 0.0
-        best = best.slice(0, max_words).sort_by("word")
-        return cls(*(best[name].to_numpy() for name in counts.columns), bad_share, floor)
-
-    def evidence(self, texts: pa.Array, taught: np.ndarray, sure_only: bool = False) -> np.ndarray:
-        """How strongly each text's words speak against it; 0 without telling words.
-
-        This is the logarithm of the words' summed excess odds, so one damning word stands out in
-        a text of any length, and several weak ones add up unless ``sure_only`` is set. ``taught``
-        is the label with which a text went into `learn`, or NaN. Such a text is weighed without
-        its own counts, as one that was never seen would be.
+    def learn(cls, labelled: DataFrame, n_common: int = 50_000) -> TellingWords:
+        """The telling words in rows of a ``text`` and a ``label`` from 0 (bad) to 1.
+
+        ``n_common`` bounds those that are collected, and has no effect on any result.
+        """
+        counts = per_batch(labelled.dropna().select("text", "label"), _count_by_label, _COUNTS)
+        sums = (F.sum(name).alias(name) for name in ("n_bad", "n_good"))
+        counts = materialize(counts.groupBy("word").agg(*sums))
+        (bad_share,) = counts.selectExpr(
+            "coalesce((sum(n_bad) + 0.5D) / (sum(n_bad + n_good) + 1), 0.5D)"
+        ).first()
+        # Judged as a good text sees it, lest that text's own label push the word out.
+        leaning = F.expr("try_divide(n_bad, n_bad + greatest(n_good - 1, 0))")
+        telling = counts.where(leaning > bad_share)
+        common = materialize(telling.orderBy(F.expr("-(n_bad + n_good)"), "word").limit(n_common))
+        rare = materialize(telling.join(F.broadcast(common), "word", "left_anti"))
+        return cls(common.toArrow().sort_by("word"), rare, bad_share)
+
+    def with_evidence(
+        self, texts: DataFrame, also: Mapping[str, Callable[[pa.Array], pa.Array]] | None = None
+    ) -> DataFrame:
+        """Replace ``text`` by how strongly its words speak against it; 0 without telling words.
+
+        ``evidence`` is the logarithm of the words' summed excess odds, so one damning word stands
+        out in a text of any length, and several weak ones add up. ``sure_evidence`` leaves the weak
+        ones out. ``taught`` is the label with which a text went into `learn`, or null. Such a text
+        is weighed without its own counts, as one that was never seen would be. ``also`` maps
+        further fields to functions of the texts, which are computed in the same scan.
         """
-        hashes, counts, offsets = _tallied(texts)
-        places, found = ragged.find(self.hashes, hashes)
-        places, owners = places[found], ragged.owners(offsets)[found]
-        n_bad = self.n_bad[places] - np.nan_to_num(1 - taught)[owners]
-        n_good = self.n_good[places] - np.nan_to_num(taught)[owners]
-        odds = (1 + n_bad / self.bad_share) / (1 + n_good / (1 - self.bad_share))
-        ratio = _significance(n_bad, n_good, self.bad_share)
-        least = max(self.floor, _SURE_SIGNIFICANCE) if sure_only else self.floor
-        trust = np.minimum(ratio / _SURE_SIGNIFICANCE, 1) ** 2 * (ratio > least)
-        return np.log1p(np.bincount(owners, (odds - 1) * trust * counts[found], len(texts)))
+        others, also = texts.drop("text"), also or {}
+        names, bad_share, bitmap = others.columns, self.bad_share, _bitmap(self.rare)
+        common, n_bad, n_good = map(as_vector, self.common.columns)
+
+        def weigh_common(batch: pa.RecordBatch) -> Iterator[Columns]:
+            for rows in text_slices(batch):
+                words, uses, offsets = _tallied(rows["text"])
+                (places, found), owners = ragged.find(common, words), ragged.owners(offsets)
+                places, taught = places[found], as_vector(rows["taught"])[owners[found]]
+                excesses = _excess_odds(n_bad[places], n_good[places], taught, bad_share)
+                sums = (np.bincount(owners[found], x * uses[found], len(rows)) for x in excesses)
+                asked = np.flatnonzero(bitmap[words // 64 % len(bitmap)] >> words % 64 & ~found)
+                lookups = pa.StructArray.from_arrays([words[asked], uses[asked]], ["word", "uses"])
+                lookups = ragged.to_lists(lookups, asked.searchsorted(offsets))
+                further = (compute(rows["text"]) for compute in also.values())
+                yield *rows.select(names).columns, *further, *sums, lookups
+
+        def weigh_rare(batch: pa.RecordBatch) -> Iterator[Columns]:
+            row, uses, *counts = map(as_vector, batch.columns)
+            yield row, *(excess * uses for excess in _excess_odds(*counts, bad_share))
+
+        sums = ", ".join(f"{name} double" for name in _EVIDENCE)
+        fields = [*map(" ".join, others.dtypes), *also, sums]
+        fields.append("lookups array<struct<word: bigint, uses: bigint>>")
+        weighed = per_batch(texts, weigh_common, ", ".join(fields))
+        weighed = materialize(weighed.withColumn("row", F.monotonically_increasing_id()))
+        asked = weighed.select("row", "taught", F.inline("lookups"))
+        found = join_evenly(asked, self.rare, ["word"], "row")
+        found = found.select("row", "uses", "n_bad", "n_good", "taught")
+        added = per_batch(found, weigh_rare, f"row bigint, {sums}").groupBy("row")
+        added = added.agg(*(F.sum(name).alias(f"rare_{name}") for name in _EVIDENCE))
+        totals = {name: F.log1p(F.col(name) + F.zeroifnull(f"rare_{name}")) for name in _EVIDENCE}
+        both = weighed.join(added.hint("merge"), "row", "left")
+        return both.withColumns(totals).drop("lookups", *added.columns)

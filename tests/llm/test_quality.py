@@ -1,10 +1,12 @@
 import random
+from collections import Counter
+from math import log
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from fleetpanel.llm import quality
 from fleetpanel.llm.fitting import bounded_sample
 from fleetpanel.llm.quality import classify_quality
 from fleetpanel.llm.queries import judge_documents
@@ -69,36 +71,79 @@ def test_held_out_toxic_documents_go_by_their_words_and_clean_ones_stay(spark):
     assert sum(row.keep != (kinds[row.doc_id] is prose) for row in held_out) <= 2
 
 
+def weighed(spark, labelled, texts, n_common=9):
+    """The evidence and the sure evidence of each (text, label that it taught with)."""
+    labelled = spark.createDataFrame(labelled, "text string, label double")
+    words = TellingWords.learn(labelled, n_common)
+    rows = [(n, *text) for n, text in enumerate(texts)]
+    found = words.with_evidence(spark.createDataFrame(rows, "n int, text string, taught double"))
+    return np.array(sorted(found.drop("taught").collect()))[:, 1:].T
+
+
 def test_a_text_is_not_weighed_by_its_own_label(spark):
     rows = [("plain words", 1.0)] * 2000 + [("plain BLORP", 0.0)] * 5
     rows += [("plain oddity", 0.0), (None, 0.0), ("blorp", None)]
-    labelled = spark.createDataFrame(rows, "text string, label double")
-    texts = pa.array(["oddity", "oddity", "blorp", "blorp", "plain words", "", None])
-    taught = np.array([np.nan, 0, np.nan, 0, 1, np.nan, 0])
-    unseen, own, common, common_own, *rest = TellingWords.learn(labelled, 9).evidence(texts, taught)
+    texts = ["oddity", "oddity", "blorp", "blorp", "plain words", "", None]
+    taught = [None, 0.0, None, 0.0, 1.0, None, 0.0]
+    unseen, own, common, common_own, *rest = weighed(spark, rows, zip(texts, taught))[0]
     assert common > common_own > unseen > own == 0 and rest == [0, 0, 0]
-    strongest = TellingWords.learn(labelled, 1).evidence(texts, taught)
-    assert strongest.tolist() == [0, 0, common, common_own, 0, 0, 0]
 
 
 def test_several_weak_words_add_up(spark):
     # The insults are made up for the test, and each is in too few bad texts to be sure of.
     rows = [("plain words", 1.0)] * 16 + [("blorp snerk grizzle wazzock", 0.0)] * 2
-    words = TellingWords.learn(spark.createDataFrame(rows, "text string, label double"), 9)
-    texts = pa.array(["plain words", "blorp", "blorp snerk", "blorp snerk grizzle wazzock"])
-    none, one, two, four = words.evidence(texts, np.full(4, np.nan))
-    assert 0 == none < one < two < four
-    assert not words.evidence(texts, np.full(4, np.nan), sure_only=True).any()
+    texts = ["plain words", "blorp", "blorp snerk", "blorp snerk grizzle wazzock"]
+    (none, one, two, four), sure = weighed(spark, rows, [(text, None) for text in texts])
+    assert 0 == none < one < two < four and not sure.any()
 
 
-@pytest.mark.parametrize("max_words", [1, 2, 3])
-def test_a_full_word_list_does_not_give_a_texts_own_label_away(spark, max_words):
+def test_the_word_table_does_not_give_a_texts_own_label_away(spark):
     rows = [("plain words", 1.0)] * 20 + [("common", 0.0)] * 5
     rows += [("first second third", 0.0), ("first", 0.0), ("second", 1.0)]
-    words = TellingWords.learn(spark.createDataFrame(rows, "text string, label double"), max_words)
-    texts = pa.array(["first", "second", "third"])
-    bad, good, unseen = words.evidence(texts, np.array([0, 1, np.nan]))
-    assert bad == good == unseen
+    bad, good, unseen = weighed(spark, rows, [*rows[-2:], ("third", None)], n_common=2)[0]
+    assert bad == good == unseen > 0
+
+
+@pytest.mark.parametrize("n_common", [5, 10_000])
+def test_every_telling_word_counts_however_few_are_collected(spark, n_common):
+    rng = random.Random(2)
+    rows = [(abusive(rng, 40), 0.0) if n % 5 == 0 else (prose(rng, 60), 1.0) for n in range(150)]
+    bad, good = (
+        Counter(word for text, y in rows if y == label for word in {*text.encode().lower().split()})
+        for label in (0, 1)
+    )
+    share = (bad.total() + 0.5) / (bad.total() + good.total() + 1)
+
+    def excess(word, taught):
+        n_bad, n_good = bad[word] - (taught == 0), good[word] - (taught == 1)
+        if n_bad <= share * (n_bad + n_good):
+            return 0
+        expected = [(n_bad, share), (n_good, 1 - share)]
+        ratio = sum(n * log(n / (n_bad + n_good) / chance) for n, chance in expected if n)
+        return ((1 + n_bad / share) / (1 + n_good / (1 - share)) - 1) * min(ratio / 4, 1) ** 2
+
+    texts = rows + [(abusive(rng, 80), None) for _ in range(20)]
+    sums = [sum(excess(word, y) for word in text.encode().lower().split()) for text, y in texts]
+    assert weighed(spark, rows, texts, n_common)[0] == pytest.approx(np.log1p(sums))
+
+
+def test_site_priors_match_a_solve_with_the_full_covariance_matrix(spark, monkeypatch):
+    weights = {1: 3.0, 0: 8.0}
+    monkeypatch.setattr(quality, "_prior_weight", lambda _, parents, noise: weights[len(parents)])
+    rng = np.random.default_rng(3)
+    path, value = rng.integers(0, 14, 50), rng.random(50)
+    rows = zip(range(50), (path // 3).tolist(), path.tolist(), value.tolist())
+    rows = spark.createDataFrame(rows, "id int, host int, path int, value double")
+    found = quality.with_site_priors(rows)
+
+    shared = np.equal.outer(path, path) / 3 + np.equal.outer(path // 3, path // 3) / 8
+    mean = (value.sum() + 0.5) / 51
+    for row in found.collect():
+        rest, siblings = path != row.path, value[(path == row.path) & (np.arange(50) != row.id)]
+        pulls = np.linalg.solve((shared + np.eye(50))[rest][:, rest], value[rest] - mean)
+        of_host = mean + (path[rest] // 3 == row.host) / 8 @ pulls
+        assert row.host_prior == pytest.approx(of_host)
+        assert row.path_prior == pytest.approx(np.mean([*siblings, *[of_host] * 3]))
 
 
 def test_sites_decide_between_equal_texts_and_sparse_sites_shrink(spark):
