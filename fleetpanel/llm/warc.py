@@ -1,7 +1,8 @@
 """Writing web pages as WARC files, and reading records back, also from damaged files.
 
-Tasks stream the files through Arrow, so a folder must be on a store that Arrow can open. A task
-holds one record at a time, or less where only digests are wanted.
+Tasks stream the files through Arrow, which opens local and HDFS folders and the S3, Google and
+Azure stores, also under Hadoop's names for them. A task holds one record at a time, or less where
+only digests are wanted.
 """
 
 import gzip
@@ -18,7 +19,6 @@ from typing import BinaryIO, NamedTuple
 from urllib.parse import unquote
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -153,7 +153,7 @@ def read_records(spark: SparkSession, folder: str, keep_blocks: bool = True) ->
 
     def records(listed: pa.RecordBatch) -> Iterator[Columns]:
         for row in listed.to_pylist():
-            store, path = pa.fs.FileSystem.from_uri(row["uri"])
+            store, path = files.in_arrow(row["uri"])
             with io.BufferedReader(store.open_input_file(path), 1 << 20) as file:
                 for some in batched(scan(file, keep_blocks), 64 if keep_blocks else 4096):
                     yield [unquote(row["file"])] * len(some), *map(list, zip(*some))
@@ -194,7 +194,7 @@ def write_archive(pages: DataFrame, folder: str, date: datetime, file_bytes: int
     root, schema = files.qualified(spark, folder), StructType.fromDDL("n_records bigint")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, path = pa.fs.FileSystem.from_uri(root)
+        store, path = files.in_arrow(root)
         part = f"part-{TaskContext.get().partitionId():05d}"
         rows = (row for batch in batches for row in zip(batch["url"], batch["html"]))
         members = (
