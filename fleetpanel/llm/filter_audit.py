@@ -5,7 +5,7 @@ step depends on the set of filters before it, its ``prefix``, and not on their o
 joins therefore work out the 2^n prefixes, and the n! orders only look up their counts.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial, reduce
 from itertools import permutations
 
@@ -45,9 +45,9 @@ def later_copies(
     return materialize(later.select("doc_id"))
 
 
-def _join(rows: DataFrame, ids: DataFrame, how: str, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
+def _join(rows: DataFrame, ids: DataFrame, how: str, *also: str) -> DataFrame:
     """Stored ids compress so well that their files' size would wrongly suggest a broadcast."""
-    return rows.join(ids.select(*keys).hint("merge"), list(keys), how)
+    return rows.join(ids.select("doc_id", *also).hint("merge"), ["doc_id", *also], how)
 
 
 def _survivors(suspects: DataFrame, failing: Mapping[int, DataFrame]) -> DataFrame:
@@ -65,13 +65,14 @@ def _step_counts(
     """The counts for every part, prefix and next filter, with filters as the bits of a prefix."""
     before = {bit: [n for n in range(2 ** len(failing)) if not n & bit] for bit in failing}
 
-    def at_steps_of(bit: int, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("filter", F.lit(bit)).withColumn("prefix", F.explode(F.lit(before[bit])))
+    def failing_at_each_step(rows: DataFrame, bit: int) -> DataFrame:
+        fails = _join(rows, failing[bit], "left_semi").withColumn("filter", F.lit(bit))
+        return fails.withColumn("prefix", F.explode(F.lit(before[bit])))
 
     def counted(rows: DataFrame, name: str, keys: Sequence[str] = _STEP) -> DataFrame:
         return rows.groupBy(*keys).agg(F.sum("n_rows").alias(name))
 
-    def together(tables) -> DataFrame:
+    def together(tables: Iterable[DataFrame]) -> DataFrame:
         return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
 
     # A document that fails nothing survives every prefix, and is only counted once.
@@ -79,9 +80,9 @@ def _step_counts(
     clean = counted(_join(members, any_failing, "left_anti"), "kept", ["part"])
     suspects = materialize(_join(members, any_failing, "left_semi"))
     survivors = _survivors(suspects, failing)
-    fails = together(at_steps_of(bit, _join(suspects, failing[bit], "left_semi")) for bit in failing)
-    removed = materialize(_join(fails, survivors, "left_semi", ["doc_id", "prefix"]))
-    redundant = _join(fails, survivors, "left_anti", ["doc_id", "prefix"])
+    fails = together(failing_at_each_step(suspects, bit) for bit in failing)
+    removed = materialize(_join(fails, survivors, "left_semi", "prefix"))
+    redundant = _join(fails, survivors, "left_anti", "prefix")
 
     steps = [F.struct(F.lit(n), F.lit(bit)) for bit, prefixes in before.items() for n in prefixes]
     steps = F.inline(F.array(*steps).cast("array<struct<prefix: int, filter: int>>"))

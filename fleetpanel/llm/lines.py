@@ -80,7 +80,9 @@ def remove_common_lines(
         text.alias("text"),
         F.struct(*map(column, docs.drop(text_column).columns)).alias("rest"),
     )
-    lost = result_only(docs.sparkSession, lambda: _dropped_positions(rows, min_length, min_documents))
+    lost = result_only(
+        docs.sparkSession, lambda: _dropped_positions(rows, min_length, min_documents)
+    )
     # Hashing the short lists of positions spares sorting the texts.
     joined = rows.join(lost.hint("shuffle_hash"), _ROW, "left").withColumns(
         {"lines": _lines(F.col("text")), "dropped": F.coalesce("dropped", F.array())}

@@ -1,8 +1,8 @@
 """The eigendecomposition of a scatter matrix, kept up to date by rank-one updates.
 
-Adding ``z z'`` to a diagonal matrix moves its eigenvalues ``d`` to the roots of the secular equation
-``1 + sum(z**2 / (d - x)) = 0`` (Bunch, Nielsen and Sorensen, 1978). The eigenvectors follow from
-the roots, in the form that keeps them orthogonal (Gu and Eisenstat, 1994).
+Adding ``z z'`` to a diagonal matrix moves its eigenvalues ``d`` to the roots of the secular
+equation ``1 + sum(z**2 / (d - x)) = 0`` (Bunch, Nielsen and Sorensen, 1978). The eigenvectors
+follow from the roots, in the form that keeps them orthogonal (Gu and Eisenstat, 1994).
 """
 
 from __future__ import annotations
@@ -45,7 +45,8 @@ def _secular_distances(poles: np.ndarray, weights: np.ndarray) -> np.ndarray:
         linear, constant = level * (left + right) + below + above, below * right + above * left
         root = np.sqrt(np.abs(linear**2 - 4 * level * constant))
         with np.errstate(divide="ignore", invalid="ignore"):
-            guess = np.where(linear > 0, 2 * constant / (linear + root), (linear - root) / level / 2)
+            forms = 2 * constant / (linear + root), (linear - root) / (2 * level)
+        guess = np.where(linear > 0, *forms)
         guess = np.where((low < guess) & (guess < high), guess, (low + high) / 2)
         shift = np.where(is_open, guess, shift)
     return distances

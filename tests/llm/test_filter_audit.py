@@ -38,7 +38,8 @@ def test_counts_match_running_every_order(spark):
     good = set(range(0, 300, 3))
 
     def table(ids):
-        return spark.createDataFrame([(i, "x") for i in [*ids, *ids, None]], "doc_id long, part string")
+        listed = [(i, "x") for i in [*ids, *ids, None]]
+        return spark.createDataFrame(listed, "doc_id bigint, part string")
 
     rows = spark.createDataFrame(docs, DOCS).selectExpr("*", "1 AS part", "2 AS prefix", "3 n_rows")
     tables = {name: table(ids) for name, ids in failing.items()}

@@ -56,7 +56,7 @@ def test_removals_match_brute_force(spark, monkeypatch, limits):
 def test_odd_ids_and_other_columns(spark):
     twice = "a line that is in two documents only"
     rows = [(1, twice), (1, twice), (None, twice), (None, f"{twice}\n{NOTICE}")]
-    rows += [(2, f"{NOTICE}\nx"), (2, f"y\n{NOTICE}"), (2, f"y\n{NOTICE}"), (3, NOTICE), (3, NOTICE)]
+    rows += [(2, f"{NOTICE}\nx"), *[(2, f"y\n{NOTICE}")] * 2, *[(3, NOTICE)] * 2]
     extras = [f"7 AS `{name}`" for name in ("id", "rest", "lines", "version", "a.b", "n_lines")]
     docs = spark.createDataFrame(rows, DOCS).selectExpr(*extras, "*")
     cut = remove_common_lines(docs)

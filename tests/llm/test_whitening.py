@@ -24,7 +24,8 @@ def assert_equal_up_to_signs(found, expected, tolerance=1e-8):
 
 
 def transformed(fit, rows):
-    return [row[1] for row in sorted(rows.select("vec_id", fit.transform(rows.embedding)).collect())]
+    found = rows.select("vec_id", fit.transform(F.col("embedding"))).collect()
+    return [vector for _, vector in sorted(found)]
 
 
 def test_an_update_is_exact_for_ties_near_ties_and_vanishing_entries():
@@ -38,7 +39,8 @@ def test_an_update_is_exact_for_ties_near_ties_and_vanishing_entries():
         expected = vectors * values @ vectors.T + np.outer(direction, direction)
         values, vectors = rank_one_update(values, vectors, direction)
         assert np.abs(vectors * values @ vectors.T - expected).max() <= 1e-13 * values[-1]
-        assert np.abs(vectors.T @ vectors - np.eye(n)).max() < 1e-13 and (np.diff(values) >= 0).all()
+        assert np.abs(vectors.T @ vectors - np.eye(n)).max() < 1e-13
+        assert (np.diff(values) >= 0).all()
 
 
 def test_rows_give_the_same_spectrum_singly_and_in_blocks():
