@@ -61,14 +61,3 @@ class Codes(NamedTuple):
         margins = (deviations * spread + self.residuals.max()) / self.factors
         plausible = self.estimates() >= (cosine - margins)[:, None]
         return plausible & plausible.T
-
-
-def band_keys(levels: np.ndarray, n_bands: int, band_bits: int, seed: int) -> np.ndarray:
-    """For each vector and band, the sides of ``band_bits`` random hyperplanes that it lies on.
-
-    All products are whole numbers, so every machine and batch gets the very same keys.
-    """
-    generator = np.random.default_rng([seed, 2])
-    planes = np.round(1024 * generator.standard_normal((n_bands * band_bits, levels.shape[1])))
-    sides = (levels @ planes.T > 0).reshape(len(levels), n_bands, band_bits)
-    return sides @ (1 << np.arange(band_bits))

@@ -1,8 +1,8 @@
 """Near-duplicate embeddings, screened by binary codes and confirmed in double precision.
 
 1. Equal vectors collapse into one, and each of the rest gets a code (see `binary_codes`).
-2. Bands of random hyperplanes bring close codes together in cells. Cells keep their size as the
-   table grows, and a crowded one is split into tiles.
+2. Bands of `Cells` bring close codes together. Cells keep their size as the table grows, and a
+   crowded one is split into tiles.
 3. In a tile, estimates and their confidence bounds rule out nearly all pairs.
 4. Only the vectors of the remaining pairs are fetched, and their cosines are recomputed exactly.
 """
@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import acos, ceil, log, log2, pi
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpanel.llm import ragged
-from fleetpanel.llm.binary_codes import Codes, band_keys
+from fleetpanel.llm.binary_codes import Codes
+from fleetpanel.llm.cells import Cells
 from fleetpanel.llm.components import LINK_SUMMARY, Copies, summarize_links
+from fleetpanel.llm.fitting import bounded_sample
 from fleetpanel.llm.tasks import Columns, column, per_batch, per_group, tile_groups
 from fleetpanel.operators.partitioning import spread_by
 from fleetpanel.sources.scratch import materialize, result_only
@@ -46,14 +47,17 @@ def _scaled(vectors: np.ndarray) -> np.ndarray:
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
 
+def _units(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
 @dataclass(frozen=True)
 class _Search:
     """The settings of one run, and its three steps within tasks."""
 
     threshold: float
     deviations: float
-    n_bands: int
-    band_bits: int
+    cells: Cells
     seed: int
 
     def encode(self, batch: pa.RecordBatch) -> Iterator[Columns]:
@@ -61,12 +65,11 @@ class _Search:
         for size in np.unique(sizes).tolist():
             rows = batch.filter(sizes == size)
             vectors = _scaled(ragged.to_matrix(rows["vector"], size))
-            codes = Codes.of(vectors / np.linalg.norm(vectors, axis=1, keepdims=True), self.seed)
-            cells = band_keys(codes.levels, self.n_bands, self.band_bits, self.seed)
+            codes = Codes.of(_units(vectors), self.seed)
             yield (
                 *rows.select(["key", "first_id", "copies"]).columns,
                 np.full(len(rows), size),
-                ragged.from_matrix(cells),
+                ragged.from_matrix(self.cells.keys(codes, size)),
                 *map(_rows_as_binary, (vectors, codes.signs, codes.levels)),
                 *codes[2:],
             )
@@ -83,7 +86,8 @@ class _Search:
         np.fill_diagonal(doubtful, False)
         rows = np.flatnonzero(doubtful.any(axis=1))
         doubtful = doubtful[np.ix_(rows, rows)]
-        apart = [*band_keys(levels[rows], tile["band"][0].as_py(), self.band_bits, self.seed).T]
+        size, band = tile["n_dimensions"][0].as_py(), tile["band"][0].as_py()
+        apart = [*self.cells.keys(Codes(*(field[rows] for field in codes)), size, band).T]
         if tile["low"][0] != tile["high"][0]:
             apart.append(tile["part"].to_numpy()[rows])
         for keys in apart:
@@ -106,11 +110,18 @@ class _Search:
         yield summarize_links(*facts, left[close], right[close])
 
 
-def plan_bands(n_vectors: int, threshold: float, recall: float) -> tuple[int, int]:
-    """The bands, and bits per band, with which a pair at the threshold meets at that ``recall``."""
-    band_bits = max(4, ceil(log2(max(n_vectors, 1) / CELL_ROWS)))
-    meeting = (1 - acos(min(threshold, 0.999)) / pi) ** band_bits
-    return ceil(log(1 - recall) / log(1 - meeting)), band_bits
+def _planned_cells(
+    distinct: DataFrame, n_vectors: int, max_sample: int, threshold: float, recall: float, seed: int
+) -> Cells:
+    """Cells for the sample's commonest length, or a single one if all vectors fit two."""
+    if n_vectors <= 2 * CELL_ROWS:
+        return Cells()
+    sample = bounded_sample(distinct.select("key", "vector"), max_sample, ["key"]).toArrow()
+    vectors = ragged.whole(sample["vector"])
+    sizes = vectors.value_lengths().to_numpy()
+    size = np.bincount(sizes).argmax()
+    units = _units(_scaled(ragged.to_matrix(vectors.filter(sizes == size), size)))
+    return Cells.plan(units, n_vectors / CELL_ROWS, threshold, recall, seed)
 
 
 def near_duplicate_vectors(
@@ -121,13 +132,15 @@ def near_duplicate_vectors(
     seed: int = 0,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
+    max_sample: int = 4096,
 ) -> DataFrame:
     """For each row: ``vec_id``, ``n_links``, ``component_id`` and whether it is ``kept``.
 
     Two rows link only if their cosine is at least ``threshold``. A pair right at the threshold
     shares a cell with a chance of ``recall``, and closer ones more surely. Confidence bounds are
     ``deviations`` standard errors wide; 4 loses fewer than one such pair in ten thousand. A
-    component is named by its smallest id, which is the one kept.
+    component is named by its smallest id, which is the one kept. The cells are planned on at most
+    ``max_sample`` vectors, and every vector is then placed in them.
 
     A vector that is null, empty or zero, or holds a null or non-finite component, links with
     nothing, and neither do two of different lengths. Rows without an id are left out. Rows that
@@ -150,10 +163,10 @@ def near_duplicate_vectors(
 
     def linked() -> DataFrame:
         copies = Copies.of(rows)
-        bands = plan_bands(copies.classes.count(), threshold, recall)
-        search = _Search(threshold, deviations, *bands, seed)
         distinct = copies.thinned(rows).select("digest", "vector").dropDuplicates(["digest"])
-        distinct = distinct.join(copies.classes, "digest")
+        distinct = materialize(distinct.join(copies.classes, "digest").drop("digest"))
+        planned = _planned_cells(distinct, distinct.count(), max_sample, threshold, recall, seed)
+        search = _Search(threshold, deviations, planned, seed)
         coded = materialize(
             per_batch(
                 distinct.select("key", "first_id", "copies", "vector"),

@@ -189,7 +189,7 @@ def top_k(
         rank = F.row_number().over(ranking).alias("rank")
         best = hits.select("query_id", rank, "match_id", "score").where(F.col("rank") <= k)
         too_large = F.format_string("A score does not fit a long for query %d", "query_id")
-        score = F.when(F.abs("score") < _OVERFLOW, F.col("score")).otherwise(F.raise_error(too_large))
-        return best.withColumn("score", score)
+        score = F.when(F.abs("score") < _OVERFLOW, F.col("score"))
+        return best.withColumn("score", score.otherwise(F.raise_error(too_large)))
 
     return result_only(corpus.sparkSession, merged)

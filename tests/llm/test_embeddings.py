@@ -4,8 +4,9 @@ import numpy as np
 import pytest
 
 from fleetpanel.llm import components, embeddings
-from fleetpanel.llm.binary_codes import Codes, band_keys
-from fleetpanel.llm.embeddings import near_duplicate_vectors, plan_bands
+from fleetpanel.llm.binary_codes import Codes
+from fleetpanel.llm.cells import Cells
+from fleetpanel.llm.embeddings import near_duplicate_vectors
 from tests.llm.corpus import smallest_reachable
 
 VECTORS = "vec_id bigint, embedding array<double>"
@@ -38,20 +39,33 @@ def test_bounds_keep_pairs_at_the_threshold_and_rule_out_the_rest():
     assert np.triu(doubtful, 1).sum() < 1010
 
 
-@pytest.mark.parametrize("n_vectors", [500, 10**6, 10**9])
-def test_recall_at_the_threshold_holds_for_any_size_of_table(n_vectors):
+def cloud(rng, n, mean_cosine):
+    shared = np.sqrt(mean_cosine / (1 - mean_cosine))
+    return unit(rng.standard_normal((n, 64)) + shared)
+
+
+@pytest.mark.parametrize("n_vectors", [2000, 10**6, 10**9])
+@pytest.mark.parametrize("mean_cosine", [0, 0.5])
+def test_recall_at_the_threshold_holds_for_any_size_of_table(n_vectors, mean_cosine):
     rng = np.random.default_rng(2)
-    vectors = unit(rng.standard_normal((2000, 64)))
-    bands = plan_bands(n_vectors, 0.9, 0.999)
-    one, other = (
-        band_keys(
-            Codes.of(side, 0).levels, *bands, 0
-        ) for side in (vectors, turned(rng, vectors, 0.9))
-    )
+    cells = Cells.plan(cloud(rng, 2000, mean_cosine), n_vectors / 512, 0.9, 0.999, 0)
+    vectors = cloud(rng, 2000, mean_cosine)
+    one, other = (cells.keys(Codes.of(x, 0), 64) for x in (vectors, turned(rng, vectors, 0.9)))
     assert (one == other).any(axis=1).mean() > 0.99
 
 
-def test_links_match_brute_force_with_crowded_cells(spark, monkeypatch):
+@pytest.mark.parametrize("n_vectors", [20_000, 200_000])
+def test_a_shared_direction_crowds_no_cell(n_vectors):
+    vectors = cloud(np.random.default_rng(4), n_vectors, 0.5)
+    cells = Cells.plan(vectors[:4096], n_vectors / 512, 0.9, 0.999, 0)
+    keys = np.vstack([cells.keys(Codes.of(some, 0), 64) for some in np.split(vectors, 20)])
+    loads = np.concatenate([*map(np.bincount, keys.T)])
+    assert loads.max() <= embeddings.TILE_ROWS and cells.n_bands <= 30
+
+
+@pytest.mark.parametrize(("cell_rows", "recall"), [(512, 0.999), (30, 0.99999)])
+def test_links_match_brute_force_with_crowded_cells(spark, monkeypatch, cell_rows, recall):
+    monkeypatch.setattr(embeddings, "CELL_ROWS", cell_rows)
     monkeypatch.setattr(embeddings, "TILE_ROWS", 60)
     monkeypatch.setattr(components, "CROWD_BYTES", 5000)
     rng = np.random.default_rng(3)
@@ -68,7 +82,8 @@ def test_links_match_brute_force_with_crowded_cells(spark, monkeypatch):
     linked = unit(vectors) @ unit(vectors).T >= 0.9
     roots = smallest_reachable(ids, [(ids[a], ids[b]) for a, b in np.argwhere(linked)])
     expected = [(i, n - 1, roots[i], roots[i] == i) for i, n in zip(ids, linked.sum(axis=1))]
-    found = near_duplicate_vectors(spark.createDataFrame(zip(ids, vectors.tolist()), VECTORS))
+    rows = spark.createDataFrame(zip(ids, vectors.tolist()), VECTORS)
+    found = near_duplicate_vectors(rows, recall=recall)
     assert sorted(map(tuple, found.collect())) == sorted(expected)
 
 
