@@ -89,6 +89,30 @@ def test_every_kind_of_damage_is_located_with_a_copy_to_repair_from(spark, tmp_p
     assert len(found) == 11 and found[0].file.startswith("crawl 1/")
 
 
+def test_random_damage_is_found_as_by_comparing_every_record(spark, tmp_path):
+    rng = random.Random(1)
+    sound = {f"f{i}": records(f"f{i}") for i in range(6)}
+    harms = {
+        "corrupt": lambda record: record[:-9] + b"#####\r\n\r\n",
+        "altered": lambda record: record.replace(b"2024-05-01", b"2024-05-02"),
+    }
+    replicas = {replica: {name: [*parts] for name, parts in sound.items()} for replica in "abc"}
+    for name, parts in sound.items():
+        for at in rng.sample(range(0, len(parts), 2), rng.randint(0, 8)):
+            replicas[rng.choice("abc")][name][at] = rng.choice([*harms.values()])(parts[at])
+
+    expected = [
+        (replica, f"crawl 1/{name}.warc", sum(map(len, parts[:at])), len(record), problem)
+        for replica, contents in replicas.items()
+        for name, parts in contents.items()
+        for at, record in enumerate(parts)
+        for problem, harm in harms.items()
+        if record == harm(sound[name][at])
+    ]
+    found = audit(spark, write_replicas(tmp_path, replicas), range_bytes=1500).collect()
+    assert len(expected) > 10 and sorted(row[:5] for row in found) == sorted(expected)
+
+
 def test_only_the_mismatching_branch_is_followed(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(fixity, "FAN_OUT_BITS", 3)
     sound = {f"f{i}": records(f"f{i}") for i in range(9)}

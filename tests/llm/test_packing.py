@@ -1,6 +1,7 @@
 import random
 from collections import Counter
 from itertools import groupby, product
+from math import exp, hypot, log
 
 import numpy as np
 import pyarrow as pa
@@ -73,6 +74,26 @@ def test_every_token_lies_in_one_piece_without_gaps(spark, name):
     assert Counter(map(tuple, rebuilt)) == Counter((i, len(x) + 1, *x, 2) for i, x in encoded)
 
 
+def test_documents_lie_in_the_order_of_their_projections_along_the_curve(spark):
+    rng = random.Random(2)
+    texts = [prose(rng, rng.randint(1, 80)) for _ in range(150)] * 2 + [None, ""]
+
+    def place(text):
+        counts = Counter(Words(pa.array([text], pa.string())).hashes().tolist())
+        weights = {word: 1 + log(n) for word, n in counts.items()}
+        point = [
+            sum(x if word >> 24 + axis & 1 else -x for word, x in weights.items())
+            / max(hypot(*weights.values()), 1)
+            for axis in range(4)
+        ]
+        return hilbert_keys(np.array([[int(32_767 / (1 + exp(-1.7 * x))) for x in point]]), 15)[0]
+
+    docs = spark.createDataFrame(enumerate(texts), DOCS)
+    pieces = in_order(pack(docs, tokenizer_file("word_bpe_49k.json"), 2, sequence_length=64))
+    expected = sorted(range(len(texts)), key=lambda i: place(texts[i]))
+    assert [piece.doc_id for piece in pieces if not piece.start] == expected
+
+
 def test_similar_documents_are_neighbours_however_the_rows_are_partitioned(spark):
     rng = random.Random(1)
     topics = [prose(rng, 300) for _ in range(10)]

@@ -1,7 +1,15 @@
 import random
 import re
+from collections import Counter
+from math import log2
 from string import ascii_lowercase, digits
+from urllib.parse import urlsplit
 
+import pytest
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.linalg import Vectors
+
+from fleetpanel.llm import urls
 from fleetpanel.llm.queries import URL_RULES
 from fleetpanel.llm.urls import UrlFilter, weak_labels
 from tests.llm.corpus import plan_of
@@ -11,19 +19,16 @@ LABELLED = "url string, blocked boolean"
 
 def made_up_url(rng):
     """A URL and whether it is bad: by a random host, by many parameters or by its suffix alone."""
-    name, suffix, query = rng.choice(
-        ["news", "garden", "library"]
-    ), rng.choice(["test", "home"]), ""
-    kind = rng.randrange(8)
+    name, suffix = rng.choice(["news", "garden", "library"]), rng.choice(["test", "home"])
+    kind, query = rng.randrange(8), ""
     if kind == 0:
         name = "".join(rng.choices(ascii_lowercase + digits * 3, k=14))
     elif kind == 1:
         query = "?" + "&".join(f"{letter}=1" for letter in "abcdef"[: rng.randint(4, 6)])
     elif kind == 2:
         suffix = "tset"
-    return f"https://{name}.{suffix}/{
-        'a/' * rng.randint(0, 3)
-    }{rng.randrange(9999)}{query}", kind < 3
+    path = "a/" * rng.randint(0, 3)
+    return f"https://{name}.{suffix}/{path}{rng.randrange(9999)}{query}", kind < 3
 
 
 def test_held_out_accuracy_without_python_in_the_plan(spark):
@@ -35,6 +40,35 @@ def test_held_out_accuracy_without_python_in_the_plan(spark):
     assert not re.search("Python|Pandas|Arrow|UDF", plan_of(judged))
 
 
+def plain_features(url):
+    def entropy(text):
+        return -sum(n / len(text) * log2(n / len(text)) for n in Counter(text).values())
+
+    _, host, path, query, _ = urlsplit(url)
+    return [
+        *map(len, (url, host, path, query)),
+        *(path.count("/"), host.count("."), host.count("-")),
+        *(sum(map(digits.count, text)) / len(text) for text in (url, host)),
+        *map(entropy, (url, host)),
+        *(sum(map(bool, query.split("&"))), url.count("%")),
+    ]
+
+
+def test_features_match_plain_python_and_scores_match_mllibs_own(spark, monkeypatch):
+    trees, fit = [], GBTClassifier.fit
+    monkeypatch.setattr(GBTClassifier, "fit", lambda *given: trees.append(fit(*given)) or trees[0])
+    rng = random.Random(1)
+    known = [made_up_url(rng) for _ in range(300)] + [("http://a-1.é.test/%20😀?a&&b#c?d", True)]
+    labelled = spark.createDataFrame(known, LABELLED)
+    trained = UrlFilter.train(labelled, n_trees=3)
+    parts = labelled.select(*urls._parts(labelled.url))
+    described, names = urls._with_features(parts, trained.suffixes, trained.block_rate)
+    scores = dict(trained.judge(labelled).select("url", "block_score").collect())
+    for url, *features in described.select("url", *names).collect():
+        assert features[:13] == pytest.approx(plain_features(url))
+        assert scores[url] == pytest.approx(trees[0].predictProbability(Vectors.dense(features))[1])
+
+
 def test_rules_and_odd_urls_with_a_filter_that_saw_no_labels(spark):
     long = "/" + "x" * 100_000
     cases = {
