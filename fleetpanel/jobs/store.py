@@ -1,4 +1,4 @@
-"""Building the feature store, and keeping a stored daily panel up to date."""
+"""Building or importing the feature store, and keeping a stored daily panel up to date."""
 
 from functools import cached_property
 
@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpanel.concurrency import in_parallel
-from fleetpanel.config import PANEL_KEY
+from fleetpanel.config import MEASURES, PANEL_KEY
 from fleetpanel.fleet import Fleet
 from fleetpanel.functions.dates import month_number
 from fleetpanel.jobs.reporting import log, publish
 from fleetpanel.operators import features, refresh, rentals
 from fleetpanel.period import Period
+from fleetpanel.sources.feather_scan import scan_feather
 from fleetpanel.sources.scratch import materialize
 from fleetpanel.sources.table import Table
+from fleetpanel.sources.versions import new_data_folder
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
@@ -29,7 +31,8 @@ class Store:
         self.fleet = fleet
         self.path = path
         self._table = Table(fleet.spark, path)
-        self._bounds = self._table.notes().get("period")
+        self._notes = self._table.notes()
+        self._bounds = self._notes.get("period")
 
     @cached_property
     def period(self) -> Period:
@@ -48,32 +51,51 @@ class Store:
         return self._table.read(set(map(str, quarters))).where(period.contains())
 
     def stays(self) -> DataFrame:
-        """The vehicles' stays behind the store's inventory."""
-        table = Table(self.fleet.spark, f"{self.path}/stays")
-        return table.read() if table.exists() else self.fleet.stays
+        """The vehicles' stays behind the store's inventory, or else those of the fleet."""
+        if "stays" not in self._notes:
+            return self.fleet.stays
+        return self.fleet.spark.read.parquet(f"{self.path}/{self._notes['stays']}")
+
+
+def _store_table(spark: SparkSession, path: str) -> Table:
+    return Table(spark, path, part=4 * F.year("date") + F.quarter("date"), gather=False)
 
 
 def build_feature_store(fleet: Fleet, out: str) -> DataFrame:
     """Publish the daily feature table at ``out``, once its key has proved unique.
 
     Lines with an unreadable amount go to the table ``out/quarantine`` instead of stopping the run.
-    The stays go to ``out/stays``, so that models need not read the billing lines again.
+    The same version names the vehicles' stays, so that models need not read the lines again.
     """
     log.info("Building the feature store from %s to %s", fleet.period.start, fleet.period.end)
     unreadable = rentals.unreadable(fleet.input("rentals"), fleet.blocked)
-    panel, conditions, _ = in_parallel(
+    stays = f"stays/{new_data_folder()}"
+    panel, conditions, *_ = in_parallel(
         fleet.spark,
         [
             lambda: fleet.panel,
             lambda: materialize(features.conditions(fleet.calendar, fleet.station_days)),
             lambda: publish(unreadable, f"{out}/quarantine"),
+            lambda: fleet.stays.drop("n_rentals").write.parquet(f"{out}/{stays}"),
         ],
     )
     rows = features.feature_table(panel, fleet.directory, conditions)
-    table = Table(fleet.spark, out, part=4 * F.year("date") + F.quarter("date"), gather=False)
-    stored = table.replace(rows, features.check_unique_days, period=fleet.period.to_texts())
-    publish(fleet.stays.drop("n_rentals"), f"{out}/stays")
-    return stored
+    notes = {"period": fleet.period.to_texts(), "stays": stays}
+    return _store_table(fleet.spark, out).replace(rows, features.check_unique_days, **notes)
+
+
+def import_feature_store(spark: SparkSession, feather: str, out: str) -> DataFrame:
+    """Publish a feature store that was kept as Feather at ``out``, once its key has proved unique.
+
+    ``feather`` is a file of any size, a folder or a glob. The weather measures may be named in
+    capitals, and counts may be stored as floats. NaN becomes null and nothing else changes. Such a
+    store has no stays, so the forecaster takes those from the billing lines.
+    """
+    capitals = {name.upper(): name for name in MEASURES}
+    period = Period.covering(scan_feather(spark, feather, {"date": "date"}, capitals))
+    rows = scan_feather(spark, feather, features.STORE_TYPES, capitals)
+    table = _store_table(spark, out)
+    return table.replace(rows, features.check_unique_days, period=period.to_texts())
 
 
 def _panel_table(spark: SparkSession, path: str) -> Table:

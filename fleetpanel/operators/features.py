@@ -38,6 +38,15 @@ STORE_COLUMNS = [
     *REGION_COLUMNS,
 ]
 
+STORE_TYPES = {
+    **dict.fromkeys(STORE_COLUMNS, "double"),
+    **{"date": "date", "spot_id": "bigint", "vehicle_type": "string", "region_code": "int"},
+    **dict.fromkeys([*CALENDAR_COLUMNS, "has_inventory", "rent_flag", "coupon_flag_prev1"], "int"),
+    **dict.fromkeys(["is_holiday", "is_weekend", "is_offday"], "boolean"),
+    **dict.fromkeys(["inventory_est", "vehicle_count", "region_vehicle_count"], "bigint"),
+    **dict.fromkeys(["coupon_count", "coupon_count_lag7"], "bigint"),
+}
+
 # Stands for an unknown region in joins, where a null would match nothing.
 _NO_REGION = 0
 
@@ -172,7 +181,7 @@ def check_unique_days(days: DataFrame) -> None:
     away. That shuffles a sixty-fourth of what counting every key would.
     """
     day = F.unix_date("date")
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(day, F.lit(64)))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.zeroifnull(F.pmod(day, 64)))
     words = days.groupBy(*SERIES, F.shiftright(day, 6)).agg(
         (F.count("*") - F.bit_count(F.bit_or(bit))).alias("n_repeats")
     )

@@ -54,6 +54,20 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
+def sizes(spark: SparkSession, pattern: str) -> dict[str, int]:
+    """The size of each visible file that a glob matches or that lies below a match, by its URI."""
+    system, location = _locate(spark, pattern)
+    found, waiting = {}, list(system.globStatus(location) or [])
+    while waiting:
+        status = waiting.pop()
+        if status.isDirectory():
+            below = system.listStatus(status.getPath())
+            waiting += [s for s in below if not s.getPath().getName().startswith(("_", "."))]
+        else:
+            found[status.getPath().toUri().toASCIIString()] = status.getLen()
+    return dict(sorted(found.items()))
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden and marker files; none if it is absent."""
     system, location = _locate(spark, folder)
