@@ -57,12 +57,7 @@ def _steps_ahead() -> Column:
 
 
 def fit_forecaster(
-    fleet: Fleet,
-    store: str,
-    model: str,
-    max_iterations: int = 1000,
-    allow_empty: bool = False,
-    origin_stride: int = HORIZON_DAYS,
+    fleet: Fleet, store: str, model: str, max_iterations: int = 1000, allow_empty: bool = False
 ) -> DataFrame:
     """Fit and store the forecaster. Returns the daily inputs of the series that it learned from.
 
@@ -75,7 +70,7 @@ def fit_forecaster(
         raise ValueError(f"No series in {store} earns on enough days up to {fleet.cutoff}")
     inputs = materialize(daily_inputs(features, training.series, training.period))
     report(profile(training.rows(inputs)), f"{model}/training_profile")
-    fitted = Forecaster.fit(inputs, rows, training, max_iterations, origin_stride)
+    fitted = Forecaster.fit(inputs, rows, training, max_iterations)
     fitted.save(model)
     best, last = fitted.regression.best[0], fitted.regression.last
     log.info("Kept pass %d of %d, loss %.5f", best.iteration, last.iteration, best.validation_loss)
@@ -83,15 +78,10 @@ def fit_forecaster(
 
 
 def train_forecaster(
-    fleet: Fleet,
-    store: str,
-    model: str,
-    max_iterations: int = 1000,
-    allow_empty: bool = False,
-    origin_stride: int = HORIZON_DAYS,
+    fleet: Fleet, store: str, model: str, max_iterations: int = 1000, allow_empty: bool = False
 ) -> DataFrame:
     """Fit and store the forecaster, and forecast the held-out days with the reloaded model."""
-    inputs = fit_forecaster(fleet, store, model, max_iterations, allow_empty, origin_stride)
+    inputs = fit_forecaster(fleet, store, model, max_iterations, allow_empty)
     stored = Forecaster.load(fleet.spark, model)
     origin = stored.training.last_train_day
     days = stored.prepare(inputs.where(F.datediff(origin, "date") < HISTORY_DAYS))
@@ -124,13 +114,13 @@ def backtest_forecaster(
     return forecasts
 
 
-def _walk_forward(features: Store, fold: int, span: Period, origin_stride: int) -> DataFrame:
+def _walk_forward(features: Store, fold: int, span: Period) -> DataFrame:
     """Forecasts for a span by a model that knows only the days before it."""
     eve = (span.start or features.fleet.cutoff) - dt.timedelta(1)
     past = features.days(features.period.within(end=eve))
     training = TrainingSet.select(past, eve)
     inputs = materialize(daily_inputs(features, training.series, training.period))
-    model = Forecaster.fit(inputs, past, training, origin_stride=origin_stride)
+    model = Forecaster.fit(inputs, past, training)
     by_series = training.rows(inputs).where(is_train()).groupBy(*SERIES)
     averages = materialize(by_series.agg(F.avg(TARGET).alias("y_average")))
     days = _around(model, features, averages, span)
@@ -143,21 +133,16 @@ def _walk_forward(features: Store, fold: int, span: Period, origin_stride: int)
 
 
 def walk_forward_backtest(
-    fleet: Fleet,
-    store: str,
-    out: str,
-    spans: Sequence[Sequence[dt.date]] | None = None,
-    origin_stride: int = HORIZON_DAYS,
+    fleet: Fleet, store: str, out: str, spans: Sequence[Sequence[dt.date]] | None = None
 ) -> DataFrame:
     """Retrain before each span and forecast it 20 days at a time; publish forecasts and errors.
 
     A span is a first and a last date. By default they are the three time-ordered folds' blocks.
-    ``origin_stride`` is as in `train_forecaster`; at 1, each day is learned from all its origins.
     """
     features = Store(fleet, store)
     blocks = [fold.validation for fold in time_folds(features.period)] or [Period()]
     numbered = enumerate([Period(*span) for span in spans] if spans else blocks, 1)
-    fits = [partial(_walk_forward, features, *n, origin_stride) for n in numbered]
+    fits = [partial(_walk_forward, features, *n) for n in numbered]
     with scratch_scope(fleet.spark):
         folds = in_parallel(fleet.spark, fits)
         forecasts = publish(reduce(DataFrame.union, folds), f"{out}/forecasts")

@@ -3,15 +3,20 @@
 It is a direct multi-horizon quantile regression of the log target. An example pairs a target day,
 with its static and known inputs, and an ``origin`` up to 20 days earlier, with the observed inputs
 and summaries of the 60 days that end there. Forecasts are for days on which the series earns.
+
+Training pairs every day with all its origins. Each series is stored once, as one matrix, and the
+pairs exist only as a `Design` within the tasks.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, dataclass
 from itertools import permutations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +25,6 @@ from fleetpanel.config import (
     BANDS,
     CATEGORIES,
     HISTORY_DAYS,
-    HORIZON_DAYS,
     KNOWN_NUMBERS,
     OBSERVED_NUMBERS,
     PANEL_KEY,
@@ -29,11 +33,12 @@ from fleetpanel.config import (
 )
 from fleetpanel.functions.dates import DAYS_PER_YEAR
 from fleetpanel.functions.numeric import signed_log
+from fleetpanel.models.design import Design
 from fleetpanel.models.preprocessing import fit_codes, look_up_categories
 from fleetpanel.models.quantile import QuantileModel, fit_quantiles
 from fleetpanel.operators.features import region_type_means, with_region_type_means
-from fleetpanel.operators.folds import draw
-from fleetpanel.operators.partitioning import Lookup
+from fleetpanel.operators.moments import as_matrix
+from fleetpanel.operators.partitioning import Lookup, spread_by
 from fleetpanel.operators.training import INPUT_COLUMNS, TrainingSet, earns, is_train
 from fleetpanel.period import Period
 from fleetpanel.sources.model_store import load_model, save_model
@@ -44,6 +49,10 @@ HORIZON = "h"
 SERIES_LEVEL = "series_level"
 
 _SPANS = (7, 28, HISTORY_DAYS)
+_HISTORY = [f"{name}_{span}" for name in ("n", "log_y", "log_stock") for span in _SPANS]
+
+# What a packed series holds for each day besides the features of the day and of the origin.
+_FIGURES = ["label", "log_stock", "center", *_HISTORY]
 
 # Categories enter as what their values earn. Weeks are too many for that and form a smooth curve.
 _ENCODED = [name for name in CATEGORIES if name != "week"]
@@ -97,28 +106,30 @@ class Preprocessing:
     def tables(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in self._TABLES}
 
-    def examples(
-        self, days: DataFrame, targets: DataFrame, keys: Sequence[str] = tuple(SERIES)
-    ) -> DataFrame:
-        """Add the array ``features`` to target rows, whose own observed inputs are discarded."""
-        known = targets.drop(*OBSERVED_NUMBERS)
+    def with_learned(self, rows: DataFrame) -> DataFrame:
+        """Add the categories' effects, and the series' scales and ``center``."""
         trust = F.col("n_rows") / (F.col("n_rows") + _CATEGORY_PRIOR)
         effect = trust * (F.col("mean_log_y") - self.target.mean)
         effects = self.category_codes.withColumn("effect", effect)
-        joined = (
-            known.join(_origin_states(days, keys), [*keys, "origin"], "left")
-            .join(self.series_scales, SERIES, "left")
-            .transform(look_up_categories, effects, "effect", _ENCODED)
-        )
+        joined = rows.join(self.series_scales, SERIES, "left")
+        joined = look_up_categories(joined, effects, "effect", _ENCODED)
         # A series that was not trained on starts from what its type and its place earn.
         newcomer = (
             self.target.mean
             + F.coalesce("effect_vehicle_type", F.lit(0.0))
             + F.coalesce("effect_spot_id", "effect_region_code", F.lit(0.0))
         )
+        return joined.withColumn("center", F.coalesce("log_center", newcomer))
+
+    def examples(
+        self, days: DataFrame, targets: DataFrame, keys: Sequence[str] = tuple(SERIES)
+    ) -> DataFrame:
+        """Add the array ``features`` to target rows, whose own observed inputs are discarded."""
+        known, origin = targets.drop(*OBSERVED_NUMBERS), F.col("date").alias("origin")
+        states = _with_history(days, keys).select(*keys, origin, *OBSERVED_NUMBERS, *_HISTORY)
+        joined = self.with_learned(known.join(states, [*keys, "origin"], "left"))
         values = F.array(*(value for _, value in features())).cast("array<double>")
-        centred = joined.withColumn("center", F.coalesce("log_center", newcomer))
-        return centred.select(*known.columns, values.alias("features"))
+        return joined.select(*known.columns, values.alias("features"))
 
 
 def _log_stock() -> Column:
@@ -160,34 +171,32 @@ def _series_scales(train: DataFrame) -> DataFrame:
     return scales.drop("region_code", *(name for name in columns if name.startswith(("xx", "xy"))))
 
 
-def _origin_states(days: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """For each day as an origin: its observed inputs, and sums over the earning days up to it."""
+def _with_history(days: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add sums over the earning days of the spans that end on each day."""
     timeline = Window.partitionBy(*keys).orderBy("date")
     so_far = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     summed = {"n": F.lit(1.0), "log_y": F.log(TARGET), "log_stock": _log_stock()}
     running = days.withColumns(
         {name: F.sum(F.when(earns(), x).otherwise(0.0)).over(so_far) for name, x in summed.items()}
     )
-    trailing = [
-        (F.col(name) - F.lag(name, span, 0.0).over(timeline)).alias(f"{name}_{span}")
+    trailing = {
+        f"{name}_{span}": F.col(name) - F.lag(name, span, 0.0).over(timeline)
         for name in summed
         for span in _SPANS
-    ]
-    return running.select(*keys, F.col("date").alias("origin"), *OBSERVED_NUMBERS, *trailing)
+    }
+    return running.withColumns(trailing).drop(*summed)
 
 
-def features() -> list[tuple[str, Column]]:
-    """The regressors, each with the name of the one input that it varies with."""
-    center, h = F.col("center"), F.datediff("date", "origin")
+def _figure(name: str) -> Column:
+    return _log_stock() if name == "log_stock" else F.col(name)
 
-    def recent_level(span: int) -> Column:
-        n = F.col(f"n_{span}")
-        return (F.col(f"log_y_{span}") - n * center) / (n + _HISTORY_PRIOR)
 
-    def stock_change(span: int) -> Column:
-        n = F.col(f"n_{span}")
-        return (n * _log_stock() - F.col(f"log_stock_{span}")) / (n + _HISTORY_PRIOR)
+def _recent_level[T](figure: Callable[[str], T], span: int) -> T:
+    n = figure(f"n_{span}")
+    return (figure(f"log_y_{span}") - n * figure("center")) / (n + _HISTORY_PRIOR)
 
+
+def _day_features() -> list[tuple[str, Column]]:
     def own_response(name: str, segment: str) -> Column:
         return F.col(f"slope_{name}_{segment}") * (signed_log(F.col(name)) - F.col(f"usual_{name}"))
 
@@ -195,30 +204,84 @@ def features() -> list[tuple[str, Column]]:
     return [
         *((name, F.col(f"effect_{name}")) for name in _ENCODED),
         *(("week", wave(k * season)) for k in (1, 2, 3) for wave in (F.sin, F.cos)),
-        *((name, signed_log(F.col(name))) for name in KNOWN_NUMBERS + OBSERVED_NUMBERS),
-        *(("inventory_est", stock_change(span)) for span in _SPANS),
+        *((name, signed_log(F.col(name))) for name in KNOWN_NUMBERS),
         ("inventory_est", _log_stock()),
         *((name, own_response(name, segment)) for name in _RESPONSES for segment in _SEGMENTS),
         *((name, F.col(name).cast("int") * F.col(f"lift_{name}")) for name in _OFFDAYS),
-        (SERIES_LEVEL, center),
+        (SERIES_LEVEL, F.col("center")),
         (SERIES_LEVEL, F.col("log_scale")),
-        *((TARGET, recent_level(span)) for span in _SPANS),
+    ]
+
+
+def _origin_features() -> list[tuple[str, Column]]:
+    return [
+        *((name, signed_log(F.col(name))) for name in OBSERVED_NUMBERS),
+        *((TARGET, _recent_level(_figure, span)) for span in _SPANS),
         *((TARGET, F.col(f"n_{span}") / span) for span in _SPANS),
-        (TARGET, recent_level(_SPANS[0]) / h),
-        (HORIZON, F.log(h)),
     ]
 
 
-def _training_origins(training: TrainingSet, stride: int) -> Column:
-    """Pairs every training day with each origin within a horizon before it.
+def _pair_features[T](figure: Callable[[str], T], h: T, log_h: T) -> list[tuple[str, T]]:
+    """Those that depend on both the day and the origin, as columns or as arrays."""
+
+    def stock_change(span: int) -> T:
+        n = figure(f"n_{span}")
+        return (n * figure("log_stock") - figure(f"log_stock_{span}")) / (n + _HISTORY_PRIOR)
+
+    changes = [("inventory_est", stock_change(span)) for span in _SPANS]
+    return [*changes, (TARGET, _recent_level(figure, _SPANS[0]) / h), (HORIZON, log_h)]
+
 
-    Origins lie ``stride`` days apart and are staggered between series, which balances the horizons.
-    The held-out days are all forecast from the last training day.
+def features() -> list[tuple[str, Column]]:
+    """The regressors, each with the name of the one input that it varies with."""
+    h = F.datediff("date", "origin")
+    return [*_day_features(), *_origin_features(), *_pair_features(_figure, h, F.log(h))]
+
+
+def _fit_on_all_origins(
+    days: DataFrame, preprocessing: Preprocessing, training: TrainingSet, max_iterations: int
+) -> QuantileModel:
+    """Learn each training day from every origin within a horizon before it.
+
+    The held-out days are all forecast from the last training day. A series' matrix has a row per
+    day, after a horizon's worth of empty ones for the origins before its history.
     """
-    nearest = F.pmod(F.unix_date("date") + draw(SERIES, "stagger", stride), F.lit(stride)) + 1
-    steps = F.sequence(nearest, F.lit(training.holdout_days), F.lit(stride))
-    origins = F.transform(steps, lambda h: F.date_sub("date", h))
-    return F.explode(F.when(is_train(), origins).otherwise(F.array(training.last_train_day)))
+    horizon, blocks = training.holdout_days, [_day_features(), _origin_features()]
+    n_days, cuts = horizon + training.period.n_days, np.cumsum([*map(len, blocks)])
+    last_origin = n_days - 1 - horizon
+
+    def pack(series: pa.Table) -> pa.Table:
+        matrix = np.full((n_days, cuts[-1] + len(_FIGURES)), np.nan)
+        matrix[series["day"]] = as_matrix(series["values"].combine_chunks())
+        return pa.table({"matrix": [matrix.tobytes()]})
+
+    def design(matrix: np.ndarray, is_validation: bool) -> Design:
+        own, states, figures = np.hsplit(matrix, cuts)
+        figures = dict(zip(_FIGURES, figures.T, strict=True))
+        targets = np.flatnonzero(~np.isnan(figures["label"]))
+        targets = targets[(targets > last_origin) == is_validation]
+        at = targets[:, None]
+        links = np.full_like(at, last_origin) if is_validation else at - np.arange(1, horizon + 1)
+
+        def figure(name: str) -> np.ndarray:
+            return figures[name][links if name in _HISTORY else at]
+
+        paired = np.stack([x for _, x in _pair_features(figure, at - links, np.log(at - links))], 2)
+        return Design(figures["label"][targets], own[targets], states, links, paired, is_validation)
+
+    def read(batch: pa.RecordBatch) -> Iterator[Design]:
+        for packed in batch["matrix"]:
+            matrix = np.frombuffer(packed.as_buffer()).reshape(n_days, -1)
+            yield from (design(matrix, False), design(matrix, True))
+
+    days = spread_by(training.restrict(days.where(training.period.contains())), SERIES)
+    rows = preprocessing.with_learned(_with_history(days, SERIES))
+    rows = rows.withColumn("label", F.when(earns(), F.log(TARGET)))
+    values = F.array(*(x for block in blocks for _, x in block), *map(_figure, _FIGURES))
+    day = F.datediff("date", training.period.first) + horizon
+    rows = rows.select(*SERIES, day.alias("day"), values.cast("array<double>").alias("values"))
+    series = materialize(rows.groupBy(*SERIES).applyInArrow(pack, "matrix binary"))
+    return fit_quantiles(series, len(features()), BANDS, max_iterations, read)
 
 
 @dataclass(frozen=True)
@@ -231,30 +294,16 @@ class Forecaster:
 
     @classmethod
     def fit(
-        cls,
-        inputs: DataFrame,
-        store: DataFrame,
-        training: TrainingSet,
-        max_iterations: int = 1000,
-        origin_stride: int = HORIZON_DAYS,
+        cls, inputs: DataFrame, store: DataFrame, training: TrainingSet, max_iterations: int = 1000
     ) -> Forecaster:
-        """Fit on the training series' gapless rows of `forecaster_inputs`, ideally materialized.
-
-        By default each training day is an example once. With an ``origin_stride`` of 1 it is one
-        for every horizon, at that many times the cost.
-        """
-        if not 1 <= origin_stride <= training.holdout_days:
-            raise ValueError("Origins must lie between one day and a horizon apart")
+        """Fit on the training series' gapless rows of `forecaster_inputs`, ideally materialized."""
         require_columns(inputs.columns, [*PANEL_KEY, TARGET, *INPUT_COLUMNS], "The model input")
         rows = training.rows(inputs)
         preprocessing = Preprocessing.fit(
             rows.where(is_train()), store.where(F.col("date") <= training.last_train_day)
         )
         days = with_region_type_means(inputs, preprocessing.region_means)
-        examples = preprocessing.examples(
-            days, rows.withColumn("origin", _training_origins(training, origin_stride))
-        ).select("features", F.log(TARGET).alias("label"), (~is_train()).alias("is_validation"))
-        regression = fit_quantiles(materialize(examples), len(features()), BANDS, max_iterations)
+        regression = _fit_on_all_origins(days, preprocessing, training, max_iterations)
         return cls(training, preprocessing, regression)
 
     def save(self, path: str) -> None:

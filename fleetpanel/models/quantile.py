@@ -8,7 +8,7 @@ quantiles, together with the validation loss, and a handful of them reach the op
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from statistics import NormalDist
 
@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetpanel.functions.numeric import dot, doubles
-from fleetpanel.operators.moments import as_matrix, as_vector, sum_over_batches
+from fleetpanel.models.design import Design, plain_rows
+from fleetpanel.operators.moments import sum_over_batches
 
 # Training stops once this many iterations in a row cut validation loss by less than this share.
 PATIENCE = 2
@@ -77,20 +78,25 @@ class QuantileModel:
         return F.sort_array(F.array(*lines))
 
 
+Reader = Callable[[pa.RecordBatch], Iterator[Design]]
+
+
 class _Problem:
     """The passes over the examples that fitting needs."""
 
-    def __init__(self, examples: DataFrame, n_features: int, quantiles: Sequence[float]) -> None:
-        self._examples = examples.select("features", "label", "is_validation")
-        self._train = self._examples.where(~F.col("is_validation"))
+    def __init__(
+        self, examples: DataFrame, read: Reader, n_features: int, quantiles: Sequence[float]
+    ) -> None:
+        self._examples, self._read = examples, read
         self.quantiles = np.array(quantiles)
         self.width = n_features + 1
 
-        def moments(batch: pa.RecordBatch) -> np.ndarray:
-            x = np.column_stack([as_vector(batch["label"]), as_matrix(batch["features"])])
-            return np.stack([(~np.isnan(x)).sum(0), np.nansum(x, 0), np.nansum(x * x, 0)])
+        def moments(design: Design) -> np.ndarray:
+            powers = (np.isfinite, np.nan_to_num, lambda x: np.nan_to_num(x * x))
+            sums = [design.mapped(power).weighted_sum(design.shares) for power in powers]
+            return np.column_stack([np.full(3, design.shares.sum()), sums])
 
-        counts, sums, squares = sum_over_batches(self._train, moments, (3, self.width))
+        counts, sums, squares = self._summed(moments, (3, self.width))
         self.n_rows = max(counts[0], 1.0)
         self.means, mean_squares = ((total / counts.clip(1))[1:] for total in (sums, squares))
         variance = mean_squares - self.means**2
@@ -99,25 +105,26 @@ class _Problem:
         strength = _PENALTY + _PRIOR_ROWS * n_features / self.n_rows
         self.penalty = np.r_[1e-12, np.full(n_features, strength)]
 
-    def _reader(self) -> Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]:
-        """A function for tasks that turns a batch into standardized regressors and labels."""
-        means, inverse_scales = self.means, self.inverse_scales
-
-        def read(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-            x = np.nan_to_num((as_matrix(batch["features"]) - means) * inverse_scales)
-            return np.column_stack([np.ones(len(x)), x]), as_vector(batch["label"])
+    def _summed(self, statistic: Callable[[Design], np.ndarray], shape: tuple) -> np.ndarray:
+        read = self._read
+        return sum_over_batches(self._examples, lambda rows: sum(map(statistic, read(rows))), shape)
 
-        return read
+    def _mean(self, statistic: Callable[[Design], np.ndarray], shape: tuple) -> np.ndarray:
+        """A statistic of the standardized examples, per training label."""
+        scaling = self.means, self.inverse_scales
+        total = self._summed(lambda design: statistic(design.standardized(*scaling)), shape)
+        return total / self.n_rows
 
     def least_squares(self) -> tuple[np.ndarray, float, np.ndarray]:
         """The mean regression's weights, its residuals' spread, and the regressors' moments."""
-        read = self._reader()
 
-        def gram(batch: pa.RecordBatch) -> np.ndarray:
-            rows = np.column_stack(read(batch))
-            return rows.T @ rows
+        def gram(design: Design) -> np.ndarray:
+            y = design.shares * design.labels[:, None]
+            cross, square = design.weighted_sum(y), design.labels @ y.sum(axis=1)
+            products = design.weighted_gram(design.shares)
+            return np.block([[products, cross[:, None]], [cross, square]])
 
-        moments = sum_over_batches(self._train, gram, (self.width + 1,) * 2) / self.n_rows
+        moments = self._mean(gram, (self.width + 1,) * 2)
         weights = np.linalg.solve(moments[:-1, :-1] + np.diag(self.penalty), moments[:-1, -1])
         residual = np.r_[weights, -1.0]
         return weights, math.sqrt(max(residual @ moments @ residual, 1e-12)), moments[:-1, :-1]
@@ -127,23 +134,28 @@ class _Problem:
 
         Without validation rows, the training rows' pinball loss stands in.
         """
-        read, quantiles, width = self._reader(), self.quantiles, self.width
-
-        def sums(batch: pa.RecordBatch) -> np.ndarray:
-            (x, y), held_out = read(batch), as_vector(batch["is_validation"])
-            errors = y - weights @ x.T
-            pinball = errors * (quantiles[:, None] - (errors < 0))
-            x, parts = x[~held_out], []
-            for q, error, loss in zip(quantiles, errors[:, ~held_out], pinball, strict=True):
-                below = 0.5 - 0.5 * np.tanh(error / (2 * bandwidth))
-                smoothed = q * error + bandwidth * np.logaddexp(0, -error / bandwidth)
-                bent = x * np.sqrt(below * (1 - below) / bandwidth)[:, None]
-                totals = [smoothed.sum(), loss.sum(), loss[held_out].sum(), held_out.sum()]
-                parts.append(np.r_[totals, (below - q) @ x, (bent.T @ bent).ravel()])
-            return np.stack(parts)
-
+        quantiles, width = self.quantiles, self.width
         shape = (len(quantiles), 4 + width + width * width)
-        means = sum_over_batches(self._examples, sums, shape) / self.n_rows
+
+        def sums(design: Design) -> np.ndarray:
+            parts, shares = np.zeros(shape), design.shares
+            for part, q, line in zip(parts, quantiles, weights, strict=True):
+                errors = design.errors(line)
+                pinball = errors * (q - (errors < 0))
+                if design.is_validation:
+                    part[2:4] = pinball.mean(axis=1).sum(), len(errors)
+                    continue
+                nearness = np.exp(-np.abs(errors) / bandwidth)
+                across = nearness / (1 + nearness)
+                below = np.where(errors < 0, 1 - across, across)
+                part[1] = np.vdot(shares, pinball)
+                part[0] = part[1] + bandwidth * np.vdot(shares, np.log1p(nearness))
+                part[4 : 4 + width] = design.weighted_sum(shares * (below - q))
+                bend = shares * across * (1 - across) / bandwidth
+                part[4 + width :] = design.weighted_gram(bend).ravel()
+            return parts
+
+        means = self._mean(sums, shape)
         smoothed, overall, held_out, held_share = means[:, :4].T
         validation = (held_out / held_share if held_share[0] else overall).mean()
         curvature = means[:, 4 + width :].reshape(-1, width, width)
@@ -151,17 +163,23 @@ class _Problem:
 
 
 def fit_quantiles(
-    examples: DataFrame, n_features: int, bands: Mapping[str, float], max_iterations: int = 1000
+    examples: DataFrame,
+    n_features: int,
+    bands: Mapping[str, float],
+    max_iterations: int = 1000,
+    read: Reader = plain_rows,
 ) -> QuantileModel:
     """Fit one line per quantile to ``label``, from the array ``features``, which may hold nulls.
 
     Rows flagged ``is_validation`` only decide when to stop and which checkpoints to keep. The
     examples are read once per iteration, so they should be materialized. Without training rows
-    all lines are flat at 0.
+    all lines are flat at 0. Examples in another form come with a function to ``read`` them.
     """
     if max_iterations < 1:
         raise ValueError("Training needs at least one iteration")
-    problem = _Problem(examples, n_features, list(bands.values()))
+    if read is plain_rows:
+        examples = examples.select("features", "label", "is_validation")
+    problem = _Problem(examples, read, n_features, list(bands.values()))
     mean_line, spread, moments = problem.least_squares()
     weights = np.tile(mean_line, (len(bands), 1))
     weights[:, 0] += [spread * NormalDist().inv_cdf(q) for q in bands.values()]

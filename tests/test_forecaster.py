@@ -12,9 +12,11 @@ from fleetpanel.jobs import forecast as forecast_jobs
 from fleetpanel.jobs.reporting import publish
 from fleetpanel.jobs.store import Store
 from fleetpanel.models import scenarios
+from fleetpanel.models.design import Design
 from fleetpanel.models.forecaster import Forecaster
 from fleetpanel.models.quantile import QuantileModel, fit_quantiles
-from fleetpanel.operators.training import INPUT_COLUMNS, TrainingSet
+from fleetpanel.operators.folds import time_folds
+from fleetpanel.operators.training import INPUT_COLUMNS, TrainingSet, is_train
 from fleetpanel.period import Period
 from fleetpanel.plans.definitions import definition
 from fleetpanel.plans.forecast import queries
@@ -267,18 +269,47 @@ def test_walking_forward_retrains_before_each_span(spark, made_up_dir, defined,
     assert Table(spark, f"{out}/errors").read().count() == len(averages)
 
 
-def test_walking_forward_can_learn_from_every_origin(spark, made_up_dir, defined, out, monkeypatch):
-    sizes = []
-
-    def counted(examples, *settings):
-        sizes.append(examples.where("NOT is_validation").count())
-        return fit_quantiles(examples, *settings)
-
-    monkeypatch.setattr("fleetpanel.models.forecaster.fit_quantiles", counted)
-    work, spans = Workspace(spark, made_up_dir), [(TRAIN_CUTOFF + dt.timedelta(1), LAST_DAY)]
-    store = work.feature_store()
-    forecast_jobs.walk_forward_backtest(work.fleet, store, out, spans, origin_stride=1)
-    assert sizes == [20 * (defined("training_rows")["split"] == "train").sum()]
+def test_later_rows_never_affect_a_fold_of_the_default_three(spark, made_up_dir, out):
+    work = Workspace(spark, made_up_dir)
+    blocks = [fold.validation for fold in time_folds(work.fleet.period)]
+    walked = forecast_jobs.walk_forward_backtest(work.fleet, work.feature_store(), f"{out}/plain")
+    assert [Period.covering(walked.where(f"fold = {n}")) for n in (1, 2, 3)] == blocks
+
+    span, is_past = blocks[1], F.col("date") < blocks[1].start
+    observed = {TARGET, "total_rev_log1p", *OBSERVED_NUMBERS} & {*work.features().columns}
+    spoiled = {name: F.when(is_past, F.col(name)).otherwise(F.col(name) * 9) for name in observed}
+    publish(work.features().withColumns(spoiled), f"{out}/store")
+    spans = [(span.start, span.end)]
+    other = forecast_jobs.walk_forward_backtest(work.fleet, f"{out}/store", f"{out}/other", spans)
+    from_eve = F.col("origin") == span.start - dt.timedelta(1)
+    both = (rows.where(from_eve).drop("fold", "y_true").toArrow() for rows in (walked, other))
+    assert_same_rows(*both, 1e-6)
+
+
+def test_training_on_packed_series_equals_training_on_a_row_per_origin(spark, work):
+    model = Forecaster.load(spark, work.forecaster())
+    store, training = Store(work.fleet, work.feature_store()), model.training
+    inputs = materialize(forecast_jobs.daily_inputs(store, training.series, training.period))
+    every_origin = F.sequence(F.date_sub("date", 20), F.date_sub("date", 1))
+    origins = F.when(is_train(), every_origin).otherwise(F.array(training.last_train_day))
+    targets = training.rows(inputs).withColumn("origin", F.explode(origins))
+    examples = model.preprocessing.examples(model.prepare(inputs), targets)
+    labels = examples.groupBy(*PANEL_KEY, F.log(TARGET).alias("label"), is_train().alias("trains"))
+    labels = materialize(labels.agg(F.flatten(F.collect_list("features")).alias("features")))
+    width = len(model.regression.means)
+
+    def spelled_out(batch):
+        for trains, n_origins in ((True, 20), (False, 1)):
+            rows = batch.filter(np.array(batch["trains"]) == trains)
+            x = rows["features"].flatten().to_numpy(False).reshape(len(rows), n_origins, width)
+            nothing, links = np.zeros((len(rows) + 1, 0)), np.zeros(x.shape[:2], int)
+            yield Design(rows["label"].to_numpy(), nothing[1:], nothing[:1], links, x, not trains)
+
+    exploded = fit_quantiles(labels, width, BANDS, read=spelled_out)
+    assert exploded.last.iteration == model.regression.last.iteration
+    assert exploded.means == pytest.approx(model.regression.means)
+    assert np.allclose(exploded.last.weights, model.regression.last.weights, atol=1e-7)
+    assert exploded.last.validation_loss == pytest.approx(model.regression.last.validation_loss)
 
 
 def test_planted_holiday_and_opposite_age_effects_are_found(spark):
@@ -298,7 +329,7 @@ def test_planted_holiday_and_opposite_age_effects_are_found(spark):
     for name, value in planted.items():
         days = days.withColumn(name, F.expr(value))
     days = materialize(days)
-    model = Forecaster.fit(days, days, TrainingSet.select(days), origin_stride=10)
+    model = Forecaster.fit(days, days, TrainingSet.select(days))
 
     ranked = scenarios.importance(model, days, scenarios.next_day_targets(days, period)).collect()
     influence = {row.input: row.influence for row in ranked}
