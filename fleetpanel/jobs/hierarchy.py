@@ -23,10 +23,17 @@ def _histories(fleet: Fleet, panel: str, measure: str, horizon: int) -> tuple[Da
 def hierarchical_forecast(
     fleet: Fleet, panel: str, horizon: int = HORIZON_DAYS, measure: str = TARGET
 ) -> DataFrame:
-    """Naive and autoregressive forecasts from a stored panel or feature store, reconciled."""
+    """Naive and ARIMA forecasts from a stored panel or feature store, reconciled."""
     return nodes.reconciled_forecasts(*_histories(fleet, panel, measure, horizon), horizon)
 
 
+def node_arima_models(
+    fleet: Fleet, panel: str, horizon: int = HORIZON_DAYS, measure: str = TARGET
+) -> DataFrame:
+    """Identify a weekly ARIMA model for every region, spot and series of a stored panel."""
+    return nodes.arima_models(_histories(fleet, panel, measure, horizon)[0], horizon)
+
+
 def hierarchical_bands(
     fleet: Fleet, panel: str, horizon: int = HORIZON_DAYS, measure: str = TARGET
 ) -> DataFrame:

@@ -8,9 +8,12 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from fleetpanel.config import HISTORY_DAYS, HORIZON_DAYS
 from fleetpanel.functions.numeric import array_sum
+from fleetpanel.models import arima
 from fleetpanel.operators.hierarchy import (
     METHODS,
     NODE,
@@ -19,13 +22,16 @@ from fleetpanel.operators.hierarchy import (
     reconcile_least_squares,
 )
 from fleetpanel.operators.moments import as_list_column, as_matrix, sum_over_batches
+from fleetpanel.operators.partitioning import spread_by
 from fleetpanel.period import Period
 from fleetpanel.sources.scratch import materialize
 
 WIDE_BANDS = {"y_q025": 0.025, "y_q500": 0.5, "y_q975": 0.975}
 
-# The autoregression chooses among up to this many daily lags and this many weekly ones.
-_DAILY_LAGS, _WEEKLY_LAGS = 6, 4
+_ARIMA = (
+    "seasonal_d int, d int, mu double, ar array<double>, ma array<double>, sigma2 double,"
+    " forecast array<double>"
+)
 
 
 def _by_day(
@@ -67,60 +73,29 @@ def baselines(nodes: DataFrame, period: Period, horizon: int = HORIZON_DAYS) ->
     return _by_day(nodes, period, horizon, paths)
 
 
-def _roll_forward(
-    centred: np.ndarray, lags: np.ndarray, weights: np.ndarray, horizon: int
-) -> np.ndarray:
-    path = np.hstack([centred[:, -lags.max() :], np.zeros((len(centred), horizon))])
-    for at in range(lags.max(), path.shape[1]):
-        path[:, at] = (path[:, at - lags] * weights).sum(1)
-    return path[:, -horizon:]
+def _with_arima(nodes: DataFrame, horizon: int) -> DataFrame:
+    """Add each node's ``model``. Fitting outweighs the rows' size, so they are spread first."""
+    fields = StructType.fromDDL(_ARIMA)
+    kind = to_arrow_type(fields)
 
+    @F.arrow_udf(fields)
+    def identified(histories: pa.Array) -> pa.Array:
+        return pa.array([arima.identify(y, horizon)._asdict() for y in as_matrix(histories)], kind)
 
-def _autoregress(y: np.ndarray, horizon: int) -> np.ndarray:
-    """For each row of varying histories, the path of its best seasonal autoregression by AIC.
+    return spread_by(nodes, ["unique_id"]).withColumn("model", identified("y"))
 
-    A candidate whose path runs far outside the history's range is explosive and not considered.
-    """
-    mean, span = y.mean(1, keepdims=True), np.ptp(y, axis=1, keepdims=True)
-    centred = (y - mean) / span
-    reach = min(7 * _WEEKLY_LAGS, y.shape[1] // 3)
-    lagged = sliding_window_view(centred, reach + 1, axis=1)[:, :, ::-1]
-    products, n = np.stack([rows.T @ rows for rows in map(np.array, lagged)]), lagged.shape[1]
-
-    def aic(squared_error: np.ndarray, n_lags: int) -> np.ndarray:
-        return n * np.log(squared_error.clip(1e-12) / n) + 2 * n_lags
-
-    best_path, best_aic = np.zeros((len(y), horizon)), aic(products[:, 0, 0], 0)
-    for n_daily in range(min(_DAILY_LAGS, reach) + 1):
-        for n_weekly in range(not n_daily, reach // 7 + 1):
-            lags = np.r_[1 : n_daily + 1, 7 : 7 * n_weekly + 1 : 7]
-            normal, cross = products[:, lags[:, None], lags], products[:, lags, 0]
-            weights = np.linalg.solve(normal + 1e-9 * np.eye(len(lags)), cross[..., None])[..., 0]
-            score = aic(products[:, 0, 0] - (weights * cross).sum(1), len(lags))
-            path = _roll_forward(centred, lags, weights, horizon)
-            wins = (score < best_aic) & (np.abs(path).max(1) <= 2)
-            best_path[wins], best_aic[wins] = path[wins], score[wins]
-    return mean + span * best_path
-
-
-def _autoregressive_path(horizon: int) -> Column:
-    @F.arrow_udf("array<double>")
-    def autoregressive(histories: pa.Array) -> pa.Array:
-        y = as_matrix(histories)
-        paths, varies = np.repeat(y[:, -1:], horizon, axis=1), np.ptp(y, axis=1) > 0
-        if varies.any():
-            paths[varies] = _autoregress(y[varies], horizon)
-        return as_list_column(paths)
-
-    return autoregressive("y")
+
+def arima_models(nodes: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
+    """Each node's `arima.Arima` model of its own whole history, with its forecast."""
+    return _with_arima(nodes, horizon).select("unique_id", "level", "model.*")
 
 
 def reconciled_forecasts(
     nodes: DataFrame, period: Period, horizon: int = HORIZON_DAYS
 ) -> DataFrame:
-    """A naive and an autoregressive forecast per node, each made to add up in three ways."""
-    paths = {"naive": _naive_path(horizon), "auto": _autoregressive_path(horizon)}
-    base = materialize(_by_day(nodes, period, horizon, paths))
+    """A naive and an ARIMA forecast per node, each made to add up in three ways."""
+    paths = {"naive": _naive_path(horizon), "auto": F.col("model.forecast")}
+    base = materialize(_by_day(_with_arima(nodes, horizon), period, horizon, paths))
     coherent = reconcile_by_shares(base, {name: f"{name}_" for name in paths})
     versions = [name + suffix for name in paths for suffix in ("", *(f"_{m}" for m in METHODS))]
     return coherent.select(*NODE_DAY, *versions)

@@ -37,6 +37,11 @@ def node_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     return simple.select(*NODE_DAY, "h", "y_naive", "y_seasonal", "hist_mean")
 
 
+def node_arima_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each node's weekly ARIMA model: differencing, terms by lag, error variance and forecast."""
+    return nodes.arima_models(_histories(Fleet(spark, data_dir)))
+
+
 def reconcile_by_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekday medians made to add up: bottom-up, top-down and middle-out."""
     base = _base_forecasts(Fleet(spark, data_dir))
@@ -50,7 +55,7 @@ def reconcile_least_squares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hierarchical_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Naive and autoregressive 20-day forecasts for every node, reconciled in three ways."""
+    """Naive and ARIMA 20-day forecasts for every node, reconciled in three ways."""
     work = Workspace(spark, data_dir)
     return hierarchy_jobs.hierarchical_forecast(work.fleet, work.feature_store())
 
