@@ -1,4 +1,4 @@
-"""Training the calendar model and scoring dates with it."""
+"""Finding where the trend bends, training the calendar model, and scoring dates with it."""
 
 import datetime as dt
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from fleetpanel.config import HORIZON_DAYS
 from fleetpanel.fleet import Fleet
-from fleetpanel.models import day_factor
+from fleetpanel.models import day_factor, seasonality
 from fleetpanel.models.day_factor import CalendarModel
 from fleetpanel.operators.calendar import holiday_context
 from fleetpanel.period import Period
@@ -17,6 +17,13 @@ def detrended_revenue(fleet: Fleet) -> DataFrame:
     return day_factor.detrended(fleet.panel.active().with_regions(fleet.directory).days())
 
 
+def trend_changes(fleet: Fleet) -> DataFrame:
+    """Split the fleet's and each region's revenue per vehicle into a bending trend and seasons."""
+    context = holiday_context(fleet.input("holidays"), fleet.period)
+    daily = detrended_revenue(fleet)
+    return seasonality.trend_changes(daily, context, ["scope"], day_factor.DETRENDED)
+
+
 def train_day_factor(fleet: Fleet, model: str) -> DataFrame:
     """Fit and store the calendar model, and return its parameters as they were stored."""
     context = holiday_context(fleet.input("holidays"), fleet.period)

@@ -2,11 +2,12 @@
 
 The mean of ``y`` is the product of a weekday level, a smooth yearly curve and one factor for each
 day from two before a holiday to two after it. That is a gamma regression with a log link, so the
-effects describe means, not medians.
+effects describe means, not medians. A bend in the level would pass for a season, so a history that
+is long enough to tell the two apart is first divided by its piecewise-linear trend.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
@@ -16,9 +17,9 @@ from pyspark.sql.types import StructType
 
 from fleetpanel.functions.dates import DAYS_PER_YEAR
 from fleetpanel.functions.numeric import dot, doubles
+from fleetpanel.models.trend import YEARLY_HARMONICS, Decomposition, decompose, yearly_waves
 from fleetpanel.operators.partitioning import spread_by
 
-YEARLY_HARMONICS = 10
 HOLIDAY_OFFSETS = range(-2, 3)
 
 # Yearly and holiday effects are pulled towards none as if by this many days without them, which
@@ -26,17 +27,15 @@ HOLIDAY_OFFSETS = range(-2, 3)
 _PRIOR_DAYS = 2.0
 _MAX_ITERATIONS = 50
 
+# A trend is told from the season once nearly every time of year has been seen twice.
+_TREND_DAYS = 700
+
 _FITTED = (
     "n_days array<bigint>, raw array<double>, weekly array<double>, yearly array<double>,"
     " yearly_mean double, holiday array<double>"
 )
 
 
-def _yearly_waves(day: np.ndarray) -> np.ndarray:
-    angles = np.outer(day, np.arange(1, YEARLY_HARMONICS + 1)) * (2 * math.pi / DAYS_PER_YEAR)
-    return np.hstack([np.sin(angles), np.cos(angles)])
-
-
 def _log_link_fit(design: np.ndarray, ratio: np.ndarray, prior: np.ndarray) -> np.ndarray:
     """Penalized gamma regression of a positive ``ratio`` by Fisher scoring."""
     inverse = np.linalg.inv(design.T @ design + np.diag(prior))
@@ -49,16 +48,24 @@ def _log_link_fit(design: np.ndarray, ratio: np.ndarray, prior: np.ndarray) -> n
     return weights
 
 
+def _as_arrays(days: pd.DataFrame) -> tuple[np.ndarray, ...]:
+    """Day numbers, weekdays, a column of flags per holiday offset, and ``y``."""
+    day, dow, flags, y = (days[name].to_numpy() for name in ("day", "dow", "holiday_flags", "y"))
+    return day, dow, (flags[:, None] >> np.arange(len(HOLIDAY_OFFSETS))) & 1, y
+
+
 def _fit_group(key: tuple, days: pd.DataFrame) -> pd.DataFrame:
-    days = days.sort_values("day")
-    y, dow, flags = (days[name].to_numpy() for name in ("y", "dow", "holiday_flags"))
-    waves = _yearly_waves(days["day"].to_numpy())
-    near_holiday = (flags[:, None] >> np.arange(len(HOLIDAY_OFFSETS))) & 1
+    day, dow, near_holiday, y = _as_arrays(days.sort_values("day"))
+    steady = y
+    if day[-1] - day[0] >= _TREND_DAYS:
+        trend = decompose(day, dow, near_holiday, y).trend
+        steady = y / trend if trend.min() > 0 else y
+    waves = yearly_waves(day)
     design = np.hstack([np.eye(7)[dow], waves, near_holiday])
     roughness = np.tile(np.arange(1, YEARLY_HARMONICS + 1) ** 2, 2)
     prior = _PRIOR_DAYS * np.r_[np.full(7, 1e-6), roughness, np.ones(len(HOLIDAY_OFFSETS))]
     weekday, yearly, holiday = np.split(
-        _log_link_fit(design, y / y.mean(), prior), [7, 7 + waves.shape[1]]
+        _log_link_fit(design, steady / steady.mean(), prior), [7, 7 + waves.shape[1]]
     )
 
     n_days = np.bincount(dow, minlength=7)
@@ -71,18 +78,24 @@ def _fit_group(key: tuple, days: pd.DataFrame) -> pd.DataFrame:
         means / means[seen].mean(),
         np.where(seen, level / level[seen].mean(), 1.0),
         yearly,
-        np.exp(_yearly_waves(one_year) @ yearly).mean(),
+        np.exp(yearly_waves(one_year) @ yearly).mean(),
         np.exp(holiday),
     )
     return pd.DataFrame([(*key, *fitted)])
 
 
-def fit_effects(days: DataFrame, context: DataFrame, keys: Sequence[str], y: str) -> DataFrame:
-    """One row of effects per group, from its days with a positive ``y``.
+def _decompose_group(days: pd.DataFrame) -> pd.DataFrame:
+    days = days.sort_values("day")
+    parts = decompose(*_as_arrays(days))._asdict()
+    return days.drop(columns=["dow", "holiday_flags"]).assign(**parts)
+
+
+def _per_group(
+    fit: Callable, fields: str, days: DataFrame, context: DataFrame, keys: Sequence[str], y: str
+) -> DataFrame:
+    """Fit each group's days with a positive ``y``, given the ``context`` of `holiday_context`.
 
-    ``context`` comes from `holiday_context`. A group has at most one row per day, so it fits a
-    task whatever the fleet's size. ``weekly`` holds the learned weekday multipliers, Monday
-    first, and ``raw`` the plain weekday means on the same scale.
+    A group has at most one row per day, so it fits a task whatever the fleet's size.
     """
     flags = sum(
         F.array_contains("holiday_offsets", offset).cast("int") * 2**bit
@@ -95,9 +108,31 @@ def fit_effects(days: DataFrame, context: DataFrame, keys: Sequence[str], y: str
         flags.alias("holiday_flags"),
     )
     usable = days.where(F.col(y) > 0).select(*keys, "date", F.col(y).alias("y"))
-    schema = StructType([*days.select(*keys).schema, *StructType.fromDDL(_FITTED)])
+    schema = StructType([*days.select(*keys).schema, *StructType.fromDDL(fields)])
     dated = spread_by(usable, keys).join(F.broadcast(calendar), "date").drop("date")
-    return dated.groupBy(*keys).applyInPandas(_fit_group, schema)
+    return dated.groupBy(*keys).applyInPandas(fit, schema)
+
+
+def fit_effects(days: DataFrame, context: DataFrame, keys: Sequence[str], y: str) -> DataFrame:
+    """One row of effects per group, from its days with a positive ``y``.
+
+    ``weekly`` holds the learned weekday multipliers, Monday first, and ``raw`` the plain weekday
+    means on the same scale.
+    """
+    return _per_group(_fit_group, _FITTED, days, context, keys, y)
+
+
+def trend_changes(days: DataFrame, context: DataFrame, keys: Sequence[str], y: str) -> DataFrame:
+    """Each group's days with a positive ``y``, with the parts of its `Decomposition`."""
+    parts = Decomposition._fields
+    fields = ", ".join(["day int", *(f"{name} double" for name in ("y", *parts))])
+    return _per_group(_decompose_group, fields, days, context, keys, y).select(
+        *keys,
+        F.date_from_unix_date("day").alias("date"),
+        "y",
+        *parts,
+        F.expr("trend * (1 + weekly + yearly + holiday) AS y_hat"),
+    )
 
 
 def weekday_profiles(effects: DataFrame, keys: Sequence[str]) -> DataFrame:

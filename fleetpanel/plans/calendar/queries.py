@@ -15,6 +15,11 @@ def detrended_rpv(spark: SparkSession, data_dir: str) -> DataFrame:
     return calendar_jobs.detrended_revenue(Fleet(spark, data_dir))
 
 
+def trend_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the trend of daily revenue per vehicle bends, net of week, year and holidays."""
+    return calendar_jobs.trend_changes(Fleet(spark, data_dir))
+
+
 def base_day_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each date's expected revenue per vehicle by the standing coefficients."""
     fleet = Fleet(spark, data_dir)
