@@ -4,8 +4,6 @@ Each segment gets a least-squares fit with a constant per series and per date. T
 are eliminated in the tasks that hold them, which leaves one equation per date for each segment.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -13,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetpanel.config import SERIES, TARGET
 from fleetpanel.functions.numeric import snap_to_zero
+from fleetpanel.operators.moments import add_packed, merge_in_stages
 from fleetpanel.operators.partitioning import Lookup, salt
 from fleetpanel.period import Period
 from fleetpanel.sources.scratch import materialize
@@ -24,7 +23,7 @@ MIN_SERIES = 5
 MIN_VARIANCE = 1e-6
 
 _VARIABLES = ["stock", "age", "y"]
-_ROWS_PER_TASK = 1_000_000
+_ROWS_PER_TASK, _PARTS_PER_SUM = 1_000_000, 16
 
 
 def _date_constants(rows: DataFrame, n_days: int) -> DataFrame:
@@ -45,20 +44,25 @@ def _date_constants(rows: DataFrame, n_days: int) -> DataFrame:
             np.bincount(day, x - (np.bincount(series, x) / sizes)[series], n_days) for x in values
         ]
         packed = pa.array([np.column_stack([system, *sums]).tobytes()])
-        return part.select(SEGMENT)[:1].append_column("equations", packed)
+        return part.select([*SEGMENT, "part"])[:1].append_column("sums", packed)
 
-    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(shape)
-        for part in (row for batch in batches for row in batch.to_pylist()):
-            total += np.frombuffer(part["equations"]).reshape(shape)
+    def solve(summed: pa.Table) -> pa.Table:
+        total = np.frombuffer(summed["sums"][0].as_buffer()).reshape(shape)
         # The constants are fixed only up to a common shift, which a trace of ridge settles.
         constants = np.linalg.solve(total[:, :n_days] + 1e-9 * np.eye(n_days), total[:, n_days:])
-        keys = {name: [part[name]] * n_days for name in SEGMENT} | {"day": np.arange(n_days)}
-        yield pa.record_batch(keys | {f"{n}_day": x for n, x in zip(_VARIABLES, constants.T)})
-
-    parts = rows.withColumn("salt", salt("series", rows.count() // _ROWS_PER_TASK + 1))
+        keys = {name: pa.repeat(summed[name][0], n_days) for name in SEGMENT}
+        found = {f"{name}_day": x for name, x in zip(_VARIABLES, constants.T, strict=True)}
+        return pa.table(keys | {"day": np.arange(n_days)} | found)
+
+    # Each segment is dealt into parts by its own size, and their equations are added in stages.
+    n_parts = F.ceil(F.count("*") / _ROWS_PER_TASK).cast("int").alias("n_parts")
+    sizes = materialize(rows.groupBy(*SEGMENT).agg(n_parts))
+    n_segments, most_parts = sizes.agg(F.count("*"), F.zeroifnull(F.max("n_parts"))).first()
+    parts = Lookup(sizes, SEGMENT, n_segments).join_to(rows)
+    parts = parts.withColumn("part", salt("series", F.col("n_parts"))).groupBy(*SEGMENT, "part")
     keys = "scope string, segment string"
-    summed = parts.groupBy(*SEGMENT, "salt").applyInArrow(equations, f"{keys}, equations binary")
+    partials = parts.applyInArrow(equations, f"{keys}, part int, sums binary")
+    summed = merge_in_stages(partials, most_parts, add_packed, SEGMENT, _PARTS_PER_SUM)
     return summed.groupBy(*SEGMENT).applyInArrow(
         solve, f"{keys}, day bigint, stock_day double, age_day double, y_day double"
     )

@@ -86,16 +86,17 @@ def merge_in_stages(
     return partials
 
 
-def sum_by_key(partials: DataFrame) -> dict[int, np.ndarray]:
-    """Add up the packed doubles in ``sums``, of which each task gives one row per ``key``."""
+def add_packed(rows: pa.Table) -> pa.Table:
+    """The first row, with the total of the packed doubles in the last column, ``sums``."""
+    total = sum(np.frombuffer(sums.as_buffer()) for sums in rows["sums"])
+    return rows.slice(0, 1).drop_columns("sums").append_column("sums", [[total.tobytes()]])
 
-    def add(rows: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(sums.as_buffer()) for sums in rows["sums"])
-        return rows.slice(0, 1).drop_columns("sums").append_column("sums", [[total.tobytes()]])
 
+def sum_by_key(partials: DataFrame) -> dict[int, np.ndarray]:
+    """Add up the packed doubles in ``sums``, of which each task gives one row per ``key``."""
     numbered = partials.select("key", F.spark_partition_id().alias("part"), "sums")
-    totals = merge_in_stages(numbered, partials.rdd.getNumPartitions(), add, ["key"]).toArrow()
-    return {row["key"]: np.frombuffer(row["sums"]) for row in totals.to_pylist()}
+    totals = merge_in_stages(numbered, partials.rdd.getNumPartitions(), add_packed, ["key"])
+    return {row["key"]: np.frombuffer(row["sums"]) for row in totals.toArrow().to_pylist()}
 
 
 def _pair_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -20,7 +20,8 @@ def with_every_constant_as_a_column(rows):
 
 
 def test_slopes_and_errors_match_a_plain_regression(spark, made_up_dir, monkeypatch):
-    monkeypatch.setattr(segments, "_ROWS_PER_TASK", 4000)
+    monkeypatch.setattr(segments, "_ROWS_PER_TASK", 1000)
+    monkeypatch.setattr(segments, "_PARTS_PER_SUM", 2)
     found = {row.segment: row for row in queries.segment_effects(spark, made_up_dir).collect()}
     names = "inventory_attributes", "daily_panel"
     stock, panel = (run_sql(definition(name), made_up_dir).to_pandas() for name in names)
