@@ -12,13 +12,9 @@ from pyspark.sql import DataFrame
 from fleetpanel.fleet import Fleet
 from fleetpanel.jobs.store import read_store
 from fleetpanel.operators.partitioning import Lookup
-from fleetpanel.operators.rentals import reporting_period
-from fleetpanel.period import Period
 from fleetpanel.sources.table import Table
 from fleetpanel.streaming import rentals, runner, weather
 
-# The summary is kept for this many days beyond the period, so that later extracts can extend it.
-SPARE_DAYS = 366
 MAX_FILES = 1000
 
 
@@ -53,31 +49,11 @@ def stream_daily_summary(
 ) -> DataFrame:
     """Keep the daily summary current as billing lines land, and return it for the period.
 
-    The period is by default that of the extracts landed so far. The first run fixes the days that
-    are kept, a year more on either side. A period that outgrows them is an error, not a loss, also
-    when the extract lands while the job is running.
+    The period is by default that of the extracts landed so far, and may grow without limit.
     """
-    period = Period(start or fleet.period.start, end or fleet.period.end)
-    spare = period.widened(SPARE_DAYS, SPARE_DAYS).to_texts()
-    settings = runner.first_settings(fleet.spark, out, days=spare, n_buckets=n_buckets)
-    kept = Period.from_texts(settings["days"])
-
-    def require_kept(landed: Period) -> None:
-        first, last = start or landed.start, end or landed.end
-        if landed and not (kept and kept.start <= first and last <= kept.end):
-            held = f"{kept.start} to {kept.end}"
-            raise ValueError(f"{out} holds only {held}; replay into a new folder")
-
-    require_kept(period)
-    rentals.maintain_summary(
-        *_lines(fleet, max_files),
-        kept,
-        out,
-        every,
-        settings["n_buckets"],
-        check=lambda batch: require_kept(reporting_period(batch)),
-    ).awaitTermination()
-    return _table(fleet, out, "summary").where(period.contains())
+    settings = runner.first_settings(fleet.spark, out, n_buckets=n_buckets)
+    rentals.maintain_summary(*_lines(fleet, max_files), out, every, **settings).awaitTermination()
+    return rentals.read_summary(fleet.blocked, out, start, end)
 
 
 def stream_presence_intervals(

@@ -70,12 +70,21 @@ class Period:
         start, end = max(self.start, start or self.start), min(self.end, end or self.end)
         return Period(start, end) if start <= end else Period()
 
+    def joined(self, other: Period) -> Period:
+        """The shortest period that holds both."""
+        if not (self and other):
+            return self or other
+        return Period(min(self.start, other.start), max(self.end, other.end))
+
     def after(self, day: dt.date) -> Period:
         return self.within(start=day + dt.timedelta(1))
 
     def contains(self, day: str = "date") -> Column:
         return F.col(day).between(self.first, self.last)
 
+    def lacks(self, day: str = "date") -> Column:
+        return ~self.contains(day) if self else F.lit(True)
+
     def overlaps(self, first: str, last: str) -> Column:
         return (F.col(first) <= self.last) & (F.col(last) >= self.first)
 

@@ -1,5 +1,6 @@
 """Streams over arriving billing lines."""
 
+import datetime as dt
 from collections.abc import Callable
 from functools import partial
 
@@ -13,6 +14,7 @@ from fleetpanel.functions.dates import month_number
 from fleetpanel.operators import inventory, panel, rentals
 from fleetpanel.operators.partitioning import Lookup
 from fleetpanel.period import Period
+from fleetpanel.sources.schemas import INPUTS, empty
 from fleetpanel.sources.scratch import cached
 from fleetpanel.sources.table import Table
 from fleetpanel.streaming import runner
@@ -73,35 +75,68 @@ def _accumulate(table: Table, amounts: DataFrame, key: list[str], batch_id: int)
     return table.read(table.parts_of(amounts)).join(changed_days, PANEL_KEY, "semi")
 
 
+def _days_beyond(waiting: DataFrame, counted: Period, period: Period) -> DataFrame:
+    """The plates' days of ``period`` that lie outside the one already counted."""
+    return panel.vehicle_days(waiting, period).where(counted.lacks())
+
+
 def maintain_summary(
     lines: DataFrame,
     blocked: Lookup,
-    period: Period,
     out: str,
     every: str | None = None,
     n_buckets: int = N_BUCKETS,
-    check: Callable[[DataFrame], None] | None = None,
 ) -> StreamingQuery:
     """Keep revenue, rented vehicles and coupons per series and day current in ``out/summary``.
 
-    Totals are kept per plate, so that a vehicle counts once even if its rentals arrive apart.
-    ``check`` sees each batch first, and can stop the stream by raising an error.
+    Totals are kept per plate, so that a vehicle counts once even if its rentals arrive apart. The
+    summary covers the period of the extracts landed so far. Rentals that reach beyond it wait in
+    ``out/waiting`` and add their further days as it grows, however far that is.
     """
     spark, part = lines.sparkSession, _part("date", SERIES, n_buckets)
     plates = Table(spark, f"{out}/vehicle_days", part)
-    summary = Table(spark, f"{out}/summary", part)
+    summary, waiting = Table(spark, f"{out}/summary", part), Table(spark, f"{out}/waiting")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if check:
-            check(batch)
-        with cached(panel.vehicle_days(rentals.clean(batch, blocked), period)) as new:
+        # The waiting rentals are published last, so a replayed batch finds what it found before.
+        notes = waiting.notes()
+        if batch_id <= notes.get("batch_id", -1):
+            return
+        counted = Period.from_texts(notes.get("period", []))
+        period = counted.joined(rentals.reporting_period(batch))
+        arrived = rentals.clean(batch, blocked)
+        earlier = waiting.read() if notes else arrived.limit(0)
+        added = panel.vehicle_days(arrived, period)
+        if period != counted:
+            added = added.union(_days_beyond(earlier, counted, period))
+        with cached(added) as new:
             totals = _accumulate(plates, new, [*PANEL_KEY, "vehicle_id"], batch_id)
             with cached(panel.summarize_days(totals)) as changed:
                 summary.upsert(changed, PANEL_KEY, batch_id)
+        left = arrived.union(earlier)
+        left = left.where(period.lacks("rental_start") | period.lacks("rental_end"))
+        waiting.replace(left, period=period.to_texts(), batch_id=batch_id)
 
     return runner.start(lines, apply, out, every)
 
 
+def read_summary(
+    blocked: Lookup, out: str, start: dt.date | None = None, end: dt.date | None = None
+) -> DataFrame:
+    """What `maintain_summary` has taken in, between any dates; by default those of its period."""
+    spark = blocked.table.sparkSession
+    waiting = Table(spark, f"{out}/waiting")
+    if not waiting.exists():
+        nothing = rentals.clean(empty(spark, INPUTS["rentals"]), blocked)
+        return panel.summarize_days(panel.vehicle_days(nothing, Period()))
+    counted = Period.from_texts(waiting.notes()["period"])
+    period = counted.joined(Period(start, start)).joined(Period(end, end)).within(start, end)
+    stored = Table(spark, f"{out}/summary").read().where(period.contains())
+    if counted.joined(period) == counted:
+        return stored
+    return stored.unionByName(panel.summarize_days(_days_beyond(waiting.read(), counted, period)))
+
+
 def maintain_stays(
     lines: DataFrame,
     blocked: Lookup,

@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from fleetpanel.fleet import Fleet
 from fleetpanel.jobs import streams
 from fleetpanel.jobs.reporting import publish
+from fleetpanel.operators.panel import summarize_days, vehicle_days
 from fleetpanel.plans.definitions import definition
 from fleetpanel.sources.table import Table
 from fleetpanel.sources.versions import Versions
@@ -87,14 +88,25 @@ def test_a_late_rental_joins_the_stays_around_it(landing, out):
     assert stays(line("02-10")) == [(day("01-17"), day("03-19"))]
 
 
-def test_an_extract_beyond_the_kept_days_stops_a_running_summary(landing, out):
-    fleet = landing(line("01-30"))
-    assert fleet.period.end == day("01-31")
-    # The period was read before this extract landed, as it is in a long run.
-    landing(line("2025-06-10", source_file="revenue_202506.csv"))
-    with pytest.raises(StreamingQueryException, match="replay into a new folder"):
-        streams.stream_daily_summary(fleet, out)
-    assert streams.stream_daily_summary(fleet, out, end=day("01-31")).count() == 1
+def test_a_summary_that_starts_empty_takes_extracts_years_apart(spark, landing, tmp_path, out):
+    (tmp_path / "rentals.parquet").mkdir()
+    unfed = Fleet(spark, str(tmp_path), blocked_spots=frame(spark, "blocked_spots", []))
+    assert streams.stream_daily_summary(unfed, out, n_buckets=1).isEmpty()
+    assert streams.stream_daily_summary(landing(line(source_file="undated.csv")), out).isEmpty()
+    arrivals = [
+        [line("2022-11-20", "2099-12-31"), line("2025-02-03", "2025-03-02")],
+        [line("2025-02-10", source_file="revenue_202502.csv")],
+        [line("2022-12-24", source_file="revenue_202212.csv")],
+    ]
+    for lines in arrivals:
+        found = streams.stream_daily_summary(fleet := landing(*lines), out)
+        expected = summarize_days(vehicle_days(fleet.clean_rentals, fleet.period))
+        assert_same_rows(found.toArrow(), expected.toArrow())
+
+    wider = fleet.period.widened(30, 30)
+    found = streams.stream_daily_summary(fleet, out, **asdict(wider))
+    expected = summarize_days(vehicle_days(fleet.clean_rentals, wider))
+    assert_same_rows(found.toArrow(), expected.toArrow())
 
 
 def test_a_new_extract_brings_in_the_days_that_the_old_period_cut_off(landing, out):
@@ -103,8 +115,6 @@ def test_a_new_extract_brings_in_the_days_that_the_old_period_cut_off(landing, o
     february = line("02-10", source_file="revenue_202302.csv")
     second = streams.stream_daily_summary(landing(february), out)
     assert [row.total_rev for row in second.collect()] == [10_000] * 5
-    with pytest.raises(ValueError, match="replay"):
-        streams.stream_daily_summary(landing(line(source_file="revenue_202403.csv")), out)
 
 
 @pytest.mark.parametrize("job", [streams.stream_daily_summary, streams.stream_presence_intervals])
