@@ -41,9 +41,11 @@ JOBS = [
     weather.upsert_weather,
     land.site_land_price,
     store.build_feature_store,
+    store.import_feature_store,
     store.store_daily_panel,
     store.refresh_daily_panel,
     explore.eda_report,
+    calendar.trend_changes,
     calendar.train_day_factor,
     calendar.score_day_factor,
     series.fit_series_model,
@@ -66,6 +68,7 @@ JOBS = [
     studies.weekly_tabular_cv,
     studies.sequence_cv,
     hierarchy.hierarchical_forecast,
+    hierarchy.node_arima_models,
     hierarchy.hierarchical_bands,
     streams.stream_rental_ingest,
     streams.stream_daily_summary,
@@ -81,6 +84,7 @@ _DATE = {"type": dt.date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _OPTIONS = {
     "out": {"help": "folder for the job's tables"},
     "store": {"help": "location of the feature store"},
+    "feather": {"help": "a Feather file, or a folder or glob of them"},
     "panel": {"help": "location of the stored daily panel"},
     "model": {"help": "location of the model"},
     "archive": {"help": "location of the weather archive"},
@@ -102,7 +106,6 @@ _OPTIONS = {
     "n_trials": {"type": int, "help": "number of settings to try"},
     "max_broadcast_rows": {"type": int, "help": "most distinct binned rows to send to each fit"},
     "max_iterations": {"type": int, "help": "limit on training passes"},
-    "origin_stride": {"type": int, "help": "days between the origins of training examples"},
     "allow_empty": {"action": "store_true", "help": "store a flat model if nothing can be learned"},
     "min_gain": {"type": float, "help": "won per day that a move must gain"},
     "max_moves": {"type": int, "help": "limit on moves per vehicle type"},
