@@ -142,13 +142,14 @@ def _compounds(texts: DataFrame, n_compounds: int) -> DataFrame:
 
     Their contexts come from the texts, in whatever script, and so do their words if there are any.
     """
-    texts = bounded_sample(texts.where(F.col("text").rlike(r"\S")), n_compounds, ["text"])
+    texts = texts.where(F.col("text").rlike(r"\S"))
+    texts = materialize(bounded_sample(texts, n_compounds, ["text"]).distinct())
     words = texts.select(F.regexp_extract_all("text", F.lit(r"\S{1,15}"), 0).alias("words"))
-    step = F.ceil(F.size("words") / n_compounds).cast("int")
+    step = F.ceil(F.size("words") / (2 * n_compounds) * texts.count()).cast("int")
     starts = F.sequence(F.lit(1), F.size("words"), step)
     runs = F.transform(starts, lambda start: F.slice("words", start, 18))
     runs = words.select(F.explode(runs).alias("run")).distinct()
-    runs = runs.orderBy(F.xxhash64("run"), "run").limit(n_compounds)
+    runs = materialize(runs.orderBy(F.xxhash64("run"), "run").limit(n_compounds))
 
     def common_word(n: int) -> Column:
         return F.get(F.lit(_COMMON_WORDS), F.pmod(F.hash("run", F.lit(n)), len(_COMMON_WORDS)))
