@@ -9,8 +9,9 @@ factor is 1 plus some multiples of daily or of weekly lags, and values before th
 """
 
 from functools import reduce
-from itertools import product
+from itertools import accumulate, product
 from math import log, sqrt
+from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -36,6 +37,9 @@ _MAX_LAG = MAX_DAILY_ORDER + SEASON * MAX_WEEKLY_ORDER
 _USUAL_ORDERS = [(0, 0, 0, 0), (0, 0, 1, 0), (0, 0, 1, 1), (0, 1, 1, 1), (1, 1, 1, 1)]
 _N_SCREENED, _LONG_AUTOREGRESSION = 3, 5 * SEASON + 1
 
+# Every candidate gets a few steps of refinement, and only the leading ones go on.
+_TRIAL_STEPS, _N_FINALISTS = 3, 2
+
 # Inverse roots stay within this radius, so that neither errors nor forecasts explode.
 _RADIUS = 0.9995
 
@@ -82,8 +86,10 @@ def _is_constant(values: np.ndarray, history: np.ndarray) -> bool:
 
 def _lagged(values: np.ndarray, lags: np.ndarray) -> np.ndarray:
     """A line for each lag, starting with zeros."""
-    reach = lags.max()
-    return sliding_window_view(np.concatenate([np.zeros(reach), values]), len(values))[reach - lags]
+    lines = np.zeros((len(lags), len(values)))
+    for line, lag in zip(lines, lags.tolist(), strict=True):
+        line[lag:] = values[:-lag]
+    return lines
 
 
 def _corrected_aic(squares: np.ndarray, n: int, n_parameters: np.ndarray) -> np.ndarray:
@@ -109,16 +115,31 @@ def _candidates(z: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
     return [(uses[i], estimates[i]) for i in dict.fromkeys(chosen) if scores[i] < np.inf or not i]
 
 
+def _is_tame(terms: list[float]) -> bool:
+    """Whether a factor's inverse roots lie within `_RADIUS`, by the Schur-Cohn recursion."""
+    terms = [term / _RADIUS**power for power, term in enumerate(terms, 1)]
+    while terms:
+        if abs(last := terms.pop()) >= 1:
+            return False
+        terms = [(a - last * b) / (1 - last**2) for a, b in zip(terms, terms[::-1], strict=True)]
+    return True
+
+
 def _tamed(parameters: np.ndarray) -> np.ndarray:
     """The parameters, with each factor's inverse roots scaled to lie within `_RADIUS`."""
-    for factor in range(4):
-        terms = np.flatnonzero(_FACTOR == factor)
-        if np.abs(parameters[terms]).sum() > _RADIUS**MAX_DAILY_ORDER:
-            radius = np.abs(np.roots([1, *parameters[terms]])).max()
-            parameters[terms] *= min(1, _RADIUS / radius) ** (_TERM[terms] + 1)
+    for end, order in zip(accumulate(_ORDERS), _ORDERS, strict=True):
+        terms = parameters[end - order : end]
+        if not _is_tame(terms.tolist()):
+            terms *= (_RADIUS / np.abs(np.roots([1, *terms])).max()) ** np.arange(1, order + 1)
     return parameters
 
 
+class _Fit(NamedTuple):
+    corrected_aic: float
+    parameters: np.ndarray
+    is_free: np.ndarray
+
+
 class _Errors:
     """The one-step errors of a differenced history under any parameters.
 
@@ -137,7 +158,8 @@ class _Errors:
         return np.fft.irfft(spectra, self._size)[..., : self.n] / self._damping
 
     def _spectra(self, parameters: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        factors = 1 + (_FACTOR == np.arange(4)[:, None]) * parameters[:-1] @ self._shifts
+        terms = (_FACTOR == np.arange(4)[:, None]) * parameters[:-1]
+        factors = 1 + (terms @ self._shifts.view(float)).view(complex)
         response = factors[0] * factors[1] / (factors[2] * factors[3])
         return (self._values - parameters[-1] * self._ones) * response, factors, response
 
@@ -148,16 +170,16 @@ class _Errors:
         """The errors' derivatives by the free parameters."""
         errors, factors, response = self._spectra(parameters)
         slopes = []
-        for factor in np.unique(_FACTOR[is_free[:-1]]):
+        for factor in sorted({*_FACTOR[is_free[:-1]].tolist()}):
             unlagged = self._by_day(errors / factors[factor]) * (1 if factor < 2 else -1)
             slopes.append(_lagged(unlagged, _LAG[is_free[:-1] & (_FACTOR == factor)]))
         return np.vstack([*slopes, -self._by_day(self._ones * response)])[: is_free.sum()]
 
-    def refined(self, start: np.ndarray, is_free: np.ndarray) -> tuple[float, np.ndarray]:
-        """Corrected AIC and parameters at the least sum of squares, by Levenberg and Marquardt."""
+    def refined(self, start: np.ndarray, is_free: np.ndarray, n_steps: int = 60) -> _Fit:
+        """The fit with the least sum of squares, by the method of Levenberg and Marquardt."""
         best, caution, slopes = _tamed(start * is_free), 1e-3, None
         errors = self.under(best)
-        for _ in range(60 if is_free.any() else 0):
+        for _ in range(n_steps if is_free.any() else 0):
             slopes = self._slopes(best, is_free) if slopes is None else slopes
             curvature, trial = slopes @ slopes.T, best.copy()
             curvature += np.diag(caution * curvature.diagonal() + 1e-12)
@@ -169,7 +191,7 @@ class _Errors:
             caution *= 0.2 if gain > 0 else 10
             if abs(gain) * self.n <= 0.01 * (errors @ errors):
                 break
-        return float(_corrected_aic(errors @ errors, self.n, is_free.sum())), best
+        return _Fit(float(_corrected_aic(errors @ errors, self.n, is_free.sum())), best, is_free)
 
 
 def _best_parameters(values: np.ndarray, n_differences: int) -> np.ndarray:
@@ -181,15 +203,17 @@ def _best_parameters(values: np.ndarray, n_differences: int) -> np.ndarray:
     centre, scale = values.mean() * (not n_differences), values.std()
     values = (values - centre) / scale
     errors, has_constant = _Errors(values), n_differences < 2
-    fits = [
-        (*errors.refined(np.append(start, values.mean()), np.append(uses, has_constant)), uses)
+    trials = [
+        errors.refined(np.append(start, values.mean()), np.append(uses, has_constant), _TRIAL_STEPS)
         for uses, start in _candidates(values - values.mean())
     ]
-    score, best, uses = min(fits, key=lambda fit: fit[0])
+    by_score = attrgetter("corrected_aic")
+    finalists = sorted(trials, key=by_score)[:_N_FINALISTS]
+    best = min((errors.refined(fit.parameters, fit.is_free) for fit in finalists), key=by_score)
     if n_differences == 1:
-        steady_score, steady = errors.refined(best, np.append(uses, False))
-        best = steady if steady_score <= score else best
-    return np.append(best[:-1], centre + scale * best[-1])
+        steady = errors.refined(best.parameters, np.append(best.is_free[:-1], False))
+        best = min(steady, best, key=by_score)
+    return np.append(best.parameters[:-1], centre + scale * best.parameters[-1])
 
 
 def _product(*factors: tuple[np.ndarray, int]) -> np.ndarray:
