@@ -7,6 +7,7 @@ the squared error by more than noise would, so most candidate dates have exactly
 
 import math
 from collections.abc import Iterator
+from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
@@ -89,12 +90,13 @@ class _Model:
                 break
         return weights
 
-    def worths(self, weights: np.ndarray, is_used: np.ndarray) -> np.ndarray:
-        """By how much each unused term would lower the loss, with the others refitted."""
+    def worths(self, weights: np.ndarray, is_used: np.ndarray, sets: np.ndarray) -> np.ndarray:
+        """By how much each set of unused terms would lower the loss, with the others refitted."""
         curvature, downhill = self.linearized(weights)
-        inverse, shared = np.linalg.inv(curvature[np.ix_(is_used, is_used)]), curvature[is_used]
-        novelty = curvature.diagonal() - (inverse @ shared * shared).sum(axis=0)
-        return downhill**2 / novelty.clip(1e-9)
+        shared = curvature[is_used]
+        novelty = curvature - shared.T @ np.linalg.solve(shared[:, is_used], shared)
+        steps = np.linalg.solve(novelty[sets[..., None], sets[:, None]], downhill[sets, None])
+        return (steps[..., 0] * downhill[sets]).sum(axis=1)
 
 
 class _Fit(NamedTuple):
@@ -110,8 +112,9 @@ def _alternatives(
     terms = np.arange(len(weights))
 
     def extended(used: np.ndarray, n_tries: int) -> Iterator[np.ndarray]:
-        worths, free = model.worths(model.fitted(weights, used), used), terms[is_bend & ~is_used]
-        return (used | (terms == bend) for bend in free[np.argsort(-worths[free])[:n_tries]])
+        free = terms[is_bend & ~is_used]
+        worths = model.worths(model.fitted(weights, used), used, free[:, None])
+        return (used | (terms == bend) for bend in free[np.argsort(-worths)[:n_tries]])
 
     yield from (fewer := [is_used & (terms != bend) for bend in terms[is_used & is_bend]])
     for used in fewer:
@@ -119,25 +122,22 @@ def _alternatives(
     yield from extended(is_used, 1)
 
 
-def _pruned(model: _Model, weights: np.ndarray, is_bend: np.ndarray, price: float) -> np.ndarray:
-    """The terms left when the weakest bend is dropped again and again, starting from all."""
-    is_used, inverse = np.full(len(weights), True), np.linalg.inv(model.linearized(weights)[0])
-    while (bends := np.flatnonzero(is_used & is_bend)).size:
-        worth, weakest = min(zip(weights[bends] ** 2 / inverse[bends, bends], bends, strict=True))
-        if worth > price:
-            break
-        pull, is_used[weakest] = inverse[weakest] / inverse[weakest, weakest], False
-        weights = weights - pull * weights[weakest]
-        inverse = inverse - np.outer(pull, inverse[weakest])
-    return is_used
+def _starts(model: _Model, is_bend: np.ndarray, price: float) -> Iterator[np.ndarray]:
+    """The terms without a bend, and with the best two or three if those pay together."""
+    yield ~is_bend
+    straight, terms = model.fitted(model.level, ~is_bend), np.arange(len(is_bend))
+    for size in range(2, min(3, is_bend.sum()) + 1):
+        sets = np.array([*combinations(terms[is_bend].tolist(), size)])
+        worths = model.worths(straight, ~is_bend, sets)
+        if worths.max() > size * price:
+            yield ~is_bend | np.isin(terms, sets[worths.argmax()])
 
 
 def _with_supported_bends(model: _Model) -> np.ndarray:
     """The weights of the line, the seasons, and the bends that pay their price.
 
     That is twice the logarithm of the rows, in units of the noise that is left with all bends.
-    Errors that persist from day to day mimic bends, and raise it. The search starts once from no
-    bend and once from all, as two bends may only pay together.
+    Errors that persist from day to day mimic bends, and raise it.
     """
     terms = np.arange(len(model.level))
     is_bend, full = (terms >= 2) & (terms < model.n_lines), model.fitted(model.level, terms >= 0)
@@ -159,11 +159,23 @@ def _with_supported_bends(model: _Model) -> np.ndarray:
                 return improved(other)
         return fit
 
-    starts = np.unique([~is_bend, _pruned(model, full, is_bend, price)], axis=0)
-    fits = (improved(priced(model.level, is_used)) for is_used in starts)
+    fits = (improved(priced(model.level, used)) for used in _starts(model, is_bend, price))
     return min(fits, key=lambda fit: fit.cost).weights
 
 
+def _evened(y: np.ndarray, quick: np.ndarray, slow: np.ndarray) -> np.ndarray:
+    """The values around a mean of 1, without the factors of the ``quick`` terms.
+
+    The trend's shape is found on these. Where weekday and holiday swings swell with the season,
+    the trend could otherwise profit by taking the season over.
+    """
+    terms, logs = np.hstack([quick, slow]), np.log(y / y.mean())
+    ridge = np.repeat([0.1, 1e-6], [quick.shape[1], slow.shape[1]])
+    effects = np.linalg.solve(terms.T @ terms + np.diag(ridge), logs @ terms)
+    even = np.exp(logs - quick @ effects[: quick.shape[1]])
+    return even / even.mean()
+
+
 def decompose(
     day: np.ndarray, dow: np.ndarray, near_holiday: np.ndarray, y: np.ndarray
 ) -> Decomposition:
@@ -176,10 +188,9 @@ def decompose(
     span, scale = max(day[-1] - day[0], 1), y.mean()
     ramps = (day[:, None] - day[[0, *bends]]).clip(0) / span
     seasons = [np.eye(7)[dow] - 1 / 7, yearly_waves(day), near_holiday]
-    # The trend's shape is found without the weekday pattern. Where that swells with the season, the
-    # trend could otherwise profit by taking the season over.
-    even = y * np.bincount(dow)[dow] / np.bincount(dow, y)[dow]
-    shaping = _Model(even, np.column_stack([np.ones(len(y)), ramps]), np.hstack(seasons))
+    lines = np.column_stack([np.ones(len(y)), ramps])
+    even = _evened(y, np.hstack(seasons[::2]), np.hstack([lines, seasons[1]]))
+    shaping = _Model(even, lines, np.hstack(seasons))
     shape = _with_supported_bends(shaping)
     model = _Model(y / scale, shaping.parts(shape)[0][:, None], shaping.seasons)
     weights = model.fitted(model.level, np.full(len(model.level), True))
