@@ -4,19 +4,23 @@ The source systems keep no inventory. A vehicle is taken to stand at a spot from
 each rental there until as many days after it; overlapping spans merge into one *stay*.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpanel.config import PAD_DAYS, PANEL_KEY, SERIES
-from fleetpanel.functions.dates import age_in_years
+from fleetpanel.functions.dates import DAYS_PER_YEAR
 from fleetpanel.functions.numeric import finite
 from fleetpanel.operators.partitioning import Lookup, spread_by
 from fleetpanel.period import Period
 
 STAY_OWNER = ["vehicle_id", *SERIES]
 
+# Tariffs are summed as decimals, so that a departure takes away exactly what its arrival added.
+# Those too large for that are counted in powers of the unit, each power in a sum of its own.
+_TARIFF_DECIMAL, _TARIFF_UNIT = "decimal(28, 12)", 1e15
+
 
 def merge_intervals(
     intervals: DataFrame, owner: Sequence[str], sums: Sequence[str] = ()
@@ -65,7 +69,7 @@ def reaches(period: Period, pad_days: int = PAD_DAYS) -> Column:
     return period.widened(pad_days, pad_days).overlaps("rental_start", "rental_end")
 
 
-def arrivals_and_departures(stays: DataFrame, period: Period) -> DataFrame:
+def arrivals_and_departures(stays: DataFrame, period: Period, *carried: Column) -> DataFrame:
     """Two rows per stay that meets the period: +1 on its first day there, -1 after its last."""
     arrives = F.greatest("start_date", period.first)
     leaves = F.date_add(F.least("end_date", period.last), 1)
@@ -73,7 +77,8 @@ def arrivals_and_departures(stays: DataFrame, period: Period) -> DataFrame:
         F.struct(arrives.alias("date"), F.lit(1).alias("net_change")),
         F.struct(leaves.alias("date"), F.lit(-1).alias("net_change")),
     )
-    return stays.where(period.overlaps("start_date", "end_date")).select(*SERIES, F.inline(both))
+    within = stays.where(period.overlaps("start_date", "end_date"))
+    return within.select(*SERIES, *carried, F.inline(both))
 
 
 def net_changes(stays: DataFrame, period: Period) -> DataFrame:
@@ -90,15 +95,56 @@ def vehicle_register(vehicles: DataFrame) -> DataFrame:
     )
 
 
-def stock_attributes(stays: DataFrame, vehicles: DataFrame, period: Period) -> DataFrame:
-    """Count, mean age and mean tariff of the vehicles present, per series and day."""
-    described = Lookup.of(vehicle_register(vehicles), ["vehicle_id"]).join_to(stays, "left")
-    return (
-        period.spread(spread_by(described, STAY_OWNER), "start_date", "end_date")
+def stock_totals(stays: DataFrame, period: Period, amounts: Mapping[str, Column]) -> DataFrame:
+    """The number of stays that cover each series and day, and the sums of their exact ``amounts``.
+
+    Totals only change at arrivals and departures. Those are netted per day and then run up, so
+    the work grows with the stays and the result, never with the vehicles times their days.
+    """
+    carried = (amount.alias(name) for name, amount in amounts.items())
+    signed = (F.sum(F.col(name) * F.col("net_change")).alias(name) for name in amounts)
+    changes = (
+        arrivals_and_departures(stays, period, *carried)
         .groupBy(*PANEL_KEY)
-        .agg(
-            F.count("*").alias("inventory_est"),
-            F.avg(age_in_years("date", "registered_on")).alias("avg_vehicle_age_inv"),
-            F.avg("standard_rate").alias("avg_standard_rate_inv"),
-        )
+        .agg(F.sum("net_change").alias("inventory_est"), *signed)
+    )
+    in_order = Window.partitionBy(*SERIES).orderBy("date")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    stretches = spread_by(changes, SERIES).select(
+        *SERIES,
+        F.col("date").alias("since"),
+        F.date_sub(F.lead("date").over(in_order), 1).alias("until"),
+        *(F.sum(name).over(so_far).alias(name) for name in ("inventory_est", *amounts)),
+    )
+    stocked = stretches.where("inventory_est > 0")
+    stocked = stocked.withColumns({name: F.col(name).cast("double") for name in amounts})
+    return period.spread(stocked, "since", "until").select(*PANEL_KEY, "inventory_est", *amounts)
+
+
+def stock_attributes(stays: DataFrame, vehicles: DataFrame, period: Period) -> DataFrame:
+    """Count, mean age and mean tariff of the vehicles present, per series and day.
+
+    Each mean is over the vehicles that have the value, and null if none has.
+    """
+    register, rate = vehicle_register(vehicles), F.col("standard_rate")
+    power = F.greatest(F.floor(F.log(_TARIFF_UNIT, F.abs(rate))), F.lit(0))
+    n_plates, powers = register.agg(F.count("*"), F.collect_set(power)).first()
+    units = {n: _TARIFF_UNIT**n for n in sorted(powers)}
+    amounts = {
+        "n_dated": F.col("registered_on").isNotNull().cast("int"),
+        "registered": F.unix_date("registered_on"),
+        "n_rated": rate.isNotNull().cast("int"),
+        **{
+            f"rate_{n}": F.when(power == n, rate / unit).cast(_TARIFF_DECIMAL)
+            for n, unit in units.items()
+        },
+    }
+    described = Lookup(register, ["vehicle_id"], n_plates).join_to(stays, "left")
+    days_old = F.unix_date("date") * F.col("n_dated") - F.col("registered")
+    tariffs = sum((F.zeroifnull(f"rate_{n}") * unit for n, unit in units.items()), F.lit(0.0))
+    return stock_totals(described, period, amounts).select(
+        *PANEL_KEY,
+        "inventory_est",
+        (F.try_divide(days_old, "n_dated") / DAYS_PER_YEAR).alias("avg_vehicle_age_inv"),
+        F.try_divide(tariffs, "n_rated").alias("avg_standard_rate_inv"),
     )

@@ -1,5 +1,8 @@
 import datetime as dt
+import math
+import random
 from collections import Counter
+from statistics import fmean
 
 import pytest
 from hypothesis import given, settings
@@ -144,3 +147,38 @@ def test_a_refresh_leaves_what_a_rebuild_would(spark, out, extract):
 def test_a_refresh_refuses_an_extract_that_has_not_landed(spark, out):
     with pytest.raises(ValueError, match="revenue_202304"):
         store.refresh_daily_panel(fleet_of(spark, HISTORY), out, "revenue_202304.csv")
+
+
+def test_stock_attributes_equal_the_means_over_each_days_vehicles(spark):
+    rng, period = random.Random(3), Period(day("01-10"), day("03-10"))
+    # Made-up tariffs, some so large that a running sum of doubles would lose the others for good.
+    rates = [1e300, -3e22, 1e15, 0.0, None, math.nan, *(rng.uniform(2e4, 9e4) for _ in range(20))]
+    dates = [None, day("02-01"), *(day("01-01") - dt.timedelta(n) for n in (9, 400, 30_000))]
+    known = {f"V{n}": (rng.choice(dates), rate) for n, rate in enumerate(rates)}
+    stays = [
+        (plate, spot, "a", start, start + dt.timedelta(rng.randrange(20)))
+        for plate in [*known, "unlisted"]
+        for spot in rng.sample(range(6), 2)
+        for start in [day("01-01") + dt.timedelta(rng.randrange(80))]
+    ]
+    present = {}
+    for plate, spot, _, start, end in stays:
+        for date in (start + dt.timedelta(n) for n in range((end - start).days + 1)):
+            if period.start <= date <= period.end:
+                present.setdefault((date, spot), []).append(known.get(plate, (None, None)))
+
+    columns = [*inventory.STAY_OWNER, "start_date", "end_date"]
+    stays = spark.createDataFrame(stays, columns)
+    vehicles = frame(spark, "vehicles", [(plate, None, *rest) for plate, rest in known.items()])
+    found = inventory.stock_attributes(stays, vehicles, period).collect()
+    assert sorted((row.date, row.spot_id) for row in found) == sorted(present)
+    for date, spot, _, *attributes in found:
+        standing = present[date, spot]
+        ages = [(date - since).days / 365.25 for since, _ in standing if since]
+        tariffs = [rate for _, rate in standing if rate is not None and math.isfinite(rate)]
+        means = (pytest.approx(fmean(some), rel=1e-9) if some else None for some in (ages, tariffs))
+        assert attributes == [len(standing), *means]
+
+    unknown = inventory.stock_attributes(stays, vehicles.limit(0), period).collect()
+    assert len(unknown) == len(found) and {row[-2:] for row in unknown} == {(None, None)}
+    assert inventory.stock_attributes(stays, vehicles, Period()).isEmpty()
