@@ -1,6 +1,8 @@
 """The two steps of byte-level BPE for many texts at a time: cutting out words and merging bytes."""
 
+import heapq
 import re
+from functools import cached_property
 
 import numpy as np
 from tokenizers.pre_tokenizers import ByteLevel
@@ -13,6 +15,9 @@ _CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 _NO_MERGE = np.iinfo(np.int32).max
 # Most pairs that come up are of bytes and the first merges, whose ranks lie in a plain table.
 _EARLY_IDS = 1024
+# A round reads every symbol that is left, and a single merge in Python costs as much as reading
+# this many. Rounds that merge fewer are tried for a while, and then given up.
+_SYMBOLS_PER_MERGE, _MEAGRE_ROUNDS = 300, 32
 
 
 def byte_characters() -> list[str]:
@@ -120,13 +125,48 @@ class Merges:
         ranks[late] = np.where(found, self.ranks[places], _NO_MERGE)
         return ranks
 
+    @cached_property
+    def _rank_of(self) -> dict[int, int]:
+        return dict(zip(self.pairs.tolist(), self.ranks.tolist(), strict=True))
+
+    def _merge_one_by_one(self, word: np.ndarray) -> None:
+        """Merge a word in place from a heap of its pairs. A symbol that is absorbed becomes -1."""
+        n, ranks = len(word), self._ranks(word[:-1], word[1:]).astype(np.int64)
+        queue = np.sort((ranks * n + np.arange(n - 1))[ranks != _NO_MERGE]).tolist()
+        links = np.arange(-1, n), np.arange(1, n + 1)
+        symbols, merged, before, after = map(memoryview, (word, self.merged, *links))
+
+        def rank_at(at: int) -> int | None:
+            if at < 0 or after[at] == n:
+                return None
+            return self._rank_of.get(symbols[at] << 32 | symbols[after[at]])
+
+        while queue:
+            rank, at = divmod(heapq.heappop(queue), n)
+            if rank != rank_at(at):
+                continue
+            symbols[at], symbols[after[at]] = merged[rank], -1
+            after[at] = after[after[at]]
+            before[after[at]] = at
+            for place in (before[at], at):
+                if (rank := rank_at(place)) is not None:
+                    heapq.heappush(queue, rank * n + place)
+
     def apply(self, symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Merge words exactly. In each round, every word applies its most urgent rule."""
-        symbols, lengths = symbols.astype(np.int64), np.diff(offsets)
+        """Merge words exactly. In each round, every word applies its most urgent rule.
+
+        A very long and varied word would need thousands of rounds, and is finished from a heap.
+        """
+        symbols, lengths, n_meagre = symbols.astype(np.int64), np.diff(offsets), 0
         places, ids = np.arange(len(symbols)), np.full(len(symbols), -1, np.int32)
         ranks, stale = np.empty(len(symbols), np.int32), np.ones(len(symbols), bool)
         while len(symbols):
             bounds = ragged.offsets_of(lengths)
+            if n_meagre == _MEAGRE_ROUNDS:
+                for word in np.split(symbols, bounds[1:-1]):
+                    self._merge_one_by_one(word)
+                ids[places] = symbols
+                break
             ranks[bounds[1:] - 1], stale[bounds[1:] - 1] = _NO_MERGE, False
             changed = np.flatnonzero(stale)
             ranks[changed] = self._ranks(symbols[changed], symbols[changed + 1])
@@ -138,6 +178,7 @@ class Merges:
             runs = ragged.equal_runs(hits - np.arange(len(hits)))
             hits = hits[ragged.ranges(0, np.diff(runs)) % 2 == 0]
             symbols[hits], kept[hits + 1] = self.merged[ranks[hits]], False
+            n_meagre += len(hits) * _SYMBOLS_PER_MERGE < len(symbols)
             stale = np.zeros(len(symbols), bool)
             stale[hits - 1] = stale[hits] = True
             lengths, survivors = ragged.sums(kept, bounds), np.flatnonzero(kept)
