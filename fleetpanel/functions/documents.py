@@ -50,7 +50,8 @@ def xml_texts(body: ColumnOrName, element: str) -> Column:
     """The texts of all elements of that name below the root, in document order.
 
     An empty element gives an empty text, and a body that is not well-formed gives null. This
-    runs in Python because Spark's ``xpath`` fails the whole job on a malformed body.
+    runs in Python because Spark's ``xpath`` is several times slower and fails the whole job on a
+    malformed body. ``from_xml`` cannot guard it, as that accepts text after the root element.
     """
 
     def texts_of(document: str) -> list[str] | None:
