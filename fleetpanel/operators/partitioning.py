@@ -30,6 +30,14 @@ def spread_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartition(shuffle_width(rows), *keys)
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark rows that a generator has multiplied, ahead of a join.
+
+    Spark takes them to be as few as went into the generator, and so might broadcast them.
+    """
+    return rows.hint("merge")
+
+
 def salt(key: str, n_salts: Column | int) -> Column:
     """A repeatable number from 0 to ``n_salts - 1`` that spreads the values of ``key`` evenly."""
     return F.pmod(F.xxhash64(key), F.lit(n_salts)).cast("int")

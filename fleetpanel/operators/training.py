@@ -18,6 +18,7 @@ from fleetpanel.config import (
     TARGET,
     TRAIN_CUTOFF,
 )
+from fleetpanel.operators.partitioning import never_broadcast
 from fleetpanel.period import Period
 from fleetpanel.sources.schemas import require_columns
 from fleetpanel.sources.scratch import materialize
@@ -125,7 +126,7 @@ def forecaster_inputs(store: DataFrame, calendar: DataFrame, attributes: DataFra
     require_columns(store.columns, [*PANEL_KEY, "coupon_count", "vehicle_count"], "The store")
     inputs = (
         store.join(F.broadcast(calendar.select("date", "day_to_offday")), "date", "left")
-        .join(attributes.select(*PANEL_KEY, *STOCK_ATTRIBUTES), PANEL_KEY, "left")
+        .join(never_broadcast(attributes.select(*PANEL_KEY, *STOCK_ATTRIBUTES)), PANEL_KEY, "left")
         .withColumn("coupon_per_vehicle", F.try_divide("coupon_count", "vehicle_count"))
     )
     require_columns(inputs.columns, [TARGET, *INPUT_COLUMNS], "The store")

@@ -7,7 +7,7 @@ from fleetpanel.fleet import Fleet
 from fleetpanel.jobs import explore as explore_jobs
 from fleetpanel.models import segments
 from fleetpanel.operators import explore, inventory
-from fleetpanel.operators.partitioning import Lookup
+from fleetpanel.operators.partitioning import Lookup, never_broadcast
 from fleetpanel.plans.workspace import Workspace
 
 
@@ -44,7 +44,8 @@ def segment_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """How revenue per vehicle responds to inventory and vehicle age in each type and region."""
     fleet = Fleet(spark, data_dir)
     stock = inventory.stock_attributes(fleet.stays, fleet.input("vehicles"), fleet.period)
-    days = stock.join(fleet.panel.stocked_days().select(*PANEL_KEY, TARGET), PANEL_KEY)
+    targets = fleet.panel.stocked_days().select(*PANEL_KEY, TARGET)
+    days = never_broadcast(stock).join(targets, PANEL_KEY)
     regions = Lookup.of(fleet.directory.select("spot_id", "region_code"), ["spot_id"])
     return segments.segment_effects(regions.join_to(days, "left"), fleet.period)
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetpanel.fleet import Fleet
-from fleetpanel.operators import features, panel, rentals
+from fleetpanel.operators import features, inventory, panel, rentals, training
 from fleetpanel.operators.partitioning import MAX_BROADCAST_ROWS, Lookup
 from fleetpanel.sources.scratch import materialize, shared_folder
 from tests.compare import assert_same_rows
@@ -73,6 +73,21 @@ def test_dense_feature_rows_are_never_shuffled(spark, made_up_dir, as_if_large,
     assert not re.search("CartesianProduct|NestedLoop|SinglePartition|Python", plan)
 
 
+def test_generated_stock_days_are_not_broadcast_for_the_size_of_their_stays(
+    spark, made_up_dir, plan_of
+):
+    fleet = Fleet(spark, made_up_dir)
+    conditions = features.conditions(fleet.calendar, fleet.station_days)
+    store = materialize(features.feature_table(fleet.panel, fleet.directory, conditions))
+    stays, vehicles = materialize(fleet.stays), fleet.input("vehicles")
+    stock = inventory.stock_attributes(stays, vehicles, fleet.period)
+    assert "Exchange" not in plan_of(stock).partition("Generate explode")[0]
+
+    inputs = training.forecaster_inputs(store, fleet.calendar, stock)
+    inputs.toArrow()
+    assert set(re.findall(r"(\w+Join) \[date#\d+, spot_id", plan_of(inputs))) == {"SortMergeJoin"}
+
+
 def test_intermediate_results_go_to_the_shared_folder_and_a_cluster_must_name_one(spark):
     folder = shared_folder(spark).removeprefix("file:")
     assert all(folder in path for path in materialize(spark.range(3)).inputFiles())
