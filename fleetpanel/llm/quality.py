@@ -18,7 +18,7 @@ from fleetpanel.llm.fitting import bounded_sample, fit_logistic
 from fleetpanel.llm.tasks import column
 from fleetpanel.llm.telling_words import TellingWords
 from fleetpanel.llm.words import Words, rolling_hashes, tallies
-from fleetpanel.operators.partitioning import Lookup
+from fleetpanel.operators.partitioning import Lookup, never_broadcast
 from fleetpanel.sources.scratch import materialize, result_only
 
 STATISTICS = (
@@ -185,13 +185,14 @@ def classify_quality(
     known = labels.groupBy(doc_id).agg(F.avg(good).alias("label"))
 
     def judged() -> DataFrame:
-        present = materialize(known.dropna().join(texts, "doc_id", "semi"))
+        present = materialize(known.dropna().join(never_broadcast(texts), "doc_id", "semi"))
         taught = materialize(bounded_sample(present, max_labelled, ["doc_id"]))
         rows = Lookup.of(taught, ["doc_id"]).join_to(texts, "left")
         words = TellingWords.learn(rows.select("text", "label"))
         statistics = {"statistics array<double>": text_statistics}
         rows = words.with_evidence(rows.withColumnRenamed("label", "taught"), statistics)
-        rows = materialize(Lookup.of(present, ["doc_id"]).join_to(rows, "left"))
+        # The labels grow with the corpus, and without their texts the rows are cheap to shuffle.
+        rows = materialize(rows.join(never_broadcast(present), "doc_id", "left"))
         log_odds, label_log_odds = _fit_classifier(rows, max_labelled)
         rows = rows.withColumn("log_odds", log_odds)
         rows = rows.drop("statistics", "evidence", "sure_evidence", "taught")

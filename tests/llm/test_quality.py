@@ -174,3 +174,17 @@ def test_an_empty_table_gives_no_rows(spark):
 def test_the_training_sample_is_bounded_and_ignores_partitioning(spark):
     samples = [bounded_sample(spark.range(0, 5000, 1, n), 50, ["id"]).collect() for n in (1, 7)]
     assert samples[0] == samples[1] and len(samples[0]) == 50
+
+
+def test_only_the_bounded_sample_of_labels_is_broadcast(spark, monkeypatch):
+    rng, sizes, broadcast = random.Random(1), [], F.broadcast
+
+    def counted(table):
+        if "label" in table.columns:
+            sizes.append(table.count())
+        return broadcast(table)
+
+    monkeypatch.setattr(F, "broadcast", counted)
+    docs = [(i, prose(rng, 40) if i % 2 else junk(rng), None) for i in range(60)]
+    assert len(classify(spark, docs, [(i, i % 2) for i in range(60)], max_labelled=20)) == 60
+    assert set(sizes) == {20}
