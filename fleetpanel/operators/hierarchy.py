@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetpanel.config import TARGET
 from fleetpanel.functions.numeric import snap_to_zero, zero_filled
+from fleetpanel.operators.partitioning import never_broadcast
 from fleetpanel.period import Period
 
 REGION, SPOT, LEAF = "region", "spot", "series"
@@ -104,7 +105,9 @@ def reconcile_by_shares(nodes: DataFrame, bases: Mapping[str, str]) -> DataFrame
         methods[f"{prefix}top_down"] = share_of(REGION, base)
         methods[f"{prefix}middle_out"] = share_of(SPOT, base)
     coherent = roll_up(series.withColumns(methods), list(methods))
-    return nodes.join(coherent.select("unique_id", "ds", *methods), ["unique_id", "ds"])
+    # Most nodes forecast zeros, so stored ones take far less room in files than in memory.
+    key = ["unique_id", "ds"]
+    return never_broadcast(nodes).join(coherent.select(*key, *methods), key)
 
 
 def reconcile_least_squares(nodes: DataFrame, base: str = "y_base") -> DataFrame:

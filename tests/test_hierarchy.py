@@ -10,6 +10,7 @@ from fleetpanel.jobs import hierarchy as hierarchy_jobs
 from fleetpanel.jobs.reporting import publish
 from fleetpanel.operators import hierarchy
 from fleetpanel.plans.hierarchy import queries
+from fleetpanel.sources.scratch import materialize
 from tests.made_up import day
 
 NODES = (
@@ -129,3 +130,12 @@ def test_the_fleets_hierarchy_gets_finite_coherent_forecasts(spark, made_up_dir)
     assert np.isfinite(both.iloc[:, 3:]).all(axis=None)
     assert_coherent(both, ["y_hat", "auto_top_down", "naive_middle_out"])
     assert (np.diff(both[["y_q025", "y_q500", "y_q975"]]) >= 0).all()
+
+
+def test_stored_nodes_are_not_broadcast_for_the_small_size_of_their_files(spark, capsys):
+    values = {(1,): (9, 3), (1, 1): (6, 3), (1, 1, "a"): (4, 3), (1, 1, "b"): (0, 0)}
+    found = hierarchy.reconcile_by_shares(materialize(nodes_of(spark, values)), {"y_base": ""})
+    assert sorted(row.top_down for row in found.collect()) == [0, 9, 9, 9]
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin [unique_id" in plan and "BroadcastHashJoin [unique_id" not in plan
