@@ -86,7 +86,7 @@ def lagged_days(panel: Panel) -> DataFrame:
     They are most of the panel and all alike, so their days are worked out once and copied.
     """
     template = with_lags(panel.blank().days()).drop(*SERIES)
-    idle = panel.idle_series().transform(spread_by, SERIES)
+    idle = spread_by(panel.idle_series(), SERIES, panel.max_rows)
     idle_days = idle.withColumn("date", F.explode(panel.period.days()))
     copies = idle_days.join(F.broadcast(template), "date")
     return with_lags(panel.active().days()).unionByName(copies)

@@ -106,17 +106,25 @@ class Panel:
     Most panel rows are empty: few spots stock every type. Dense rows are therefore generated
     after the last shuffle, already partitioned by series, and only for the series and dates that
     a caller has selected. Further columns of ``series`` appear on all rows of their series.
+    ``max_series`` is the size of the whole grid, which decides how many tasks share the rows.
     """
 
     series: DataFrame
     ledger: DataFrame
     period: Period
+    max_series: int = 0
 
     @classmethod
     def build(cls, rentals: DataFrame, period: Period, pad_days: int = PAD_DAYS) -> Panel:
         """The panel of clean rentals, over the spots and types rented within the period."""
         ledger = materialize(build_ledger(rentals, period, pad_days))
-        return cls(series_grid(ledger.where("is_rented")), ledger, period)
+        seen = materialize(ledger.where("is_rented").select(*SERIES).distinct())
+        n_spots, n_types = seen.agg(*map(F.count_distinct, SERIES)).first()
+        return cls(series_grid(seen), ledger, period, n_spots * n_types)
+
+    @property
+    def max_rows(self) -> int:
+        return self.max_series * self.period.n_days
 
     def of(self, series: DataFrame) -> Panel:
         """The panel of the given series only, which must be distinct."""
@@ -167,8 +175,9 @@ class Panel:
         return with_targets(rented.select(day, *SERIES, "inventory_est", *TAKINGS))
 
     def _runs(self, ledger: DataFrame, how: str) -> DataFrame:
-        runs = spread_by(ledger.where(self.period.overlaps("since", "until")), SERIES)
-        return spread_by(self.series, SERIES).join(runs.hint("merge"), SERIES, how)
+        runs = ledger.where(self.period.overlaps("since", "until"))
+        series, runs = (spread_by(rows, SERIES, self.max_rows) for rows in (self.series, runs))
+        return series.join(runs.hint("merge"), SERIES, how)
 
     def _expand(self, runs: DataFrame, first: str) -> DataFrame:
         date, day = F.col("date"), F.col("day")

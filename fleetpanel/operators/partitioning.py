@@ -16,24 +16,28 @@ from fleetpanel.sources.scratch import materialize
 # Lookups hold a key and a number or two, so this many rows are some tens of megabytes.
 MAX_BROADCAST_ROWS = 1_000_000
 
+# A task sorts this many rows of the feature store in about 400 MB, and so need not spill.
+ROWS_PER_TASK = 1_000_000
+
 
 def shuffle_width(rows: DataFrame) -> int:
     """The number of partitions that the session uses for shuffles."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def spread_by(rows: DataFrame, keys: Sequence[str], n_rows: int = 0) -> DataFrame:
     """Partition by ``keys`` at full width, ahead of a step that multiplies rows or is slow.
 
     Adaptive execution sizes partitions by the bytes that go in, and would otherwise merge them.
+    If the step works on up to ``n_rows``, there are enough partitions to keep each one small.
     """
-    return rows.repartition(shuffle_width(rows), *keys)
+    return rows.repartition(max(shuffle_width(rows), ceil(n_rows / ROWS_PER_TASK)), *keys)
 
 
 def never_broadcast(rows: DataFrame) -> DataFrame:
-    """Mark rows that a generator has multiplied, ahead of a join.
+    """Mark rows that are more than they seem, ahead of a join.
 
-    Spark takes them to be as few as went into the generator, and so might broadcast them.
+    Spark goes by what went into a generator, or by compressed files, and so might broadcast them.
     """
     return rows.hint("merge")
 

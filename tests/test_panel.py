@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from fleetpanel.jobs import store
-from fleetpanel.operators import calendar, features, inventory
+from fleetpanel.operators import calendar, features, inventory, partitioning
 from fleetpanel.operators.panel import Panel
 from fleetpanel.period import Period
 from fleetpanel.sources.table import Table
@@ -182,3 +182,13 @@ def test_stock_attributes_equal_the_means_over_each_days_vehicles(spark):
     unknown = inventory.stock_attributes(stays, vehicles.limit(0), period).collect()
     assert len(unknown) == len(found) and {row[-2:] for row in unknown} == {(None, None)}
     assert inventory.stock_attributes(stays, vehicles, Period()).isEmpty()
+
+
+def test_a_larger_panel_is_dealt_to_more_tasks(spark, monkeypatch):
+    lines = [line(spot=spot) | {"vehicle_type": f"type {spot % 8}"} for spot in range(1, 41)]
+    panel = fleet_of(spark, lines).panel
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 10 * panel.period.n_days)
+    for days in (panel.days(), features.lagged_days(panel)):
+        sizes = Counter(task for (task,) in days.select(F.spark_partition_id()).collect())
+        assert sizes.total() == 40 * 8 * panel.period.n_days
+        assert max(sizes.values()) <= 2.5 * partitioning.ROWS_PER_TASK
