@@ -27,6 +27,7 @@ from fleetpanel.models.forecaster import Forecaster
 from fleetpanel.operators import allocation, inventory
 from fleetpanel.operators.calendar import calendar
 from fleetpanel.operators.folds import time_folds
+from fleetpanel.operators.partitioning import Lookup, spread_by
 from fleetpanel.operators.rebalance import rebalance
 from fleetpanel.operators.training import TrainingSet, actual, forecaster_inputs, is_train, profile
 from fleetpanel.period import Period
@@ -34,10 +35,13 @@ from fleetpanel.sources.scratch import materialize, scratch_scope
 
 
 def daily_inputs(store: Store, series: DataFrame, period: Period) -> DataFrame:
-    """The forecaster's inputs for some series on the days of ``period``."""
-    rows, stays = (
-        table.join(series, SERIES, "semi") for table in (store.days(period), store.stays())
-    )
+    """The forecaster's inputs for some series on the days of ``period``.
+
+    The series are picked out as the store is read, so its other rows are not shuffled.
+    """
+    wanted = Lookup.of(materialize(series.select(*SERIES).distinct()), SERIES)
+    rows, stays = (wanted.join_to(table, "semi") for table in (store.days(period), store.stays()))
+    rows = spread_by(rows, PANEL_KEY, wanted.n_rows * period.n_days)
     attributes = inventory.stock_attributes(stays, store.fleet.input("vehicles"), period)
     return forecaster_inputs(rows, calendar(store.fleet.input("holidays"), period), attributes)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from fleetpanel.config import (
     TARGET,
     TRAIN_CUTOFF,
 )
-from fleetpanel.operators.partitioning import never_broadcast
+from fleetpanel.operators.partitioning import Lookup, never_broadcast
 from fleetpanel.period import Period
 from fleetpanel.sources.schemas import require_columns
 from fleetpanel.sources.scratch import materialize
@@ -82,6 +83,14 @@ class TrainingSet:
         period = Period.covering(kept, "first_date", "last_date")
         return cls(kept.select(*SERIES), period, holdout_days)
 
+    @cached_property
+    def _members(self) -> Lookup:
+        return Lookup.of(self.series.select(*SERIES), SERIES)
+
+    @property
+    def n_series(self) -> int:
+        return self._members.n_rows
+
     @property
     def last_train_day(self) -> Column:
         return F.date_sub(self.period.last, self.holdout_days)
@@ -92,7 +101,7 @@ class TrainingSet:
 
     def restrict(self, days: DataFrame) -> DataFrame:
         """All rows of the well-covered series, whatever their date and revenue."""
-        return days.join(self.series, SERIES, "semi")
+        return self._members.join_to(days, "semi")
 
     def rows(self, days: DataFrame) -> DataFrame:
         """The earning days of these series within the span, with ``time_idx`` and ``split``."""

@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetpanel.fleet import Fleet
+from fleetpanel.jobs.forecast import daily_inputs
+from fleetpanel.jobs.store import Store, build_feature_store
 from fleetpanel.operators import features, inventory, panel, rentals, training
 from fleetpanel.operators.partitioning import MAX_BROADCAST_ROWS, Lookup
 from fleetpanel.sources.scratch import materialize, shared_folder
@@ -105,3 +107,13 @@ def test_intermediate_results_go_to_the_shared_folder_and_a_cluster_must_name_on
     assert shared_folder(named) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_training_series_are_picked_without_shuffling_the_store(
+    spark, made_up_dir, out, as_if_large, plan_of
+):
+    fleet = Fleet(spark, made_up_dir)
+    selected = training.TrainingSet.select(build_feature_store(fleet, out))
+    rows = selected.rows(daily_inputs(Store(fleet, out), selected.series, selected.period))
+    assert set(re.findall(r"(\w+Join) .*LeftSemi", plan_of(rows))) == {"BroadcastHashJoin"}
+    assert rows.count() == fleet.training_rows.count() > 0
