@@ -16,13 +16,17 @@ import pyarrow as pa
 
 from fleetpanel.operators.moments import as_matrix, as_vector
 
+# The features of this many examples stay within a core's cache.
+_EXAMPLES_AT_ONCE = 1024
+
 
 @dataclass(frozen=True)
 class Design:
     """Each label is an example once for each of its ``links`` to a row of ``states``.
 
     The features of label i and link j are ``own[i]``, ``states[links[i, j]]`` and ``paired[i, j]``,
-    in that order. Weights and errors have the shape of ``links``.
+    in that order. Weights and errors have the shape of ``links``. Several lines or sets of weights
+    may be stacked on a first axis, which the results then have too.
     """
 
     labels: np.ndarray
@@ -32,17 +36,23 @@ class Design:
     paired: np.ndarray
     is_validation: bool
 
+    @property
+    def share(self) -> float:
+        """An example's weight in training. A label counts once, however many links it has."""
+        return 0.0 if self.is_validation else 1 / self.links.shape[1]
+
     @cached_property
     def shares(self) -> np.ndarray:
-        """Each example's weight in training. A label counts once, however many links it has."""
-        return np.full(self.links.shape, 0.0 if self.is_validation else 1 / self.links.shape[1])
+        return np.full(self.links.shape, self.share)
 
     @cached_property
-    def _linked(self) -> np.ndarray:
-        return self.states[self.links]
+    def _pair_lines(self) -> np.ndarray:
+        """A line over all examples for each paired feature."""
+        return np.moveaxis(self.paired, 2, 0).reshape(self.paired.shape[2], self.links.size)
 
     def _by_block(self, values: np.ndarray) -> list[np.ndarray]:
-        return np.split(values, np.cumsum([self.own.shape[1], self.states.shape[1]]))
+        first, second = self.own.shape[1], self.own.shape[1] + self.states.shape[1]
+        return [values[..., :first], values[..., first:second], values[..., second:]]
 
     def mapped(self, change: Callable[..., np.ndarray], *per_feature: np.ndarray) -> Design:
         """With ``change`` applied to each block of features and its part of ``per_feature``."""
@@ -54,41 +64,64 @@ class Design:
         """With a leading 1 and the features on a common scale, where a missing one is average."""
 
         def scaled(x: np.ndarray, mean: np.ndarray, factor: np.ndarray) -> np.ndarray:
-            return np.where(np.isnan(x), 0.0, (x - mean) * factor)
+            z = x - mean
+            z *= factor
+            np.copyto(z, 0.0, where=np.isnan(x))
+            return z
 
         design = self.mapped(scaled, means, inverse_scales)
-        return replace(design, own=np.column_stack([np.ones(len(self.own)), design.own]))
-
-    def errors(self, line: np.ndarray) -> np.ndarray:
-        own, states, paired = self._by_block(line)
-        unexplained = self.labels - self.own @ own
-        return unexplained[:, None] - (self.states @ states)[self.links] - self.paired @ paired
-
-    def _per_example(self, block: np.ndarray) -> np.ndarray:
-        return block.reshape(self.links.size, block.shape[-1])
-
-    def _per_state(self, weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self.links.ravel(), weights.ravel(), len(self.states))
+        return replace(design, own=np.vstack([np.ones(len(self.own)), design.own.T]).T)
+
+    def errors(self, lines: np.ndarray) -> np.ndarray:
+        own, states, paired = self._by_block(lines)
+        errors = (-states @ self.states.T).take(self.links, axis=-1)
+        errors -= (paired @ self._pair_lines).reshape(errors.shape)
+        errors += (self.labels - own @ self.own.T)[..., None]
+        return errors
+
+    def _totals(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each set of weights as a line over the labels, over the states and over the examples."""
+        sets = weights if weights.ndim == 3 else weights[None]
+        flat, links = sets.reshape(len(sets), self.links.size), self.links.ravel()
+        per_state = np.array([np.bincount(links, line, len(self.states)) for line in flat])
+        return sets @ np.ones(self.links.shape[1]), per_state, flat
 
     def weighted_sum(self, weights: np.ndarray) -> np.ndarray:
-        own, states = weights.sum(axis=1) @ self.own, self._per_state(weights) @ self.states
-        return np.concatenate([own, states, weights.ravel() @ self._per_example(self.paired)])
+        sums = map(np.matmul, self._totals(weights), (self.own, self.states, self._pair_lines.T))
+        return np.hstack([*sums]).reshape(*weights.shape[:-2], -1)
+
+    def _linked_sums(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The weighted state and paired features, summed per label and against each paired one.
+
+        They are spelled out for a few labels at a time, and once for all sets of weights.
+        """
+        states, lines = np.ascontiguousarray(self.states), self._pair_lines
+        n_sets, (n_labels, n_links), n_states = len(weights), self.links.shape, states.shape[1]
+        per_label = np.empty((n_labels, n_sets, n_states + len(lines)))
+        products = np.zeros((n_sets * len(lines), per_label.shape[2]))
+        for first in range(0, n_labels, step := _EXAMPLES_AT_ONCE // n_links + 1):
+            some = slice(first, first + step)
+            examples = slice(first * n_links, (first + step) * n_links)
+            linked, flat = states.take(self.links[some], axis=0), weights[:, examples]
+            by_label = flat.reshape(n_sets, -1, n_links).swapaxes(0, 1)
+            per_label[some, :, :n_states] = by_label @ linked
+            per_label[some, :, n_states:] = by_label @ self.paired[some]
+            weighted = (flat[:, None] * lines[:, examples]).reshape(len(products), flat.shape[1])
+            products[:, :n_states] += weighted @ linked.reshape(flat.shape[1], n_states)
+            products[:, n_states:] += weighted @ lines[:, examples].T
+        return per_label.swapaxes(0, 1), products.reshape(n_sets, len(lines), per_label.shape[2])
 
     def weighted_gram(self, weights: np.ndarray) -> np.ndarray:
-        own, states = self.own, self.states
-        linked, paired = map(self._per_example, (self._linked, self.paired))
-        weighted = paired * weights.reshape(-1, 1)
-        own_states, own_paired = (
-            own.T @ (weights[:, None, :] @ block)[:, 0] for block in (self._linked, self.paired)
-        )
-        states_paired = linked.T @ weighted
-        return np.block(
-            [
-                [own.T * weights.sum(axis=1) @ own, own_states, own_paired],
-                [own_states.T, states.T * self._per_state(weights) @ states, states_paired],
-                [own_paired.T, states_paired.T, paired.T @ weighted],
-            ]
-        )
+        per_label, per_state, per_example = self._totals(weights)
+        linked, paired = self._linked_sums(per_example)
+        first, second = self.own.shape[1], self.own.shape[1] + self.states.shape[1]
+        width = second + self.paired.shape[2]
+        gram = np.empty((len(per_label), width, width))
+        gram[:, :first, :first] = self.own.T * per_label[:, None] @ self.own
+        gram[:, first:second, first:second] = self.states.T * per_state[:, None] @ self.states
+        gram[:, :first, first:], gram[:, second:, first:] = self.own.T @ linked, paired
+        gram[:, first:, :first], gram[:, first:, second:] = gram[:, :first, first:].mT, paired.mT
+        return gram.reshape(*weights.shape[:-2], width, width)
 
 
 def plain_rows(batch: pa.RecordBatch) -> Iterator[Design]:

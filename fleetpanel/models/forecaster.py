@@ -37,7 +37,7 @@ from fleetpanel.models.design import Design
 from fleetpanel.models.preprocessing import fit_codes, look_up_categories
 from fleetpanel.models.quantile import QuantileModel, fit_quantiles
 from fleetpanel.operators.features import region_type_means, with_region_type_means
-from fleetpanel.operators.moments import as_matrix
+from fleetpanel.operators.moments import as_matrix, compressed, decompressed
 from fleetpanel.operators.partitioning import Lookup, spread_by
 from fleetpanel.operators.training import INPUT_COLUMNS, TrainingSet, earns, is_train
 from fleetpanel.period import Period
@@ -252,8 +252,9 @@ def _fit_on_all_origins(
 
     def pack(series: pa.Table) -> pa.Table:
         matrix = np.full((n_days, cuts[-1] + len(_FIGURES)), np.nan)
-        matrix[series["day"]] = as_matrix(series["values"].combine_chunks())
-        return pa.table({"matrix": [matrix.tobytes()]})
+        parts = [as_matrix(series[name].combine_chunks()) for name in ("own", "rest")]
+        matrix[series["day"]] = np.hstack(parts)
+        return pa.table({"matrix": [compressed(matrix)]})
 
     def design(matrix: np.ndarray, is_validation: bool) -> Design:
         own, states, figures = np.hsplit(matrix, cuts)
@@ -261,25 +262,31 @@ def _fit_on_all_origins(
         targets = np.flatnonzero(~np.isnan(figures["label"]))
         targets = targets[(targets > last_origin) == is_validation]
         at = targets[:, None]
-        links = np.full_like(at, last_origin) if is_validation else at - np.arange(1, horizon + 1)
+        h = at - last_origin if is_validation else np.arange(1, horizon + 1)
+        links = at - h
 
         def figure(name: str) -> np.ndarray:
-            return figures[name][links if name in _HISTORY else at]
+            return figures[name].take(links if name in _HISTORY else at)
 
-        paired = np.stack([x for _, x in _pair_features(figure, at - links, np.log(at - links))], 2)
+        pairs = (x for _, x in _pair_features(figure, h, np.log(h)))
+        paired = np.moveaxis(np.stack(np.broadcast_arrays(*pairs)), 0, 2)
         return Design(figures["label"][targets], own[targets], states, links, paired, is_validation)
 
     def read(batch: pa.RecordBatch) -> Iterator[Design]:
-        for packed in batch["matrix"]:
-            matrix = np.frombuffer(packed.as_buffer()).reshape(n_days, -1)
+        for matrix in map(decompressed, batch["matrix"]):
             yield from (design(matrix, False), design(matrix, True))
 
-    days = spread_by(training.restrict(days.where(training.period.contains())), SERIES)
-    rows = preprocessing.with_learned(_with_history(days, SERIES))
-    rows = rows.withColumn("label", F.when(earns(), F.log(TARGET)))
-    values = F.array(*(x for block in blocks for _, x in block), *map(_figure, _FIGURES))
+    days = training.restrict(days.where(training.period.contains()))
+    rows = preprocessing.with_learned(spread_by(days, SERIES, training.n_series * n_days))
+    # The sort and the windows part the lookups and the two blocks of features. In one piece,
+    # their generated code is too long for the JVM to compile, and runs many times slower.
+    own, states = ([x.cast("double") for _, x in block] for block in blocks)
+    kept = [*PANEL_KEY, TARGET, "inventory_est", "center", *OBSERVED_NUMBERS]
+    rows = rows.sortWithinPartitions(*SERIES, "date").select(*kept, F.array(*own).alias("own"))
+    rows = _with_history(rows, SERIES).withColumn("label", F.when(earns(), F.log(TARGET)))
+    rest = F.array(*states, *map(_figure, _FIGURES))
     day = F.datediff("date", training.period.first) + horizon
-    rows = rows.select(*SERIES, day.alias("day"), values.cast("array<double>").alias("values"))
+    rows = rows.select(*SERIES, day.alias("day"), "own", rest.alias("rest"))
     series = materialize(rows.groupBy(*SERIES).applyInArrow(pack, "matrix binary"))
     return fit_quantiles(series, len(features()), BANDS, max_iterations, read)
 

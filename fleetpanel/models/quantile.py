@@ -81,6 +81,12 @@ class QuantileModel:
 Reader = Callable[[pa.RecordBatch], Iterator[Design]]
 
 
+def _log_sums(chances: np.ndarray) -> np.ndarray:
+    """Each quantile's summed logarithms of chances from 1/2 up, 512 of which cannot underflow."""
+    lines = chances.reshape(len(chances), chances[0].size)
+    return np.log(np.multiply.reduceat(lines, np.arange(0, lines.shape[1], 512), axis=1)).sum(1)
+
+
 class _Problem:
     """The passes over the examples that fitting needs."""
 
@@ -92,8 +98,9 @@ class _Problem:
         self.width = n_features + 1
 
         def moments(design: Design) -> np.ndarray:
-            powers = (np.isfinite, np.nan_to_num, lambda x: np.nan_to_num(x * x))
-            sums = [design.mapped(power).weighted_sum(design.shares) for power in powers]
+            filled = design.mapped(lambda x: np.where(np.isnan(x), 0.0, x))
+            powers = (design.mapped(np.isfinite), filled, filled.mapped(np.square))
+            sums = [power.weighted_sum(design.shares) for power in powers]
             return np.column_stack([np.full(3, design.shares.sum()), sums])
 
         counts, sums, squares = self._summed(moments, (3, self.width))
@@ -138,22 +145,22 @@ class _Problem:
         shape = (len(quantiles), 4 + width + width * width)
 
         def sums(design: Design) -> np.ndarray:
-            parts, shares = np.zeros(shape), design.shares
-            for part, q, line in zip(parts, quantiles, weights, strict=True):
-                errors = design.errors(line)
-                pinball = errors * (q - (errors < 0))
-                if design.is_validation:
-                    part[2:4] = pinball.mean(axis=1).sum(), len(errors)
-                    continue
-                nearness = np.exp(-np.abs(errors) / bandwidth)
-                across = nearness / (1 + nearness)
-                below = np.where(errors < 0, 1 - across, across)
-                part[1] = np.vdot(shares, pinball)
-                part[0] = part[1] + bandwidth * np.vdot(shares, np.log1p(nearness))
-                part[4 : 4 + width] = design.weighted_sum(shares * (below - q))
-                bend = shares * across * (1 - across) / bandwidth
-                part[4 + width :] = design.weighted_gram(bend).ravel()
-            return parts
+            parts, errors = np.zeros(shape), design.errors(weights)
+            sizes = np.abs(errors)
+            pinball = sizes.sum((1, 2)) / 2 + (quantiles - 0.5) * errors.sum((1, 2))
+            if design.is_validation:
+                parts[:, 2], parts[:, 3] = pinball / errors.shape[2], errors.shape[1]
+                return parts
+            # The smoothed chance that an example lies on its own side of the line.
+            chance = np.exp(np.multiply(sizes, -1 / bandwidth, out=sizes), out=sizes)
+            np.divide(1, np.add(chance, 1, out=chance), out=chance)
+            parts[:, 0], parts[:, 1] = pinball - bandwidth * _log_sums(chance), pinball
+            slope = np.copysign(chance - 0.5, errors, out=errors)
+            slope += (quantiles - 0.5)[:, None, None]
+            parts[:, 4 : 4 + width] = -design.weighted_sum(slope)
+            bend = np.multiply(chance, 1 - chance, out=chance)
+            parts[:, 4 + width :] = design.weighted_gram(bend).reshape(len(parts), -1) / bandwidth
+            return design.share * parts
 
         means = self._mean(sums, shape)
         smoothed, overall, held_out, held_share = means[:, :4].T

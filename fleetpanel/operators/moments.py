@@ -48,6 +48,20 @@ def unpacked(column: pa.Array | pa.ChunkedArray, dtype: type, width: int) -> np.
     return values.reshape(len(rows), width)
 
 
+def compressed(matrix: np.ndarray) -> bytes:
+    """A matrix of doubles as one small binary value. It goes by column, where values repeat."""
+    shape, values = np.array(matrix.shape, np.int64), np.asarray(matrix, float).tobytes("F")
+    return shape.tobytes() + pa.compress(values, "zstd", asbytes=True)
+
+
+def decompressed(value: pa.BinaryScalar) -> np.ndarray:
+    """The inverse of `compressed`."""
+    stored = value.as_buffer()
+    shape = np.frombuffer(stored, np.int64, 2)
+    values = pa.decompress(stored[shape.nbytes :], 8 * int(shape.prod()), "zstd")
+    return np.frombuffer(values).reshape(shape, order="F")
+
+
 def sum_over_batches(
     rows: DataFrame, statistic: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
 ) -> np.ndarray:
