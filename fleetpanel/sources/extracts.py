@@ -42,6 +42,7 @@ def read_extracts(spark: SparkSession, pattern: str) -> DataFrame:
     prefix, becomes ``source_file``. Fields may hold line breaks, so a file cannot be split:
     deliver a large month as a folder. Column order may differ between extracts. Those that
     share an order are read in one scan, and a missing header or an untypable value is an error.
+    Parts may be compressed, as in ``revenue_202301.csv/part-0.csv.gz``.
     """
     extracts = files.matching(spark, pattern)
     if not extracts:

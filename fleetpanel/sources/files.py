@@ -78,10 +78,13 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
 
 
 def first_line(spark: SparkSession, path: str) -> str:
-    """The first line of a UTF-8 file, read without touching the rest."""
+    """The first line of a UTF-8 file, compressed or not, read without touching the rest."""
     system, location = _locate(spark, path)
-    java_io = spark._jvm.java.io
-    reader = java_io.BufferedReader(java_io.InputStreamReader(system.open(location), "UTF-8"))
+    java_io, codecs = spark._jvm.java.io, spark._jvm.org.apache.hadoop.io.compress
+    codec = codecs.CompressionCodecFactory(system.getConf()).getCodec(location)
+    stream = system.open(location)
+    stream = stream if codec is None else codec.createInputStream(stream)
+    reader = java_io.BufferedReader(java_io.InputStreamReader(stream, "UTF-8"))
     try:
         return reader.readLine() or ""
     finally:

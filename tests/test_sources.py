@@ -1,5 +1,6 @@
 import csv
 import datetime as dt
+import gzip
 import math
 
 import pandas as pd
@@ -48,6 +49,15 @@ def test_extracts_are_matched_by_header_and_keep_their_text(spark, tmp_path):
     assert_same_rows(loaded, arrow_table("rentals", january + february + march))
 
 
+def test_the_parts_of_an_extract_may_be_compressed(spark, tmp_path):
+    lines, folder = [line(coupon_name=name) for name in AWKWARD], tmp_path / "revenue_202301.csv"
+    write_extract(tmp_path / "plain", lines, [*reversed(extracts.RENTAL_HEADERS)])
+    folder.mkdir()
+    (folder / "part-0.csv.gz").write_bytes(gzip.compress((tmp_path / "plain").read_bytes()))
+    loaded = extracts.read_extracts(spark, f"{tmp_path}/revenue_*.csv").toArrow()
+    assert_same_rows(loaded, arrow_table("rentals", lines))
+
+
 def test_extracts_may_give_plain_dates(spark, tmp_path):
     write_extract(tmp_path / "revenue_202301.csv", [line() | {"rental_start": "2023-01-10"}])
     loaded = extracts.read_extracts(spark, f"{tmp_path}/*.csv").first()
