@@ -1,6 +1,6 @@
 """Building or importing the feature store, and keeping a stored daily panel up to date."""
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -99,7 +99,7 @@ def import_feature_store(spark: SparkSession, feather: str, out: str) -> DataFra
 
 
 def _panel_table(spark: SparkSession, path: str) -> Table:
-    return Table(spark, path, part=month_number("date"))
+    return Table(spark, path, part=month_number("date"), gather=False)
 
 
 def store_daily_panel(fleet: Fleet, out: str) -> DataFrame:
@@ -121,5 +121,6 @@ def refresh_daily_panel(fleet: Fleet, panel: str, extract: str) -> DataFrame:
     changes = materialize(
         refresh.panel_changes(table.read(), fleet.clean_rentals, arrived, fleet.period)
     )
-    table.upsert(changes.drop("merge_action"), PANEL_KEY)
+    unchanged = partial(refresh.unchanged, changes=changes, period=fleet.period)
+    table.upsert(changes.drop("merge_action"), PANEL_KEY, unchanged=unchanged)
     return changes

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetpanel.config import PAD_DAYS, PANEL_KEY, SERIES
-from fleetpanel.operators.panel import Panel, build_ledger, series_grid
+from fleetpanel.operators.panel import TAKINGS, Panel, build_ledger, series_grid, with_targets
+from fleetpanel.operators.partitioning import Lookup, never_broadcast, spread_by
 from fleetpanel.period import Period
 from fleetpanel.sources.scratch import materialize
 
 _COUNTS = ["inventory_est", "vehicle_count", "coupon_count"]
+_FIGURES = ["inventory_est", *TAKINGS]
 
 # Sums taken in another order differ by far less than this many won.
 _REVENUE_TOLERANCE = 1e-3
@@ -31,7 +33,8 @@ def recomputed_days(
     """All panel rows that may differ from the stored ones, and the days on which stored ones may.
 
     Only rentals that reach the affected days are read, and those from before the period, whose
-    padding may give a new series some inventory at the very start.
+    padding may give a new series some inventory at the very start. A panel has no gaps, so its
+    period and the series of its last day tell which row ``is_stored``.
     """
     old = Period.covering(stored)
     since = _first_affected_day(old, period, arrived, pad_days)
@@ -41,13 +44,22 @@ def recomputed_days(
     recent = Panel.build(reaching, affected, pad_days)
     known = stored.where(F.col("date") == old.last).select(*SERIES)
     series = materialize(series_grid(known.unionByName(recent.rental_days().select(*SERIES))))
-    days = recent.of(series).days()
+    flagged = series.join(known.distinct().withColumn("is_stored", F.lit(True)), SERIES, "left")
+    days = recent.of(materialize(flagged)).days()
 
     newcomers = series.join(known, SERIES, "left_anti")
-    if earlier and not newcomers.isEmpty():
+    if earlier and (n_newcomers := newcomers.count()):
         ledger = build_ledger(rentals.where(F.col("rental_end") < period.first), earlier, pad_days)
-        days = days.unionByName(Panel(newcomers, ledger, earlier).days())
-    return days, affected
+        history = Panel(newcomers, ledger, earlier, n_newcomers).days()
+        days = days.unionByName(history, allowMissingColumns=True)
+    is_stored = F.coalesce(F.col("is_stored") & old.contains(), F.lit(False))
+    return days.withColumn("is_stored", is_stored), affected
+
+
+def _busy(days: DataFrame) -> DataFrame:
+    """The keys and figures of the rows that are not empty."""
+    is_busy = F.greatest(*(F.col(name) != 0 for name in _FIGURES))
+    return days.where(is_busy).select(*PANEL_KEY, *_FIGURES)
 
 
 def panel_changes(
@@ -59,17 +71,30 @@ def panel_changes(
 ) -> DataFrame:
     """The rows to insert or update so that ``stored`` becomes the panel of all ``rentals``.
 
-    ``arrived`` are those of the clean ``rentals`` that the stored panel has not seen.
+    ``arrived`` are those of the clean ``rentals`` that the stored panel has not seen. Most rows
+    are empty before and after, and only the others are shuffled to be compared.
     """
     if not period:
         return stored.limit(0).withColumn("merge_action", F.lit("inserted"))
     days, affected = recomputed_days(stored, rentals, arrived, period, pad_days)
-    before = stored.where(affected.contains()).select(
-        *PANEL_KEY, F.struct("total_rev", *_COUNTS).alias("old")
-    )
-    differs = F.abs(F.col("total_rev") - F.col("old.total_rev")) > _REVENUE_TOLERANCE
+    before = _busy(stored.where(affected.contains()))
+    before = before.withColumnsRenamed({name: f"old_{name}" for name in _FIGURES})
+    both = _busy(days.where("is_stored")).join(before, PANEL_KEY, "full")
+    both = both.withColumns({name: F.zeroifnull(name) for name in both.drop(*PANEL_KEY).columns})
+    differs = F.abs(F.col("total_rev") - F.col("old_total_rev")) > _REVENUE_TOLERANCE
     for name in _COUNTS:
-        differs |= F.col(name) != F.col("old")[name]
-    action = F.when(F.isnull("old"), "inserted").when(differs, "updated")
-    compared = days.join(before, PANEL_KEY, "left").withColumn("merge_action", action)
-    return compared.where(F.col("merge_action").isNotNull()).drop("old")
+        differs |= F.col(name) != F.col(f"old_{name}")
+    updated = with_targets(both.where(differs).select(*PANEL_KEY, *_FIGURES))
+    inserted = days.where("NOT is_stored").drop("is_stored")
+    return inserted.withColumn("merge_action", F.lit("inserted")).unionByName(
+        updated.withColumn("merge_action", F.lit("updated"))
+    )
+
+
+def unchanged(stored: DataFrame, changes: DataFrame, period: Period) -> DataFrame:
+    """The stored rows that `panel_changes` leave alone. Only updated series are shuffled."""
+    replaced = changes.where(F.col("merge_action") == "updated").select(*PANEL_KEY)
+    series = Lookup.of(materialize(replaced.select(*SERIES).distinct()), SERIES)
+    exposed = spread_by(series.join_to(stored, "semi"), PANEL_KEY, series.n_rows * period.n_days)
+    kept = exposed.join(never_broadcast(replaced), PANEL_KEY, "anti")
+    return kept.unionByName(series.join_to(stored, "anti"))

@@ -95,11 +95,19 @@ class Table:
         parts = kept | self._write(combine(stored, changes))
         self._versions.publish(_describe(changes.schema, parts, version, batch_id), after=version)
 
-    def upsert(self, changes: DataFrame, key: list[str], batch_id: int | None = None) -> None:
-        """Insert ``changes``, replacing the stored rows that have the same key."""
-        self.merge(
-            changes, lambda old, new: new.unionByName(old.join(new, key, "left_anti")), batch_id
-        )
+    def upsert(
+        self,
+        changes: DataFrame,
+        key: list[str],
+        batch_id: int | None = None,
+        unchanged: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> None:
+        """Insert ``changes``, replacing the stored rows that have the same key.
+
+        A caller that can pick the other stored rows without joining them all gives ``unchanged``.
+        """
+        kept = unchanged or (lambda old: old.join(changes, key, "left_anti"))
+        self.merge(changes, lambda old, new: new.unionByName(kept(old)), batch_id)
 
     def parts_of(self, rows: DataFrame) -> set[str]:
         """The parts that ``rows`` belong to."""
