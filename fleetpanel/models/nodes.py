@@ -15,6 +15,7 @@ from fleetpanel.config import HISTORY_DAYS, HORIZON_DAYS
 from fleetpanel.functions.numeric import array_sum
 from fleetpanel.models import arima
 from fleetpanel.operators.hierarchy import (
+    LEAF,
     METHODS,
     NODE,
     NODE_DAY,
@@ -134,7 +135,11 @@ def _fit_shared_weights(nodes: DataFrame, horizon: int, n_backcasts: int) -> np.
 
 
 def _shared_forecasts(nodes: DataFrame, period: Period, horizon: int) -> DataFrame:
-    """The shared model's forecasts from the last day and from earlier origins, with actuals."""
+    """The shared model's forecasts from the last day and from earlier origins, with actuals.
+
+    A series that never earned has neither forecasts nor errors to add from earlier origins, and
+    gets no rows for them. Most series are of that kind.
+    """
     n_backcasts = max(period.n_days - HISTORY_DAYS - horizon, 0) // horizon
     weights = _fit_shared_weights(nodes, horizon, n_backcasts)
 
@@ -148,13 +153,18 @@ def _shared_forecasts(nodes: DataFrame, period: Period, horizon: int) -> DataFra
         parts = [as_list_column(path), as_list_column(spread)]
         return pa.StructArray.from_arrays(parts, ["path", "spread"])
 
-    h = F.col("pos") + 1 - n_backcasts * horizon
+    is_idle = (F.col("level") == LEAF) & (F.array_min("y") == 0) & (F.array_max("y") == 0)
+    skipped = F.when(is_idle, n_backcasts * horizon).otherwise(0)
+    steps = F.arrays_zip("made.path", "made.spread", "y")
+    steps = F.slice(steps, F.col("skipped") + 1, (n_backcasts + 1) * horizon)
+    h = F.col("skipped") + F.col("pos") + 1 - n_backcasts * horizon
     actuals = F.slice("y", period.n_days - n_backcasts * horizon + 1, n_backcasts * horizon)
     return (
-        nodes.withColumns({"made": forecast("y"), "y": actuals})
-        .select(*NODE, F.posexplode(F.arrays_zip("made.path", "made.spread", "y")))
+        nodes.withColumns({"made": forecast("y"), "y": actuals, "skipped": skipped})
+        .select(*NODE, "n_series", "skipped", F.posexplode(steps))
         .select(
             *NODE,
+            "n_series",
             F.date_add(period.last, h).alias("ds"),
             F.col("col.path").alias("y_base"),
             F.col("col.spread").alias("spread"),
@@ -172,7 +182,8 @@ def banded_forecasts(nodes: DataFrame, period: Period, horizon: int = HORIZON_DA
     are too few to tell, errors are taken to be normal.
     """
     base = materialize(_shared_forecasts(materialize(nodes), period, horizon))
-    reconciled = reconcile_least_squares(base)
+    base = spread_by(base, ["region_code", "spot_id"], base.count())
+    reconciled = reconcile_least_squares(base, n_series="n_series")
     quantiles = list(WIDE_BANDS.values())
     error = F.try_divide(F.col("y_true") - F.col("y_hat"), "spread")
     offsets = (

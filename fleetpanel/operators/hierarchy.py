@@ -110,20 +110,26 @@ def reconcile_by_shares(nodes: DataFrame, bases: Mapping[str, str]) -> DataFrame
     return never_broadcast(nodes).join(coherent.select(*key, *methods), key)
 
 
-def reconcile_least_squares(nodes: DataFrame, base: str = "y_base") -> DataFrame:
+def reconcile_least_squares(
+    nodes: DataFrame, base: str = "y_base", n_series: str | None = None
+) -> DataFrame:
     """Add ``y_hat``: the forecasts that add up and lie nearest to the base ones of all levels.
 
     This is the projection of Hyndman et al. (2011), worked out along the tree so that no summing
     matrix is built. A spot with n series blends its own forecast with their sum, giving its own
     the weight n / (n + 1). The region's remaining disagreement with its spots is shared out by
     the same weights, and each spot's correction falls equally on its series.
+
+    If a column ``n_series`` counts each spot's series, those with a base of 0 may be left out.
     """
+    counted = _within_spot(F.col(n_series), SPOT) if n_series else _within_spot(F.lit(1), LEAF)
     y, n, weight = F.col(base), F.col("n_below"), F.col("weight")
+    summed = _within_spot(y, LEAF)
     blended = (
         nodes.withColumns(
             {
-                "n_below": _within_spot(F.lit(1), LEAF),
-                "sum_below": _within_spot(y, LEAF),
+                "n_below": counted,
+                "sum_below": F.zeroifnull(summed) if n_series else summed,
                 "own": _within_spot(y, SPOT),
             }
         )
