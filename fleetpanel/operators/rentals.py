@@ -1,6 +1,6 @@
 """From billing lines to clean rentals: the reporting period, validation and an audit."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetpanel.functions import money
@@ -102,21 +102,25 @@ def clean(lines: DataFrame, blocked: Lookup) -> DataFrame:
 def audit(lines: DataFrame, blocked: Lookup) -> DataFrame:
     """Per extract and outcome: lines, surplus copies, late lines and the money billed.
 
-    Equal lines are counted first, so the search for each original sees one row per extract
-    however often a line was repeated.
+    All lines are tallied where they lie. Only the search for originals shuffles lines, and each
+    task sends one for all its copies. What is not an original is surplus.
     """
     content = [name for name in RAW_COLUMNS if name != "source_file"]
-    copies = lines.groupBy(*RAW_COLUMNS).agg(F.count("*").alias("n"))
-    holds_original = F.row_number().over(Window.partitionBy(*content).orderBy("source_file")) == 1
-    copies = copies.withColumn("n_surplus", F.col("n") - holds_original.cast("int"))
+    first_extract = F.min(F.struct("source_file"))["source_file"].alias("source_file")
+    originals = (
+        judge(lines.groupBy(*content).agg(first_extract), blocked)
+        .groupBy("source_file", "outcome")
+        .agg((-F.count("*")).alias("n_surplus"))
+    )
     by_start_month = (
-        judge(copies, blocked)
+        judge(lines, blocked)
         .groupBy("source_file", "outcome", F.trunc("rental_start", "month").alias("month"))
         .agg(
-            F.sum("n").alias("n"),
-            F.sum("n_surplus").alias("n_surplus"),
-            F.sum(F.col("n") * money.parse_amount("total_revenue")).alias("billed"),
+            F.count("*").alias("n"),
+            F.count("*").alias("n_surplus"),
+            F.sum(money.parse_amount("total_revenue")).alias("billed"),
         )
+        .unionByName(originals, allowMissingColumns=True)
     )
     is_late = F.col("month") < extract_month("source_file")
     return by_start_month.groupBy("source_file", "outcome").agg(
