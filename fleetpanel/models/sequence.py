@@ -13,13 +13,13 @@ from fleetpanel.functions.numeric import zero_filled
 from fleetpanel.models import ridge
 from fleetpanel.operators.features import STORE_COLUMNS
 from fleetpanel.operators.folds import time_folds
-from fleetpanel.operators.moments import as_vector, sum_over_batches
-from fleetpanel.operators.partitioning import spread_by
+from fleetpanel.operators.moments import as_vector, compressed, decompressed, sum_over_batches
+from fleetpanel.operators.partitioning import Lookup, spread_by
 from fleetpanel.operators.sequences import pack, with_filled_target
 from fleetpanel.operators.training import earns
 from fleetpanel.period import Period
 from fleetpanel.sources.schemas import require_columns
-from fleetpanel.sources.scratch import checkpointed
+from fleetpanel.sources.scratch import materialize
 
 # The region's typical revenue is a mean over the whole period, and so would leak the future.
 SEQUENCE_INPUTS = [
@@ -35,20 +35,35 @@ _LARGEST_LOG = 50.0
 _SCORED = "spot_id bigint, vehicle_type string, day int, fold int, y_true double, y_hat double"
 
 
-def _samples(batch: pa.RecordBatch, inputs: Sequence[str]) -> Iterator[tuple]:
+def _as_matrices(packed: DataFrame, inputs: Sequence[str]) -> DataFrame:
+    """Each series as one compressed ``matrix``: its target, then its inputs' signed logarithms."""
+    keys = packed.select(*SERIES, "first_day")
+    names = keys.columns
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns, matrices = [batch[name] for name in ("y_filled", *inputs)], []
+            for row in range(len(batch)):
+                y, *raw = (as_vector(column[row].values) for column in columns)
+                matrices.append(compressed(np.vstack([y, np.sign(raw) * np.log1p(np.abs(raw))]).T))
+            yield batch.select(names).append_column("matrix", pa.array(matrices, pa.binary()))
+
+    return packed.mapInArrow(convert, f"{keys.schema.toDDL()}, matrix binary")
+
+
+def _samples(batch: pa.RecordBatch) -> Iterator[tuple]:
     """Per packed series: its row in the batch, and its samples' days, regressors and targets.
 
     The regressors are all 60 earlier log targets, each input's trailing means, and the weekday
     on which the window ends. Windows are views of the series, so they are never shuffled.
     """
     for row, first_day in enumerate(as_vector(batch["first_day"].cast(pa.int32()))):
-        y = as_vector(batch["y_filled"][row].values)
+        matrix = decompressed(batch["matrix"][row])
+        y, inputs = matrix[:, 0], matrix[:, 1:]
         if len(y) <= HISTORY_DAYS:
             continue
         at = np.arange(HISTORY_DAYS, len(y))
-        raw = np.column_stack([as_vector(batch[name][row].values) for name in inputs])
-        running = np.cumsum(np.sign(raw) * np.log1p(np.abs(raw)), axis=0)
-        before = np.vstack([np.zeros(len(inputs)), running])
+        before = np.vstack([np.zeros(inputs.shape[1]), inputs.cumsum(axis=0)])
         regressors = [
             sliding_window_view(np.log(y[:-1]), HISTORY_DAYS),
             *((before[at] - before[at - span]) / span for span in _SPANS),
@@ -65,19 +80,20 @@ def cross_validate(
     The penalty is chosen on the last training block. All folds come from one pass.
     """
     require_columns(store.columns, [*PANEL_KEY, TARGET, *inputs], "The store")
-    inputs = list(inputs)
-    folds = time_folds(Period.covering(store), n_folds)
+    inputs, period = list(inputs), Period.covering(store)
+    folds = time_folds(period, n_folds)
     block_starts = np.array([fold.validation.start for fold in folds], "datetime64[D]").astype(int)
-    earners = store.join(store.where(earns()).select(*SERIES).distinct(), SERIES, "semi")
-    filled = with_filled_target(spread_by(earners, SERIES))
+    earners = Lookup.of(materialize(store.where(earns()).select(*SERIES).distinct()), SERIES)
+    days = spread_by(earners.join_to(store, "semi"), SERIES, earners.n_rows * period.n_days)
+    filled = with_filled_target(days)
     numbers = filled.withColumns({name: zero_filled(name) for name in inputs})
-    packed = checkpointed(pack(numbers, ["y_filled", *inputs]))
+    packed = materialize(_as_matrices(pack(numbers, ["y_filled", *inputs]), inputs))
     width = HISTORY_DAYS + len(_SPANS) * len(inputs) + 7 + 2
     shape = (len(folds) + 1, width, width)
 
     def grams(batch: pa.RecordBatch) -> np.ndarray:
         total = np.zeros(shape)
-        for _, day, x, y in _samples(batch, inputs):
+        for _, day, x, y in _samples(batch):
             block = np.searchsorted(block_starts, day, side="right")
             for b in np.unique(block):
                 total[b] += ridge.gram(x[block == b], np.log(y[block == b]))
@@ -92,7 +108,7 @@ def cross_validate(
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, day, x, y in _samples(batch, inputs):
+            for row, day, x, y in _samples(batch):
                 fold = np.searchsorted(block_starts, day, side="right")
                 log_y = weights[fold, 0] + np.einsum("ij,ij->i", x, weights[fold, 1:])
                 y_hat = np.exp(log_y.clip(-_LARGEST_LOG, _LARGEST_LOG))

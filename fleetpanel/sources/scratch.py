@@ -92,14 +92,6 @@ class Generations:
         self._newest.close()
 
 
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Like `materialize`, for rows too large for Parquet's reader to take thousands at a time."""
-    context = rows.sparkSession.sparkContext
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(shared_folder(rows.sparkSession))
-    return rows.checkpoint()
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` in the executors for the length of a block. Lost blocks are recomputed."""
