@@ -3,11 +3,11 @@ from pathlib import Path
 import pytest
 
 from fleetpanel.models import sequence
-from fleetpanel.sources.scratch import shared_folder
+from fleetpanel.sources.scratch import application_folder
 
 
 def test_packed_series_take_less_room_than_their_plain_values(spark):
-    folder = Path(shared_folder(spark).removeprefix("file:"))
+    folder = Path(application_folder(spark).removeprefix("file:"))
     store = spark.range(100 * 600).selectExpr(
         "date_add(DATE '2023-01-01', int(id % 600)) AS date",
         "id DIV 600 AS spot_id",
