@@ -11,7 +11,7 @@ from fleetpanel.fleet import Fleet
 from fleetpanel.jobs import forecast as forecast_jobs
 from fleetpanel.jobs.reporting import publish
 from fleetpanel.jobs.store import Store
-from fleetpanel.models import scenarios
+from fleetpanel.models import forecaster, scenarios
 from fleetpanel.models.design import Design
 from fleetpanel.models.forecaster import Forecaster
 from fleetpanel.models.quantile import QuantileModel, fit_quantiles
@@ -354,3 +354,40 @@ def test_training_refuses_a_store_without_an_input_or_without_earnings(work, out
     publish(work.features().where("total_rev = 0"), f"{out}/store")
     with pytest.raises(ValueError, match="enough days"):
         forecast_jobs.train_forecaster(work.fleet, f"{out}/store", f"{out}/model")
+
+
+@pytest.fixture
+def prepared(spark, work):
+    """The stored model, and the prepared days that it was trained on."""
+    model = Forecaster.load(spark, work.forecaster())
+    store, training = Store(work.fleet, work.feature_store()), model.training
+    inputs = forecast_jobs.daily_inputs(store, training.series, training.period)
+    return model, materialize(model.prepare(inputs))
+
+
+def test_training_days_reach_their_series_without_a_window(prepared, monkeypatch, capsys):
+    model, days = prepared
+
+    def explained(rows):
+        rows.explain()
+        return materialize(rows)
+
+    monkeypatch.setattr(forecaster, "materialize", explained)
+    shuffled = materialize(days.orderBy(F.xxhash64("date")))
+    fit = forecaster._fit_on_all_origins(shuffled, model.preprocessing, model.training, 1)
+    plan = capsys.readouterr().out
+    assert "FlatMapGroupsInArrow" in plan and "Window" not in plan
+    assert fit.means == pytest.approx(model.regression.means)
+
+
+def test_forecasts_are_made_in_batches_and_equal_those_made_row_by_row(prepared, capsys):
+    model, days = prepared
+    targets = scenarios.next_day_targets(days, model.training.period)
+    forecasts = model.forecast(days, targets).select(*PANEL_KEY, *BANDS)
+    forecasts.explain("formatted")
+    assert "lambdafunction" not in capsys.readouterr().out
+
+    logs = model.regression.predict(model.regression.standardize(F.col("features")))
+    by_row = model.preprocessing.examples(days, targets).withColumn("logs", logs)
+    bands = (F.exp(F.get("logs", i)).alias(name) for i, name in enumerate(BANDS))
+    assert_same_rows(forecasts.toArrow(), by_row.select(*PANEL_KEY, *bands).toArrow())
