@@ -11,7 +11,7 @@ from fleetpanel.fleet import Fleet
 from fleetpanel.jobs import forecast as forecast_jobs
 from fleetpanel.jobs.reporting import publish
 from fleetpanel.jobs.store import Store
-from fleetpanel.models import forecaster, scenarios
+from fleetpanel.models import forecaster, quantile, scenarios
 from fleetpanel.models.design import Design
 from fleetpanel.models.forecaster import Forecaster
 from fleetpanel.models.quantile import QuantileModel, fit_quantiles
@@ -391,3 +391,20 @@ def test_forecasts_are_made_in_batches_and_equal_those_made_row_by_row(prepared,
     by_row = model.preprocessing.examples(days, targets).withColumn("logs", logs)
     bands = (F.exp(F.get("logs", i)).alias(name) for i, name in enumerate(BANDS))
     assert_same_rows(forecasts.toArrow(), by_row.select(*PANEL_KEY, *bands).toArrow())
+
+
+def test_the_iteration_that_ends_training_sums_no_derivatives(spark, monkeypatch):
+    evaluate, problems = quantile._Problem.evaluate, []
+
+    def recorded(problem, *arguments):
+        problems.append(problem)
+        return evaluate(problem, *arguments)
+
+    monkeypatch.setattr(quantile._Problem, "evaluate", recorded)
+    examples = spark.range(2000, numPartitions=2).selectExpr(
+        "array(sin(id)) AS features", "sin(id) + cos(7 * id) AS label", "id < 400 AS is_validation"
+    )
+    last = fit_quantiles(examples, 1, BANDS).last
+    assert len(problems) == last.iteration - 1
+    *_, validation_loss = evaluate(problems[0], np.array(last.weights), 1.0)
+    assert last.validation_loss == pytest.approx(validation_loss, rel=1e-12)
