@@ -408,3 +408,19 @@ def test_the_iteration_that_ends_training_sums_no_derivatives(spark, monkeypatch
     assert len(problems) == last.iteration - 1
     *_, validation_loss = evaluate(problems[0], np.array(last.weights), 1.0)
     assert last.validation_loss == pytest.approx(validation_loss, rel=1e-12)
+
+
+def test_importance_is_summed_without_a_row_per_input(prepared, monkeypatch):
+    model, days = prepared
+    targets = scenarios.next_day_targets(days, model.training.period)
+    monkeypatch.delattr(F, "posexplode")
+    found = scenarios.importance(model, days, targets).where("input = 'rh'").first()
+
+    unknown = targets.withColumn("rh", F.lit(None).cast("double"))
+    real, without = (
+        model.forecast(days, rows).toPandas().set_index(PANEL_KEY) for rows in (targets, unknown)
+    )
+    errors = [(rows[TARGET] - rows["y_q50"]).abs().sum() for rows in (real, without)]
+    assert found.influence == pytest.approx((real["y_q50"] - without["y_q50"]).abs().mean())
+    assert found.wape_increase == pytest.approx((errors[1] - errors[0]) / real[TARGET].sum())
+    assert scenarios.importance(model, days, targets.limit(0)).isEmpty()
