@@ -7,6 +7,7 @@ the squared error by more than noise would, so most candidate dates have exactly
 
 import math
 from collections.abc import Iterator
+from functools import cache
 from itertools import combinations
 from typing import NamedTuple
 
@@ -46,53 +47,73 @@ def yearly_waves(day: np.ndarray) -> np.ndarray:
     return np.hstack([np.sin(angles), np.cos(angles)])
 
 
+class _Point:
+    """The model at some weights, where the first ``n_lines`` of its ``terms`` make the trend."""
+
+    def __init__(
+        self, y: np.ndarray, terms: np.ndarray, n_lines: int, ridge: np.ndarray, weights: np.ndarray
+    ) -> None:
+        self._terms, self._n_lines, self._ridge, self.weights = terms, n_lines, ridge, weights
+        self.trend = weights[:n_lines] @ terms[:n_lines]
+        self.factor = 1 + weights[n_lines:] @ terms[n_lines:]
+        self.errors = y - self.trend * self.factor
+        self.loss = self.errors @ self.errors + ridge @ np.square(weights)
+
+    def linearized(self) -> tuple[np.ndarray, np.ndarray]:
+        """Half the loss's Gauss-Newton curvature, and half its downhill gradient."""
+        slopes, n_lines = np.empty_like(self._terms), self._n_lines
+        np.multiply(self._terms[:n_lines], self.factor, out=slopes[:n_lines])
+        np.multiply(self._terms[n_lines:], self.trend, out=slopes[n_lines:])
+        curvature = slopes @ slopes.T
+        curvature.flat[:: len(slopes) + 1] += self._ridge + 1e-9
+        return curvature, slopes @ self.errors - self._ridge * self.weights
+
+
 class _Model:
     """Least squares for ``y = (lines @ a) * (1 + seasons @ b)``, with a mild ridge."""
 
     def __init__(self, y: np.ndarray, lines: np.ndarray, seasons: np.ndarray) -> None:
-        self.y, self.lines, self.seasons, self.n_lines = y, lines, seasons, lines.shape[1]
-        self.level = np.eye(self.n_lines + seasons.shape[1])[0]
+        self.y, self.seasons, self.n_lines = y, seasons, lines.shape[1]
+        self._terms = np.ascontiguousarray(np.hstack([lines, seasons]).T)
+        self.level = np.eye(len(self._terms))[0]
         additive = np.hstack([lines[:, :2], seasons])
         weights, _, rank, _ = np.linalg.lstsq(additive, y)
         self.expect((np.square(y - additive @ weights).sum() + y.var()) / (len(y) - rank + 1))
 
     def expect(self, noise: float) -> None:
-        """Set the ridge that suits errors of this variance."""
+        """Set the ridge that suits errors of this variance, and forget the fits under the last."""
         sizes = np.full(len(self.level), np.inf)
         sizes[2 : self.n_lines], sizes[self.n_lines :] = _LARGE_BEND, _LARGE_EFFECT
-        self.ridge = (noise + _LEAST_NOISE**2) / sizes**2
-
-    def parts(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return self.lines @ weights[: self.n_lines], 1 + self.seasons @ weights[self.n_lines :]
+        self.ridge, self._fits = (noise + _LEAST_NOISE**2) / sizes**2, {}
 
-    def errors(self, weights: np.ndarray) -> np.ndarray:
-        return self.y - np.multiply(*self.parts(weights))
-
-    def loss(self, weights: np.ndarray) -> float:
-        return np.square(self.errors(weights)).sum() + self.ridge @ np.square(weights)
-
-    def linearized(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Half the loss's Gauss-Newton curvature, and half its downhill gradient."""
-        trend, factor = self.parts(weights)
-        slopes = np.hstack([self.lines * factor[:, None], self.seasons * trend[:, None]])
-        curvature = slopes.T @ slopes + np.diag(self.ridge + 1e-9)
-        return curvature, self.errors(weights) @ slopes - self.ridge * weights
+    def at(self, weights: np.ndarray) -> _Point:
+        return _Point(self.y, self._terms, self.n_lines, self.ridge, weights)
 
     def fitted(self, start: np.ndarray, is_used: np.ndarray) -> np.ndarray:
-        weights = start * is_used
+        """The best weights of the used terms. The search for bends asks for many of them twice."""
+        key = start.tobytes(), is_used.tobytes()
+        if key not in self._fits:
+            self._fits[key] = np.zeros(len(start))
+            self._fits[key][is_used] = self._descend(start, is_used)
+        return self._fits[key]
+
+    def _descend(self, start: np.ndarray, is_used: np.ndarray) -> np.ndarray:
+        used = self.y, self._terms[is_used], is_used[: self.n_lines].sum(), self.ridge[is_used]
+        point = _Point(*used, start[is_used])
         for _ in range(50):
-            (curvature, downhill), step = self.linearized(weights), np.zeros(len(weights))
-            step[is_used] = np.linalg.solve(curvature[np.ix_(is_used, is_used)], downhill[is_used])
-            while np.abs(step).max() > 1e-8 and self.loss(weights + step) > self.loss(weights):
-                step /= 2
-            weights = weights + step
-            if np.abs(step).max() < 1e-7:
+            step = np.linalg.solve(*point.linearized())
+            size, moved = np.abs(step).max(), _Point(*used, point.weights + step)
+            while size > 1e-8 and moved.loss > point.loss:
+                size, step = size / 2, step / 2
+                moved = _Point(*used, point.weights + step)
+            point = moved
+            if size < 1e-7:
                 break
-        return weights
+        return point.weights
 
     def worths(self, weights: np.ndarray, is_used: np.ndarray, sets: np.ndarray) -> np.ndarray:
         """By how much each set of unused terms would lower the loss, with the others refitted."""
-        curvature, downhill = self.linearized(weights)
+        curvature, downhill = self.at(weights).linearized()
         shared = curvature[is_used]
         novelty = curvature - shared.T @ np.linalg.solve(shared[:, is_used], shared)
         steps = np.linalg.solve(novelty[sets[..., None], sets[:, None]], downhill[sets, None])
@@ -122,12 +143,17 @@ def _alternatives(
     yield from extended(is_used, 1)
 
 
+@cache
+def _subsets(n: int, size: int) -> np.ndarray:
+    return np.array([*combinations(range(n), size)])
+
+
 def _starts(model: _Model, is_bend: np.ndarray, price: float) -> Iterator[np.ndarray]:
     """The terms without a bend, and with the best two or three if those pay together."""
     yield ~is_bend
     straight, terms = model.fitted(model.level, ~is_bend), np.arange(len(is_bend))
     for size in range(2, min(3, is_bend.sum()) + 1):
-        sets = np.array([*combinations(terms[is_bend].tolist(), size)])
+        sets = terms[is_bend][_subsets(is_bend.sum(), size)]
         worths = model.worths(straight, ~is_bend, sets)
         if worths.max() > size * price:
             yield ~is_bend | np.isin(terms, sets[worths.argmax()])
@@ -143,7 +169,7 @@ def _with_supported_bends(model: _Model) -> np.ndarray:
     is_bend, full = (terms >= 2) & (terms < model.n_lines), model.fitted(model.level, terms >= 0)
     if not is_bend.any():
         return full
-    errors = model.errors(full)
+    errors = model.at(full).errors
     echo = np.clip(errors[1:] @ errors[:-1] / (errors @ errors + 1e-12), 0, 0.9)
     noise = errors @ errors / (len(errors) - len(terms))
     price = 2 * math.log(len(errors)) * (noise * (1 + echo) / (1 - echo) + _LEAST_NOISE**2)
@@ -151,7 +177,7 @@ def _with_supported_bends(model: _Model) -> np.ndarray:
 
     def priced(start: np.ndarray, is_used: np.ndarray) -> _Fit:
         weights = model.fitted(start, is_used)
-        return _Fit(model.loss(weights) + price * is_used.sum(), weights, is_used)
+        return _Fit(model.at(weights).loss + price * is_used.sum(), weights, is_used)
 
     def improved(fit: _Fit) -> _Fit:
         for is_used in _alternatives(model, fit.weights, fit.is_used, is_bend):
@@ -192,11 +218,11 @@ def decompose(
     even = _evened(y, np.hstack(seasons[::2]), np.hstack([lines, seasons[1]]))
     shaping = _Model(even, lines, np.hstack(seasons))
     shape = _with_supported_bends(shaping)
-    model = _Model(y / scale, shaping.parts(shape)[0][:, None], shaping.seasons)
+    model = _Model(y / scale, shaping.at(shape).trend[:, None], shaping.seasons)
     weights = model.fitted(model.level, np.full(len(model.level), True))
 
     slope_change = np.zeros(len(y))
     slope_change[bends] += shape[2 : shaping.n_lines] * weights[0] * scale / span
     effects = np.split(weights[1:], [7, 7 + 2 * YEARLY_HARMONICS])
-    trend = scale * model.parts(weights)[0]
+    trend = scale * model.at(weights).trend
     return Decomposition(trend, slope_change, *map(np.matmul, seasons, effects))

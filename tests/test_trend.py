@@ -92,3 +92,18 @@ def test_every_scope_fits_as_well_as_effects_added_to_a_straight_line(request, s
         straight = x @ np.linalg.lstsq(x, rows["y"])[0]
         assert np.sum((rows["y"] - rows["y_hat"]) ** 2) < 1.02 * np.sum((rows["y"] - straight) ** 2)
         assert rows["weekly"].groupby(day % 7).first().mean() == pytest.approx(0, abs=1e-12)
+
+
+def test_the_search_for_bends_takes_no_step_twice(monkeypatch):
+    solve, systems = np.linalg.solve, []
+
+    def recorded(matrix, values):
+        if values.ndim == 1:
+            systems.append((matrix.tobytes(), values.tobytes()))
+        return solve(matrix, values)
+
+    monkeypatch.setattr(np.linalg, "solve", recorded)
+    noise = np.random.default_rng(0).normal(1, 0.05, len(DAY))
+    y = (1000 + bent_at(CANDIDATES[10], 2.0)) * (1 + WEEKLY + YEARLY + HOLIDAY) * noise
+    assert decompose(DAY, DAY % 7, NEAR_HOLIDAY, y).slope_change.any()
+    assert len(set(systems)) == len(systems)
