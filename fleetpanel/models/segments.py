@@ -75,16 +75,18 @@ def segment_effects(days: DataFrame, period: Period) -> DataFrame:
     Inventory enters by its log. Figures are null where a segment cannot tell the two apart.
     """
     segments = F.expr("map('type', vehicle_type, 'region', string(region_code))")
-    rows = materialize(
+    stored = materialize(
         days.select(
-            F.explode(segments).alias(*SEGMENT),
+            "vehicle_type",
+            "region_code",
             F.xxhash64(*SERIES).alias("series"),
             F.datediff("date", period.first).cast("bigint").alias("day"),
             F.log("inventory_est").alias("stock"),
             F.col("avg_vehicle_age_inv").alias("age"),
             F.col(TARGET).alias("y"),
-        ).dropna()
+        ).dropna(subset=_VARIABLES)
     )
+    rows = stored.select(F.explode(segments).alias(*SEGMENT), "series", "day", *_VARIABLES).dropna()
     constants = Lookup.of(materialize(_date_constants(rows, period.n_days)), [*SEGMENT, "day"])
     stock, age, y = (F.col(name) - F.col(f"{name}_day") for name in _VARIABLES)
     pairs = {

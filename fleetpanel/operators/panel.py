@@ -43,14 +43,18 @@ def summarize_days(vehicle_days: DataFrame) -> DataFrame:
     return vehicle_days.groupBy(*PANEL_KEY).agg(*_takings())
 
 
-def build_ledger(rentals: DataFrame, period: Period, pad_days: int = PAD_DAYS) -> DataFrame:
+def build_ledger(
+    rentals: DataFrame, period: Period, pad_days: int = PAD_DAYS, stays: DataFrame | None = None
+) -> DataFrame:
     """The panel in run-length form: one row per series and ``day`` on which something happens.
 
     That is a rental, an arrival or a departure. The row's takings belong to its day, and its
     inventory holds ``until`` the day before the next row. A series' first row also stands for
     the empty days ``since`` the period began, so that its rows cover the period without gaps.
+    A caller that has stored the rentals' ``stays`` passes them, which saves a pass over the lines.
     """
-    changes = inventory.arrivals_and_departures(inventory.stays(rentals, pad_days), period)
+    stays = inventory.stays(rentals, pad_days) if stays is None else stays
+    changes = inventory.arrivals_and_departures(stays, period)
     events = (
         vehicle_days(rentals, period)
         .unionByName(changes, allowMissingColumns=True)
@@ -115,9 +119,15 @@ class Panel:
     max_series: int = 0
 
     @classmethod
-    def build(cls, rentals: DataFrame, period: Period, pad_days: int = PAD_DAYS) -> Panel:
+    def build(
+        cls,
+        rentals: DataFrame,
+        period: Period,
+        pad_days: int = PAD_DAYS,
+        stays: DataFrame | None = None,
+    ) -> Panel:
         """The panel of clean rentals, over the spots and types rented within the period."""
-        ledger = materialize(build_ledger(rentals, period, pad_days))
+        ledger = materialize(build_ledger(rentals, period, pad_days, stays))
         seen = materialize(ledger.where("is_rented").select(*SERIES).distinct())
         n_spots, n_types = seen.agg(*map(F.count_distinct, SERIES)).first()
         return cls(series_grid(seen), ledger, period, n_spots * n_types)

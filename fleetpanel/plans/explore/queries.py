@@ -7,8 +7,10 @@ from fleetpanel.fleet import Fleet
 from fleetpanel.jobs import explore as explore_jobs
 from fleetpanel.models import segments
 from fleetpanel.operators import explore, inventory
+from fleetpanel.operators.panel import Panel
 from fleetpanel.operators.partitioning import Lookup, never_broadcast
 from fleetpanel.plans.workspace import Workspace
+from fleetpanel.sources.scratch import materialize
 
 
 def eda_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,8 +45,10 @@ def rpv_by_vehicle_age(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """How revenue per vehicle responds to inventory and vehicle age in each type and region."""
     fleet = Fleet(spark, data_dir)
-    stock = inventory.stock_attributes(fleet.stays, fleet.input("vehicles"), fleet.period)
-    targets = fleet.panel.stocked_days().select(*PANEL_KEY, TARGET)
+    stays = materialize(fleet.stays.drop("n_rentals"))
+    stock = inventory.stock_attributes(stays, fleet.input("vehicles"), fleet.period)
+    panel = Panel.build(fleet.clean_rentals, fleet.period, stays=stays)
+    targets = panel.stocked_days().select(*PANEL_KEY, TARGET)
     days = never_broadcast(stock).join(targets, PANEL_KEY)
     regions = Lookup.of(fleet.directory.select("spot_id", "region_code"), ["spot_id"])
     return segments.segment_effects(regions.join_to(days, "left"), fleet.period)

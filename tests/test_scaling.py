@@ -1,10 +1,12 @@
 """Plans keep the shape that lets them grow, and hot keys are spread."""
 
 import re
+import threading
 from dataclasses import replace
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from fleetpanel.fleet import Fleet
@@ -12,6 +14,7 @@ from fleetpanel.jobs.forecast import daily_inputs
 from fleetpanel.jobs.store import Store, build_feature_store
 from fleetpanel.operators import features, inventory, panel, rentals, training
 from fleetpanel.operators.partitioning import MAX_BROADCAST_ROWS, Lookup
+from fleetpanel.plans.explore.queries import segment_effects
 from fleetpanel.sources.scratch import materialize, shared_folder
 from tests.compare import assert_same_rows
 
@@ -117,3 +120,22 @@ def test_training_series_are_picked_without_shuffling_the_store(
     rows = selected.rows(daily_inputs(Store(fleet, out), selected.series, selected.period))
     assert set(re.findall(r"(\w+Join) .*LeftSemi", plan_of(rows))) == {"BroadcastHashJoin"}
     assert rows.count() == fleet.training_rows.count() > 0
+
+
+@pytest.fixture
+def written_plans(monkeypatch, plan_of):
+    """The plans of all tables that are written during the test."""
+    write, plans, lock = DataFrameWriter.parquet, [], threading.Lock()
+
+    def recorded(writer, path):
+        with lock:
+            plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    return plans
+
+
+def test_segment_effects_merge_the_stays_once(spark, made_up_dir, written_plans):
+    assert not segment_effects(spark, made_up_dir).isEmpty()
+    assert sum("island" in plan for plan in written_plans) == 1
