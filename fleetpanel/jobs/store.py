@@ -11,6 +11,7 @@ from fleetpanel.fleet import Fleet
 from fleetpanel.functions.dates import month_number
 from fleetpanel.jobs.reporting import log, publish
 from fleetpanel.operators import features, refresh, rentals
+from fleetpanel.operators.panel import Panel
 from fleetpanel.period import Period
 from fleetpanel.sources.feather_scan import scan_feather
 from fleetpanel.sources.scratch import materialize
@@ -70,13 +71,19 @@ def build_feature_store(fleet: Fleet, out: str) -> DataFrame:
     log.info("Building the feature store from %s to %s", fleet.period.start, fleet.period.end)
     unreadable = rentals.unreadable(fleet.input("rentals"), fleet.blocked)
     stays = f"stays/{new_data_folder()}"
-    panel, conditions, *_ = in_parallel(
+
+    def panel_from_stored_stays() -> Panel:
+        merged = fleet.stays.drop("n_rentals")
+        merged.write.parquet(f"{out}/{stays}")
+        stored = fleet.spark.read.schema(merged.schema).parquet(f"{out}/{stays}")
+        return Panel.build(fleet.clean_rentals, fleet.period, stays=stored)
+
+    panel, conditions, _ = in_parallel(
         fleet.spark,
         [
-            lambda: fleet.panel,
+            panel_from_stored_stays,
             lambda: materialize(features.conditions(fleet.calendar, fleet.station_days)),
             lambda: publish(unreadable, f"{out}/quarantine"),
-            lambda: fleet.stays.drop("n_rentals").write.parquet(f"{out}/{stays}"),
         ],
     )
     rows = features.feature_table(panel, fleet.directory, conditions)

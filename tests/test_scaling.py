@@ -139,3 +139,8 @@ def written_plans(monkeypatch, plan_of):
 def test_segment_effects_merge_the_stays_once(spark, made_up_dir, written_plans):
     assert not segment_effects(spark, made_up_dir).isEmpty()
     assert sum("island" in plan for plan in written_plans) == 1
+
+
+def test_the_store_merges_the_stays_once(spark, made_up_dir, out, written_plans):
+    assert not build_feature_store(Fleet(spark, made_up_dir), out).isEmpty()
+    assert sum("island" in plan for plan in written_plans) == 1
