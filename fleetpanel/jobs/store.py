@@ -2,6 +2,8 @@
 
 from functools import cached_property, partial
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,8 +60,13 @@ class Store:
         return self.fleet.spark.read.parquet(f"{self.path}/{self._notes['stays']}")
 
 
+def _quarters(days: pa.Table) -> pa.ChunkedArray:
+    return pc.add(pc.multiply(pc.year(days["date"]), 4), pc.quarter(days["date"]))
+
+
 def _store_table(spark: SparkSession, path: str) -> Table:
-    return Table(spark, path, part=4 * F.year("date") + F.quarter("date"), gather=False)
+    quarter = 4 * F.year("date") + F.quarter("date")
+    return Table(spark, path, part=quarter, gather=False, part_of=_quarters)
 
 
 def build_feature_store(fleet: Fleet, out: str) -> DataFrame:
@@ -86,9 +93,9 @@ def build_feature_store(fleet: Fleet, out: str) -> DataFrame:
             lambda: publish(unreadable, f"{out}/quarantine"),
         ],
     )
-    rows = features.feature_table(panel, fleet.directory, conditions)
+    active, idle = features.active_and_idle_features(panel, fleet.directory, conditions)
     notes = {"period": fleet.period.to_texts(), "stays": stays}
-    return _store_table(fleet.spark, out).replace(rows, features.check_unique_days, **notes)
+    return _store_table(fleet.spark, out).replace(active, features.check_unique_days, idle, **notes)
 
 
 def import_feature_store(spark: SparkSession, feather: str, out: str) -> DataFrame:

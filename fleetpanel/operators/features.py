@@ -1,8 +1,11 @@
 """Features on top of the daily panel, and the feature store that holds them all."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from fleetpanel.concurrency import in_parallel
 from fleetpanel.config import MEASURES, PANEL_KEY, SERIES, STATION_DAY, TARGET
 from fleetpanel.functions.dates import week_end
 from fleetpanel.functions.labels import STATION_CODES
@@ -11,6 +14,7 @@ from fleetpanel.operators import weather
 from fleetpanel.operators.calendar import CALENDAR_COLUMNS
 from fleetpanel.operators.panel import TAKINGS, Panel
 from fleetpanel.operators.partitioning import Lookup, spread_by
+from fleetpanel.sources.batches import Batches, copied_days
 from fleetpanel.sources.scratch import materialize
 
 REGION_TYPE = ["region_code", "vehicle_type"]
@@ -164,14 +168,44 @@ def conditions(calendar: DataFrame, station_days: DataFrame) -> DataFrame:
     return _for_every_region(calendar).join(observed, STATION_DAY, "left")
 
 
-def feature_table(panel: Panel, directory: DataFrame, conditions: DataFrame) -> DataFrame:
+def feature_table(
+    panel: Panel, directory: DataFrame, conditions: DataFrame, totals: DataFrame | None = None
+) -> DataFrame:
     """The panel with its lag and region features and its `conditions`.
 
     The dense rows are never shuffled. They are generated per series, and then meet one lookup
-    table, whose size depends on the period and the known regions but not on the fleet.
+    table, whose size depends on the period and the known regions but not on the fleet. Series
+    picked from a larger panel come with their regions and means, and with that panel's ``totals``.
+    """
+    if totals is None:
+        placed, totals = _regional(panel, directory)
+        days = lagged_days(placed)
+    else:
+        days = with_lags(panel.days())
+    return _join_region_days(days, conditions, totals).select(*STORE_COLUMNS)
+
+
+def active_and_idle_features(
+    panel: Panel, directory: DataFrame, conditions: DataFrame
+) -> tuple[DataFrame, Batches]:
+    """All rows of `feature_table`, as those of the active series and those of the idle ones.
+
+    The idle series of a region differ only in their names and in their type's mean. The days of
+    one of them are therefore worked out, and the tasks copy those by column for all.
     """
     placed, totals = _regional(panel, directory)
-    return _join_region_days(lagged_days(placed), conditions, totals).select(*STORE_COLUMNS)
+    active, idle, totals = in_parallel(
+        directory.sparkSession,
+        [
+            placed.active().counted,
+            placed.of(placed.idle_series()).counted,
+            partial(materialize, totals),
+        ],
+    )
+    models = Panel(idle.series.dropDuplicates(["region_code"]), idle.ledger.limit(0), idle.period)
+    template = feature_table(models, directory, conditions, totals)
+    copies = copied_days(template, spread_by(idle.series, SERIES, idle.max_rows), ["region_code"])
+    return feature_table(active, directory, conditions, totals), copies
 
 
 def check_unique_days(days: DataFrame) -> None:

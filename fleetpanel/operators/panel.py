@@ -144,6 +144,11 @@ class Panel:
         """The panel without the series that are empty on every day."""
         return self.of(self.series.join(self.ledger.select(*SERIES).distinct(), SERIES, "semi"))
 
+    def counted(self) -> Panel:
+        """The same panel, dealt to only as many tasks as the series that it now has need."""
+        series = materialize(self.series)
+        return replace(self, series=series, max_series=series.count())
+
     def idle_series(self) -> DataFrame:
         """The series that `active` leaves out."""
         return self.series.join(self.ledger.select(*SERIES).distinct(), SERIES, "anti")

@@ -4,6 +4,8 @@ import hashlib
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from string import printable
+from urllib.parse import quote
 
 import pyarrow.fs
 from pyspark.sql import SparkSession
@@ -40,7 +42,16 @@ def in_arrow(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
 
     Arrow takes its credentials from the environment, not from Hadoop's settings.
     """
-    return pyarrow.fs.FileSystem.from_uri(arrow_uri(uri))
+    return pyarrow.fs.FileSystem.from_uri(quote(arrow_uri(uri), safe=printable))
+
+
+def arrow_finds(uri: str) -> bool:
+    """Whether Arrow too reaches what lies at a `qualified` URI. It lacks some file systems."""
+    try:
+        system, path = in_arrow(uri)
+        return system.get_file_info(path).type != pyarrow.fs.FileType.NotFound
+    except (OSError, pyarrow.ArrowException):
+        return False
 
 
 def is_file(spark: SparkSession, path: str) -> bool:

@@ -8,9 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fleetpanel.sources import files
+from fleetpanel.sources.batches import PART, Batches, PartOf
 from fleetpanel.sources.versions import Versions, new_data_folder
 
-_PART = "part"
+# How the names of files begin: those that Spark writes, and those of a table's filler.
+MAIN, FILLER = "part", "filler"
+
 _WHOLE = "all"
 
 Folders = dict[str, list[str]]
@@ -23,38 +26,50 @@ class Table:
     values such as a month or a hash bucket; a change then rewrites only the parts it touches.
     Streams pass their ``batch_id``, so that a replayed batch is not applied twice. Without
     ``gather``, rows are not shuffled by part, and every task writes a file to each of its parts.
+    ``part_of`` is ``part`` for Arrow tables, with which tasks store `Batches` as they make them.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, part: Column | None = None, gather: bool = True
+        self,
+        spark: SparkSession,
+        path: str,
+        part: Column | None = None,
+        gather: bool = True,
+        part_of: PartOf | None = None,
     ) -> None:
         self.spark = spark
         self.path = path
         self._part = part
         self._gather = gather
+        self._part_of = part_of
         self._versions = Versions(spark, path)
 
     def exists(self) -> bool:
         return bool(self._versions.newest())
 
-    def read(self, parts: Collection[str] | None = None) -> DataFrame:
-        """The rows of the newest version, or only those of some parts."""
+    def read(self, parts: Collection[str] | None = None, kind: str = "") -> DataFrame:
+        """The rows of the newest version, or only those of some parts or of one kind of files."""
         version = self._versions.required()
         wanted = {p: f for p, f in version["parts"].items() if parts is None or p in parts}
-        return self._scan(StructType.fromJson(version["schema"]), wanted)
+        return self._scan(StructType.fromJson(version["schema"]), wanted, kind)
 
     def notes(self) -> dict:
         """What `replace` recorded about the rows. Any later change discards it."""
         return self._versions.newest().get("notes", {})
 
     def replace(
-        self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None, **notes
+        self,
+        rows: DataFrame | Batches,
+        check: Callable[[DataFrame], None] | None = None,
+        filler: Batches | None = None,
+        **notes,
     ) -> DataFrame:
         """Publish ``rows`` as the whole table and return them as stored.
 
-        ``check`` sees the written rows first and can stop the publication by raising.
+        ``check`` sees the written rows first and can stop the publication by raising. ``filler``
+        is further rows of the table. They get files of their own, which a reader may pass over.
         """
-        written = self._write(rows)
+        written = self._write(rows, filler)
         stored = self._scan(rows.schema, written)
         if check:
             check(stored)
@@ -122,25 +137,40 @@ class Table:
         names = files.names_in(self.spark, f"{self.path}/data")
         return [f"{self.path}/data/{name}" for name in names if name not in used]
 
-    def _scan(self, schema: StructType, parts: Folders) -> DataFrame:
+    def _scan(self, schema: StructType, parts: Folders, kind: str = "") -> DataFrame:
         paths = [f"{self.path}/{folder}" for folders in parts.values() for folder in folders]
-        rows = self.spark.read.schema(schema).parquet(*paths)
+        rows = self.spark.read.schema(schema).parquet(*paths, pathGlobFilter=f"{kind}*")
         # The limit tells the optimizer that there is nothing to join or to shuffle.
         return rows if paths else rows.limit(0)
 
-    def _write(self, rows: DataFrame) -> Folders:
+    def _write(self, rows: DataFrame | Batches, filler: Batches | None = None) -> Folders:
         folder = new_data_folder()
         target = f"{self.path}/{folder}"
+        self._add_files(rows, target, MAIN)
+        if filler:
+            self._add_files(filler, target, FILLER)
         if self._part is None:
-            rows.write.parquet(target)
             return {_WHOLE: [folder]}
-        by_part = rows.withColumn(_PART, self._part)
+        names = files.names_in(self.spark, target)
+        return {name.removeprefix(f"{PART}="): [f"{folder}/{name}"] for name in names}
+
+    def _add_files(self, rows: DataFrame | Batches, target: str, kind: str) -> None:
+        """Batches that Arrow cannot store at ``target`` go through Spark, into main files."""
+        if isinstance(rows, Batches):
+            files.create(self.spark, f"{target}/_{kind}", b"")
+            uri = files.qualified(self.spark, target)
+            if (self._part is None or self._part_of) and files.arrow_finds(uri):
+                rows.write(uri, kind, self._part_of)
+                return
+            rows = rows.rows()
+        if self._part is None:
+            rows.write.mode("append").parquet(target)
+            return
+        by_part = rows.withColumn(PART, self._part)
         if self._gather:
             # This gathers small parts into few files and splits a large one over many tasks.
-            by_part = by_part.hint("rebalance", _PART)
-        by_part.write.partitionBy(_PART).parquet(target)
-        names = files.names_in(self.spark, target)
-        return {name.removeprefix(f"{_PART}="): [f"{folder}/{name}"] for name in names}
+            by_part = by_part.hint("rebalance", PART)
+        by_part.write.mode("append").partitionBy(PART).parquet(target)
 
 
 def _describe(
