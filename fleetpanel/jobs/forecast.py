@@ -40,7 +40,7 @@ def daily_inputs(store: Store, series: DataFrame, period: Period) -> DataFrame:
     The series are picked out as the store is read, so its other rows are not shuffled.
     """
     wanted = Lookup.of(materialize(series.select(*SERIES).distinct()), SERIES)
-    rows, stays = (wanted.join_to(table, "semi") for table in (store.days(period), store.stays()))
+    rows, stays = store.days_of(wanted, period), wanted.join_to(store.stays(), "semi")
     rows = spread_by(rows, PANEL_KEY, wanted.n_rows * period.n_days)
     attributes = inventory.stock_attributes(stays, store.fleet.input("vehicles"), period)
     return forecaster_inputs(rows, calendar(store.fleet.input("holidays"), period), attributes)

@@ -14,10 +14,11 @@ from fleetpanel.functions.dates import month_number
 from fleetpanel.jobs.reporting import log, publish
 from fleetpanel.operators import features, refresh, rentals
 from fleetpanel.operators.panel import Panel
+from fleetpanel.operators.partitioning import Lookup
 from fleetpanel.period import Period
 from fleetpanel.sources.feather_scan import scan_feather
 from fleetpanel.sources.scratch import materialize
-from fleetpanel.sources.table import Table
+from fleetpanel.sources.table import FILLER, MAIN, Table
 from fleetpanel.sources.versions import new_data_folder
 
 
@@ -49,9 +50,25 @@ class Store:
             return read_store(self.fleet.spark, self.path)
         if self._bounds is None:
             return self.days().where(period.contains())
+        return self._read(period)
+
+    def active_days(self, period: Period) -> DataFrame:
+        """`days` without the files that hold only series with neither a vehicle nor a rental."""
+        return self.days(period) if self._bounds is None else self._read(period, MAIN)
+
+    def days_of(self, series: Lookup, period: Period) -> DataFrame:
+        """The `days` of some series. The files of idle series are read if one is among them."""
+        has_idle = self._bounds and series.join_to(self._idle_on_last_day(period), "semi").count()
+        return series.join_to(self.days(period) if has_idle else self.active_days(period), "semi")
+
+    def _idle_on_last_day(self, period: Period) -> DataFrame:
+        last = self.period.within(period.start, period.end).end if period else None
+        return self._read(Period(last, last), FILLER)
+
+    def _read(self, period: Period, kind: str = "") -> DataFrame:
         ends = [4 * day.year + (day.month + 2) // 3 for day in (period.start, period.end) if day]
         quarters = range(ends[0], ends[1] + 1) if ends else ()
-        return self._table.read(set(map(str, quarters))).where(period.contains())
+        return self._table.read(set(map(str, quarters)), kind).where(period.contains())
 
     def stays(self) -> DataFrame:
         """The vehicles' stays behind the store's inventory, or else those of the fleet."""

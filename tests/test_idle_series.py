@@ -5,6 +5,7 @@ from pathlib import PurePath
 import pytest
 
 from fleetpanel.fleet import Fleet
+from fleetpanel.jobs import forecast
 from fleetpanel.jobs.store import Store, build_feature_store
 from fleetpanel.operators import features
 from fleetpanel.sources import files
@@ -46,3 +47,11 @@ def test_copies_are_stored_whether_or_not_arrow_reaches_the_table(
     expected = [*days, (1, None, 1), (2, None, 1), (1, 7, 2)]
     assert sorted(map(tuple, stored.collect()), key=str) == sorted(expected, key=str)
     assert kinds_read(stored) == ({MAIN, FILLER} if is_reached else {MAIN})
+
+
+def test_model_inputs_open_the_files_of_idle_series_only_if_one_is_wanted(store):
+    panel = store.fleet.panel
+    for series, opens_them in ((panel.active().series, False), (panel.series, True)):
+        inputs = forecast.daily_inputs(store, series, store.period.widened(3, 3))
+        assert (FILLER in kinds_read(inputs)) == opens_them
+        assert inputs.count() == series.count() * store.period.n_days
