@@ -262,6 +262,7 @@ def project_plans(fleet: Fleet, store: str, model: str) -> DataFrame:
     lines = allocation.plan_lines(fleet.input("fleet_plans"))
     days = _around(stored, features, lines, _horizon(fleet.cutoff))
     scores = scenarios.score_levels(stored, days, fleet.cutoff, lines)
-    chances = scenarios.earning_chances(features.days(features.period.within(end=fleet.cutoff)))
+    past = features.eventful_days(features.period.within(end=fleet.cutoff))
+    chances = scenarios.earning_chances(past)
     expected = scores.join(chances, SERIES).withColumn("mean_rpv", F.expr("mean_rpv * chance"))
     return allocation.plan_totals(lines.join(expected, [*SERIES, "level"], "left"))

@@ -61,6 +61,11 @@ class Store:
         has_idle = self._bounds and series.join_to(self._idle_on_last_day(period), "semi").count()
         return series.join_to(self.days(period) if has_idle else self.active_days(period), "semi")
 
+    def eventful_days(self, period: Period) -> DataFrame:
+        """`active_days`, and the last day of every other series, so that none is missing."""
+        active = self.active_days(period)
+        return active.unionByName(self._idle_on_last_day(period)) if self._bounds else active
+
     def _idle_on_last_day(self, period: Period) -> DataFrame:
         last = self.period.within(period.start, period.end).end if period else None
         return self._read(Period(last, last), FILLER)

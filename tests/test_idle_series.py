@@ -7,6 +7,7 @@ import pytest
 from fleetpanel.fleet import Fleet
 from fleetpanel.jobs import forecast
 from fleetpanel.jobs.store import Store, build_feature_store
+from fleetpanel.models import scenarios
 from fleetpanel.operators import features
 from fleetpanel.sources import files
 from fleetpanel.sources.batches import copied_days
@@ -55,3 +56,11 @@ def test_model_inputs_open_the_files_of_idle_series_only_if_one_is_wanted(store)
         inputs = forecast.daily_inputs(store, series, store.period.widened(3, 3))
         assert (FILLER in kinds_read(inputs)) == opens_them
         assert inputs.count() == series.count() * store.period.n_days
+
+
+def test_one_day_of_each_idle_series_gives_the_same_earning_chances(store):
+    past = store.period.widened(after=-5)
+    few, whole = store.eventful_days(past), store.days(past)
+    n_idle = store.fleet.panel.idle_series().count()
+    assert few.count() == whole.count() - n_idle * (past.n_days - 1)
+    assert_same_rows(*(scenarios.earning_chances(days).toArrow() for days in (few, whole)))
