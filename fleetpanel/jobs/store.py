@@ -16,7 +16,7 @@ from fleetpanel.operators import features, refresh, rentals
 from fleetpanel.operators.panel import Panel
 from fleetpanel.operators.partitioning import Lookup
 from fleetpanel.period import Period
-from fleetpanel.sources.feather_scan import scan_feather
+from fleetpanel.sources.feather_scan import feather_batches, scan_feather
 from fleetpanel.sources.scratch import materialize
 from fleetpanel.sources.table import FILLER, MAIN, Table
 from fleetpanel.sources.versions import new_data_folder
@@ -129,7 +129,7 @@ def import_feature_store(spark: SparkSession, feather: str, out: str) -> DataFra
     """
     capitals = {name.upper(): name for name in MEASURES}
     period = Period.covering(scan_feather(spark, feather, {"date": "date"}, capitals))
-    rows = scan_feather(spark, feather, features.STORE_TYPES, capitals)
+    rows = feather_batches(spark, feather, features.STORE_TYPES, capitals)
     table = _store_table(spark, out)
     return table.replace(rows, features.check_unique_days, period=period.to_texts())
 

@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fleetpanel.sources import files
+from fleetpanel.sources.batches import Batches
 from fleetpanel.sources.schemas import ddl, require_columns
 
 # A task reads at most about this much of a file, and less if cores would otherwise stay idle.
@@ -99,6 +100,14 @@ class FeatherSource(DataSource):
         return _Reader(to_arrow_schema(schema), *options)
 
 
+def _shares(spark: SparkSession, location: str) -> dict[str, int]:
+    sizes = files.sizes(spark, location)
+    if not sizes:
+        raise FileNotFoundError(f"There is no file at {location}")
+    per_core = ceil(sum(sizes.values()) / spark.sparkContext.defaultParallelism)
+    return {uri: size // (min(SHARE_BYTES, per_core) + 1) + 1 for uri, size in sizes.items()}
+
+
 def scan_feather(
     spark: SparkSession, location: str, types: dict[str, str], aliases: Mapping[str, str]
 ) -> DataFrame:
@@ -108,11 +117,23 @@ def scan_feather(
     null, and a timestamp at midnight becomes its own date in any session zone. A missing column is
     an error, and so is a value that its type cannot hold unchanged.
     """
-    sizes = files.sizes(spark, location)
-    if not sizes:
-        raise FileNotFoundError(f"There is no file at {location}")
-    per_core = ceil(sum(sizes.values()) / spark.sparkContext.defaultParallelism)
-    shares = {uri: size // (min(SHARE_BYTES, per_core) + 1) + 1 for uri, size in sizes.items()}
+    shares = _shares(spark, location)
     spark.dataSource.register(FeatherSource)
     reader = spark.read.format(FeatherSource.name()).schema(ddl(types))
     return reader.load(shares=json.dumps(shares), aliases=json.dumps(dict(aliases)))
+
+
+def feather_batches(
+    spark: SparkSession, location: str, types: dict[str, str], aliases: Mapping[str, str]
+) -> Batches:
+    """The rows of `scan_feather`, read and checked alike, for a table to store by column."""
+    schema = StructType.fromDDL(ddl(types))
+    reader = _Reader(to_arrow_schema(schema), _shares(spark, location), dict(aliases))
+    shares = reader.partitions()
+
+    def read(numbers: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in numbers:
+            for number in batch["id"].to_pylist():
+                yield from reader.read(shares[number])
+
+    return Batches(spark.range(len(shares), numPartitions=len(shares)), read, schema)

@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.feather
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from fleetpanel.config import MEASURES
 from fleetpanel.fleet import Fleet
@@ -66,6 +67,17 @@ def test_a_folder_of_unlike_files_keeps_text_and_long_ids(spark, exported, tmp_p
     assert {*zip(ids, types)} < {*imported.select("spot_id", "vehicle_type").distinct().collect()}
 
 
+def test_columns_are_stored_as_they_are_read_and_undated_rows_stay(
+    spark, exported, tmp_path, out, monkeypatch
+):
+    days = [dt.date(2024, 3, 31), dt.date(2024, 4, 1), None]
+    path = written(with_column(exported[:3], "date", days), tmp_path / "export")
+    monkeypatch.delattr(DataFrameWriter, "parquet")
+    assert {row.date for row in import_feature_store(spark, path, out).collect()} == {*days}
+    april = Store(Fleet(spark), out).days(Period(days[1], days[1]))
+    assert len(april.inputFiles()) == april.count() == 1
+
+
 def test_a_faulty_export_leaves_the_stored_table_alone(spark, exported, tmp_path, out):
     sound = exported[:3]
     import_feature_store(spark, written(sound, tmp_path / "sound"), out)
