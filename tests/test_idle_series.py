@@ -64,3 +64,9 @@ def test_one_day_of_each_idle_series_gives_the_same_earning_chances(store):
     n_idle = store.fleet.panel.idle_series().count()
     assert few.count() == whole.count() - n_idle * (past.n_days - 1)
     assert_same_rows(*(scenarios.earning_chances(days).toArrow() for days in (few, whole)))
+
+
+def test_every_stocked_or_earning_day_is_found_without_the_files_of_idle_series(store):
+    active, counts = store.active_days(store.period), "inventory_est > 0 OR rev_per_vehicle > 0"
+    assert kinds_read(active) == {MAIN}
+    assert_same_rows(*(days.where(counts).toArrow() for days in (active, store.days())))
