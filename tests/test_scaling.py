@@ -144,3 +144,11 @@ def test_segment_effects_merge_the_stays_once(spark, made_up_dir, written_plans)
 def test_the_store_merges_the_stays_once(spark, made_up_dir, out, written_plans):
     assert not build_feature_store(Fleet(spark, made_up_dir), out).isEmpty()
     assert sum("island" in plan for plan in written_plans) == 1
+
+
+def test_a_fleet_keeps_the_panel_that_its_store_was_built_from(
+    spark, made_up_dir, out, written_plans
+):
+    fleet = Fleet(spark, made_up_dir)
+    assert build_feature_store(fleet, out).count() == fleet.panel.days().count()
+    assert sum("island" in plan for plan in written_plans) == 1
