@@ -14,7 +14,7 @@ def _histories(fleet: Fleet, panel: str, measure: str, horizon: int) -> tuple[Da
     if horizon < 1:
         raise ValueError("The horizon must be at least one day")
     store = Store(fleet, panel)
-    days, period = store.days(), store.period
+    days, period = store.eventful_days(store.period), store.period
     if "region_code" not in days.columns:
         days = days.join(fleet.directory.select("spot_id", "region_code"), "spot_id")
     return hierarchy.histories(hierarchy.leaves(days, measure), period), period

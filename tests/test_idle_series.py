@@ -8,7 +8,7 @@ from fleetpanel.fleet import Fleet
 from fleetpanel.jobs import forecast
 from fleetpanel.jobs.store import Store, build_feature_store
 from fleetpanel.models import scenarios
-from fleetpanel.operators import features
+from fleetpanel.operators import features, hierarchy
 from fleetpanel.sources import files
 from fleetpanel.sources.batches import copied_days
 from fleetpanel.sources.table import FILLER, MAIN, Table
@@ -70,3 +70,13 @@ def test_every_stocked_or_earning_day_is_found_without_the_files_of_idle_series(
     active, counts = store.active_days(store.period), "inventory_est > 0 OR rev_per_vehicle > 0"
     assert kinds_read(active) == {MAIN}
     assert_same_rows(*(days.where(counts).toArrow() for days in (active, store.days())))
+
+
+def test_one_day_of_each_idle_series_gives_the_same_node_histories(store):
+    few, whole = (
+        hierarchy.histories(hierarchy.leaves(days), store.period).toArrow().sort_by("unique_id")
+        for days in (store.eventful_days(store.period), store.days())
+    )
+    assert few.drop_columns("y").equals(whole.drop_columns("y"))
+    for one, other in zip(few["y"].to_pylist(), whole["y"].to_pylist(), strict=True):
+        assert one == pytest.approx(other, rel=1e-12)
