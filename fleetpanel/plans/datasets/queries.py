@@ -13,6 +13,7 @@ from fleetpanel.models import preprocessing
 from fleetpanel.operators import features, folds, sequences, training
 from fleetpanel.plans.workspace import Workspace
 from fleetpanel.sources.scratch import materialize
+from fleetpanel.sources.table import Table
 
 
 def series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,8 +92,9 @@ def sequence_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def expanding_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the panel's rows with their time-ordered fold and role, and describe each role."""
     work = Workspace(spark, data_dir)
-    labelled = folds.label_folds(work.fleet.panel.days(), folds.time_folds(work.fleet.period))
-    return folds.describe_folds(publish(labelled, work.path("expanding_folds")))
+    active, idle = folds.label_panel(work.fleet.panel, folds.time_folds(work.fleet.period))
+    labelled = Table(spark, work.path("expanding_folds")).replace(active, filler=idle)
+    return folds.describe_folds(labelled)
 
 
 def random_folds(spark: SparkSession, data_dir: str) -> DataFrame:

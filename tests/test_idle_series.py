@@ -8,7 +8,7 @@ from fleetpanel.fleet import Fleet
 from fleetpanel.jobs import forecast
 from fleetpanel.jobs.store import Store, build_feature_store
 from fleetpanel.models import scenarios
-from fleetpanel.operators import features, hierarchy
+from fleetpanel.operators import features, folds, hierarchy
 from fleetpanel.sources import files
 from fleetpanel.sources.batches import copied_days
 from fleetpanel.sources.table import FILLER, MAIN, Table
@@ -80,3 +80,11 @@ def test_one_day_of_each_idle_series_gives_the_same_node_histories(store):
     assert few.drop_columns("y").equals(whole.drop_columns("y"))
     for one, other in zip(few["y"].to_pylist(), whole["y"].to_pylist(), strict=True):
         assert one == pytest.approx(other, rel=1e-12)
+
+
+def test_copied_fold_labels_equal_those_given_row_by_row(store, out):
+    panel, splits = store.fleet.panel, folds.time_folds(store.period)
+    active, idle = folds.label_panel(panel, splits)
+    stored = Table(store.fleet.spark, out).replace(active, filler=idle)
+    assert kinds_read(stored) == {MAIN, FILLER}
+    assert_same_rows(stored.toArrow(), folds.label_folds(panel.days(), splits).toArrow())
