@@ -8,7 +8,7 @@ from fleetpanel.fleet import Fleet
 from fleetpanel.jobs import forecast
 from fleetpanel.jobs.store import Store, build_feature_store
 from fleetpanel.models import scenarios
-from fleetpanel.operators import features, folds, hierarchy
+from fleetpanel.operators import features, folds, hierarchy, partitioning
 from fleetpanel.sources import files
 from fleetpanel.sources.batches import copied_days
 from fleetpanel.sources.table import FILLER, MAIN, Table
@@ -88,3 +88,11 @@ def test_copied_fold_labels_equal_those_given_row_by_row(store, out):
     stored = Table(store.fleet.spark, out).replace(active, filler=idle)
     assert kinds_read(stored) == {MAIN, FILLER}
     assert_same_rows(stored.toArrow(), folds.label_folds(panel.days(), splits).toArrow())
+
+
+def test_the_sorted_rows_of_the_store_go_to_tasks_of_half_the_usual_size(store, monkeypatch):
+    fleet = store.fleet
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", fleet.period.n_days)
+    conditions = features.conditions(fleet.calendar, fleet.station_days)
+    active, _ = features.active_and_idle_features(fleet.panel, fleet.directory, conditions)
+    assert active.rdd.getNumPartitions() == 2 * fleet.panel.active().series.count()
