@@ -424,3 +424,19 @@ def test_importance_is_summed_without_a_row_per_input(prepared, monkeypatch):
     assert found.influence == pytest.approx((real["y_q50"] - without["y_q50"]).abs().mean())
     assert found.wape_increase == pytest.approx((errors[1] - errors[0]) / real[TARGET].sum())
     assert scenarios.importance(model, days, targets.limit(0)).isEmpty()
+
+
+def test_a_sweep_multiplies_its_days_only_after_the_joins(spark, prepared, capsys):
+    model, days = prepared
+    origin = model.training.period.end - dt.timedelta(20)
+    levels = model.training.series.withColumn("level", F.explode(F.lit([0, 3, 3, None])))
+    levels = materialize(levels)
+    scores = scenarios.score_levels(model, days, origin, levels)
+    scores.explain()
+    afterwards, multiplies, _ = capsys.readouterr().out.partition("Generate")
+    assert multiplies and "Join" not in afterwards
+
+    stock = {"inventory_est": F.col("level"), "has_inventory": F.expr("int(level > 0)")}
+    targets = scenarios.horizon_targets(days, origin).join(levels.distinct(), SERIES)
+    by_level = model.forecast(days, targets.withColumns(stock)).groupBy(*SERIES, "level")
+    assert_same_rows(scores.toArrow(), by_level.agg(F.avg("y_q50").alias("mean_rpv")).toArrow())
