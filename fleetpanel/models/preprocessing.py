@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import batched, chain
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from fleetpanel.concurrency import in_parallel
 from fleetpanel.config import CATEGORIES, SERIES, TARGET
 from fleetpanel.functions.numeric import snap_to_zero, usable_scale, varies
 from fleetpanel.operators.partitioning import Lookup, number_rows
 from fleetpanel.sources.schemas import small_frame
 from fleetpanel.sources.table import Table
 
+# The aggregates of many more values are too wide for Spark to compile into one loop.
+_VALUES_PER_SCAN = 5
+
 
 @dataclass(frozen=True)
 class Standardizer:
@@ -23,15 +29,26 @@ class Standardizer:
 
     @classmethod
     def fit(cls, rows: DataFrame, values: Mapping[str, Column]) -> Standardizer:
-        """The scale is the population deviation, or 1 for a constant."""
-        named = rows.select(*(value.alias(name) for name, value in values.items()))
-        scale = F.when(varies("value"), F.stddev_pop("value")).otherwise(1.0)
-        by_name = named.unpivot([], list(values), "name", "value").groupBy("name")
-        return cls._of(by_name.agg(F.avg("value"), scale))
+        """The scale is the population deviation, or 1 for a constant.
+
+        ``rows`` are read a few columns at a time, so should be stored.
+        """
+        named = rows.select(*(value.cast("double").alias(name) for name, value in values.items()))
+
+        def moments(name: str) -> Column:
+            scale = F.when(varies(name), F.stddev_pop(name)).otherwise(1.0)
+            return F.struct(F.lit(name), F.avg(name), scale)
+
+        def described(names: Sequence[str]) -> list[Row]:
+            n_rows, found = named.agg(F.count("*"), F.array(*map(moments, names))).first()
+            return found if n_rows else []
+
+        scans = [partial(described, names) for names in batched(values, _VALUES_PER_SCAN)]
+        return cls._of(chain(*in_parallel(rows.sparkSession, scans)))
 
     @classmethod
-    def _of(cls, table: DataFrame) -> Standardizer:
-        return cls({name: (mean, scale) for name, mean, scale in table.collect()})
+    def _of(cls, rows: Iterable[Row]) -> Standardizer:
+        return cls({name: (mean, scale) for name, mean, scale in rows})
 
     def save(self, spark: SparkSession, path: str) -> None:
         rows = [(name, *pair) for name, pair in self.statistics.items()]
@@ -40,16 +57,27 @@ class Standardizer:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Standardizer:
-        return cls._of(Table(spark, path).read())
+        return cls._of(Table(spark, path).read().collect())
 
     def scale(self, name: str, value: Column) -> Column:
-        mean, scale = self._literals(name)
-        return snap_to_zero((value - mean) / scale)
+        return snap_to_zero(self._z_score(name, value))
+
+    def with_scaled(self, rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
+        """Add the `scale` of each value as ``z_NAME``.
+
+        In a single step, the code for two dozen values is too long for the JVM to compile.
+        """
+        scores = {f"z_{name}": self._z_score(name, value) for name, value in values.items()}
+        return rows.withColumns(scores).withColumns({z: snap_to_zero(F.col(z)) for z in scores})
 
     def unscale(self, name: str, z: Column) -> Column:
         mean, scale = self._literals(name)
         return z * scale + mean
 
+    def _z_score(self, name: str, value: Column) -> Column:
+        mean, scale = self._literals(name)
+        return (value - mean) / scale
+
     def _literals(self, name: str) -> list[Column]:
         return [F.lit(x).cast("double") for x in self.statistics.get(name, (None, None))]
 

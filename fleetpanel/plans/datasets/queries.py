@@ -36,20 +36,19 @@ def training_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training rows with the forecaster's 33 static, known and observed inputs."""
     work = Workspace(spark, data_dir)
-    store = work.features()
-    selected = training.TrainingSet.select(store, work.fleet.cutoff)
-    inputs = daily_inputs(Store(work.fleet, work.feature_store()), selected.series, selected.period)
-    return selected.rows(inputs)
+    store = Store(work.fleet, work.feature_store())
+    selected = training.TrainingSet.select(store.active_days(store.period), work.fleet.cutoff)
+    return selected.rows(daily_inputs(store, selected.series, selected.period))
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numeric inputs and the log target as z-scores. The means and scales are stored."""
-    rows = materialize(model_inputs(spark, data_dir))
+    rows = materialize(model_inputs(spark, data_dir).select(*PANEL_KEY, "split", TARGET, *NUMBERS))
     values = {"target": F.log1p(TARGET), **{name: zero_filled(name) for name in NUMBERS}}
     scaler = preprocessing.Standardizer.fit(rows.where(training.is_train()), values)
     scaler.save(spark, Workspace(spark, data_dir).path("scales"))
-    scaled = [scaler.scale(name, value).alias(f"z_{name}") for name, value in values.items()]
-    return rows.select(*PANEL_KEY, "split", *scaled)
+    scaled = scaler.with_scaled(rows, values)
+    return scaled.select(*PANEL_KEY, "split", *(f"z_{name}" for name in values))
 
 
 def normalize_per_series(spark: SparkSession, data_dir: str) -> DataFrame:

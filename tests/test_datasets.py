@@ -1,4 +1,5 @@
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -99,3 +100,18 @@ def test_a_reloaded_series_model_reproduces_planted_effects(spark, out):
     attached = SeriesModel.load(spark, out).attach(rows)
     for y, y_hat, slope in attached.select(TARGET, forecast(), "slope").collect():
         assert (y_hat, slope) == pytest.approx((y, -100))
+
+
+def test_many_values_are_standardized_without_a_row_for_each(spark, monkeypatch):
+    rows, values = spark.range(2), {f"x{n}": F.col("id") * 2 * n for n in range(12)}
+    monkeypatch.setattr(type(rows), "unpivot", None)
+    scaler = preprocessing.Standardizer.fit(rows, values)
+    assert scaler.statistics == {f"x{n}": (n, n or 1) for n in range(12)}
+    assert preprocessing.Standardizer.fit(rows.where("id < 0"), values).statistics == {}
+
+
+def test_the_code_that_scales_all_inputs_is_short_enough_to_compile(spark, made_up_dir, capsys):
+    queries.standardize_features(spark, made_up_dir).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    # The JVM only interprets methods of more bytes than this.
+    assert 0 < max(map(int, sizes)) <= 8000
