@@ -16,6 +16,7 @@ from fleetpanel.operators import features, refresh, rentals
 from fleetpanel.operators.panel import Panel
 from fleetpanel.operators.partitioning import Lookup
 from fleetpanel.period import Period
+from fleetpanel.sources.batches import Batches
 from fleetpanel.sources.feather_scan import feather_batches, scan_feather
 from fleetpanel.sources.scratch import materialize
 from fleetpanel.sources.table import FILLER, MAIN, Table
@@ -117,7 +118,8 @@ def build_feature_store(fleet: Fleet, out: str) -> DataFrame:
     )
     active, idle = features.active_and_idle_features(panel, fleet.directory, conditions)
     notes = {"period": fleet.period.to_texts(), "stays": stays}
-    return _store_table(fleet.spark, out).replace(active, features.check_unique_days, idle, **notes)
+    table = _store_table(fleet.spark, out)
+    return table.replace(Batches.of(active), features.check_unique_days, idle, **notes)
 
 
 def import_feature_store(spark: SparkSession, feather: str, out: str) -> DataFrame:

@@ -206,7 +206,7 @@ def active_and_idle_features(
     models = Panel(idle.series.dropDuplicates(["region_code"]), idle.ledger.limit(0), idle.period)
     template = feature_table(models, directory, conditions, totals)
     copies = copied_days(template, spread_by(idle.series, SERIES, idle.max_rows), ["region_code"])
-    # A task holds these rows in two sorts, for the lags and for the write, so gets half as many.
+    # A task sorts these rows for the lags, and again if Spark stores them, so gets half as many.
     active = replace(active, max_series=2 * active.max_series)
     return feature_table(active, directory, conditions, totals), copies
 

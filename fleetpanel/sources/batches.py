@@ -9,6 +9,7 @@ from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -45,8 +46,13 @@ class Batches:
     make: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
     schema: StructType
 
+    @classmethod
+    def of(cls, rows: DataFrame) -> Self:
+        """``rows`` as they are. Spark would sort all of a task's rows to store them by part."""
+        return cls(rows, iter, rows.schema)
+
     def rows(self) -> DataFrame:
-        return self.seeds.mapInArrow(self.make, self.schema)
+        return self.seeds if self.make is iter else self.seeds.mapInArrow(self.make, self.schema)
 
     def write(self, uri: str, prefix: str, part_of: PartOf | None = None) -> None:
         """Add Parquet files named ``prefix-*`` to a folder, or to one below it for each part."""

@@ -15,6 +15,7 @@ from fleetpanel.jobs.store import Store, build_feature_store
 from fleetpanel.operators import features, inventory, panel, rentals, training
 from fleetpanel.operators.partitioning import MAX_BROADCAST_ROWS, Lookup
 from fleetpanel.plans.explore.queries import segment_effects
+from fleetpanel.sources import files
 from fleetpanel.sources.scratch import materialize, shared_folder
 from tests.compare import assert_same_rows
 
@@ -152,3 +153,15 @@ def test_a_fleet_keeps_the_panel_that_its_store_was_built_from(
     fleet = Fleet(spark, made_up_dir)
     assert build_feature_store(fleet, out).count() == fleet.panel.days().count()
     assert sum("island" in plan for plan in written_plans) == 1
+
+
+def test_the_store_is_split_by_quarter_without_sorting_its_wide_rows(
+    spark, made_up_dir, out, monkeypatch
+):
+    fleet = Fleet(spark, made_up_dir)
+    with monkeypatch.context() as unreachable:
+        unreachable.setattr(files, "arrow_finds", lambda uri: False)
+        sorted_by_spark = build_feature_store(fleet, f"{out}/sorted")
+    monkeypatch.delattr(DataFrameWriter, "partitionBy")
+    streamed = build_feature_store(fleet, f"{out}/streamed")
+    assert_same_rows(streamed.toArrow(), sorted_by_spark.toArrow())
