@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetpanel.config import PANEL_KEY, TARGET
 from fleetpanel.fleet import Fleet
 from fleetpanel.jobs import explore as explore_jobs
+from fleetpanel.jobs.store import Store
 from fleetpanel.models import segments
 from fleetpanel.operators import explore, inventory
 from fleetpanel.operators.panel import Panel
@@ -32,7 +33,9 @@ def revenue_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per vehicle by band of rain, of yesterday's rain and of humidity."""
-    return explore.weather_effects(Workspace(spark, data_dir).features())
+    work = Workspace(spark, data_dir)
+    store = Store(work.fleet, work.feature_store())
+    return explore.weather_effects(store.active_days(store.period))
 
 
 def rpv_by_vehicle_age(spark: SparkSession, data_dir: str) -> DataFrame:

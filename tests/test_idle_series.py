@@ -8,7 +8,9 @@ from fleetpanel.fleet import Fleet
 from fleetpanel.jobs import forecast
 from fleetpanel.jobs.store import Store, build_feature_store
 from fleetpanel.models import scenarios
-from fleetpanel.operators import features, folds, hierarchy, partitioning
+from fleetpanel.operators import explore, features, folds, hierarchy, partitioning
+from fleetpanel.plans.explore.queries import weather_effects
+from fleetpanel.plans.workspace import Workspace
 from fleetpanel.sources import files
 from fleetpanel.sources.batches import copied_days
 from fleetpanel.sources.table import FILLER, MAIN, Table
@@ -96,3 +98,12 @@ def test_the_sorted_rows_of_the_store_go_to_tasks_of_half_the_usual_size(store,
     conditions = features.conditions(fleet.calendar, fleet.station_days)
     active, _ = features.active_and_idle_features(fleet.panel, fleet.directory, conditions)
     assert active.rdd.getNumPartitions() == 2 * fleet.panel.active().series.count()
+
+
+def test_weather_effects_are_the_same_without_the_files_of_idle_series(
+    spark, made_up_dir, store, monkeypatch
+):
+    monkeypatch.setattr(Workspace, "feature_store", lambda work: store.path)
+    effects = weather_effects(spark, made_up_dir)
+    assert kinds_read(effects) == {MAIN}
+    assert_same_rows(effects.toArrow(), explore.weather_effects(store.days()).toArrow())
